@@ -1,6 +1,6 @@
 """Distances inside one task, on matrices with one point per row."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +22,13 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def _chunks(n_rows: int, n_columns: int) -> Iterator[slice]:
+def take(points: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """``points[rows]``, but keeping the columns contiguous."""
+    return points.T.take(rows, axis=1).T
+
+
+def chunks(n_rows: int, n_columns: int) -> Iterator[slice]:
+    """Ranges of rows whose part of a table fits the cache."""
     step = max(1, CHUNK_CELLS // max(1, n_columns))
     return (slice(start, start + step) for start in range(0, n_rows, step))
 
@@ -35,7 +41,7 @@ def lengths(vectors: np.ndarray) -> np.ndarray:
 def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Euclidean distances, with a row per point of ``left`` and a column per point of ``right``."""
     squares = np.zeros((len(left), len(right)))
-    for chunk in _chunks(len(left), len(right)):
+    for chunk in chunks(len(left), len(right)):
         total = squares[chunk]
         for axis in range(left.shape[1]):
             gap = left[chunk, axis, None] - right[:, axis]
@@ -44,6 +50,14 @@ def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.sqrt(squares, out=squares)
 
 
+def largest(values: np.ndarray, count: int, at_least: float = -np.inf) -> np.ndarray:
+    """The positions of the ``count`` largest values in descending order, earlier ones first."""
+    rows = np.flatnonzero(values >= at_least)
+    if len(rows) > count:
+        rows = np.flatnonzero(values >= np.partition(values[rows], -count)[-count])
+    return rows[np.argsort(-values[rows], kind="stable")[:count]]
+
+
 class Nearest(NamedTuple):
     """Per point: the row of its center, the distance to it and that to the next best center."""
 
@@ -58,7 +72,7 @@ def nearest(
     """Each point's nearest center; the first one among those within ``tolerance`` of the best."""
     count = len(points)
     found = Nearest(np.empty(count, np.int64), np.empty(count), np.full(count, np.inf))
-    for chunk in _chunks(count, len(centers)):
+    for chunk in chunks(count, len(centers)):
         table = distances(points[chunk], centers)
         rows, best = np.arange(len(table)), table.argmin(axis=1)
         if tolerance:
@@ -71,54 +85,43 @@ def nearest(
 
 
 class Traversal(NamedTuple):
-    """``picks`` are rows in pick order and ``gaps`` their distances from the earlier picks.
+    """``picks`` are rows in pick order; ``radii`` hold the largest distance left after each.
 
     Per point, ``owner`` is the position of its nearest pick and ``distance`` how far that is.
     """
 
     picks: np.ndarray
-    gaps: np.ndarray
+    radii: np.ndarray
     owner: np.ndarray
     distance: np.ndarray
 
+    def totals(self, values: np.ndarray, combine: np.ufunc = np.add) -> np.ndarray:
+        """Per pick, its points' non-negative values combined in their own number type."""
+        result = np.zeros(len(self.picks), values.dtype)
+        combine.at(result, self.owner, values)
+        return result
+
 
-def traverse(points: np.ndarray, size: int, tolerance: float = 0.0) -> Traversal:
+def traverse(
+    points: np.ndarray,
+    size: int,
+    tolerance: float = 0.0,
+    choose: Callable[[np.ndarray], int] | None = None,
+) -> Traversal:
     """Farthest-first traversal from the first row, until ``size`` picks or nothing is left.
 
     Distances within ``tolerance`` are ties, which the earlier row or the earlier pick wins.
+    ``choose`` replaces the rule that takes the farthest point.
     """
-    picks, gaps = [], []
+    picks, radii = [], []
     owner = np.zeros(len(points), np.int64)
-    distance = np.full(len(points), np.inf)
-    while len(picks) < size:
-        pick = int(distance.argmax())
-        if distance[pick] <= tolerance:
-            break
-        if tolerance:
-            pick = int((distance >= distance[pick] - tolerance).argmax())
-        gaps.append(distance[pick])
+    distance, radius = np.full(len(points), np.inf), np.inf
+    while len(picks) < size and radius > tolerance:
+        pick = choose(distance) if choose else int((distance >= radius - tolerance).argmax())
         to_pick = distances(points[pick : pick + 1], points)[0]
         closer = np.flatnonzero((to_pick + tolerance if tolerance else to_pick) < distance)
         owner[closer], distance[closer] = len(picks), to_pick[closer]
+        radius = distance.max()
         picks.append(pick)
-    return Traversal(np.array(picks), np.array(gaps), owner, distance)
-
-
-def separated(points: np.ndarray, radius: float) -> list[int]:
-    """The rows, taken in order, that are more than ``radius`` from every row taken before."""
-    taken = []
-    free = np.arange(len(points))
-    while len(free):
-        taken.append(int(free[0]))
-        free = free[distances(points[free[:1]], points[free])[0] > radius]
-    return taken
-
-
-def pool(
-    owner: np.ndarray, weight: np.ndarray, reach: np.ndarray, n_owners: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per owner, the exact sum of its points' weights and the largest of their reaches."""
-    weights, reaches = np.zeros(n_owners, np.int64), np.zeros(n_owners)
-    np.add.at(weights, owner, weight)
-    np.maximum.at(reaches, owner, reach)
-    return weights, reaches
+        radii.append(radius)
+    return Traversal(np.array(picks), np.array(radii), owner, distance)

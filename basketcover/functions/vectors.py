@@ -5,6 +5,7 @@ code. Squares are always added from the first coordinate to the last, as in ``ma
 distance has the same bits wherever it is computed and ties break the same way.
 """
 
+import math
 import sys
 
 from pyspark.sql import Column
@@ -20,8 +21,8 @@ def is_finite(value: Column) -> Column:
 
 def is_point(features: str, dimension: int) -> Column:
     """Whether ``features`` holds exactly ``dimension`` finite numbers."""
-    finite = [f"abs(get({features}, {axis})) <= {LARGEST_DOUBLE}" for axis in range(dimension)]
-    return F.expr(" AND ".join([f"size({features}) = {dimension}", *finite]))
+    finite = on_every_axis(f"abs(get({features}, {{axis}})) <= {LARGEST_DOUBLE}", dimension)
+    return (F.size(features) == dimension) & finite
 
 
 def per_axis(template: str, dimension: int) -> Column:
@@ -29,6 +30,21 @@ def per_axis(template: str, dimension: int) -> Column:
     return F.expr(f"array({', '.join(template.format(axis=axis) for axis in range(dimension))})")
 
 
+def on_every_axis(template: str, dimension: int) -> Column:
+    """Whether the SQL condition ``template`` holds for each ``{axis}``."""
+    return F.expr(" AND ".join(template.format(axis=axis) for axis in range(dimension)))
+
+
+def snapped(features: str, shift: float, dimension: int) -> Column:
+    """The nearest node of a grid that is fine enough to move no point by more than ``shift``.
+
+    Coordinates so large that rounding errors would rival the grid stay as they are.
+    """
+    value, side = f"{features}[{{axis}}]", 1.99 * shift / math.sqrt(dimension)
+    node = f"rint({value} / {side}D) * {side}D"
+    return per_axis(f"IF(abs({value}) < {side * 2**40}D, {node}, {value})", dimension)
+
+
 def _length(template: str, dimension: int) -> Column:
     gaps = [template.format(axis=axis) for axis in range(dimension)]
     return F.expr(f"sqrt({' + '.join(f'({gap}) * ({gap})' for gap in gaps)})")
@@ -39,12 +55,6 @@ def distance(left: str, right: str, dimension: int) -> Column:
     return _length(f"{left}[{{axis}}] - {right}[{{axis}}]", dimension)
 
 
-def distance_any_dimension(left: Column, right: Column) -> Column:
-    """Euclidean distance where the dimension differs from row to row."""
-    squares = F.zip_with(left, right, lambda a, b: (a - b) * (a - b))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-
-
 def distance_to_box(point: str, lower: str, upper: str, dimension: int) -> Column:
     """No point of the box is nearer than this."""
     below = f"{lower}[{{axis}}] - {point}[{{axis}}]"

@@ -1,11 +1,11 @@
 """Ways to run a numpy step on bounded batches of rows.
 
-A step takes an Arrow table and yields dicts of equally long columns. The helpers here decide
+A step takes Arrow tables and yields dicts of equally long columns. The helpers here decide
 which rows it sees, and put the group's key in front of what it yields.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from basketcover.operators import skew
-from basketcover.runtime import shuffle_width
+from basketcover.limits import BATCH_ROWS, BROADCAST_ROWS, TASK_ROWS
+from basketcover.operators.skew import Slices
+from basketcover.runtime import spread
 
 Columns = dict[str, Any]
 Step = Callable[[pa.Table], Iterable[Columns]]
 PairStep = Callable[[pa.Table, pa.Table], Iterable[Columns]]
 
-BATCH_ROWS = 50_000
-
 
 def declare(rows: DataFrame, names: Sequence[str]) -> list[str]:
     """``name type`` declarations of some of the columns of ``rows``."""
@@ -29,6 +28,11 @@ def declare(rows: DataFrame, names: Sequence[str]) -> list[str]:
     return [f"`{name}` {types[name]}" for name in names]
 
 
+def columns_of(table: pa.Table) -> Columns:
+    """A table in the form that steps yield; undeclared columns are dropped on output."""
+    return dict(zip(table.column_names, table.columns, strict=True))
+
+
 def split_groups(table: pa.Table, by: Sequence[str]) -> Iterator[pa.Table]:
     """The table's rows, one table per value of ``by``, in their original order."""
     if not by:
@@ -69,23 +73,19 @@ class _Output:
 
     def batches(self, group: pa.Table, results: Iterable[Columns]) -> Iterator[pa.RecordBatch]:
         for result in results:
-            count = len(next(iter(result.values())))
-            keys = {name: pa.repeat(group[name][0], count) for name in self.by}
-            yield from pa.Table.from_pydict({**result, **keys}, self.arrow_schema).to_batches()
+            if count := len(next(iter(result.values()))):
+                keys = {name: pa.repeat(group[name][0], count) for name in self.by}
+                yield from pa.Table.from_pydict({**result, **keys}, self.arrow_schema).to_batches()
 
     def table(self, group: pa.Table, results: Iterable[Columns]) -> pa.Table:
         return pa.Table.from_batches(list(self.batches(group, results)), self.arrow_schema)
 
 
 def map_batches(
-    rows: DataFrame,
-    step: Step,
-    columns: Sequence[str],
-    by: Sequence[str] = (),
-    batch_rows: int | None = None,
+    rows: DataFrame, step: Step, columns: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Run ``step`` where the rows lie, on each group's part of each batch. Nothing is shuffled."""
-    output, size = _Output(rows, by, columns), batch_rows or BATCH_ROWS
+    output, size = _Output(rows, by, columns), BATCH_ROWS.of(rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _rebatch(batches, size):
@@ -95,59 +95,73 @@ def map_batches(
     return rows.mapInArrow(run, output.schema)
 
 
-def map_groups(rows: DataFrame, step: Step, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+def map_groups(
+    rows: DataFrame, step: Step, columns: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """Run ``step`` once per group. The caller must have bounded the size of the groups."""
     output = _Output(rows, by, columns)
-    # These steps cost much per byte, so AQE must not merge their small partitions.
-    spread = rows.repartition(shuffle_width(rows.sparkSession), *by)
 
     def run(group: pa.Table) -> pa.Table:
         return output.table(group, step(group))
 
-    return spread.groupBy(*by).applyInArrow(run, output.schema)
-
-
-def collect_if_small(rows: DataFrame) -> pa.Table | None:
-    """All rows as an Arrow table, or None if they are too many to broadcast."""
-    table = rows.limit(skew.BROADCAST_ROWS + 1).toArrow()
-    return table if table.num_rows <= skew.BROADCAST_ROWS else None
+    return (spread(rows, by) if by else rows).groupBy(*by).applyInArrow(run, output.schema)
 
 
 def cogroup_slices(
     points: DataFrame, side: DataFrame, step: PairStep, columns: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
-    """Cut each group of ``points`` into bounded slices and shuffle its ``side`` rows to each."""
+    """Cut each group of ``points`` into bounded slices and shuffle its ``side`` rows to each.
+
+    The caller must have bounded the groups of ``side``.
+    """
     output = _Output(points, by, columns)
-    oversized = skew.oversized_groups(points, by, BATCH_ROWS)
-    sliced, copied = (
-        skew.with_slice_count(rows, by, oversized, BATCH_ROWS).withColumn("slice", slice_no)
-        for rows, slice_no in ((points, skew.own_slice("point_id")), (side, skew.every_slice()))
-    )
+    slices, keys = Slices(points, by, BATCH_ROWS.of(points)), [*by, "_slice"]
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         return output.table(left, step(left, right) if left.num_rows and right.num_rows else ())
 
-    grouped = sliced.groupBy(*by, "slice").cogroup(copied.groupBy(*by, "slice"))
-    return grouped.applyInArrow(run, output.schema)
+    dealt = spread(slices.deal(points, "point_id", "_slice"), keys)
+    # Fresh column ids keep the two sides apart when both derive from one table.
+    copied = spread(slices.copy(side.toDF(*side.columns), "_slice"), keys)
+    return dealt.groupBy(*keys).cogroup(copied.groupBy(*keys)).applyInArrow(run, output.schema)
+
+
+class InParts(NamedTuple):
+    """A step that may see only part of a group's side, and the merge of its partial results."""
+
+    step: PairStep
+    merge: Callable[[DataFrame], DataFrame]
 
 
 def map_batches_with(
-    points: DataFrame, side: DataFrame, step: PairStep, columns: Sequence[str], by: Sequence[str]
+    points: DataFrame,
+    side: DataFrame,
+    step: PairStep,
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    in_parts: InParts | None = None,
 ) -> DataFrame:
     """Run ``step`` on batches of each group's points together with that group's ``side`` rows.
 
-    A group may have any number of points, but must have a bounded number of ``side`` rows.
-    They are broadcast if all groups together have few, and shuffled to the points otherwise.
+    ``side`` is broadcast if it is small, and shuffled to slices of the points otherwise. Its
+    groups must be bounded unless ``in_parts`` tells how to work on slices of them.
     """
-    table = collect_if_small(side)
-    if table is None:
+    limit = BROADCAST_ROWS.of(side)
+    table = side.limit(limit + 1).toArrow()
+    if table.num_rows <= limit:
+        shared = points.sparkSession.sparkContext.broadcast(
+            {_key(group, by): group for group in split_groups(table.combine_chunks(), by)}
+        )
+
+        def with_side(group: pa.Table) -> Iterable[Columns]:
+            own = shared.value.get(_key(group, by))
+            return () if own is None else step(group, own)
+
+        return map_batches(points, with_side, columns, by)
+    if in_parts is None:
         return cogroup_slices(points, side, step, columns, by)
-    shared = points.sparkSession.sparkContext.broadcast(
-        {_key(group, by): group for group in split_groups(table, by)}
-    )
-
-    def with_side(group: pa.Table) -> Iterable[Columns]:
-        own = shared.value.get(_key(group, by))
-        return () if own is None else step(group, own)
-
-    return map_batches(points, with_side, columns, by)
+    parts = Slices(side, by, TASK_ROWS.of(side))
+    copied = parts.copy(points, "_part")
+    dealt = parts.deal(side, ", ".join(side.columns), "_part")
+    results = cogroup_slices(copied, dealt, in_parts.step, columns, [*by, "_part"])
+    return in_parts.merge(results.drop("_part"))

@@ -10,6 +10,9 @@ from basketcover.runtime import materialize
 
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
+# A quantile sketch is off by at most one position in this many.
+SKETCH_ACCURACY = 10_000
+
 
 def top_rows(
     rows: DataFrame,
@@ -58,9 +61,8 @@ def number_runs(rows: DataFrame, by: Sequence[str], run: Sequence[str], name: st
 
 def _sorted_runs(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     ranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    return materialize(
-        ranged.withColumns({"_run": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
-    )
+    place = {"_run": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    return materialize(ranged.withColumns(place))
 
 
 def number_rows(
@@ -70,6 +72,21 @@ def number_rows(
     return number_runs(_sorted_runs(rows, [*by, *order]), by, ["_run"], name).drop("_run")
 
 
+def nth_largest(rows: DataFrame, column: str, rank: int, n_rows: int) -> float | None:
+    """Exactly the ``rank``-th largest of the ``n_rows`` values, for ranks too deep to list.
+
+    A quantile sketch finds a bar just below the answer, so that only the tail is sorted.
+    """
+    if rank > n_rows:
+        return None
+    below = 1 - rank / n_rows - 2 / SKETCH_ACCURACY
+    estimate = F.percentile_approx(column, max(below, 0.0), SKETCH_ACCURACY)
+    bar = rows.agg(estimate).first()[0]
+    tail = rows.where(F.col(column) > bar).select(F.negate(column).alias("negated"))
+    found = number_rows(tail, ["negated"], "place").where(F.col("place") == rank - 1).first()
+    return bar if found is None else -found.negated
+
+
 def running_totals(
     rows: DataFrame,
     by: Sequence[str],
@@ -88,11 +105,11 @@ def running_totals(
     }
     runs, keys = _sorted_runs(rows, [*by, order]), [*by, "_run"]
     earlier = Window.partitionBy(*by).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.struct(*[total(name).over(earlier).alias(name) for name, (total, _) in totals.items()])
+    carry = [total(name).over(earlier).alias(name) for name, (total, _) in totals.items()]
     carried = (
         runs.groupBy(*keys)
         .agg(*[total(source).alias(name) for name, (total, source) in totals.items()])
-        .select(*keys, carry.alias("_carry"))
+        .select(*keys, F.struct(*carry).alias("_carry"))
     )
     columns = {}
     for name, (total, source) in totals.items():

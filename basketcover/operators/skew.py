@@ -1,18 +1,18 @@
-"""Size checks and salting, for joins and groups in which one key may hold most of the rows.
+"""Size checks, salting and slicing, for joins and groups in which one key may hold most rows.
 
 Keys must not be null.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketcover.limits import BROADCAST_ROWS, TASK_ROWS
 from basketcover.runtime import materialize, shuffle_width
 
-BROADCAST_ROWS = 100_000
-HOT_KEYS = 10_000
-ROWS_PER_SALT = 10_000
+HOT_KEYS = 1_000
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -20,25 +20,26 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     ``rows`` should be materialized, or the count computes them a second time.
     """
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS.of(rows) else rows
+
+
+def group_sizes(rows: DataFrame, by: Sequence[str], name: str = "size") -> DataFrame:
+    """``by`` and the number of rows."""
+    return rows.groupBy(*by).agg(F.count("*").alias(name))
 
 
 def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    sizes: DataFrame,
-    spread_by: str,
-    how: str = "inner",
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], sizes: DataFrame, spread_by: str
 ) -> DataFrame:
     """Join ``rows`` to ``lookup``, spreading the rows of each frequent key over many tasks.
 
     ``sizes`` holds the keys and ``size``, their number of rows. Only the ``HOT_KEYS`` largest
     are broadcast and salted; every other key holds less than that fraction of the rows.
     """
-    salts = F.least(F.ceil(F.col("size") / ROWS_PER_SALT), F.lit(shuffle_width(rows.sparkSession)))
+    limit = TASK_ROWS.of(rows)
+    salts = F.least(F.ceil(F.col("size") / limit), F.lit(shuffle_width(rows.sparkSession)))
     hot = F.broadcast(
-        sizes.where(F.col("size") > ROWS_PER_SALT)
+        sizes.where(F.col("size") > limit)
         .orderBy(F.desc("size"), *keys)
         .limit(HOT_KEYS)
         .select(*keys, salts.alias("_salts"))
@@ -47,47 +48,49 @@ def salted_join(
     def salted(side: DataFrame, salt: str) -> DataFrame:
         return side.join(hot, list(keys), "left").withColumn("_salt", F.expr(salt)).drop("_salts")
 
-    spread = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_salts, 1))")
+    scattered = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_salts, 1))")
     copies = salted(lookup, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
-    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
-
-
-def group_sizes(rows: DataFrame, by: Sequence[str | Column]) -> DataFrame:
-    """``by`` and ``size``, the number of rows."""
-    return rows.groupBy(*by).agg(F.count("*").alias("size"))
-
-
-def oversized_groups(rows: DataFrame, by: Sequence[str], limit: int) -> DataFrame | None:
-    """``by`` and ``size`` of the groups above ``limit`` rows, ready to join; None without any."""
-    oversized = materialize(group_sizes(rows, by).where(F.col("size") > limit))
-    return None if oversized.isEmpty() else broadcast_if_small(oversized)
+    return scattered.join(copies, [*keys, "_salt"]).drop("_salt")
 
 
-def split_by_size(
-    rows: DataFrame, by: Sequence[str], limit: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups with at most ``limit`` rows, and those of larger groups if any exist."""
-    oversized = oversized_groups(rows, by, limit)
-    if oversized is None:
-        return rows, None
-    return rows.join(oversized, list(by), "left_anti"), rows.join(oversized, list(by), "left_semi")
-
-
-def with_slice_count(
-    rows: DataFrame, by: Sequence[str], oversized: DataFrame | None, limit: int
-) -> DataFrame:
-    """Add ``slices``: into how many parts of about ``limit`` rows the row's group must be cut."""
-    if oversized is None:
-        return rows.withColumn("slices", F.lit(1).cast("bigint"))
-    slices = F.coalesce(F.ceil(F.col("size") / limit), F.lit(1))
-    return rows.join(oversized, list(by), "left").withColumn("slices", slices).drop("size")
-
-
-def own_slice(identifier: str) -> Column:
-    """The row's slice. Hashing ``slices`` too keeps the cut independent of earlier hash splits."""
-    return F.expr(f"pmod(xxhash64({identifier}, slices), slices)")
+class Slices:
+    """Counts the groups of a table once, and cuts those above ``limit`` rows into slices.
 
+    ``needed`` tells whether any group is that large. Without ``by`` the table is one group.
+    """
 
-def every_slice() -> Column:
-    """One copy of the row for each slice of its group."""
-    return F.expr("explode(sequence(0L, slices - 1))")
+    def __init__(self, rows: DataFrame, by: Sequence[str], limit: int):
+        self._by = list(by)
+        self._usual_count = 1 if by else max(1, math.ceil(rows.count() / limit))
+        self._oversized = None
+        if by:
+            counts = rows.groupBy(*by).agg(F.ceil(F.count("*") / limit).alias("_slices"))
+            oversized = materialize(counts.where("_slices > 1"))
+            self._oversized = None if oversized.isEmpty() else broadcast_if_small(oversized)
+        self.needed = self._oversized is not None or self._usual_count > 1
+
+    def small_groups(self, rows: DataFrame) -> DataFrame:
+        """The rows of the groups that need no slicing."""
+        if self._oversized is None:
+            return rows.limit(0) if self.needed else rows
+        return rows.join(self._oversized, self._by, "left_anti")
+
+    def large_groups(self, rows: DataFrame) -> DataFrame:
+        """The rows of the groups above the limit."""
+        if self._oversized is None:
+            return rows if self.needed else rows.limit(0)
+        return rows.join(self._oversized, self._by, "left_semi")
+
+    def deal(self, rows: DataFrame, identifier: str, name: str) -> DataFrame:
+        """Put each row in one slice. Hashing the count too unties this cut from earlier ones."""
+        return self._numbered(rows, name, f"pmod(xxhash64({identifier}, _slices), _slices)")
+
+    def copy(self, rows: DataFrame, name: str) -> DataFrame:
+        """Put a copy of each row in every slice of its group."""
+        return self._numbered(rows, name, "explode(sequence(0L, _slices - 1))")
+
+    def _numbered(self, rows: DataFrame, name: str, number: str) -> DataFrame:
+        count = F.lit(self._usual_count).cast("bigint")
+        if self._oversized is not None:
+            rows, count = rows.join(self._oversized, self._by, "left"), F.coalesce("_slices", count)
+        return rows.withColumn("_slices", count).withColumn(name, F.expr(number)).drop("_slices")

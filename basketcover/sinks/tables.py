@@ -15,16 +15,27 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from basketcover.runtime import small_frame
+
+
+def write_new(rows: DataFrame, path: str) -> DataFrame:
+    """Write plain Parquet to a ``path`` that does not exist yet, and read it back."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
 
 class VersionedTable:
-    """A table whose rows are those of all its versions together."""
+    """A table whose rows are those of all its versions together.
+
+    With declared ``columns`` it reads as empty until something is written.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, columns: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._schema: StructType | None = None
+        self._schema = StructType.fromDDL(columns) if columns else None
         self._written: set[int] = set()
 
     def versions(self) -> list[int]:
@@ -40,13 +51,15 @@ class VersionedTable:
             self._publish(self._stage(rows), version)
 
     def read(self) -> DataFrame:
-        """The current rows. At least one version must have been written."""
+        """The current rows."""
         return self.read_versions(self.versions()).drop("version")
 
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
         """The rows stored by the given versions, with a ``version`` column."""
-        if not versions:
+        if not versions and self._schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
+        if not versions:
+            return small_frame(self.spark, [], f"{self._schema.toDDL()}, version int")
         reader = self.spark.read.option("basePath", self.path)
         if self._schema is not None:
             reader = reader.schema(self._schema)
@@ -64,7 +77,7 @@ class VersionedTable:
     def _stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         staged = f"{self.path}/_staged-{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(staged)
-        self._schema = rows.schema
+        self._schema = self._schema or rows.schema
         return staged
 
     def _publish(self, staged: str, version: int) -> None:
@@ -82,8 +95,10 @@ class VersionedTable:
 class AppendTable(VersionedTable):
     """A table that only gains rows and holds each key once."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], columns: str | None = None
+    ):
+        super().__init__(spark, path, columns)
         self.keys = list(keys)
 
     def insert_missing(self, rows: DataFrame) -> int:
@@ -119,10 +134,11 @@ class UpsertTable(VersionedTable):
     never merges more versions than that.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], full_every: int = 16):
-        super().__init__(spark, path)
+    full_every = 16
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], columns: str):
+        super().__init__(spark, path, columns)
         self.keys = list(keys)
-        self.full_every = full_every
 
     def write(self, version: int, rows: DataFrame) -> None:
         live = self._live_versions()
@@ -135,7 +151,7 @@ class UpsertTable(VersionedTable):
     def read(self) -> DataFrame:
         live = self._live_versions()
         stored = self.read_versions(live)
-        return stored.drop("version") if len(live) == 1 else self._newest(stored)
+        return stored.drop("version") if len(live) <= 1 else self._newest(stored)
 
     def _live_versions(self) -> list[int]:
         versions = self.versions()
@@ -144,16 +160,16 @@ class UpsertTable(VersionedTable):
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         columns = [name for name in stored.columns if name != "version"]
-        values = [F.max_by(name, "version").alias(name) for name in columns if name not in self.keys]
-        return stored.groupBy(*self.keys).agg(*values).select(*columns)
+        values = [name for name in columns if name not in self.keys]
+        newest = [F.max_by(name, "version").alias(name) for name in values]
+        return stored.groupBy(*self.keys).agg(*newest).select(*columns)
 
 
 class PartitionedTable(VersionedTable):
     """A growing table with a folder per value of one column, so that old values can expire."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, column: str):
-        super().__init__(spark, path)
-        self._schema = schema
+    def __init__(self, spark: SparkSession, path: str, column: str, columns: str):
+        super().__init__(spark, path, columns)
         self.column = column
 
     def write(self, version: int, rows: DataFrame) -> None:

@@ -1,10 +1,11 @@
 """The Parquet tables of a data folder, each stored as ``<folder>/<name>.parquet``."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcover.functions.vectors import is_point
-from basketcover.runtime import use_all_cores
 
 SCHEMAS = {
     "invoice_lines": (
@@ -21,26 +22,40 @@ SCHEMAS = {
     "center_layouts": "center_id bigint, layout_name string, features array<double>",
 }
 
-DIMENSIONS = {"pickups": 2, "feature_points": 8, "weighted_points": 3}
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as stored, under its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_points(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The rows of a point table whose features are the right number of finite values."""
-    rows = use_all_cores(read_table(spark, data_dir, name), "point_id")
-    return rows.where(is_point("features", DIMENSIONS[name]))
+def read_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoice history, with one row per product in a transaction."""
+    return read_table(spark, data_dir, "invoice_lines")
+
+
+class PointTable(NamedTuple):
+    """A table whose rows are points if their ``features`` are ``dimension`` finite numbers."""
+
+    name: str
+    dimension: int
+
+    def rows(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        return read_table(spark, data_dir, self.name)
+
+    def points(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        return self.rows(spark, data_dir).where(is_point("features", self.dimension))
 
+    def layouts(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """``center_id``, ``layout_name`` and ``features`` of all centers that fit these points."""
+        centers = read_table(spark, data_dir, "center_layouts")
+        return centers.where(is_point("features", self.dimension))
 
-def read_layouts(spark: SparkSession, data_dir: str, dimension: int) -> DataFrame:
-    """``center_id``, ``layout_name`` and ``features`` of all usable centers of one dimension."""
-    return read_table(spark, data_dir, "center_layouts").where(is_point("features", dimension))
+    def layout(self, spark: SparkSession, data_dir: str, layout_name: str) -> DataFrame:
+        """``center_id`` and ``features`` of one layout."""
+        layouts = self.layouts(spark, data_dir)
+        return layouts.where(F.col("layout_name") == layout_name).drop("layout_name")
 
 
-def read_layout(spark: SparkSession, data_dir: str, layout_name: str, dimension: int) -> DataFrame:
-    """``center_id`` and ``features`` of one layout's usable centers."""
-    layouts = read_layouts(spark, data_dir, dimension)
-    return layouts.where(F.col("layout_name") == layout_name).drop("layout_name")
+PICKUPS = PointTable("pickups", dimension=2)
+FEATURE_POINTS = PointTable("feature_points", dimension=8)
+WEIGHTED_POINTS = PointTable("weighted_points", dimension=3)

@@ -8,7 +8,7 @@ from basketcover.operators.ranking import number_runs
 from basketcover.runtime import materialize
 
 
-def line_columns() -> list[Column]:
+def _line_columns() -> list[Column]:
     """``file_name`` and ``line`` of a text source split at LF; a CR before the LF is dropped."""
     line = F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)")
     return [F.col("_metadata.file_path").alias("file_name"), line.alias("line")]
@@ -16,7 +16,12 @@ def line_columns() -> list[Column]:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file, a folder or a glob, in no particular order."""
-    return spark.read.text(path, lineSep="\n").select(*line_columns())
+    return spark.read.text(path, lineSep="\n").select(*_line_columns())
+
+
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the files that arrive in a folder."""
+    return spark.readStream.text(folder, lineSep="\n").select(*_line_columns())
 
 
 def read_numbered_lines(spark: SparkSession, path: str, as_one_file: bool = False) -> DataFrame:
@@ -26,7 +31,7 @@ def read_numbered_lines(spark: SparkSession, path: str, as_one_file: bool = Fals
     """
     lines = materialize(
         spark.read.text(path, lineSep="\n").select(
-            *line_columns(),
+            *_line_columns(),
             F.col("_metadata.file_block_start").alias("_offset"),
             F.monotonically_increasing_id().alias("_row"),
         )
