@@ -1,15 +1,19 @@
 """The errors that the library raises for bad arguments and bad input."""
 
 
-class InvalidArgumentError(ValueError):
+class BasketcoverError(Exception):
+    """The base of the library's own errors."""
+
+
+class InvalidArgumentError(BasketcoverError, ValueError):
     """A job or operator was called with a value it cannot work with."""
 
 
-class InvalidLineError(ValueError):
+class InvalidLineError(BasketcoverError, ValueError):
     """A strict read met a line that does not follow the file format."""
 
 
-class ReconciliationError(RuntimeError):
+class ReconciliationError(BasketcoverError):
     """Two counts that must agree do not."""
 
 

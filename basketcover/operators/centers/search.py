@@ -174,7 +174,7 @@ def _search_tiles(ranked: DataFrame, search: Search, by: Sequence[str]) -> DataF
             .selectExpr(
                 *keys,
                 "n AS guess_no",
-                "IF(doublings < 0, 0D, half_gap * pow(2, doublings)) AS radius",
+                "IF(doublings < 0, 0D, half_gap * pow(2, doublings)) AS guess",
             )
         )
         traces.append(materialize(_try_guesses(points, guesses, search, dimension, keys)))
@@ -222,7 +222,7 @@ def _try_guesses(
     points: DataFrame, guesses: DataFrame, search: Search, dimension: int, keys: Sequence[str]
 ) -> DataFrame:
     copies = points.join(broadcast_if_small(guesses), list(keys))
-    picks = cover_greedily(copies, search.k, F.col("radius"), dimension, search.alpha, guesses.columns)
+    picks = cover_greedily(copies, search.k, F.col("guess"), dimension, search.alpha, guesses.columns)
     center = "own_id AS point_id, slice(features, 1, own_dimension) AS features, covered_weight"
     outcomes = (
         picks.join(points.select(*keys, "point_id", "own_id"), [*keys, "point_id"])
@@ -235,7 +235,9 @@ def _try_guesses(
         )
     )
     return guesses.join(outcomes, guesses.columns, "left").selectExpr(
-        *guesses.columns,
+        *keys,
+        "guess_no",
+        "guess AS radius",
         "zeroifnull(uncovered_weight) AS uncovered_weight",
         "coalesce(centers, array()) AS centers",
     )

@@ -69,11 +69,9 @@ def heavy_hitters(invoices: DataFrame, share: float, error: float) -> DataFrame:
             F.count("*").alias("n"),
         )
     )
-    merged = partial.selectExpr(
-        f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed}) AS leaders",
-        "sum(n) AS total_rows",
-    )
-    return (
-        merged.selectExpr("inline(leaders) AS (product_id, rows_estimate)", "total_rows")
-        .where(F.col("rows_estimate") / F.col("total_rows") >= share)
+    # The constant key spares the combiner empty partitions, on which it fails.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("total_rows")
     )
+    leaders = f"inline(approx_top_k_estimate(sketch, {listed})) AS (product_id, rows_estimate)"
+    return merged.selectExpr(leaders, "total_rows").where(f"rows_estimate / total_rows >= {share}D")

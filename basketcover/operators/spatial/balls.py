@@ -38,7 +38,7 @@ def location_ball_weights(tiling: Tiling, radius: Column) -> DataFrame:
     carried = [*tiling.by, *LOCATION]
     visits = tiling.visits(tiling.locations.withColumn("radius", radius), stop_at_enclosed=True)
     rim = cogroup_slices(
-        visits.where(F.isnull("enclosed")).select(*carried, "tile", "radius"),
+        visits.where(F.isnull("enclosed")).drop("own_tile", "enclosed"),
         tiling.locations.where("weight > 0").select(*tiling.keys, "features", "weight"),
         _weigh_tile,
         [*declare(visits, LOCATION), "found bigint"],

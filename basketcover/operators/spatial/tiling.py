@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketcover.errors import InvalidArgumentError
 from basketcover.functions import vectors
 from basketcover.functions.boxes import even_cells
 from basketcover.functions.matrices import as_lists, as_matrix
@@ -24,11 +25,15 @@ from basketcover.runtime import materialize
 FAN_OUT = 64
 SAMPLE_PER_CHILD = 128
 
+WORKING_COLUMNS = frozenset({"tile", "own_tile", "parent", "radius", "enclosed"})
+
 
 class Tiling:
     """Distinct ``locations`` with a ``tile`` column; ``keys`` name one tile of one group."""
 
     def __init__(self, locations: DataFrame, dimension: int, by: Sequence[str] = ()):
+        if clashes := WORKING_COLUMNS.intersection(by):
+            raise InvalidArgumentError(f"rename the group keys {sorted(clashes)}; tiles use them")
         self.dimension, self.by, self.keys = dimension, list(by), [*by, "tile"]
         self._limit = TASK_ROWS.of(locations)
         self._levels: list[DataFrame] = []
