@@ -39,6 +39,16 @@ def even_cells(sample: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     return np.array([cell[1] for cell in cells]), np.array([cell[2] for cell in cells])
 
 
+def to_box(points: np.ndarray, lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
+    """Per point, a distance that no point of the box undercuts."""
+    return lengths(np.maximum(np.maximum(lower - points, points - upper), 0))
+
+
+def across_box(points: np.ndarray, lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
+    """Per point, a distance that no point of the box exceeds."""
+    return lengths(np.maximum(points - lower, upper - points))
+
+
 class Block(NamedTuple):
     """Some ``rows`` of the points, the ``probes`` that reach them, and their distance ``table``.
 
@@ -60,15 +70,14 @@ def near_blocks(
     pending = [(np.arange(len(points)), np.arange(len(probes)))]
     while pending:
         rows, asking = pending.pop()
-        block, spots = take(points, rows), take(probes, asking)
-        below, above = block.min(axis=0) - spots, spots - block.max(axis=0)
-        near = lengths(np.maximum(np.maximum(below, above), 0)) <= radii[asking]
+        block = take(points, rows)
+        box = block.min(axis=0), block.max(axis=0)
+        asking = asking[to_box(take(probes, asking), *box) <= radii[asking]]
         if skip_enclosed:
-            encloses = lengths(np.minimum(below, above)) <= radii[asking]
+            encloses = across_box(take(probes, asking), *box) <= radii[asking]
             if encloses.any():
                 yield Block(rows, asking[encloses], None)
-                near &= ~encloses
-        asking = asking[near]
+                asking = asking[~encloses]
         if not len(asking):
             continue
         if len(rows) <= BLOCK_ROWS:

@@ -45,25 +45,7 @@ def snapped(features: str, shift: float, dimension: int) -> Column:
     return per_axis(f"IF(abs({value}) < {side * 2**40}D, {node}, {value})", dimension)
 
 
-def _length(template: str, dimension: int) -> Column:
-    gaps = [template.format(axis=axis) for axis in range(dimension)]
-    return F.expr(f"sqrt({' + '.join(f'({gap}) * ({gap})' for gap in gaps)})")
-
-
 def distance(left: str, right: str, dimension: int) -> Column:
     """Euclidean distance between two points of a known dimension."""
-    return _length(f"{left}[{{axis}}] - {right}[{{axis}}]", dimension)
-
-
-def distance_to_box(point: str, lower: str, upper: str, dimension: int) -> Column:
-    """No point of the box is nearer than this."""
-    below = f"{lower}[{{axis}}] - {point}[{{axis}}]"
-    above = f"{point}[{{axis}}] - {upper}[{{axis}}]"
-    return _length(f"greatest({below}, {above}, 0D)", dimension)
-
-
-def distance_across_box(point: str, lower: str, upper: str, dimension: int) -> Column:
-    """No point of the box is farther than this."""
-    to_lower = f"{point}[{{axis}}] - {lower}[{{axis}}]"
-    to_upper = f"{upper}[{{axis}}] - {point}[{{axis}}]"
-    return _length(f"greatest({to_lower}, {to_upper})", dimension)
+    gaps = [f"({left}[{axis}] - {right}[{axis}])" for axis in range(dimension)]
+    return F.expr(f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})")

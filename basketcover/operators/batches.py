@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from basketcover.limits import BATCH_ROWS, BROADCAST_ROWS, TASK_ROWS
-from basketcover.operators.skew import Slices
+from basketcover.limits import BATCH_ROWS, TASK_ROWS
+from basketcover.operators.skew import Slices, collect_if_small
 from basketcover.runtime import spread
 
 Columns = dict[str, Any]
@@ -146,11 +146,10 @@ def map_batches_with(
     ``side`` is broadcast if it is small, and shuffled to slices of the points otherwise. Its
     groups must be bounded unless ``in_parts`` tells how to work on slices of them.
     """
-    limit = BROADCAST_ROWS.of(side)
-    table = side.limit(limit + 1).toArrow()
-    if table.num_rows <= limit:
+    table = collect_if_small(side)
+    if table is not None:
         shared = points.sparkSession.sparkContext.broadcast(
-            {_key(group, by): group for group in split_groups(table.combine_chunks(), by)}
+            {_key(group, by): group for group in split_groups(table, by)}
         )
 
         def with_side(group: pa.Table) -> Iterable[Columns]:

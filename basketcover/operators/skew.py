@@ -6,6 +6,7 @@ Keys must not be null.
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,21 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS.of(rows) else rows
 
 
+def collect_if_small(rows: DataFrame) -> pa.Table | None:
+    """All rows as an Arrow table, or None if they are too many to broadcast."""
+    limit = BROADCAST_ROWS.of(rows)
+    table = rows.limit(limit + 1).toArrow()
+    return table.combine_chunks() if table.num_rows <= limit else None
+
+
+def as_lookup(rows: DataFrame) -> DataFrame | None:
+    """Rows that are usually absent or few, computed now and ready to join; None without any."""
+    table = collect_if_small(rows)
+    if table is None:
+        return materialize(rows)
+    return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema)) if table else None
+
+
 def group_sizes(rows: DataFrame, by: Sequence[str], name: str = "size") -> DataFrame:
     """``by`` and the number of rows."""
     return rows.groupBy(*by).agg(F.count("*").alias(name))
@@ -65,8 +81,7 @@ class Slices:
         self._oversized = None
         if by:
             counts = rows.groupBy(*by).agg(F.ceil(F.count("*") / limit).alias("_slices"))
-            oversized = materialize(counts.where("_slices > 1"))
-            self._oversized = None if oversized.isEmpty() else broadcast_if_small(oversized)
+            self._oversized = as_lookup(counts.where("_slices > 1"))
         self.needed = self._oversized is not None or self._usual_count > 1
 
     def small_groups(self, rows: DataFrame) -> DataFrame:

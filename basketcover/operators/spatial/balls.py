@@ -38,13 +38,13 @@ def location_ball_weights(tiling: Tiling, radius: Column) -> DataFrame:
     carried = [*tiling.by, *LOCATION]
     visits = tiling.visits(tiling.locations.withColumn("radius", radius), stop_at_enclosed=True)
     rim = cogroup_slices(
-        visits.where(F.isnull("enclosed")).drop("own_tile", "enclosed"),
+        visits.where(F.isnull("enclosed_id")).select(*carried, "tile", "radius"),
         tiling.locations.where("weight > 0").select(*tiling.keys, "features", "weight"),
         _weigh_tile,
         [*declare(visits, LOCATION), "found bigint"],
         tiling.keys,
     )
-    inside = visits.where(F.isnotnull("enclosed")).selectExpr(*carried, "enclosed.weight AS found")
+    inside = visits.where("enclosed_weight >= 0").selectExpr(*carried, "enclosed_weight AS found")
     found = rim.drop("tile").unionByName(inside)
     return found.groupBy(*carried).agg(F.sum("found").alias("ball_weight"))
 

@@ -64,10 +64,10 @@ def label_components(points: DataFrame, radius: float, dimension: int) -> DataFr
     merged = materialize(map_groups(probes, _merge_tile, columns, tiling.keys))
 
     visits = tiling.visits(merged, stop_at_enclosed=True)
-    across = visits.where("enclosed IS NULL AND tile != own_tile").drop("enclosed")
+    across = visits.where("enclosed_id IS NULL AND tile != own_tile")
     links = cogroup_slices(across, merged, _link_parts, ["a bigint", "b bigint"], tiling.keys)
     # The members of an enclosed tile enclose it too, so all of them link to its lowest point.
-    shortcuts = visits.where(F.isnotnull("enclosed")).select("part", "enclosed.point_id")
+    shortcuts = visits.where(F.isnotnull("enclosed_id")).select("part", "enclosed_id")
     joined = connected_components(links.drop("tile").union(shortcuts)).toDF("part", "component")
 
     parts = materialize(

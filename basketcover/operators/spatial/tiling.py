@@ -5,27 +5,34 @@ medians of a sample, so tiles stay even in every dimension and at every density.
 places the borders; all locations are kept.
 """
 
-import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketcover.errors import InvalidArgumentError
-from basketcover.functions import vectors
-from basketcover.functions.boxes import even_cells
-from basketcover.functions.matrices import as_lists, as_matrix
+from basketcover.functions.boxes import across_box, even_cells, to_box
+from basketcover.functions.matrices import as_lists, as_matrix, lengths, take
+from basketcover.functions.vectors import on_every_axis, per_axis
 from basketcover.limits import TASK_ROWS
-from basketcover.operators.batches import Columns, map_groups
-from basketcover.operators.skew import broadcast_if_small
-from basketcover.runtime import materialize
+from basketcover.operators.batches import (
+    Columns,
+    columns_of,
+    declare,
+    map_batches_with,
+    map_groups,
+)
+from basketcover.operators.skew import as_lookup, group_sizes
+from basketcover.runtime import materialize, union_all
 
 # A tile is cut into at most this many children, whose ids are tile * FAN_OUT + child.
 FAN_OUT = 64
 SAMPLE_PER_CHILD = 128
 
-WORKING_COLUMNS = frozenset({"tile", "own_tile", "parent", "radius", "enclosed"})
+WORKING_COLUMNS = frozenset({"tile", "own_tile", "parent", "radius", "size"})
 
 
 class Tiling:
@@ -38,12 +45,11 @@ class Tiling:
         self._limit = TASK_ROWS.of(locations)
         self._levels: list[DataFrame] = []
         self.locations = materialize(locations.withColumn("tile", F.expr("0L")))
-        crowded = materialize(self._describe().where(F.col("size") > self._limit))
-        while not crowded.isEmpty():
+        crowded = self._crowded(group_sizes(self.locations, self.keys))
+        while crowded is not None:
             self.locations = materialize(self._refine(crowded))
-            tiles = materialize(self._describe())
-            self._levels.append(broadcast_if_small(tiles))
-            crowded = tiles.where(F.col("size") > self._limit)
+            self._levels.append(materialize(self._describe()))
+            crowded = self._crowded(self._levels[-1])
 
     @property
     def is_cut(self) -> bool:
@@ -55,56 +61,76 @@ class Tiling:
 
         The probe's ``tile``, which is 0 if it is none of the locations, becomes ``own_tile``.
         With ``stop_at_enclosed``, the descent stops at a tile of any level that lies inside the
-        ball and is no wider than its radius; ``enclosed`` then holds that tile's total
-        ``weight`` and lowest ``point_id``.
+        ball and is no wider than its radius. Only such visits have an ``enclosed_weight`` and an
+        ``enclosed_id``, which are the tile's total weight and lowest point.
         """
+        start = {name: F.lit(None).cast("bigint") for name in ("enclosed_weight", "enclosed_id")}
         root = F.expr(f"tile div {FAN_OUT ** len(self._levels)}")
-        nothing = F.lit(None).cast("struct<weight: bigint, point_id: bigint>")
-        reached = probes.withColumns({"own_tile": F.col("tile"), "tile": root, "enclosed": nothing})
-        box, radius = ("features", "lower", "upper", self.dimension), F.col("radius")
-        span = F.greatest(vectors.distance_across_box(*box), vectors.distance(*box[1:]))
-        enclosed = F.when(span <= radius, F.col("content")) if stop_at_enclosed else nothing
+        reached = probes.withColumns({**start, "own_tile": F.col("tile"), "tile": root})
+        columns = declare(reached, reached.drop(*self.by).columns)
+        step, stopped = partial(_descend, stop_at_enclosed), []
         for tiles in self._levels:
-            children = tiles.withColumn("parent", F.expr(f"tile div {FAN_OUT}"))
-            reached = (
-                reached.withColumn("parent", F.expr("IF(enclosed IS NULL, tile, NULL)"))
-                .drop("tile")
-                .join(children, [*self.by, "parent"], "left")
-                .where(F.isnotnull("enclosed") | (vectors.distance_to_box(*box) <= radius))
-                .withColumn("enclosed", F.coalesce("enclosed", enclosed))
-                .select(*reached.columns)
-            )
-        return reached if stop_at_enclosed else reached.drop("enclosed")
+            moving = reached.withColumnRenamed("tile", "parent")
+            routed = map_batches_with(moving, tiles, step, columns, [*self.by, "parent"])
+            routed = materialize(routed.drop("parent"))
+            stopped.append(routed.where(F.isnotnull("enclosed_id")))
+            reached = routed.where(F.isnull("enclosed_id"))
+        return union_all([reached, *stopped]) if stop_at_enclosed else reached
+
+    def _crowded(self, tiles: DataFrame) -> DataFrame | None:
+        """The tiles above the limit, with the number of ``children`` that fill half of it."""
+        wanted = f"pow(2, ceil(log2(2 * size / {self._limit})))"
+        children = f"int(least({wanted}, {FAN_OUT})) AS children"
+        large = tiles.where(F.col("size") > self._limit)
+        return as_lookup(large.selectExpr(*self.keys, "size", children))
 
     def _describe(self) -> DataFrame:
         return self.locations.groupBy(*self.keys).agg(
+            F.expr(f"tile div {FAN_OUT} AS parent"),
             F.count("*").alias("size"),
-            vectors.per_axis("min(features[{axis}])", self.dimension).alias("lower"),
-            vectors.per_axis("max(features[{axis}])", self.dimension).alias("upper"),
-            F.expr("struct(sum(weight) AS weight, min(point_id) AS point_id) AS content"),
+            F.sum("weight").alias("weight"),
+            F.min("point_id").alias("point_id"),
+            per_axis("min(features[{axis}])", self.dimension).alias("lower"),
+            per_axis("max(features[{axis}])", self.dimension).alias("upper"),
         )
 
     def _refine(self, crowded: DataFrame) -> DataFrame:
         """Move every location to a child of its tile; a tile that is not crowded has one."""
-        target = math.ceil(self._limit / 2)
-
-        def cut(sample: pa.Table) -> Iterator[Columns]:
-            lower, upper = even_cells(as_matrix(sample["features"]), sample["children"][0].as_py())
-            yield {"child": range(len(lower)), "lower": as_lists(lower), "upper": as_lists(upper)}
-
-        children = f"int(least(pow(2, ceil(log2(size / {target}))), {FAN_OUT})) AS children"
-        plans = broadcast_if_small(crowded.selectExpr(*self.keys, "size", children))
         sample = (
-            self.locations.join(plans, self.keys)
+            self.locations.join(crowded, self.keys)
             .where(f"pmod(xxhash64(point_id, tile), size) < children * {SAMPLE_PER_CHILD}")
             .select(*self.keys, "features", "children")
         )
         columns = ["child int", "lower array<double>", "upper array<double>"]
-        cells = materialize(map_groups(sample, cut, columns, self.keys))
+        cells = as_lookup(map_groups(sample, _cut, columns, self.keys))
         within = "features[{axis}] > lower[{axis}] AND features[{axis}] <= upper[{axis}]"
         return (
-            self.locations.join(broadcast_if_small(cells), self.keys, "left")
-            .where(F.isnull("child") | vectors.on_every_axis(within, self.dimension))
+            self.locations.join(cells, self.keys, "left")
+            .where(F.isnull("child") | on_every_axis(within, self.dimension))
             .withColumn("tile", F.expr(f"tile * {FAN_OUT} + zeroifnull(child)"))
             .select(*self.locations.columns)
         )
+
+
+def _cut(sample: pa.Table) -> Iterator[Columns]:
+    lower, upper = even_cells(as_matrix(sample["features"]), sample["children"][0].as_py())
+    yield {"child": range(len(lower)), "lower": as_lists(lower), "upper": as_lists(upper)}
+
+
+def _descend(stop_at_enclosed: bool, probes: pa.Table, children: pa.Table) -> Iterator[Columns]:
+    spots, radii = as_matrix(probes["features"]), probes["radius"].to_numpy()
+    lowers, uppers = as_matrix(children["lower"]), as_matrix(children["upper"])
+    arrivals, spans = [], []
+    for lower, upper, width in zip(lowers, uppers, lengths(uppers - lowers), strict=True):
+        arrivals.append(np.flatnonzero(to_box(spots, lower, upper) <= radii))
+        spans.append(np.maximum(across_box(take(spots, arrivals[-1]), lower, upper), width))
+    rows = np.concatenate(arrivals)
+    tiles = children.select(["tile", "weight", "point_id"])
+    tiles = tiles.take(np.repeat(np.arange(len(arrivals)), list(map(len, arrivals))))
+    goes_on = ~(stop_at_enclosed & (np.concatenate(spans) <= radii[rows]))
+    yield {
+        **columns_of(probes.take(rows)),
+        "tile": tiles["tile"],
+        "enclosed_weight": pa.array(tiles["weight"].to_numpy(), mask=goes_on),
+        "enclosed_id": pa.array(tiles["point_id"].to_numpy(), mask=goes_on),
+    }
