@@ -10,6 +10,9 @@ import pyarrow.compute as pc
 # Distances per step of a vectorised loop; this many doubles stay in the processor's cache.
 CHUNK_CELLS = 1 << 15
 
+# Widens bounds from the triangle inequality, which rounded distances obey only almost.
+SAFETY = 1 + 1e-9
+
 
 def as_matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix with contiguous columns."""
@@ -113,15 +116,22 @@ def traverse(
     Distances within ``tolerance`` are ties, which the earlier row or the earlier pick wins.
     ``choose`` replaces the rule that takes the farthest point.
     """
-    picks, radii = [], []
+    picks, radii = np.zeros(min(size, len(points)), np.int64), []
     owner = np.zeros(len(points), np.int64)
     distance, radius = np.full(len(points), np.inf), np.inf
-    while len(picks) < size and radius > tolerance:
-        pick = choose(distance) if choose else int((distance >= radius - tolerance).argmax())
-        to_pick = distances(points[pick : pick + 1], points)[0]
-        closer = np.flatnonzero((to_pick + tolerance if tolerance else to_pick) < distance)
-        owner[closer], distance[closer] = len(picks), to_pick[closer]
-        radius = distance.max()
-        picks.append(pick)
-        radii.append(radius)
-    return Traversal(np.array(picks), np.array(radii), owner, distance)
+    rows, exposed = np.arange(len(points)), points
+    for order in range(len(picks)):
+        picks[order] = choose(distance) if choose else (distance >= radius - tolerance).argmax()
+        pick = points[picks[order], None]
+        if order and points.size > CHUNK_CELLS:
+            # A point stays put unless the new pick is within twice its distance of its owner.
+            halfway = distances(pick, points[picks[:order]])[0] / (2 * SAFETY)
+            rows = np.flatnonzero(halfway.take(owner) <= distance)
+            exposed = take(points, rows)
+        to_pick = distances(pick, exposed)[0]
+        closer = np.flatnonzero(to_pick + tolerance < distance.take(rows))
+        owner[rows[closer]], distance[rows[closer]] = order, to_pick[closer]
+        radii.append(radius := distance.max())
+        if radius <= tolerance:
+            break
+    return Traversal(picks[: len(radii)], np.array(radii), owner, distance)

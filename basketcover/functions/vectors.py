@@ -2,7 +2,8 @@
 
 With a known dimension they are written out per coordinate, which keeps them inside generated
 code. Squares are always added from the first coordinate to the last, as in ``matrices``, so a
-distance has the same bits wherever it is computed and ties break the same way.
+distance has the same bits wherever it is computed and ties break the same way. Coordinates are
+read with ``get``, because Catalyst may move an expression ahead of the filter on usable rows.
 """
 
 import math
@@ -40,12 +41,12 @@ def snapped(features: str, shift: float, dimension: int) -> Column:
 
     Coordinates so large that rounding errors would rival the grid stay as they are.
     """
-    value, side = f"{features}[{{axis}}]", 1.99 * shift / math.sqrt(dimension)
+    value, side = f"get({features}, {{axis}})", 1.99 * shift / math.sqrt(dimension)
     node = f"rint({value} / {side}D) * {side}D"
     return per_axis(f"IF(abs({value}) < {side * 2**40}D, {node}, {value})", dimension)
 
 
 def distance(left: str, right: str, dimension: int) -> Column:
     """Euclidean distance between two points of a known dimension."""
-    gaps = [f"({left}[{axis}] - {right}[{axis}])" for axis in range(dimension)]
+    gaps = [f"(get({left}, {axis}) - get({right}, {axis}))" for axis in range(dimension)]
     return F.expr(f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcover.operators.retail.popularity import product_popularity
-from basketcover.operators.retail.purchases import PAIR, distinct_pairs
+from basketcover.operators.retail.purchases import distinct_pairs
 from basketcover.operators.skew import group_sizes
 from basketcover.sinks.tables import AppendTable, UpsertTable
 
@@ -17,9 +17,8 @@ class PopularityStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.pairs = AppendTable(
-            spark, f"{folder}/pairs", PAIR, "product_id string, customer_id bigint"
-        )
+        pair = "product_id string, customer_id bigint"
+        self.pairs = AppendTable(spark, f"{folder}/pairs", ["customer_id", "product_id"], pair)
         self.popularity = UpsertTable(
             spark, f"{folder}/popularity", ["product_id"], "product_id string, popularity bigint"
         )

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from basketcover.errors import require_at_least
 from basketcover.jobs.kcenter import FILE, parse_points, report_files, run_two_round
 from basketcover.operators.centers.assignment import assign
+from basketcover.operators.centers.guesses import Search
 from basketcover.operators.centers.objective import farthest_points
-from basketcover.operators.centers.search import Search, center_rows, solve
+from basketcover.operators.centers.search import center_rows, solve
 from basketcover.operators.centers.two_round import cover_coresets, share_coresets, with_shares
 from basketcover.operators.skew import group_sizes
 from basketcover.runtime import (
@@ -95,11 +96,13 @@ def compare_solvers(lines: DataFrame, k: int, z: int, n_shares: int) -> DataFram
     coresets = materialize(share_coresets(points, search.prefix, n_shares, FILE))
     plain = report_files(points, materialize(solve(points, search, FILE)), z)
     two_round = report_files(points, materialize(cover_coresets(coresets, k, z, FILE)), z)
-    ratio = "try_divide(two_round_objective, plain_objective)"
+    ratio = F.when(F.expr("two_round_objective = plain_objective"), 1.0).otherwise(
+        F.try_divide("two_round_objective", "plain_objective")
+    )
     return (
         plain.selectExpr(*FILE, "n_points", "dimension", "objective AS plain_objective")
         .join(two_round.selectExpr(*FILE, "objective AS two_round_objective"), FILE)
-        .selectExpr("*", f"IF(two_round_objective = plain_objective, 1, {ratio}) AS objective_ratio")
+        .withColumn("objective_ratio", ratio)
         .join(group_sizes(coresets, FILE, "coreset_size"), FILE)
     )
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from basketcover.errors import require_at_least
 from basketcover.jobs.timing import Stopwatch
+from basketcover.operators.centers.guesses import Search
 from basketcover.operators.centers.objective import score
-from basketcover.operators.centers.search import Search, center_rows, solve
+from basketcover.operators.centers.search import center_rows, solve
 from basketcover.operators.centers.two_round import cover_coresets, share_coresets
 from basketcover.runtime import materialize
 from basketcover.sources.point_text import decode_points, valid_points

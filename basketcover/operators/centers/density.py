@@ -27,6 +27,10 @@ MIN_CLUSTER_SHARE = 0.001
 # No cluster gets narrower than this share of the overall variance.
 MIN_VARIANCE_SHARE = 1e-10
 
+# Fitting stops when a pass raises the mean log density by less than this.
+MIN_GAIN = 0.05
+MAX_PASSES = 20
+
 
 class Mixture(NamedTuple):
     """Axis-parallel Gaussians, one per row; the first is the background."""
@@ -49,18 +53,15 @@ class Mixture(NamedTuple):
         return logs.max(axis=0) + np.log(shares.sum(axis=0)), shares / shares.sum(axis=0)
 
 
-def fit_mixture(
-    points: DataFrame, n_clusters: int, dimension: int, max_passes: int = 20, tolerance: float = 0.05
-) -> Mixture | None:
+def fit_mixture(points: DataFrame, n_clusters: int, dimension: int) -> Mixture | None:
     """Expectation-maximisation from k-means seeds; None without points.
 
-    A pass sums moments per batch and component, so only the model itself is collected. Passes
-    stop when the mean log density gains less than ``tolerance``.
+    A pass sums moments per batch and component, so only the model itself is collected.
     """
     model, before = _initial_mixture(points, n_clusters, dimension), -np.inf
-    for _ in range(max_passes if model else 0):
+    for _ in range(MAX_PASSES if model else 0):
         model, fit = _improve(points, model, dimension)
-        if not fit - before >= tolerance:
+        if not fit - before >= MIN_GAIN:
             break
         before = fit
     return model
@@ -144,7 +145,8 @@ def _improve(points: DataFrame, model: Mixture, dimension: int) -> tuple[Mixture
         .sort_by("component")
     )
     sizes = sums["size"].to_numpy()
-    shift, spread = (as_matrix(sums[n]) / np.maximum(sizes, 1)[:, None] for n in ("shift", "spread"))
+    divisors = np.maximum(sizes, 1)[:, None]
+    shift, spread = as_matrix(sums["shift"]) / divisors, as_matrix(sums["spread"]) / divisors
     means, variances = model.means + shift, spread - shift**2
     means[BACKGROUND], variances[BACKGROUND] = model.means[BACKGROUND], model.variances[BACKGROUND]
     return _assemble(sizes, means, variances), sums["fit"].to_numpy().sum() / sizes.sum()

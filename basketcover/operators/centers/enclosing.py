@@ -16,13 +16,17 @@ from pyspark.sql import functions as F
 from basketcover.errors import require_positive
 from basketcover.functions.matrices import as_matrix, lengths
 from basketcover.functions.vectors import distance
-from basketcover.operators.batches import Columns, columns_of, declare, map_batches
+from basketcover.operators.batches import Columns, map_groups
 from basketcover.operators.centers.objective import label_points
 from basketcover.operators.ranking import top_rows
-from basketcover.operators.skew import broadcast_if_small
+from basketcover.operators.skew import join_lookup
 from basketcover.runtime import materialize, union_all
 
+CLUSTER = ["center_id"]
 EXTREMES_PER_SCAN = 256
+
+# The pool's own ball may use up this share of the allowed excess.
+POOL_SHARE = 0.1
 MAX_STEPS = 100_000
 
 
@@ -36,64 +40,55 @@ def tighten_clusters(
     require_positive(excess=excess)
     labelled = label_points(points, centers, z, keep=["features"])
     inliers = materialize(labelled.where("NOT is_outlier").drop("is_outlier"))
-    sizes = inliers.groupBy("center_id").agg(
+    before = inliers.groupBy("center_id").agg(
         F.count("*").alias("n_inliers"), F.max("distance").alias("radius_before")
     )
-    start = centers.selectExpr(
-        "center_id",
-        "features AS ball_center",
-        "double('infinity') AS radius_after",
-        "features AS trial",
-        "cast(array() AS array<array<double>>) AS pool",
-    )
-    unfinished, finished = materialize(sizes.join(start, "center_id")), []
-    while not (finished and unfinished.isEmpty()):
-        step = partial(_improve, excess)
-        columns = [*declare(unfinished, unfinished.columns[1:]), "done boolean"]
-        measured = unfinished.join(_extremes(inliers, unfinished, dimension), "center_id")
-        balls = materialize(map_batches(measured, step, columns, ["center_id"]))
-        finished.append(balls.where("done"))
-        unfinished = balls.where("NOT done").drop("done")
-    return union_all(finished).drop("trial", "pool", "done")
-
-
-def _extremes(inliers: DataFrame, balls: DataFrame, dimension: int) -> DataFrame:
-    """Per cluster, the points that are farthest from its trial center."""
-    trials = broadcast_if_small(balls.select("center_id", "trial"))
-    measured = inliers.join(trials, "center_id").select(
-        "center_id", "point_id", "features", distance("features", "trial", dimension).alias("gap")
+    return (
+        before.join(_enclosing_balls(inliers, dimension, excess), "center_id")
+        .join(centers, "center_id")
+        .selectExpr(
+            *before.columns,
+            "IF(radius < radius_before, ball_center, features) AS ball_center",
+            "least(radius, radius_before) AS radius_after",
+        )
     )
-    farthest = top_rows(measured, [F.desc("gap"), "point_id"], EXTREMES_PER_SCAN, ["center_id"])
-    return farthest.groupBy("center_id").agg(F.collect_list("features").alias("extremes"))
 
 
-def _improve(excess: float, ball: pa.Table) -> Iterator[Columns]:
-    """Keep the trial center if it is the best so far, and derive the next from the pool."""
-    row = ball.to_pylist()[0]
-    radius = lengths(as_matrix(ball["extremes"][0].values) - row["trial"]).max()
-    if radius < row["radius_after"]:
-        row["ball_center"], row["radius_after"] = row["trial"], radius
-    pool = np.unique(row["pool"] + row["extremes"], axis=0)
-    trial, least_radius = _smallest_ball(pool, excess / 10)
-    row["done"] = row["radius_after"] <= (1 + excess) * least_radius or len(pool) == len(row["pool"])
-    row["trial"], row["pool"] = trial.tolist(), pool.tolist()
-    yield columns_of(pa.Table.from_pylist([row]))
+def _extremes(measured: DataFrame) -> DataFrame:
+    order = [F.desc("distance"), "point_id"]
+    return materialize(top_rows(measured, order, EXTREMES_PER_SCAN, CLUSTER))
+
+
+def _enclosing_balls(members: DataFrame, dimension: int, excess: float) -> DataFrame:
+    pool, balls = _extremes(members).select(*CLUSTER, "features"), []
+    columns = ["ball_center array<double>", "acceptable double"]
+    while True:
+        trials = materialize(map_groups(pool, partial(_fit_pool, excess), columns, CLUSTER))
+        to_trial = distance("features", "ball_center", dimension)
+        extremes = _extremes(join_lookup(members, trials, CLUSTER).withColumn("distance", to_trial))
+        outcomes = extremes.where("rank = 1").withColumnRenamed("distance", "radius")
+        balls.append(outcomes.where("radius <= acceptable"))
+        too_wide = outcomes.where("radius > acceptable")
+        if too_wide.isEmpty():
+            return union_all(balls).select(*CLUSTER, "ball_center", "radius")
+        pool = pool.union(extremes.select(*pool.columns)).join(too_wide, CLUSTER, "left_semi")
 
 
-def _smallest_ball(points: np.ndarray, excess: float) -> tuple[np.ndarray, float]:
-    """A center within ``excess`` of the best, and a radius that no center can beat.
+def _fit_pool(excess: float, pool: pa.Table) -> Iterator[Columns]:
+    """A center for the pool, and the radius up to which it is proven good for the whole cluster.
 
-    The center is a weighted mean of the points, and the weighted variance around it is the bound.
-    Each step shifts weight to the farthest point (Frank-Wolfe).
+    The center is a weighted mean of the points, and no ball is smaller than the root of the
+    weighted variance around it. Each step shifts weight to the farthest point (Frank-Wolfe).
     """
-    offsets = points - points[0]
-    center, variance = offsets[0], 0.0
+    points = np.unique(as_matrix(pool["features"]), axis=0)
+    center, variance = points[0], 0.0
     for _ in range(MAX_STEPS):
-        squares = lengths(offsets - center) ** 2
+        squares = lengths(points - center) ** 2
         farthest = squares.max()
-        if not np.inf > farthest > (1 + excess) ** 2 * variance:
+        if not np.inf > farthest > (1 + POOL_SHARE * excess) ** 2 * variance:
             break
         shift = (1 - variance / farthest) / 2
-        center = center + shift * (offsets[squares.argmax()] - center)
+        center = center + shift * (points[squares.argmax()] - center)
         variance = (1 - shift) * (variance + shift * farthest)
-    return points[0] + center, float(np.sqrt(variance))
+    acceptable = max((1 + excess) * np.sqrt(variance), lengths(points - center).max())
+    yield {"ball_center": [center], "acceptable": [acceptable]}

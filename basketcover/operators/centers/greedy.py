@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketcover.errors import require_at_least
-from basketcover.functions.matrices import as_matrix, distances
+from basketcover.functions.matrices import SAFETY, as_matrix, distances
 from basketcover.operators.batches import (
     Columns,
     columns_of,
@@ -24,6 +24,7 @@ from basketcover.operators.batches import (
     map_batches_with,
     map_groups,
 )
+from basketcover.operators.centers.guesses import ball_factors
 from basketcover.operators.ranking import top_rows
 from basketcover.operators.spatial.balls import location_ball_weights
 from basketcover.operators.spatial.locations import distinct_locations
@@ -34,14 +35,6 @@ from basketcover.runtime import materialize, union_all
 SHORTLIST = 10_000
 GROUP_SHORTLIST = 1_000
 
-# Widens bounds from the triangle inequality, which rounded distances obey only almost.
-SAFETY = 1 + 1e-9
-
-
-def ball_factors(alpha: float) -> tuple[float, float]:
-    """The small and the large ball in radii; ``alpha`` allows for points that stand for others."""
-    return 1 + 2 * alpha, 3 + 4 * alpha
-
 
 def cover_greedily(
     points: DataFrame,

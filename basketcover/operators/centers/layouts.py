@@ -1,4 +1,4 @@
-"""Reports on layouts: named sets of centers with ``layout_name``, ``center_id`` and ``features``."""
+"""Reports on layouts: sets of centers with ``layout_name``, ``center_id`` and ``features``."""
 
 from collections.abc import Sequence
 
@@ -47,12 +47,16 @@ def estimate_layouts(points: DataFrame, layouts: DataFrame, percents: Sequence[i
         .groupBy(*LAYOUT)
         .agg(
             F.count("*").alias("n_points"),
-            F.percentile_approx("distance", quantiles, SKETCH_ACCURACY).alias("objective_estimate"),
+            F.percentile_approx("distance", quantiles, SKETCH_ACCURACY).alias("estimates"),
+        )
+        .select("*", F.posexplode(F.lit(list(percents))).alias("place", "outlier_percent"))
+        .selectExpr(
+            *LAYOUT,
+            "outlier_percent",
+            "n_points",
+            "n_points * outlier_percent div 100 AS z",
+            "estimates[place] AS objective_estimate",
         )
-        .withColumn("outlier_percent", F.lit(list(percents)))
-        .select(*LAYOUT, "n_points", F.inline(F.arrays_zip("outlier_percent", "objective_estimate")))
-        .withColumn("z", F.expr("n_points * outlier_percent div 100"))
-        .select(*LAYOUT, "outlier_percent", "n_points", "z", "objective_estimate")
     )
 
 

@@ -125,5 +125,6 @@ def _best_start(k: int, group: pa.Table) -> Iterator[Columns]:
             np.add.at(centroids, owner, (points - centroids[owner]) * share[:, None])
         return centroids
 
-    best = min(map(run, range(STARTS)), key=lambda run: weights @ nearest(points, run).distance ** 2)
+    fits = [run(seed) for seed in range(STARTS)]
+    best = min(fits, key=lambda centroids: weights @ nearest(points, centroids).distance ** 2)
     yield {"center_id": range(len(best)), "features": as_lists(best)}

@@ -1,107 +1,50 @@
 """Weighted k-center with outliers: greedy coverings at doubling radii until one succeeds.
 
 A guess succeeds when it leaves at most z weight uncovered. Groups whose distance matrix fits a
-task are solved side by side, one per task. Larger groups run the same search on the distributed
-covering; guesses do not depend on each other, so a number of them run at once.
+task are solved side by side, each in one task. Larger groups get the same result from
+``tiled_search``, which spreads each covering over the cluster.
 """
 
-import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from enum import Enum
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketcover.errors import require_at_least
 from basketcover.functions.matrices import as_matrix, distances
 from basketcover.limits import MATRIX_ROWS
 from basketcover.operators.batches import Columns, map_groups
-from basketcover.operators.centers.greedy import ball_factors, cover_greedily
-from basketcover.operators.ranking import number_rows
-from basketcover.operators.skew import Slices, broadcast_if_small
-from basketcover.operators.spatial.locations import distinct_locations, with_unit_weights
-from basketcover.operators.spatial.neighbours import nearest_locations
-from basketcover.operators.spatial.tiling import Tiling
-from basketcover.runtime import materialize, union_all
-
-GUESSES_AT_ONCE = 12
-
-CENTERS = "array<struct<point_id: bigint, features: array<double>, covered_weight: bigint>>"
-GUESS = [
-    "guess_no int",
-    "initial_radius double",
-    "radius double",
-    "uncovered_weight bigint",
-    f"centers {CENTERS}",
-]
-
-
-class FirstGuess(Enum):
-    """The search starts at half the smallest positive distance among the first k + z + 1 points.
-
-    It starts at 0 without such a distance, and also in the cases that the members name.
-    """
-
-    POSITIVE = "in no other case"
-    ZERO_IF_REPEATED = "if two of those points coincide"
-    LOWER_BOUND = "if two of them coincide or there are fewer, as the optimum may then be 0"
-
-    def is_zero(self, repeated: bool | Column, too_few: bool | Column) -> bool | Column:
-        return (repeated & (self is not self.POSITIVE)) | (too_few & (self is self.LOWER_BOUND))
-
-
-@dataclass(frozen=True)
-class Search:
-    """At most ``k`` centers and ``z`` uncovered weight; ``alpha`` is 0 for raw points."""
-
-    k: int
-    z: int
-    alpha: float = 0
-    first_guess: FirstGuess = FirstGuess.ZERO_IF_REPEATED
-
-    def __post_init__(self):
-        require_at_least(1, k=self.k)
-        require_at_least(0, z=self.z, alpha=self.alpha)
-
-    @property
-    def prefix(self) -> int:
-        return self.k + self.z + 1
+from basketcover.operators.centers.guesses import GUESS_COLUMNS, Search, ball_factors
+from basketcover.operators.centers.tiled_search import search_in_tiles
+from basketcover.operators.skew import Slices
+from basketcover.operators.spatial.locations import with_unit_weights
 
 
-def radius_guesses(
-    points: DataFrame, search: Search, by: Sequence[str] = (), order: str = "point_id"
-) -> DataFrame:
+def radius_guesses(points: DataFrame, search: Search, by: Sequence[str] = ()) -> DataFrame:
     """Every guess of each group with its ``radius``, ``uncovered_weight`` and ``centers``.
 
-    Only a group's last guess succeeds. The unique column ``order`` decides which points are the
-    first and who wins a tie. Groups may differ in dimension.
+    Only a group's last guess succeeds. Groups may differ in dimension.
     """
-    ranked = with_unit_weights(points).selectExpr(
-        *by, f"bigint({order}) AS position", "point_id", "features", "weight"
-    )
-    slices = Slices(ranked, by, MATRIX_ROWS.of(ranked))
-    guesses = map_groups(slices.small_groups(ranked), partial(_search_matrix, search), GUESS, by)
-    if not slices.needed:
-        return guesses
-    return guesses.unionByName(_search_tiles(slices.large_groups(ranked), search, by))
+    return _search(points, search, by, "point_id", every_guess=True)
 
 
 def solve(
     points: DataFrame, search: Search, by: Sequence[str] = (), order: str = "point_id"
 ) -> DataFrame:
-    """Per group: ``initial_radius``, ``final_radius``, ``guesses`` and the final ``centers``."""
-    last = radius_guesses(points, search, by, order).where(F.col("uncovered_weight") <= search.z)
+    """Per group: ``initial_radius``, ``final_radius``, ``guesses`` and the final ``centers``.
+
+    The unique column ``order`` decides which points are the first and who wins a tie.
+    """
+    guesses = _search(points, search, by, order, every_guess=False)
+    last = guesses.where(F.col("uncovered_weight") <= search.z)
     return last.withColumnsRenamed({"radius": "final_radius", "guess_no": "guesses"})
 
 
 def center_rows(solutions: DataFrame) -> DataFrame:
-    """One row per center, with ``center_order``, ``center_id``, ``features``, ``covered_weight``."""
-    others = [name for name in solutions.columns if name != "centers"]
+    """A row per center with ``center_order``, ``center_id``, ``features``, ``covered_weight``."""
+    others = solutions.drop("centers").columns
     return solutions.selectExpr(*others, "posexplode(centers) AS (place, center)").selectExpr(
         *others,
         "place + 1 AS center_order",
@@ -127,6 +70,20 @@ def cover_matrix(
     return centers, covered
 
 
+def _search(
+    points: DataFrame, search: Search, by: Sequence[str], order: str, every_guess: bool
+) -> DataFrame:
+    ranked = with_unit_weights(points).selectExpr(
+        *by, f"bigint({order}) AS position", "point_id", "features", "weight"
+    )
+    slices, step = Slices(ranked, by, MATRIX_ROWS.of(ranked)), partial(_search_matrix, search)
+    guesses = map_groups(slices.small_groups(ranked), step, GUESS_COLUMNS, by)
+    if slices.needed:
+        large = search_in_tiles(slices.large_groups(ranked), search, by, every_guess)
+        guesses = guesses.unionByName(large)
+    return guesses
+
+
 def _half_smallest_gap(table: np.ndarray) -> float:
     return float(table[table > 0].min() / 2) if table.any() else 0.0
 
@@ -137,107 +94,19 @@ def _search_matrix(search: Search, group: pa.Table) -> Iterator[Columns]:
     ids, table = group["point_id"].to_numpy(), distances(points, points)
     head = table[: search.prefix, : search.prefix]
     from_zero = search.first_guess.is_zero((head == 0).sum() > len(head), len(head) < search.prefix)
-    radius = 0.0 if from_zero else _half_smallest_gap(head)
+    radii, uncovered, centers = [0.0 if from_zero else _half_smallest_gap(head)], [], []
     small, large = ball_factors(search.alpha)
-    trace = {"radius": [], "uncovered_weight": [], "centers": []}
     while True:
-        rows, covered = cover_matrix(table, weights, search.k, small * radius, large * radius)
-        trace["radius"].append(radius)
-        trace["uncovered_weight"].append(int(weights.sum()) - sum(covered))
-        trace["centers"].append(list(zip(ids[rows].tolist(), points[rows].tolist(), covered)))
-        if trace["uncovered_weight"][-1] <= search.z:
-            break
-        radius = 2 * radius or _half_smallest_gap(table)
-    made = len(trace["radius"])
-    yield {**trace, "guess_no": range(1, made + 1), "initial_radius": trace["radius"][:1] * made}
-
-
-def _search_tiles(ranked: DataFrame, search: Search, by: Sequence[str]) -> DataFrame:
-    # Zeros pad the groups to one dimension and change no distance. Positions serve as ids.
-    dimension = ranked.agg(F.max(F.size("features"))).first()[0]
-    keys = [*by, "own_dimension"]
-    points = materialize(
-        ranked.selectExpr(
-            *by,
-            "size(features) AS own_dimension",
-            "position AS point_id",
-            "point_id AS own_id",
-            f"concat(features, array_repeat(0D, {dimension} - size(features))) AS features",
-            "weight",
-        )
-    )
-    pending, traces = _ladders(points, search, dimension, keys), []
-    for first in count(1, GUESSES_AT_ONCE):
-        guesses = materialize(
-            pending.selectExpr("*", f"explode(sequence({first}, {first + GUESSES_AT_ONCE - 1})) AS n")
-            .withColumn("doublings", F.expr("n - IF(from_zero, 2, 1)"))
-            .selectExpr(
-                *keys,
-                "n AS guess_no",
-                "IF(doublings < 0, 0D, half_gap * pow(2, doublings)) AS guess",
-            )
-        )
-        traces.append(materialize(_try_guesses(points, guesses, search, dimension, keys)))
-        succeeded = traces[-1].where(F.col("uncovered_weight") <= search.z)
-        pending = pending.join(succeeded, keys, "left_anti")
-        if pending.isEmpty():
+        rows, covered = cover_matrix(table, weights, search.k, small * radii[-1], large * radii[-1])
+        uncovered.append(int(weights.sum()) - sum(covered))
+        centers.append(list(zip(ids[rows].tolist(), points[rows].tolist(), covered, strict=True)))
+        if uncovered[-1] <= search.z:
             break
-    last = F.expr(f"min(IF(uncovered_weight <= {search.z}, guess_no, NULL))")
-    group = Window.partitionBy(*keys)
-    ends = {"last": last.over(group), "initial_radius": F.min("radius").over(group)}
-    trace = union_all(traces).withColumns(ends)
-    return trace.where("guess_no <= last").drop("last", "own_dimension")
-
-
-def _half_gaps(points: DataFrame, dimension: int, keys: Sequence[str]) -> DataFrame:
-    """Per group: half the smallest positive distance, and its numbers of points and locations."""
-    tiling = Tiling(distinct_locations(points.drop("weight"), dimension, keys), dimension, keys)
-    gaps = nearest_locations(tiling, 1).groupBy(*keys).agg(F.min("distance").alias("gap"))
-    # Distinct locations can be too close for a double, and doubling must not stay at 0.
-    half_gap = F.expr(f"IF(gap IS NULL, 0D, greatest(gap, {math.sqrt(math.ulp(0))}D) / 2)")
-    return (
-        tiling.locations.groupBy(*keys)
-        .agg(F.sum("weight").alias("n_points"), F.count("*").alias("n_locations"))
-        .join(gaps, list(keys), "left")
-        .withColumn("half_gap", half_gap)
-    )
-
-
-def _ladders(points: DataFrame, search: Search, dimension: int, keys: Sequence[str]) -> DataFrame:
-    """Per group: ``half_gap``, its first positive radius, and whether a guess at 0 precedes it."""
-    head = number_rows(points, ["point_id"], "place", keys).where(F.col("place") < search.prefix)
-    from_zero = search.first_guess.is_zero(
-        F.expr("n_locations < n_points"), F.col("n_points") < search.prefix
-    ) | F.expr("n_locations = 1")
-    starts = _half_gaps(head, dimension, keys).withColumn("from_zero", from_zero)
-    starts = materialize(starts.select(*keys, "half_gap", "from_zero"))
-    if starts.where("from_zero").isEmpty():
-        return starts
-    whole = points.join(broadcast_if_small(starts.where("from_zero")), list(keys), "left_semi")
-    restarts = _half_gaps(whole, dimension, keys).selectExpr(*keys, "half_gap", "true")
-    return materialize(starts.where("NOT from_zero").union(restarts))
-
-
-def _try_guesses(
-    points: DataFrame, guesses: DataFrame, search: Search, dimension: int, keys: Sequence[str]
-) -> DataFrame:
-    copies = points.join(broadcast_if_small(guesses), list(keys))
-    picks = cover_greedily(copies, search.k, F.col("guess"), dimension, search.alpha, guesses.columns)
-    center = "own_id AS point_id, slice(features, 1, own_dimension) AS features, covered_weight"
-    outcomes = (
-        picks.join(points.select(*keys, "point_id", "own_id"), [*keys, "point_id"])
-        .groupBy(*guesses.columns)
-        .agg(
-            F.min("uncovered_weight").alias("uncovered_weight"),
-            F.expr(f"sort_array(collect_list(struct(center_order, struct({center}) AS center)))")
-            .getField("center")
-            .alias("centers"),
-        )
-    )
-    return guesses.join(outcomes, guesses.columns, "left").selectExpr(
-        *keys,
-        "guess_no",
-        "guess AS radius",
-        "zeroifnull(uncovered_weight) AS uncovered_weight",
-        "coalesce(centers, array()) AS centers",
-    )
+        radii.append(2 * radii[-1] or _half_smallest_gap(table))
+    yield {
+        "guess_no": range(1, len(radii) + 1),
+        "initial_radius": radii[:1] * len(radii),
+        "radius": radii,
+        "uncovered_weight": uncovered,
+        "centers": centers,
+    }

@@ -143,7 +143,9 @@ def _challenge(tolerance: float, batch: pa.Table, picks: pa.Table) -> Iterator[C
     rows, scores = [], []
     for pick, radius in zip(as_matrix(picks["features"]), picks["radius"].to_numpy(), strict=True):
         np.minimum(distance, distances(pick[None], points)[0], out=distance)
-        score = np.where(abs(distance - radius) <= tolerance, radius, distance) if tolerance else distance
+        score = distance
+        if tolerance:
+            score = np.where(abs(distance - radius) <= tolerance, radius, distance)
         rows.append(largest(score, CHALLENGERS, at_least=NEAR_MISS * radius))
         scores.append(score[rows[-1]])
     yield {

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketcover.operators.centers.search import FirstGuess, Search, solve
+from basketcover.operators.centers.guesses import FirstGuess, Search
+from basketcover.operators.centers.search import solve
 from basketcover.operators.centers.traversal import farthest_first
 
 # A point is at most this many optimal radii from the coreset point that stands for it.

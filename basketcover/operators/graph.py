@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketcover.limits import TASK_ROWS
 from basketcover.operators.batches import Columns, map_groups
-from basketcover.operators.skew import broadcast_if_small
+from basketcover.operators.skew import join_lookup
 from basketcover.runtime import materialize
 
 
@@ -49,12 +49,8 @@ def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
         .groupBy("node")
         .agg(F.expr(f"min_by(neighbour, xxhash64({depth}, neighbour)) AS target"))
     )
-    lookup = broadcast_if_small(merges)
-    merged = (
-        edges.join(lookup.toDF("a", "target_a"), "a")
-        .join(lookup.toDF("b", "target_b"), "b")
-        .selectExpr("target_a AS a", "target_b AS b")
-    )
-    solved = broadcast_if_small(connected_components(merged, depth + 1))
-    labelled = merges.join(solved.toDF("target", "component"), "target", "left")
+    half_merged = join_lookup(edges, merges.toDF("a", "target_a"), ["a"])
+    merged = join_lookup(half_merged, merges.toDF("b", "target_b"), ["b"])
+    solved = connected_components(merged.selectExpr("target_a AS a", "target_b AS b"), depth + 1)
+    labelled = join_lookup(merges, solved.toDF("target", "component"), ["target"], "left")
     return materialize(labelled.selectExpr("node", "coalesce(component, target) AS component"))

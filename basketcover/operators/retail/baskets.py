@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from basketcover.errors import require_at_least, require_positive
 from basketcover.operators.retail.overlaps import shared_groups
-from basketcover.operators.skew import broadcast_if_small, group_sizes
+from basketcover.operators.skew import group_sizes, join_lookup
 from basketcover.runtime import materialize, spread, union_all
 
 
@@ -87,8 +87,7 @@ def frequent_sets(invoices: DataFrame, min_baskets: int, min_support: float) ->
         if growing.isEmpty():
             break
         tails = (
-            grown.where("size(tail) > 1")
-            .join(broadcast_if_small(growing), prefix)
+            join_lookup(grown.where("size(tail) > 1"), growing, prefix)
             .groupBy(*prefix, F.array_intersect("tail", "extensions").alias("tail"))
             .agg(F.sum("n").alias("n"))
         )
@@ -101,7 +100,7 @@ def _frequent_products_per_basket(contents: DataFrame, needed: int) -> DataFrame
     """Rarest first, so that the best sellers head the shortest tails."""
     common = materialize(group_sizes(contents, ["product_id"]).where(F.col("size") >= needed))
     return (
-        spread(contents.join(broadcast_if_small(common), "product_id"), ["group_id"])
+        spread(join_lookup(contents, common, ["product_id"]), ["group_id"])
         .groupBy("group_id")
         .agg(F.expr("sort_array(collect_list(struct(size, product_id))).product_id AS tail"))
         .where("size(tail) > 1")

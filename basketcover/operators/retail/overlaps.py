@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from basketcover.errors import require_at_least
 from basketcover.limits import PAIRING_ROWS
 from basketcover.operators.ranking import number_rows, top_rows
-from basketcover.operators.skew import Slices, broadcast_if_small, group_sizes
+from basketcover.operators.skew import Slices, broadcast_if_small, group_sizes, join_lookup
 from basketcover.runtime import materialize, spread
 
 # Picks the rows that may matter from ``code``, ``product_id``, ``size`` (the product's groups),
@@ -45,8 +45,7 @@ def shared_groups(
         .where(F.col("size") >= min_shared)
         .withColumn("code", F.monotonically_increasing_id())
     )
-    lookup = broadcast_if_small(products)
-    members = memberships.join(lookup, "product_id").select("group_id", "code")
+    members = join_lookup(memberships, products, ["product_id"]).select("group_id", "code")
     widths = Slices(members, ["group_id"], PAIRING_ROWS.of(members))
     counts = _narrow_counts(widths.small_groups(members))
     if widths.needed:
@@ -56,6 +55,7 @@ def shared_groups(
             wide, widths, min_shared, prune_products(described), prune_partners(described)
         )
         counts = _add_wide_counts(counts.unionByName(proposed), wide)
+    lookup = broadcast_if_small(products)
     partners = lookup.selectExpr(
         "code AS partner", "product_id AS partner_id", "size AS partner_size"
     )
@@ -83,7 +83,7 @@ def _narrow_counts(members: DataFrame) -> DataFrame:
 def _number_widest_first(members: DataFrame) -> DataFrame:
     groups = group_sizes(members, ["group_id"]).selectExpr("group_id", "-size AS narrowness")
     numbered = number_rows(groups, ["narrowness", "group_id"], "group_no").drop("narrowness")
-    return materialize(members.join(broadcast_if_small(numbered), "group_id"))
+    return materialize(join_lookup(members, numbered, ["group_id"]))
 
 
 def _signatures(wide: DataFrame) -> DataFrame:
@@ -112,7 +112,8 @@ def _wide_candidates(
         spread(widths.deal(left, "code", "slice"), keys)
         .join(widths.copy(right, "slice"), keys)
         .where("code != partner")
-        .selectExpr("least(code, partner) AS low", "greatest(code, partner) AS high", "0L AS shared")
+        .selectExpr("least(code, partner) AS low", "greatest(code, partner) AS high")
+        .withColumn("shared", F.lit(0))
     )
 
 

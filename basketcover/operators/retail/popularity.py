@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from basketcover.errors import require_at_least
 from basketcover.operators.ranking import number_rows, top_rows
 from basketcover.operators.retail.purchases import ALL_COUNTRIES, PAIR, purchases
-from basketcover.operators.skew import broadcast_if_small, group_sizes
+from basketcover.operators.skew import group_sizes, join_lookup
 from basketcover.runtime import materialize
 
 
@@ -105,7 +105,7 @@ def product_catalog(invoices: DataFrame) -> DataFrame:
         .agg(F.expr("min_by(description, struct(-size, description)) AS description"))
     )
     return (
-        totals.join(broadcast_if_small(materialize(ranks)), "popularity")
+        join_lookup(totals, materialize(ranks), ["popularity"])
         .join(descriptions, "product_id", "left")
         .select("product_id", "description", "popularity", "popularity_rank", "units", "revenue")
     )

@@ -8,7 +8,7 @@ from basketcover.operators.ranking import number_rows, top_rows
 from basketcover.operators.retail.popularity import product_popularity
 from basketcover.operators.retail.purchases import PAIR
 from basketcover.operators.retail.similarity import most_similar
-from basketcover.operators.skew import broadcast_if_small, group_sizes
+from basketcover.operators.skew import group_sizes, join_lookup
 from basketcover.runtime import materialize, union_all
 
 # Votes are whole numbers, so that their sums do not depend on the order of addition.
@@ -30,7 +30,7 @@ def neighbour_offers(
         .groupBy("product_id")
         .agg(F.expr(f"collect_list(struct({vote})) AS ballot"))
     )
-    cast = pairs.join(broadcast_if_small(model), "product_id")
+    cast = join_lookup(pairs, model, ["product_id"])
     ballots = [
         cast.selectExpr("customer_id", "inline(ballot)", "false AS owned"),
         fallback.selectExpr(*PAIR, f"{count} - offer_rank AS votes", "false AS owned"),
@@ -54,12 +54,10 @@ def chart_offers(pairs: DataFrame, count: int) -> DataFrame:
     require_at_least(1, count=count)
     ranked = product_popularity(pairs).selectExpr("product_id", "-popularity AS rarity")
     chart = number_rows(ranked, ["rarity", "product_id"], "place").drop("rarity")
-    unseen = (
-        group_sizes(pairs, ["customer_id"])
-        .selectExpr("customer_id", f"explode(sequence(0L, size + {count - 1})) AS place")
-        .join(broadcast_if_small(chart), "place")
-        .join(pairs, PAIR, "left_anti")
+    places = group_sizes(pairs, ["customer_id"]).selectExpr(
+        "customer_id", f"explode(sequence(0L, size + {count - 1})) AS place"
     )
+    unseen = join_lookup(places, chart, ["place"]).join(pairs, PAIR, "left_anti")
     best = top_rows(unseen, ["place"], count, ["customer_id"])
     return best.selectExpr("customer_id", "rank AS offer_rank", "product_id")
 

@@ -10,7 +10,7 @@ from basketcover.errors import require_at_least
 from basketcover.functions.periods import month_start, week_start
 from basketcover.operators.retail.popularity import product_popularity, top_products
 from basketcover.operators.retail.purchases import PAIR, pairs_by_period
-from basketcover.operators.skew import broadcast_if_small
+from basketcover.operators.skew import join_lookup
 from basketcover.runtime import materialize
 
 
@@ -31,9 +31,9 @@ def monthly_charts(invoices: DataFrame, count: int) -> DataFrame:
         "add_months(month_start, 1) AS month_start", "product_id", "popularity AS previous"
     )
     chart = materialize(top_products(monthly, count, ["month_start"]).join(before, keys, "left"))
+    rivals = before.selectExpr("month_start", "product_id AS rival_id", "previous AS rival")
     previous_ranks = (
-        before.selectExpr("month_start", "product_id AS rival_id", "previous AS rival")
-        .join(broadcast_if_small(chart), "month_start")
+        join_lookup(rivals, chart, ["month_start"])
         .where("rival > previous OR (rival = previous AND rival_id <= product_id)")
         .groupBy(*keys)
         .agg(F.count("*").alias("previous_rank"))

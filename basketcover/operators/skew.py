@@ -16,12 +16,13 @@ from basketcover.runtime import materialize, shuffle_width
 HOT_KEYS = 1_000
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Hint a broadcast if a count allows it. Beyond that the join shuffles and AQE splits skew.
+def _is_small(rows: DataFrame) -> bool:
+    return rows.count() <= BROADCAST_ROWS.of(rows)
 
-    ``rows`` should be materialized, or the count computes them a second time.
-    """
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS.of(rows) else rows
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Hint a broadcast of materialized ``rows`` if a count allows it; else the join shuffles."""
+    return F.broadcast(rows) if _is_small(rows) else rows
 
 
 def collect_if_small(rows: DataFrame) -> pa.Table | None:
@@ -44,10 +45,19 @@ def group_sizes(rows: DataFrame, by: Sequence[str], name: str = "size") -> DataF
     return rows.groupBy(*by).agg(F.count("*").alias(name))
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join skewed ``rows`` to a materialized ``lookup``: broadcast if it is small, else salted."""
+    if _is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, group_sizes(rows, keys), how)
+
+
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], sizes: DataFrame, spread_by: str
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], sizes: DataFrame, how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to ``lookup``, spreading the rows of each frequent key over many tasks.
+    """Join distinct ``rows`` to ``lookup``, spreading those of each frequent key over many tasks.
 
     ``sizes`` holds the keys and ``size``, their number of rows. Only the ``HOT_KEYS`` largest
     are broadcast and salted; every other key holds less than that fraction of the rows.
@@ -64,9 +74,9 @@ def salted_join(
     def salted(side: DataFrame, salt: str) -> DataFrame:
         return side.join(hot, list(keys), "left").withColumn("_salt", F.expr(salt)).drop("_salts")
 
-    scattered = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_salts, 1))")
+    scattered = salted(rows, "pmod(xxhash64(*), coalesce(_salts, 1))")
     copies = salted(lookup, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
-    return scattered.join(copies, [*keys, "_salt"]).drop("_salt")
+    return scattered.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 class Slices:

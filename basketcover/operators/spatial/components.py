@@ -1,7 +1,7 @@
 """Groups of points that are connected by chains of short distances.
 
 Each tile first merges its own locations into parts. Only the links between parts of different
-tiles become rows, so the graph that Spark has to contract is small.
+tiles become rows, so the graph that is left to Spark is small.
 """
 
 from collections.abc import Iterator
@@ -16,7 +16,7 @@ from basketcover.functions.boxes import near_blocks
 from basketcover.functions.matrices import as_matrix
 from basketcover.operators.batches import Columns, cogroup_slices, columns_of, declare, map_groups
 from basketcover.operators.graph import connected_components, lowest_connected
-from basketcover.operators.skew import broadcast_if_small
+from basketcover.operators.spatial.balls import location_ball_weights
 from basketcover.operators.spatial.locations import distinct_locations, hand_to_points
 from basketcover.operators.spatial.tiling import Tiling
 from basketcover.runtime import materialize
@@ -59,6 +59,24 @@ def label_components(points: DataFrame, radius: float, dimension: int) -> DataFr
     """Per point, the lowest id and the size of its group under links of at most ``radius``."""
     require_at_least(0, radius=radius)
     tiling = Tiling(distinct_locations(points, dimension), dimension)
+    return hand_to_points(_label_locations(tiling, radius), points, tiling.locations, dimension)
+
+
+def label_dense_spots(
+    points: DataFrame, radius: float, min_weight: int, dimension: int
+) -> DataFrame:
+    """The same for only those points that have ``min_weight`` within ``radius``.
+
+    Thin chains of stray points then no longer join two spots (DBSCAN*; Campello et al. 2013).
+    """
+    require_at_least(0, radius=radius)
+    tiling = Tiling(distinct_locations(points, dimension), dimension)
+    weighed = location_ball_weights(tiling, F.lit(float(radius)))
+    dense = Tiling(weighed.where(F.col("ball_weight") >= min_weight), dimension)
+    return hand_to_points(_label_locations(dense, radius), points, tiling.locations, dimension)
+
+
+def _label_locations(tiling: Tiling, radius: float) -> DataFrame:
     probes = tiling.locations.withColumn("radius", F.lit(float(radius)))
     columns = [*declare(probes, ["point_id", "features", "weight", "radius"]), "part bigint"]
     merged = materialize(map_groups(probes, _merge_tile, columns, tiling.keys))
@@ -80,5 +98,4 @@ def label_components(points: DataFrame, radius: float, dimension: int) -> DataFr
         F.min("part").alias("component_id"), F.sum("size").alias("component_size")
     )
     labels = merged.join(parts.join(totals, "component"), "part")
-    values = labels.select("features", "component_id", "component_size")
-    return hand_to_points(values, points, tiling.locations, dimension)
+    return labels.select("features", "component_id", "component_size")

@@ -14,7 +14,7 @@ from basketcover.operators.skew import salted_join
 def _with_axes(rows: DataFrame, dimension: int) -> tuple[DataFrame, list[str]]:
     """Coordinates as plain columns, which Spark hashes in generated code and with -0.0 as 0.0."""
     axes = [f"_axis_{axis}" for axis in range(dimension)]
-    values = [f"features[{axis}] AS {name}" for axis, name in enumerate(axes)]
+    values = [f"get(features, {axis}) AS {name}" for axis, name in enumerate(axes)]
     return rows.selectExpr("*", *values), axes
 
 
@@ -46,5 +46,4 @@ def hand_to_points(
     rows, axes = _with_axes(points.select("point_id", "features"), dimension)
     lookup, _ = _with_axes(values, dimension)
     sizes, _ = _with_axes(locations.selectExpr("features", "weight AS size"), dimension)
-    joined = salted_join(rows.drop("features"), lookup.drop("features"), axes, sizes, "point_id")
-    return joined.drop(*axes)
+    return salted_join(rows.drop("features"), lookup.drop("features"), axes, sizes).drop(*axes)

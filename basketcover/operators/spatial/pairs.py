@@ -65,5 +65,6 @@ def close_locations(points: DataFrame, radius: float, dimension: int) -> DataFra
         _join_in_squares(left, right, list(cells))
         .withColumn("distance", distance("a", "b", dimension))
         .where(F.col("distance") <= radius)
-        .selectExpr("id_a AS location_a", "id_b AS location_b", "distance", "n_a * n_b AS n_point_pairs")
+        .withColumn("n_point_pairs", F.col("n_a") * F.col("n_b"))
+        .selectExpr("id_a AS location_a", "id_b AS location_b", "distance", "n_point_pairs")
     )

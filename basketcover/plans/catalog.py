@@ -26,5 +26,6 @@ PLANS: dict[str, Plan] = {
     name: function
     for module in (*RETAIL_MODULES, *POINT_MODULES, streams)
     for name, function in inspect.getmembers(module, inspect.isfunction)
-    if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    if function.__module__ == module.__name__
+    and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
 }

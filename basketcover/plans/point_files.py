@@ -73,8 +73,8 @@ def kcenter_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def two_round_kcenter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Solve every large point file for ten centers and fifty outliers, through 32 coresets."""
     run = run_two_round(read_table(spark, data_dir, "point_text"), k=10, z=50, n_shares=32)
-    search = ["initial_radius", "guesses", "final_radius"]
-    return run.files.select("file_name", "n_points", "dimension", "center_ids", *search, "objective")
+    outcome = ["center_ids", "initial_radius", "guesses", "final_radius", "objective"]
+    return run.files.select("file_name", "n_points", "dimension", *outcome)
 
 
 def solver_accuracy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

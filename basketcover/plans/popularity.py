@@ -12,7 +12,8 @@ WITH purchases AS (
     SELECT *, date_trunc('week', invoice_ts)::DATE AS week_start,
         date_trunc('month', invoice_ts)::DATE AS month_start
     FROM invoice_lines WHERE quantity > 0 AND product_id IS NOT NULL AND customer_id IS NOT NULL),
-buyers AS (SELECT product_id, count(DISTINCT customer_id) AS popularity FROM purchases GROUP BY 1)"""
+buyers AS (
+    SELECT product_id, count(DISTINCT customer_id) AS popularity FROM purchases GROUP BY ALL)"""
 
 
 def product_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

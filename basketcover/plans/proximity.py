@@ -75,6 +75,12 @@ def radius_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.label_components(PICKUPS.points(spark, data_dir), 0.00025, PICKUPS.dimension)
 
 
+def dense_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hot spots without stray bridges: chains of pickups that each have five within 0.00025."""
+    points = PICKUPS.points(spark, data_dir)
+    return components.label_dense_spots(points, 0.00025, min_weight=5, dimension=PICKUPS.dimension)
+
+
 def radius_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pickup with a center within 0.00205, where the centers are farther apart than that."""
     return nets.cover_with_net(PICKUPS.points(spark, data_dir), 0.00205, PICKUPS.dimension)

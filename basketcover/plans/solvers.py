@@ -8,19 +8,15 @@ from pyspark.sql import functions as F
 from basketcover.functions.periods import day_of
 from basketcover.jobs.clustering import cluster_and_store, traverse_and_store
 from basketcover.jobs.experiments import Setting, sweep_settings
+from basketcover.operators.centers import tuning
 from basketcover.operators.centers.coresets import certify_lower_bound, compact
 from basketcover.operators.centers.density import score_by_density
 from basketcover.operators.centers.greedy import cover_greedily
+from basketcover.operators.centers.guesses import FirstGuess, Search
 from basketcover.operators.centers.means import means_baseline
 from basketcover.operators.centers.objective import score
 from basketcover.operators.centers.robust import robust_centers, solve_with_outlier_share
-from basketcover.operators.centers.search import (
-    FirstGuess,
-    Search,
-    center_rows,
-    radius_guesses,
-    solve,
-)
+from basketcover.operators.centers.search import center_rows, radius_guesses, solve
 from basketcover.operators.centers.two_round import cover_coresets, share_coresets
 from basketcover.runtime import materialize, scratch_path
 from basketcover.sources.tables import FEATURE_POINTS, PICKUPS, WEIGHTED_POINTS
@@ -94,12 +90,32 @@ def cluster_with_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_kcenter_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six centers with three outliers for each day's pickups, and their objective."""
-    dated = PICKUPS.points(spark, data_dir).where(F.isnotnull("recorded_at"))
-    points, day = dated.withColumn("pickup_date", day_of("recorded_at")), ["pickup_date"]
+    points, day = _dated(PICKUPS.points(spark, data_dir)), ["pickup_date"]
     centers = robust_centers(points, k=6, z=3, by=day)
     return score(points, centers, z=3, by=day).drop("center_features")
 
 
+def daily_center_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each day would lose by keeping the six centers of the day before."""
+    return tuning.daily_drift(_dated(PICKUPS.points(spark, data_dir)), "pickup_date", k=6, z=3)
+
+
+def _dated(pickups: DataFrame) -> DataFrame:
+    timed = pickups.where(F.isnotnull("recorded_at"))
+    return timed.withColumn("pickup_date", day_of("recorded_at"))
+
+
+def center_count_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the objective with fifty outliers falls from 2 to 20 centers, for choosing k."""
+    return tuning.objective_by_count(FEATURE_POINTS.points(spark, data_dir), range(2, 21, 2), z=50)
+
+
+def coreset_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely coresets of 16 to 256 picks per share stand in for the measurements."""
+    points = FEATURE_POINTS.points(spark, data_dir)
+    return tuning.coreset_error_by_size(points, sizes=[16, 32, 64, 128, 256], n_shares=32)
+
+
 def kcenter_outlier_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve centers for the measurements when one percent of them may be outliers."""
     return solve_with_outlier_share(FEATURE_POINTS.points(spark, data_dir), k=12, percent=1)

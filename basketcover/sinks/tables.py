@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from basketcover.runtime import small_frame
+from basketcover.operators.skew import join_lookup
+from basketcover.runtime import materialize, small_frame
 
 
 def write_new(rows: DataFrame, path: str) -> DataFrame:
@@ -102,10 +103,15 @@ class AppendTable(VersionedTable):
         self.keys = list(keys)
 
     def insert_missing(self, rows: DataFrame) -> int:
-        """Add the rows whose keys are not stored yet, and return how many those were."""
+        """Add the rows whose keys are not stored yet, and return how many those were.
+
+        Stored rows are filtered by the first key, so a small insert does not shuffle the table.
+        """
         version = self.next_version()
         if version:
-            rows = rows.join(self.read(), self.keys, "left_anti").select(*rows.columns)
+            touched = materialize(rows.select(self.keys[0]).distinct())
+            known = join_lookup(self.read().select(*self.keys), touched, self.keys[:1], "left_semi")
+            rows = rows.join(known, self.keys, "left_anti").select(*rows.columns)
         written = Observation()
         staged = self._stage(rows.observe(written, F.count("*").alias("n")))
         added = written.get["n"]

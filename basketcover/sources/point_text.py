@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from basketcover.functions.fields import computed_once, to_decimals
 from basketcover.functions.vectors import is_finite
 from basketcover.operators.ranking import number_rows
-from basketcover.operators.skew import broadcast_if_small
+from basketcover.operators.skew import join_lookup
 from basketcover.runtime import materialize
 
 REASONS = ("blank", "not_numeric", "wrong_dimension")
@@ -32,8 +32,7 @@ def decode_points(lines: DataFrame) -> DataFrame:
         .when(F.isnull("features"), "not_numeric")
         .when(F.size("features") != F.col("dimension"), "wrong_dimension")
     )
-    with_dimension = parsed.join(broadcast_if_small(dimensions), "file_name", "left")
-    return with_dimension.withColumn("reason", reason)
+    return join_lookup(parsed, dimensions, ["file_name"], "left").withColumn("reason", reason)
 
 
 def valid_points(decoded: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcover.errors import InvalidLineError
+from basketcover.limits import TASK_ROWS
 from basketcover.operators.ranking import number_runs
-from basketcover.runtime import materialize
+from basketcover.runtime import materialize, spread
 
 
 def _line_columns() -> list[Column]:
@@ -44,10 +45,17 @@ def read_numbered_lines(spark: SparkSession, path: str, as_one_file: bool = Fals
 
 
 def split_bodies(files: DataFrame) -> DataFrame:
-    """The numbered lines of whole files held as ``file_name`` and ``body``."""
+    """The numbered lines of whole files held as ``file_name`` and ``body``.
+
+    Stretches of a long file go to different tasks, while a short file stays together.
+    """
     lines = F.split(F.regexp_replace("body", r"\r?\n\z", ""), r"\r?\n")
-    filled = files.where(F.col("body") != "")
-    return filled.select("file_name", F.posexplode(lines).alias("line_id", "line")).select(
+    numbered = (
+        files.where(F.col("body") != "")
+        .select("file_name", F.posexplode(lines).alias("line_id", "line"))
+        .withColumn("stretch", F.expr(f"line_id div {TASK_ROWS.of(files)}"))
+    )
+    return spread(numbered, ["file_name", "stretch"]).select(
         F.col("line_id").cast("bigint"), "file_name", "line"
     )
 

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcover.errors import require_at_least
-from basketcover.functions.matrices import as_matrix, nearest, traverse
+from basketcover.functions.matrices import SAFETY, as_matrix, nearest, traverse
 from basketcover.functions.periods import day_of
 from basketcover.functions.vectors import is_point
 from basketcover.operators.batches import Columns, columns_of, map_groups
 from basketcover.operators.centers.assignment import assign
-from basketcover.operators.centers.greedy import SAFETY
 from basketcover.operators.centers.objective import score
 from basketcover.operators.centers.robust import robust_centers
 from basketcover.operators.centers.summaries import summarize
@@ -26,17 +25,16 @@ from basketcover.streaming.monitoring import timed_points
 
 CORESET = "point_id bigint, features array<double>, weight bigint, reach double, spacing double"
 
-# Each overflow widens the spacing at least this much, and never more than twofold unproven.
+# Every overflow widens the spacing at least this much, so that overflows soon come to an end.
 LEAST_WIDENING = 1.25
 
 
 class RunningCoreset(StreamingJob):
-    """At most ``size`` weighted representatives of an endless stream, after the doubling
-    algorithm of Charikar, Chekuri, Feder and Motwani (1997).
+    """At most ``size`` weighted representatives of an endless stream.
 
     Representatives lie ``spacing`` apart and reach at most twice as far. When one too many is
     needed, that proves a larger spacing affordable, and neighbours merge. The largest ``reach``
-    so stays within eight times the best radius, however many batches pass.
+    so stays within eight times the best radius, however many batches pass (Charikar et al. 1997).
     """
 
     def __init__(self, spark: SparkSession, dimension: int, folder: str, size: int):
@@ -72,7 +70,7 @@ def _take_in(coreset: DataFrame, assigned: DataFrame) -> DataFrame:
 
 
 def _admit(size: int, pool: pa.Table) -> Iterator[Columns]:
-    """Make room for the candidates, which are the rows without a spacing. They weigh nothing yet."""
+    """Make room for the candidates, the rows without a spacing. They weigh nothing yet."""
     pool = pool.sort_by("point_id")
     points, members = as_matrix(pool["features"]), np.flatnonzero(pool["spacing"].is_valid())
     weight, reach, spacing = (

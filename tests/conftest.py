@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "4g",
+        # On tiny tables, compiling whole stages takes longer than running them.
+        "spark.sql.codegen.wholeStage": "false",
         # A zone with daylight saving shows whether wall-clock times are ever shifted.
         "spark.sql.session.timeZone": "America/New_York",
         SHUFFLE_SETTING: "3",

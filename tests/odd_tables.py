@@ -70,7 +70,7 @@ def odd_rows():
         "invoice_lines": _invoices(),
         "invoice_text": _invoice_lines(),
         "point_text": [(number, *line) for number, line in enumerate(named_lines)],
-        "point_files": [("empty", ""), *((name, "\r\n".join(text)) for name, text in files.items())],
+        "point_files": [("empty", ""), *((n, "\r\n".join(text)) for n, text in files.items())],
         "pickups": [
             (n, place, start + timedelta(hours=6 * (n % 40)) if n % 11 else None)
             for n, place in _with_broken({**lattice(200, first_id=-50), **kerb}).items()

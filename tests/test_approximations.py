@@ -1,6 +1,7 @@
 """The solvers whose result is open, against the guarantees that they give."""
 
 import random
+from datetime import date
 from itertools import combinations
 
 import numpy as np
@@ -8,12 +9,12 @@ import pytest
 
 from basketcover import limits
 from basketcover.errors import InvalidArgumentError
-from basketcover.operators.centers import coresets, means
+from basketcover.operators.centers import coresets, means, tuning
 from basketcover.operators.centers.density import score_by_density
 from basketcover.operators.centers.enclosing import tighten_clusters
 from basketcover.operators.centers.robust import robust_centers, solve_with_outlier_share
 from basketcover.operators.centers.summaries import summarize
-from basketcover.runtime import session_settings
+from basketcover.runtime import session_settings, small_frame
 from tests import naive
 from tests.support import assert_rows, clustered, lattice, point_frame, rows_of, weighted_frame
 
@@ -36,6 +37,14 @@ def test_summary_keeps_all_weight_within_reach(spark, tight_tasks):
         assert any(naive.distance(place, row.features) <= row.reach + 1e-9 for row in summary)
 
 
+def assert_proven(points, centers, k, z, factor):
+    chosen = naive.subset(points, [center.center_id for center in centers])
+    lower, upper = centers[0].lower_bound, centers[0].upper_bound
+    assert 1 <= len(set(chosen.values())) == len(centers) <= k
+    assert lower <= naive.optimum(points, k, z)
+    assert naive.objective(points, chosen, z) <= upper <= factor * lower
+
+
 def test_robust_centers_are_within_their_factor_per_group(spark, any_sizing):
     groups = {
         1: clustered(90, n_clusters=2, n_far=2),
@@ -47,19 +56,46 @@ def test_robust_centers_are_within_their_factor_per_group(spark, any_sizing):
     frame = weighted_frame(spark, {n: (p, dict.fromkeys(p, 1)) for n, p in groups.items()})
     centers = robust_centers(frame, 2, 2, ["set_id"]).collect()
     for set_id, points in groups.items():
-        own = [center.center_id for center in centers if center.set_id == set_id]
-        assert 1 <= len({points[name] for name in own}) == len(own) <= 2
-        reached = naive.objective(points, naive.subset(points, own), 2)
-        assert reached <= 6 * naive.optimum(points, 2, 2)
-    assert all(center.proven for center in centers)
+        assert_proven(points, [center for center in centers if center.set_id == set_id], 2, 2, 6)
 
 
 def test_a_tight_factor_refines_the_summary(spark):
     points = clustered(150, dimension=8, n_clusters=1, n_far=0)
     centers = robust_centers(point_frame(spark, points), 1, 0, factor=3).collect()
-    chosen = naive.subset(points, [center.center_id for center in centers])
-    assert centers[0].proven
-    assert naive.objective(points, chosen, 0) <= 3 * naive.optimum(points, 1, 0)
+    assert_proven(points, centers, 1, 0, 3)
+
+
+def test_a_proof_out_of_reach_is_reported(spark, tight_tasks, caplog):
+    points = point_frame(spark, clustered(150, dimension=8, n_clusters=1, n_far=0))
+    assert robust_centers(points, 3, 9, factor=1).count() == 3
+    assert "not proven" in caplog.text
+
+
+def test_objective_by_count_lies_above_its_bound(spark):
+    points = clustered(50, n_clusters=3, n_far=1)
+    curve = rows_of(tuning.objective_by_count(point_frame(spark, points), [3, 1, 2], 1))
+    assert [k for k, *_ in curve] == [1, 2, 3]
+    for k, ids, bound, objective in curve:
+        assert len(ids) <= k
+        assert objective == naive.objective(points, naive.subset(points, ids), 1)
+        assert bound <= naive.optimum(points, k, 1)
+
+
+def test_coreset_error_by_size_matches_brute_force(spark):
+    points, expected = clustered(60), []
+    shares = [{name: place for name, place in points.items() if name % 2 == n} for n in (0, 1)]
+    for size in (3, 10, 99):
+        walks = [naive.farthest_first(share, size) for share in shares]
+        expected.append((size, sum(map(len, walks)), max(walk[-1][2] for walk in walks)))
+    assert_rows(tuning.coreset_error_by_size(point_frame(spark, points), [3, 10, 99], 2), expected)
+
+
+def test_drift_scores_the_centers_of_the_day_before(spark):
+    days = {date(2023, 5, 1): 0.0, date(2023, 5, 2): 7.0, date(2023, 5, 9): 1.0}
+    rows = [(day.day * 10 + n, [x], day) for day, x in days.items() for n in range(3)]
+    points = small_frame(spark, rows, "point_id bigint, features array<double>, day date")
+    expected = [(day, 3, 0.0, stale) for day, stale in zip(days, [None, 7.0, None])]
+    assert_rows(tuning.daily_drift(points, "day", k=1, z=1), expected)
 
 
 def test_robust_centers_reject_a_budget_beyond_the_matrix(spark):
@@ -73,7 +109,8 @@ def test_outlier_share_finds_the_planted_clusters(spark, count, percent):
     points = clustered(count, n_far=budget)
     row = solve_with_outlier_share(point_frame(spark, points), 4, percent).first()
     assert (row.n_points, row.z) == (count, budget)
-    assert row.objective == naive.objective(points, naive.subset(points, row.center_ids), 2 * budget)
+    centers = naive.subset(points, row.center_ids)
+    assert row.objective == naive.objective(points, centers, 2 * budget)
     assert row.objective < 8
 
 

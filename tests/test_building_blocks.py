@@ -44,7 +44,9 @@ def test_running_totals_carry_over_the_runs_of_a_hot_key(spark, skewed):
     assert rows_of(totals.where("key = 0"), "s", "m") == expected
 
 
-@pytest.mark.parametrize("rank, value", [(1, 30), (11, 29), (300, 1), (301, 0), (900, 0), (901, None)])
+@pytest.mark.parametrize(
+    "rank, value", [(1, 30), (11, 29), (300, 1), (301, 0), (900, 0), (901, None)]
+)
 def test_nth_largest_counts_equal_values(skewed, rank, value):
     assert ranking.nth_largest(skewed, "key", rank, 900) == value
 
@@ -61,7 +63,7 @@ def test_salted_join_spreads_the_hot_key_and_keeps_every_row(spark, skewed, tigh
     sizes = group_sizes(skewed, ["key"])
     plain = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
     with runtime.session_settings(spark, plain):
-        joined = salted_join(skewed, sizes, ["key"], sizes, "point_id")
+        joined = salted_join(skewed, sizes, ["key"], sizes)
         assert rows_of(joined) == rows_of(skewed.join(sizes, "key"))
         tasks = rows_of(joined.select("key", F.spark_partition_id()))
     assert len({task for key, task in tasks if key == 0}) > 1

@@ -4,7 +4,8 @@ import pytest
 
 from basketcover.errors import InvalidArgumentError
 from basketcover.operators.centers.greedy import cover_greedily
-from basketcover.operators.centers.search import FirstGuess, Search, center_rows, radius_guesses
+from basketcover.operators.centers.guesses import FirstGuess, Search
+from basketcover.operators.centers.search import center_rows, radius_guesses, solve
 from basketcover.operators.centers.traversal import farthest_first
 from basketcover.operators.centers.two_round import cover_coresets, share_coresets
 from basketcover.runtime import materialize, small_frame
@@ -79,6 +80,13 @@ SMALL_SETS = {
     5: uneven(lattice(40, 3, first_id=100)),
     6: unit({200 + n: (70.0**n, 0, 0) for n in range(8)}),
 }
+MIXED_SETS = {
+    **SMALL_SETS,
+    7: uneven({**clustered(90, 3, first_id=1000), 998: (0, 0, 0), 999: (0.001, 0, 0)}),
+    8: unit(lattice(80, 2, first_id=2000)),
+    9: unit(dict.fromkeys(range(3000, 3060), (2.0,))),
+    10: (lattice(60, 3, first_id=4000), dict.fromkeys(range(4000, 4060), 0)),
+}
 
 
 @pytest.mark.parametrize("search", [Search(2, 2), Search(3, 0, alpha=2)], ids=str)
@@ -88,16 +96,14 @@ def test_search_of_small_sets_matches_brute_force(spark, search):
 
 
 def test_search_of_sets_too_large_for_a_task_matches_brute_force(spark, any_sizing):
-    sets = {
-        **SMALL_SETS,
-        7: uneven({**clustered(90, 3, first_id=1000), 998: (0, 0, 0), 999: (0.001, 0, 0)}),
-        8: unit(lattice(80, 2, first_id=2000)),
-        9: unit(dict.fromkeys(range(3000, 3060), (2.0,))),
-        10: (lattice(60, 3, first_id=4000), dict.fromkeys(range(4000, 4060), 0)),
-    }
-    search = Search(3, 4)
-    guesses = radius_guesses(weighted_frame(spark, sets), search, ["set_id"])
-    assert_rows(guesses, expected_guesses(sets, search))
+    guesses = radius_guesses(weighted_frame(spark, MIXED_SETS), Search(3, 4), ["set_id"])
+    assert_rows(guesses, expected_guesses(MIXED_SETS, Search(3, 4)))
+
+
+def test_skipping_hopeless_guesses_does_not_change_the_solution(spark, tight_tasks):
+    solutions = solve(weighted_frame(spark, MIXED_SETS), Search(3, 4), ["set_id"])
+    guesses = expected_guesses(MIXED_SETS, Search(3, 4))
+    assert_rows(solutions, {guess[0]: guess for guess in guesses}.values())
 
 
 def test_two_rounds_match_brute_force(spark, any_sizing):

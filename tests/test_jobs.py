@@ -163,7 +163,8 @@ def test_scaling_study_times_every_width(spark):
 def test_clustering_stores_centers_and_labels(spark, tmp_path):
     points = clustered(200)
     clustering.cluster_and_store(point_frame(spark, points), 4, 3, str(tmp_path))
-    centers = dict(rows_of(spark.read.parquet(f"{tmp_path}/centers"), "center_point_id", "features"))
+    stored = spark.read.parquet(f"{tmp_path}/centers")
+    centers = dict(rows_of(stored, "center_point_id", "features"))
     ranking = enumerate(naive.by_distance(points, centers))
     assert_rows(spark.read.parquet(f"{tmp_path}/points"), [(*row, n < 3) for n, row in ranking])
 

@@ -25,8 +25,8 @@ def test_offers_beat_the_popularity_chart(history):
 def test_offers_are_new_products_filled_up_from_the_chart(spark, any_sizing):
     baskets = {1: "ab", 2: "ab", 3: "a", 4: "abcde", 5: "c", 6: "c", 7: "ce", 8: "c"}
     rows = [invoice(p, buyer, time="2023-05-01") for buyer, own in baskets.items() for p in own]
-    later = [invoice("b", 3, time="2023-10-01"), invoice("x", 9, time="2023-11-01"), invoice("y", 1)]
-    offers, scores = recommend(invoice_frame(spark, rows + later), OCTOBER, 1)
+    later = [invoice("b", 3, time="2023-10-01"), invoice("x", 9, time="2023-11-01")]
+    offers, scores = recommend(invoice_frame(spark, [*rows, *later, invoice("y", 1)]), OCTOBER, 1)
     assert_rows(offers, [(buyer, 1, p) for buyer, p in zip([1, 2, 3, 5, 6, 7, 8], "ccbeeae")])
     assert scores == {"offer_hits": 1, "baseline_hits": 0}
 

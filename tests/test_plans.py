@@ -26,7 +26,7 @@ def folders(spark, data_root, tmp_path_factory):
         "no_centers": {**odd, "center_layouts": []},
         "only_centers": {"center_layouts": odd["center_layouts"]},
     }
-    written = {name: write_tables(spark, tmp_path_factory.mktemp(name), made[name]) for name in made}
+    written = {n: write_tables(spark, tmp_path_factory.mktemp(n), rows) for n, rows in made.items()}
     return {"sample": f"{data_root}/sf0.001", **written}
 
 

@@ -17,8 +17,8 @@ def invoices(spark, data_root):
 
 
 def test_estimated_popularity_is_close(invoices):
-    exact = purchases(invoices).groupBy("product_id")
-    exact = exact.agg(F.expr("count(*) AS n_purchases"), F.expr("count(DISTINCT customer_id) exact"))
+    counts = F.expr("count(*) AS n_purchases"), F.expr("count(DISTINCT customer_id) AS exact")
+    exact = purchases(invoices).groupBy("product_id").agg(*counts)
     both = sketches.estimate_popularity(invoices).join(exact, ["product_id", "n_purchases"], "full")
     assert both.where(f"coalesce({OFF}, true)").isEmpty()
 

@@ -7,7 +7,7 @@ import pytest
 from basketcover import limits
 from basketcover.operators.graph import connected_components
 from basketcover.operators.spatial.balls import estimate_balls, weigh_balls
-from basketcover.operators.spatial.components import label_components
+from basketcover.operators.spatial.components import label_components, label_dense_spots
 from basketcover.operators.spatial.locations import distinct_locations
 from basketcover.operators.spatial.neighbours import most_isolated, near_neighbours
 from basketcover.operators.spatial.nets import cover_with_net
@@ -122,6 +122,13 @@ def test_components_match_brute_force(spark, any_sizing, radius):
     assert_rows(labels, [(name, min(group), len(group)) for name, group in groups.items()])
 
 
+def test_dense_spots_leave_out_stray_points(spark, tight_tasks):
+    dense = naive.subset(AWKWARD, [name for name in AWKWARD if within(AWKWARD, name, 2) >= 5])
+    groups = naive.components(dense, close_pairs(dense, 2))
+    labels = label_dense_spots(point_frame(spark, AWKWARD), 2, min_weight=5, dimension=2)
+    assert_rows(labels, [(name, min(group), len(group)) for name, group in groups.items()])
+
+
 def test_graph_contraction_handles_chains_and_stars(spark, any_sizing):
     chain = list(pairwise(random.Random(1).sample(range(400), 400)))
     edges = [*chain, *[(1000, leaf) for leaf in range(1001, 1100)], (2000, 2001), (3000, 3000)]
