@@ -22,20 +22,21 @@ def median_cut(points: np.ndarray) -> tuple[int, float]:
     return axis, min(np.partition(values, middle)[middle], values[values < values.max()].max())
 
 
-def even_cells(sample: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Lower and upper corners of up to ``count`` cells that fill space and share the sample.
+def even_cells(sample: np.ndarray, size: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lower and upper corners of up to ``count`` cells that fill space.
 
-    A cell excludes its lower faces and includes its upper ones.
+    The fullest cell is halved until none holds more than ``size`` points of the sample. A cell
+    excludes its lower faces and includes its upper ones.
     """
     unbounded = np.full(sample.shape[1], np.inf)
     cells = [(sample, -unbounded, unbounded)]
-    while len(cells) < min(count, len(sample)):
-        cells.sort(key=lambda cell: len(cell[0]))
+    while len(cells) < count and len(cells[-1][0]) > size:
         points, lower, upper = cells.pop()
         axis, cut = median_cut(points)
         below, on_axis = points[:, axis] <= cut, np.arange(len(lower)) == axis
         cells.append((points[below], lower, np.where(on_axis, cut, upper)))
         cells.append((points[~below], np.where(on_axis, cut, lower), upper))
+        cells.sort(key=lambda cell: len(cell[0]))
     return np.array([cell[1] for cell in cells]), np.array([cell[2] for cell in cells])
 
 

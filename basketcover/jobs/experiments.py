@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketcover.errors import require_at_least
-from basketcover.jobs.kcenter import FILE, parse_points, report_files, run_two_round
+from basketcover.jobs.kcenter import FILE, Run, parse_points, report_files, run_two_round
 from basketcover.operators.centers.assignment import assign
 from basketcover.operators.centers.guesses import Search
 from basketcover.operators.centers.objective import farthest_points
@@ -113,18 +113,26 @@ def study_scaling(
     """Time the phases of the two-round job at each width, the number of tasks per stage.
 
     A stage of w tasks keeps at most w cores busy, so one session stands in for clusters of
-    several sizes. The widest run goes first, so that warming up never passes for a speed-up.
+    several sizes. An untimed run goes first, so that warming up does not count against a width.
     """
     require_at_least(1, widths=min(widths, default=0))
-    spark, rows = lines.sparkSession, []
-    for width in sorted(set(widths), reverse=True):
+    spark = lines.sparkSession
+
+    def run_at(width: int) -> Run:
         fixed = {SHUFFLE_SETTING: width, "spark.sql.adaptive.coalescePartitions.enabled": False}
         with session_settings(spark, fixed):
-            run = run_two_round(lines.repartition(width, "line_id"), k, z, width * shares_per_task)
-        totals = run.files.agg(F.zeroifnull(F.sum("n_points")), F.max("objective")).first()
-        seconds = list(run.seconds.values())
-        rows.insert(0, (width, run.settings["n_shares"], *totals, *seconds, sum(seconds)))
-    phases = ", ".join(f"{phase}_seconds double" for phase in [*run.seconds, "total"])
-    columns = f"n_tasks int, n_shares int, n_points bigint, worst_objective double, {phases}"
-    timed = [(*row, rows[0][-1] / row[-1]) for row in rows]
-    return small_frame(spark, timed, f"{columns}, speedup double")
+            return run_two_round(lines.repartition(width, "line_id"), k, z, width * shares_per_task)
+
+    phases = [*run_at(max(widths)).seconds, "total"]
+    runs = {width: run_at(width) for width in sorted(set(widths))}
+    narrowest, rows = sum(runs[min(widths)].seconds.values()), []
+    for width, (files, settings, seconds) in runs.items():
+        outcome = files.agg(F.zeroifnull(F.sum("n_points")), F.max("objective")).first()
+        times = [*seconds.values(), sum(seconds.values())]
+        rows.append((width, settings["n_shares"], *outcome, *times, narrowest / times[-1]))
+    columns = [
+        "n_tasks int, n_shares int, n_points bigint, worst_objective double",
+        *(f"{phase}_seconds double" for phase in phases),
+        "speedup double",
+    ]
+    return small_frame(spark, rows, ", ".join(columns))

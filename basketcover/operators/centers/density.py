@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basketcover.functions.matrices import as_lists, as_matrix
 from basketcover.functions.vectors import per_axis
-from basketcover.operators.batches import Columns, map_batches
+from basketcover.operators.batches import Columns, columns_of, declare, map_batches
 from basketcover.operators.centers.assignment import assign
 from basketcover.operators.centers.means import seed_means
 
@@ -67,23 +67,19 @@ def fit_mixture(points: DataFrame, n_clusters: int, dimension: int) -> Mixture |
     return model
 
 
-def score_by_density(points: DataFrame, n_clusters: int, dimension: int) -> DataFrame:
-    """Per point: its likeliest ``component`` and ``outlier_score``, the negative log density.
+def score_by_density(points: DataFrame, model: Mixture | None) -> DataFrame:
+    """Replace ``features`` by the likeliest ``component`` and the negative log density.
 
     ``is_unusual`` marks the points that the background explains better than any cluster.
     """
-    model = fit_mixture(points, n_clusters, dimension)
 
     def step(batch: pa.Table) -> Iterator[Columns]:
         log_density, shares = model.explain(as_matrix(batch["features"]))
-        yield {
-            "point_id": batch["point_id"],
-            "component": shares.argmax(axis=0),
-            "outlier_score": -log_density,
-        }
-
-    columns = ["point_id bigint", "component int", "outlier_score double"]
-    scored = map_batches(points.select("point_id", "features"), step, columns)
+        scores = {"component": shares.argmax(axis=0), "outlier_score": -log_density}
+        yield {**columns_of(batch), **scores}
+
+    kept = declare(points, points.drop("features").columns)
+    scored = map_batches(points, step, [*kept, "component int", "outlier_score double"])
     return scored.withColumn("is_unusual", F.col("component") == BACKGROUND)
 
 

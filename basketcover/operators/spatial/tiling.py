@@ -5,6 +5,7 @@ medians of a sample, so tiles stay even in every dimension and at every density.
 places the borders; all locations are kept.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -30,7 +31,10 @@ from basketcover.runtime import materialize, union_all
 
 # A tile is cut into at most this many children, whose ids are tile * FAN_OUT + child.
 FAN_OUT = 64
-SAMPLE_PER_CHILD = 128
+
+# Children aim at this share of the limit, which leaves room for the error of the sample.
+FILL = 0.6
+SAMPLE_PER_CHILD = 256
 
 WORKING_COLUMNS = frozenset({"tile", "own_tile", "parent", "radius", "size"})
 
@@ -78,11 +82,7 @@ class Tiling:
         return union_all([reached, *stopped]) if stop_at_enclosed else reached
 
     def _crowded(self, tiles: DataFrame) -> DataFrame | None:
-        """The tiles above the limit, with the number of ``children`` that fill half of it."""
-        wanted = f"pow(2, ceil(log2(2 * size / {self._limit})))"
-        children = f"int(least({wanted}, {FAN_OUT})) AS children"
-        large = tiles.where(F.col("size") > self._limit)
-        return as_lookup(large.selectExpr(*self.keys, "size", children))
+        return as_lookup(tiles.where(F.col("size") > self._limit).select(*self.keys, "size"))
 
     def _describe(self) -> DataFrame:
         return self.locations.groupBy(*self.keys).agg(
@@ -96,13 +96,15 @@ class Tiling:
 
     def _refine(self, crowded: DataFrame) -> DataFrame:
         """Move every location to a child of its tile; a tile that is not crowded has one."""
+        per_child = min(SAMPLE_PER_CHILD, math.ceil(FILL * self._limit))
+        child_rows = F.greatest(F.lit(FILL * self._limit), F.col("size") / FAN_OUT)
         sample = (
             self.locations.join(crowded, self.keys)
-            .where(f"pmod(xxhash64(point_id, tile), size) < children * {SAMPLE_PER_CHILD}")
-            .select(*self.keys, "features", "children")
+            .where(F.pmod(F.xxhash64("point_id", "size"), F.ceil(child_rows)) < per_child)
+            .select(*self.keys, "features")
         )
         columns = ["child int", "lower array<double>", "upper array<double>"]
-        cells = as_lookup(map_groups(sample, _cut, columns, self.keys))
+        cells = as_lookup(map_groups(sample, partial(_cut, per_child), columns, self.keys))
         within = "features[{axis}] > lower[{axis}] AND features[{axis}] <= upper[{axis}]"
         return (
             self.locations.join(cells, self.keys, "left")
@@ -112,8 +114,8 @@ class Tiling:
         )
 
 
-def _cut(sample: pa.Table) -> Iterator[Columns]:
-    lower, upper = even_cells(as_matrix(sample["features"]), sample["children"][0].as_py())
+def _cut(per_child: int, sample: pa.Table) -> Iterator[Columns]:
+    lower, upper = even_cells(as_matrix(sample["features"]), per_child, FAN_OUT)
     yield {"child": range(len(lower)), "lower": as_lists(lower), "upper": as_lists(upper)}
 
 

@@ -10,11 +10,11 @@ from basketcover.jobs.clustering import cluster_and_store, traverse_and_store
 from basketcover.jobs.experiments import Setting, sweep_settings
 from basketcover.operators.centers import tuning
 from basketcover.operators.centers.coresets import certify_lower_bound, compact
-from basketcover.operators.centers.density import score_by_density
+from basketcover.operators.centers.density import fit_mixture, score_by_density
 from basketcover.operators.centers.greedy import cover_greedily
 from basketcover.operators.centers.guesses import FirstGuess, Search
 from basketcover.operators.centers.means import means_baseline
-from basketcover.operators.centers.objective import score
+from basketcover.operators.centers.objective import label_points, score
 from basketcover.operators.centers.robust import robust_centers, solve_with_outlier_share
 from basketcover.operators.centers.search import center_rows, radius_guesses, solve
 from basketcover.operators.centers.two_round import cover_coresets, share_coresets
@@ -128,6 +128,11 @@ def kmeans_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def density_outlier_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each measurement is under a mixture of Gaussians that is fitted to them all."""
+    """How unusual each measurement is under a fitted mixture of Gaussians.
+
+    ``is_outlier`` gives the view of distances: the fifty points farthest from ten centers.
+    """
     points = FEATURE_POINTS.points(spark, data_dir)
-    return score_by_density(points, n_clusters=24, dimension=FEATURE_POINTS.dimension)
+    labelled = label_points(points, robust_centers(points, k=10, z=50), z=50, keep=["features"])
+    model = fit_mixture(points, n_clusters=24, dimension=FEATURE_POINTS.dimension)
+    return score_by_density(labelled.drop("center_id"), model)

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from basketcover.runtime import session_settings
+from basketcover.runtime import SHUFFLE_SETTING, session_settings, shuffle_width
 from basketcover.sinks.tables import VersionedTable
 
 # State that grows with the stream belongs on disk. A session's own choices take precedence.
@@ -53,7 +53,7 @@ class StreamingJob(ABC):
             .foreachBatch(self._store)
         )
         state = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
-        with session_settings(spark, state):
+        with session_settings(spark, {**state, SHUFFLE_SETTING: shuffle_width(spark)}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:

@@ -18,7 +18,12 @@ TIGHT_TASKS = {
 SIZINGS = {
     "roomy": {},
     "tight": TIGHT_TASKS,
-    "unbroadcast": {**TIGHT_TASKS, limits.BROADCAST_ROWS.setting: 1},
+    "unbroadcast": {
+        **TIGHT_TASKS,
+        limits.BROADCAST_ROWS.setting: 1,
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    },
 }
 
 
@@ -27,8 +32,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "4g",
-        # On tiny tables, compiling whole stages takes longer than running them.
+        # On tiny tables, compiling takes longer than running.
         "spark.sql.codegen.wholeStage": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
         # A zone with daylight saving shows whether wall-clock times are ever shifted.
         "spark.sql.session.timeZone": "America/New_York",
         SHUFFLE_SETTING: "3",
@@ -47,7 +53,7 @@ def data_root():
 
 @pytest.fixture(params=SIZINGS)
 def any_sizing(request, spark):
-    """Runs a test with the default limits, with tiny tasks, and without broadcasts as well."""
+    """Runs a test with the default limits, with tiny tasks, and without broadcasts and AQE."""
     with session_settings(spark, SIZINGS[request.param]):
         yield
 

@@ -10,7 +10,7 @@ import pytest
 from basketcover import limits
 from basketcover.errors import InvalidArgumentError
 from basketcover.operators.centers import coresets, means, tuning
-from basketcover.operators.centers.density import score_by_density
+from basketcover.operators.centers.density import fit_mixture, score_by_density
 from basketcover.operators.centers.enclosing import tighten_clusters
 from basketcover.operators.centers.robust import robust_centers, solve_with_outlier_share
 from basketcover.operators.centers.summaries import summarize
@@ -204,7 +204,8 @@ def test_density_model_ranks_planted_outliers_first(spark):
     planted = {9000 + n: [chance.uniform(100, 400) for _ in range(3)] for n in range(6)}
     points = point_frame(spark, {**clustered(900, 3, n_far=0), **planted})
     with session_settings(spark, {limits.BATCH_ROWS.setting: 100}):
-        scored = score_by_density(points, 12, 3).orderBy("outlier_score").collect()
+        model = fit_mixture(points, 12, 3)
+    scored = score_by_density(points, model).orderBy("outlier_score").collect()
     assert len(scored) == 906
     assert {row.point_id for row in scored[-6:] if row.is_unusual} == set(planted)
     assert sum(row.is_unusual for row in scored) < 15

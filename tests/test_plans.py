@@ -1,6 +1,9 @@
 """Every plan on the sample tables, on dirty tables and on empty ones."""
 
 import inspect
+import re
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -30,6 +33,43 @@ def folders(spark, data_root, tmp_path_factory):
     return {"sample": f"{data_root}/sf0.001", **written}
 
 
+@pytest.fixture(autouse=True)
+def no_cross_joins(spark, monkeypatch):
+    """Fails a test that computes a result or an intermediate table with a join without keys."""
+    frame = type(spark.range(0))
+
+    def checked(action):
+        def run(rows):
+            assert not re.search("CartesianProduct|NestedLoopJoin", physical_plan(rows))
+            return action(rows)
+
+        return run
+
+    for name in ("checkpoint", "collect", "toArrow"):
+        monkeypatch.setattr(frame, name, checked(getattr(frame, name)))
+
+
+def physical_plan(rows, mode="simple"):
+    with redirect_stdout(StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
+def test_purchase_filter_and_columns_reach_the_scan(spark, folders):
+    plan = physical_plan(PLANS["popularity_distribution"](spark, folders["sample"]), "formatted")
+    assert "GreaterThan(quantity,0)" in plan
+    assert "ReadSchema: struct<product_id:string,quantity:int,customer_id:bigint>" in plan
+
+
+def test_charts_are_cut_before_their_shuffle(spark, folders):
+    plan = physical_plan(PLANS["top_products_per_country"](spark, folders["sample"]))
+    assert re.search(r"WindowGroupLimit .*, 5, Partial", plan)
+
+
+def test_points_are_assigned_without_a_shuffle(spark, folders):
+    assert "Exchange" not in physical_plan(PLANS["nearest_center"](spark, folders["sample"]))
+
+
 def assert_matches_sql(spark, name, folder):
     result = PLANS[name](spark, folder)
     with duckdb.connect() as database:

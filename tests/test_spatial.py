@@ -5,6 +5,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from basketcover import limits
+from basketcover.errors import InvalidArgumentError
 from basketcover.operators.graph import connected_components
 from basketcover.operators.spatial.balls import estimate_balls, weigh_balls
 from basketcover.operators.spatial.components import label_components, label_dense_spots
@@ -12,7 +13,7 @@ from basketcover.operators.spatial.locations import distinct_locations
 from basketcover.operators.spatial.neighbours import most_isolated, near_neighbours
 from basketcover.operators.spatial.nets import cover_with_net
 from basketcover.operators.spatial.pairs import close_locations, distance_table
-from basketcover.operators.spatial.tiling import Tiling
+from basketcover.operators.spatial.tiling import FAN_OUT, Tiling
 from basketcover.runtime import session_settings, small_frame
 from tests import naive
 from tests.support import assert_rows, clustered, lattice, point_frame, rows_of, weighted_frame
@@ -43,6 +44,17 @@ def test_tiles_stay_within_the_limit_and_keep_every_location(spark, tight_tasks)
     assert sizes.total() == len(set(AWKWARD.values()))
 
 
+def test_sparse_points_in_many_dimensions_need_one_level_of_tiles(spark, tight_tasks):
+    places = [[x * (axis == own) for axis in range(16)] for own in range(16) for x in (-1, 1)]
+    tiling = Tiling(distinct_locations(point_frame(spark, dict(enumerate(places))), 16), 16)
+    assert 0 < max(row.tile for row in tiling.locations.collect()) < FAN_OUT
+
+
+def test_tiles_reject_group_keys_that_they_would_overwrite(spark):
+    with pytest.raises(InvalidArgumentError, match="radius"):
+        Tiling(point_frame(spark, AWKWARD), 2, by=["radius"])
+
+
 @pytest.mark.parametrize("radius", [0, 5, 1000])
 def test_ball_weights_match_brute_force(spark, any_sizing, radius):
     weights = weigh_balls(point_frame(spark, AWKWARD), radius, 2)
