@@ -26,6 +26,9 @@ BATCH_ROWS = Limit("spark.basketcover.batchRows", 50_000)
 # Most rows of a group, a join key or a spatial tile that are left to one task.
 TASK_ROWS = Limit("spark.basketcover.taskRows", 25_000)
 
+# Most candidates for the top rows of a group that are streamed through one task.
+MERGE_ROWS = Limit("spark.basketcover.mergeRows", 1_000_000)
+
 # Most points whose distance matrix is held in one task; the default needs 160 MB.
 MATRIX_ROWS = Limit("spark.basketcover.matrixRows", 4_500)
 

@@ -1,12 +1,14 @@
 """Top rows, row numbers and running totals that never sort a whole group in one task."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketcover.limits import MERGE_ROWS
 from basketcover.operators.skew import broadcast_if_small
-from basketcover.runtime import materialize
+from basketcover.runtime import materialize, shuffle_width
 
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -24,20 +26,24 @@ def top_rows(
     """The first ``limit`` rows of each group, numbered from 1 in the column ``rank``.
 
     Every task keeps its own first rows before a group meets in one place. Spark plans that by
-    itself for small limits; for larger ones it is spelled out here.
+    itself for small limits; for larger ones it is spelled out here. Where the tasks are so many
+    that even their first rows are a lot, they are merged in two stages.
     """
 
     def first_rows(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
         position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return candidates.withColumn(rank, position).where(F.col(rank) <= limit)
 
-    if not by:
-        position = F.row_number().over(Window.orderBy(*order))
-        return rows.orderBy(*order).limit(limit).withColumn(rank, position)
-    if limit > int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING)):
-        by_task = rows.withColumn("_task", F.spark_partition_id())
-        rows = first_rows(by_task, [*by, "_task"]).drop("_task")
-    return first_rows(rows, by)
+    def first_per(candidates: DataFrame, part: Column) -> DataFrame:
+        return first_rows(candidates.withColumn("_part", part), [*by, "_part"]).drop("_part")
+
+    width = shuffle_width(rows.sparkSession)
+    two_stages = limit * width > MERGE_ROWS.of(rows)
+    if (by or two_stages) and limit > int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING)):
+        rows = first_per(rows, F.spark_partition_id())
+    if two_stages:
+        rows = first_per(rows, F.spark_partition_id() % math.isqrt(width))
+    return first_rows(rows if by else rows.orderBy(*order).limit(limit), by)
 
 
 def number_runs(rows: DataFrame, by: Sequence[str], run: Sequence[str], name: str) -> DataFrame:

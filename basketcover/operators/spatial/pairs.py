@@ -22,12 +22,16 @@ LAST_CELL = 2**40
 
 
 def _join_in_squares(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Join ``id_a`` rows to higher ``id_b`` rows, cutting large groups into bounded squares."""
-    slices, keys = Slices(right, by, PAIRING_ROWS.of(right)), list(by)
-    if slices.needed:
-        left = slices.copy(slices.deal(left, "id_a", "_row"), "_column")
-        right = slices.copy(slices.deal(right, "id_b", "_column"), "_row")
-        keys += ["_row", "_column"]
+    """Join ``id_a`` rows to higher ``id_b`` rows, cutting large groups into bounded squares.
+
+    A group of ``left`` may be at most a few times as large as the largest of ``right``.
+    """
+    limit, keys = PAIRING_ROWS.of(right), list(by)
+    columns = Slices(right, by, limit)
+    if columns.needed:
+        rows, keys = Slices(left, by, limit), [*by, "_row", "_column"]
+        left = columns.copy(rows.deal(left, "id_a", "_row"), "_column")
+        right = rows.copy(columns.deal(right, "id_b", "_column"), "_row")
     return spread(left, keys).join(spread(right, keys), keys).where("id_a < id_b")
 
 

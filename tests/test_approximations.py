@@ -59,10 +59,31 @@ def test_robust_centers_are_within_their_factor_per_group(spark, any_sizing):
         assert_proven(points, [center for center in centers if center.set_id == set_id], 2, 2, 6)
 
 
-def test_a_tight_factor_refines_the_summary(spark):
-    points = clustered(150, dimension=8, n_clusters=1, n_far=0)
-    centers = robust_centers(point_frame(spark, points), 1, 0, factor=3).collect()
-    assert_proven(points, centers, 1, 0, 3)
+def test_bounds_hold_for_many_random_groups(spark, tight_tasks):
+    groups = {
+        n: clustered(30 + n, 1 + n % 3, n, 1 + n % 5, n_far=n % 4, first_id=1000 * n)
+        for n in range(60)
+    }
+    frame = weighted_frame(spark, {n: (p, dict.fromkeys(p, 1)) for n, p in groups.items()})
+    centers = robust_centers(frame, 2, 1, ["set_id"]).collect()
+    for set_id, points in groups.items():
+        assert_proven(points, [center for center in centers if center.set_id == set_id], 2, 1, 6)
+
+
+def test_a_tight_factor_refines_only_the_groups_in_doubt(spark, monkeypatch):
+    groups = {1: clustered(150, 8, n_clusters=1, n_far=0), 2: {1000: (0,) * 8}}
+    frame = weighted_frame(spark, {n: (p, dict.fromkeys(p, 1)) for n, p in groups.items()})
+    summarized = []
+
+    def record(points, size, by):
+        summarized.append((points.count(), size))
+        return summarize(points, size, by)
+
+    monkeypatch.setattr("basketcover.operators.centers.robust.summarize", record)
+    centers = robust_centers(frame, 1, 0, ["set_id"], factor=2).collect()
+    assert summarized[:2] == [(151, 8), (150, 32)]
+    for set_id, points in groups.items():
+        assert_proven(points, [center for center in centers if center.set_id == set_id], 1, 0, 2)
 
 
 def test_a_proof_out_of_reach_is_reported(spark, tight_tasks, caplog):

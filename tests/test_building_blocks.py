@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from basketcover import runtime
+from basketcover import limits, runtime
 from basketcover.operators import ranking
 from basketcover.operators.batches import cogroup_slices, map_batches
 from basketcover.operators.skew import Slices, group_sizes, salted_join
@@ -24,8 +24,11 @@ def count_rows(*tables):
 
 
 @pytest.mark.parametrize("threshold", [1000, 1])
-def test_top_rows_per_group(spark, skewed, threshold):
-    with runtime.session_settings(spark, {ranking.GROUP_LIMIT_SETTING: threshold}):
+@pytest.mark.parametrize("merge_rows", [1000, 1])
+def test_top_rows_in_any_number_of_stages(spark, skewed, threshold, merge_rows):
+    settings = {ranking.GROUP_LIMIT_SETTING: threshold, limits.MERGE_ROWS.setting: merge_rows}
+    with runtime.session_settings(spark, {**settings, runtime.SHUFFLE_SETTING: 4}):
+        assert_rows(ranking.top_rows(skewed, ["point_id"], 2), [(0, 0, 1), (1, 0, 2)])
         top = ranking.top_rows(skewed, [F.desc("point_id")], 2, ["key"]).where("key < 2")
         assert_rows(top, [(599, 0, 1), (598, 0, 2), (609, 1, 1), (608, 1, 2)])
 
