@@ -39,7 +39,7 @@ def forecast(invoices: DataFrame, month: date) -> Evaluated:
     """Each product's buyers in ``month``, with the error next to that of repeating the last."""
     if month.day != 1:
         raise InvalidArgumentError(f"month must be the first day of a month, got {month}")
-    rows, decay = forecast_popularity(invoices, month)
-    scores = {"decay": decay, **forecast_errors(rows, invoices, month).first().asDict()}
+    rows = materialize(forecast_popularity(invoices, month))
+    scores = forecast_errors(rows, invoices, month).first().asDict()
     logger.info("forecast for %s: %s", month, scores)
     return Evaluated(rows, scores)

@@ -157,9 +157,8 @@ def map_batches_with(
             return () if own is None else step(group, own)
 
         return map_batches(points, with_side, columns, by)
-    if in_parts is None:
+    if in_parts is None or not (parts := Slices(side, by, TASK_ROWS.of(side))).needed:
         return cogroup_slices(points, side, step, columns, by)
-    parts = Slices(side, by, TASK_ROWS.of(side))
     copied = parts.copy(points, "_part")
     dealt = parts.deal(side, ", ".join(side.columns), "_part")
     results = cogroup_slices(copied, dealt, in_parts.step, columns, [*by, "_part"])

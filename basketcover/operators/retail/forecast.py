@@ -1,49 +1,67 @@
-"""Next month's popularity by exponential smoothing, tuned on the months before."""
+"""Next month's popularity, by the rule that did best for products of the same size.
 
+A rare product's counts are mostly noise and need a long memory, while a best seller's follow its
+season. So products are put in bands by popularity, every rule forecasts the last few months from
+the months before them, and each band takes the rule with its least absolute error.
+"""
+
+from calendar import monthrange
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketcover.operators.retail.trends import monthly_popularity
-from basketcover.runtime import materialize
+from basketcover.operators.skew import join_lookup
+from basketcover.runtime import materialize, union_all
 
 MONTHS_KEPT = 12
 MONTHS_BACKTESTED = 3
 
-# How much of a month's weight the month before it gets; 0 repeats the last month.
-DECAYS = (0.0, 0.2, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
+# From one band to the next, mean popularity grows by this factor.
+BAND_FACTOR = 4
 
 
-class Forecast(NamedTuple):
-    """``rows`` has ``product_id``, ``last_popularity`` and ``forecast``."""
+class Rule(NamedTuple):
+    """A mean in which each earlier month weighs ``decay`` times the next, plus some momentum."""
 
-    rows: DataFrame
     decay: float
+    momentum: float
 
+    def weights(self, n_months: int) -> list[float]:
+        """One weight per month, the latest first; they sum to 1."""
+        fading = [self.decay**age for age in range(n_months)]
+        weights = [weight / sum(fading) for weight in fading]
+        if n_months > 2:
+            weights[0] += self.momentum
+            weights[2] -= self.momentum
+        return weights
 
-def forecast_popularity(invoices: DataFrame, month: date) -> Forecast:
-    """Forecast each product's buyers in ``month`` from the purchases before it.
 
-    Every decay forecasts each of the last months from the months before that one, and the decay
-    with the least absolute error over all products is used.
-    """
+# The first rule repeats the last month. It applies to a band that no backtest has seen.
+RULES = [Rule(decay, momentum) for momentum in (0, 0.2, 0.4) for decay in (0, 0.4, 0.7, 0.9)]
+
+
+def forecast_popularity(invoices: DataFrame, month: date) -> DataFrame:
+    """``last_popularity`` and the ``forecast`` for ``month``, from the purchases before it."""
     training = invoices.where(F.col("invoice_ts") < F.lit(month).cast("timestamp_ntz"))
-    age = F.months_between(F.lit(month), "month_start").cast("int")
     ages = range(1, MONTHS_KEPT + 1)
     history = materialize(
         monthly_popularity(training)
-        .withColumn("age", age)
+        .withColumn("age", F.months_between(F.lit(month), "month_start").cast("int"))
         .groupBy("product_id")
-        .agg(*[F.expr(f"sum(IF(age = {n}, popularity, 0)) AS ago_{n}") for n in ages])
+        .agg(*[F.expr(f"sum(IF(age = {age}, popularity, 0)) AS ago_{age}") for age in ages])
+    )
+    totals = history.agg(*[F.sum(f"ago_{age}") for age in ages]).first()
+    trading = [age for age, total in zip(ages, totals, strict=True) if total] or [1]
+    candidates = _apply_rules(history, month, 0, trading)
+    return (
+        join_lookup(candidates, _best_rules(history, month, trading), ["band"], "left")
+        .withColumn("forecast", F.expr("double(forecasts[zeroifnull(rule)])"))
+        .selectExpr("product_id", "ago_1 AS last_popularity", "forecast")
     )
-    totals = history.agg(*[F.sum(f"ago_{n}") for n in ages]).first()
-    trading = [n for n, total in zip(ages, totals, strict=True) if total]
-    decay = _best_decay(history, trading)
-    forecast = _smoothed(trading, decay).cast("double").alias("forecast")
-    rows = history.select("product_id", F.col("ago_1").alias("last_popularity"), forecast)
-    return Forecast(rows, decay)
 
 
 def forecast_errors(forecast: DataFrame, invoices: DataFrame, month: date) -> DataFrame:
@@ -56,26 +74,40 @@ def forecast_errors(forecast: DataFrame, invoices: DataFrame, month: date) -> Da
     )
 
 
-def _smoothed(ages: list[int], decay: float) -> Column:
-    """The weighted mean of those months, turned into the median of a Poisson count.
+def _days(month: date, age: int) -> int:
+    year, index = divmod(12 * month.year + month.month - 1 - age, 12)
+    return monthrange(year, index + 1)[1]
 
-    The median, about a third above the mean and rounded down, has the least absolute error.
+
+def _apply_rules(history: DataFrame, month: date, target: int, known: Sequence[int]) -> DataFrame:
+    """Add the ``band`` and every rule's forecast for the ``target`` age from the ``known`` ages.
+
+    Months are scaled to the target's length. A mean then becomes the median of a Poisson count,
+    a third higher and rounded down, because the median has the least absolute error.
     """
-    weights = [decay ** (age - ages[0]) for age in ages]
-    terms = [f"ago_{age} * {w / sum(weights)}D" for age, w in zip(ages, weights, strict=True)]
-    return F.expr(f"floor({' + '.join([*terms, '1 / 3'])})")
 
+    def mean(rule: Rule) -> str:
+        weighted = zip(known, rule.weights(len(known)), strict=True)
+        daily = " + ".join(f"ago_{age} * {weight / _days(month, age)}D" for age, weight in weighted)
+        return f"greatest({daily or 0}, 0) * {_days(month, target)}"
 
-def _best_decay(history: DataFrame, trading: list[int]) -> float:
-    targets = trading[:-1][:MONTHS_BACKTESTED]
-    if not targets:
-        return DECAYS[0]
+    return history.selectExpr(
+        "*",
+        f"floor(log({BAND_FACTOR}, 1 + {mean(Rule(1, 0))})) AS band",
+        f"array({', '.join(f'floor({mean(rule)} + 1 / 3)' for rule in RULES)}) AS forecasts",
+    )
 
-    def error(decay: float) -> Column:
-        misses = [
-            F.abs(F.col(f"ago_{age}") - _smoothed(trading[place + 1 :], decay))
-            for place, age in enumerate(targets)
-        ]
-        return F.sum(sum(misses))
 
-    return min(zip(history.agg(*map(error, DECAYS)).first(), DECAYS, strict=True))[1]
+def _best_rules(history: DataFrame, month: date, trading: list[int]) -> DataFrame:
+    backtests = union_all(
+        _apply_rules(history, month, age, trading[place + 1 :]).selectExpr(
+            "band", "posexplode(forecasts) AS (rule, forecast)", f"ago_{age} AS actual"
+        )
+        for place, age in enumerate(trading[:MONTHS_BACKTESTED])
+    )
+    return materialize(
+        backtests.groupBy("band", "rule")
+        .agg(F.expr("sum(abs(forecast - actual)) AS error"))
+        .groupBy("band")
+        .agg(F.expr("min(struct(error, rule)).rule AS rule"))
+    )

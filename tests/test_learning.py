@@ -44,6 +44,18 @@ def test_forecast_of_a_steady_and_a_forgotten_product(spark):
     assert result.scores["forecast_error"] == 0
 
 
+def test_forecast_follows_a_best_seller_and_smooths_rare_products(spark):
+    def buyers(product, month, count):
+        return [invoice(product, buyer, time=f"2023-{month:02}-01") for buyer in range(count)]
+
+    rising = [row for month in range(1, 10) for row in buyers("rising", month, 100 * month)]
+    rare = [row for month in range(1, 10) for row in buyers(f"rare {month}", month, 2)]
+    result = forecast(invoice_frame(spark, rising + rare), OCTOBER).rows
+    forecasts = dict(rows_of(result, "product_id", "forecast"))
+    assert forecasts.pop("rising") == pytest.approx(1000, abs=40)
+    assert set(forecasts.values()) == {0}
+
+
 @pytest.mark.parametrize("learn", [forecast, lambda rows, day: recommend(rows, day, 3)])
 def test_later_purchases_do_not_leak_into_the_model(spark, learn):
     invoices = invoice_frame(spark, random_invoices(600))
