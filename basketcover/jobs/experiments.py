@@ -47,8 +47,7 @@ def sweep_settings(points: DataFrame, settings: Sequence[Setting], path: str) ->
 
     def cover(setting: Setting) -> DataFrame:
         own = coresets.where("k = {} AND z = {} AND n_shares = {}".format(*setting))
-        labels = {name: F.lit(value) for name, value in setting._asdict().items()}
-        return cover_coresets(own, setting.k, setting.z).withColumns(labels)
+        return cover_coresets(own, setting.k, setting.z, SETTING)
 
     solutions = materialize(union_all(map(cover, settings)))
     deepest = max(setting.z for setting in settings) + 1
