@@ -30,7 +30,7 @@ def popularity(spark: SparkSession, args: Arguments) -> None:
     """Count lines and pairs in invoice text, and list the most popular products."""
     lines = read_lines(spark, args.path)
     report = report_popularity(lines, args.top, args.country, args.partitions, args.strict)
-    print(f"lines: {report.n_lines}\npairs: {report.n_pairs}")
+    print(f"lines: {report.n_lines}\npairs: {report.n_pairs}\nskipped: {report.n_invalid}")
     _deliver(report.products, args)
 
 
@@ -42,6 +42,8 @@ def kcenter(spark: SparkSession, args: Arguments) -> None:
     else:
         run = run_two_round(lines, args.k, args.z, args.shares, args.strict)
     print(*(f"{name}: {value}" for name, value in run.settings.items()), sep="\n")
+    n_points = run.files.selectExpr("zeroifnull(sum(n_points))").first()[0]
+    print(f"points: {n_points}\nskipped: {lines.count() - n_points}")
     print(*(f"{phase}: {seconds:.3f} s" for phase, seconds in run.seconds.items()), sep="\n")
     _deliver(run.files, args)
 

@@ -19,14 +19,15 @@ from basketcover.sources.text import require_valid
 
 
 class PopularityReport(NamedTuple):
-    """``n_lines`` counts all input lines and ``n_pairs`` the distinct product-customer pairs."""
+    """All input lines, the invalid ones among them, the distinct pairs and the products."""
 
     n_lines: int
+    n_invalid: int
     n_pairs: int
     products: DataFrame
 
     def as_table(self) -> DataFrame:
-        """The products with the two counts on every row."""
+        """The products with the numbers of lines and pairs on every row."""
         counts = [f"{self.n_lines}L AS n_lines", f"{self.n_pairs}L AS n_pairs"]
         return self.products.selectExpr("*", *counts)
 
@@ -54,14 +55,14 @@ def report_popularity(
         if strict:
             require_valid(decoded)
         tallies = materialize(_tally_lines(decoded, country))
-        n_lines, n_pairs = tallies.agg(F.sum("n_lines"), F.sum("popularity")).first()
-        popularity = tallies.where(F.isnotnull("product_id")).drop("n_lines")
+        totals = tallies.groupBy().sum("n_lines", "n_invalid", "popularity").fillna(0).first()
+        popularity = tallies.where(F.isnotnull("product_id")).select("product_id", "popularity")
         if top:
             products = top_products(popularity, top)
         else:
             _require_agreement(popularity, count_buyers(purchases(valid_invoices(lines), country)))
             products = product_listing(popularity).orderBy("list_position")
-    return PopularityReport(n_lines or 0, n_pairs or 0, products)
+    return PopularityReport(*totals, products)
 
 
 def _tally_lines(decoded: DataFrame, country: str) -> DataFrame:
@@ -69,9 +70,13 @@ def _tally_lines(decoded: DataFrame, country: str) -> DataFrame:
     counts = F.isnull("reason") & is_purchase(country)
     return (
         decoded.groupBy(*[F.when(counts, F.col(name)).alias(name) for name in PAIR])
-        .agg(F.count("*").alias("n_lines"))
+        .agg(F.count("*").alias("n_lines"), F.count("reason").alias("n_invalid"))
         .groupBy("product_id")
-        .agg(F.sum("n_lines").alias("n_lines"), F.count("customer_id").alias("popularity"))
+        .agg(
+            F.sum("n_lines").alias("n_lines"),
+            F.sum("n_invalid").alias("n_invalid"),
+            F.count("customer_id").alias("popularity"),
+        )
     )
 
 

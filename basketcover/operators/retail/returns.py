@@ -32,7 +32,8 @@ def trace_returns(invoices: DataFrame) -> DataFrame:
 
     This as-of join is a running total over one ledger of purchases and returns, so a return is
     never paired with each earlier purchase. ``over_returned`` marks returns that bring the pair's
-    returned units above its bought units.
+    returned units above its bought units. Pairs without a return leave the ledger first; AQE
+    splits that join if one pair has most of the rows.
     """
     moves = invoices.where(
         "product_id IS NOT NULL AND customer_id IS NOT NULL AND invoice_ts IS NOT NULL"

@@ -58,6 +58,7 @@ def _search(count: int, slack: float, probes: pa.Table, tile: pa.Table) -> Itera
 
 
 def _search_own(count: int, slack: float, tile: pa.Table) -> Iterator[Columns]:
+    """A radius of 0 reaches just a location's own block, which bounds the search of the tile."""
     in_own_block, _ = _closest(tile, tile, np.zeros(tile.num_rows), count, slack)
     radii = np.fmin(in_own_block[:, -1] / slack, np.inf)
     return _search(count, slack, tile.append_column("radius", pa.array(radii)), tile)

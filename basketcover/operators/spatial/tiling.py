@@ -120,6 +120,7 @@ def _cut(per_child: int, sample: pa.Table) -> Iterator[Columns]:
 
 
 def _descend(stop_at_enclosed: bool, probes: pa.Table, children: pa.Table) -> Iterator[Columns]:
+    """Copy each probe to the children whose bounding box its ball reaches."""
     spots, radii = as_matrix(probes["features"]), probes["radius"].to_numpy()
     lowers, uppers = as_matrix(children["lower"]), as_matrix(children["upper"])
     arrivals, spans = [], []

@@ -44,7 +44,8 @@ class VersionedTable:
         return sorted(int(value) for value in self._partition_values(self.path, "version"))
 
     def next_version(self) -> int:
-        return max(self.versions(), default=-1) + 1
+        """The version to write next. The writer knows it without listing a long table again."""
+        return max(self._written or self.versions(), default=-1) + 1
 
     def write(self, version: int, rows: DataFrame) -> None:
         """Store ``rows`` as ``version``, unless the table has got that far already."""

@@ -70,28 +70,39 @@ def _take_in(coreset: DataFrame, assigned: DataFrame) -> DataFrame:
 
 
 def _admit(size: int, pool: pa.Table) -> Iterator[Columns]:
-    """Make room for the candidates, the rows without a spacing. They weigh nothing yet."""
+    """Add the candidates, the rows without a spacing, that keep their distance from the rest.
+
+    They weigh nothing until the batch is assigned.
+    """
     pool = pool.sort_by("point_id")
-    points, members = as_matrix(pool["features"]), np.flatnonzero(pool["spacing"].is_valid())
-    weight, reach, spacing = (
-        pool[name].fill_null(0).to_numpy() for name in ("weight", "reach", "spacing")
-    )
-    spacing = spacing.max()
-    members = list(members) or [0]
+    members = np.flatnonzero(pool["spacing"].is_valid()).tolist() or [0]
+    zeroed = {name: pool[name].fill_null(0) for name in ("weight", "reach", "spacing")}
+    pool = pa.table({**columns_of(pool), **zeroed})
+    points, spacing = as_matrix(pool["features"]), pool["spacing"].to_numpy().max()
     gaps = nearest(points, points[members]).distance
     while len(members) <= size and gaps.max() > spacing:
         members.append(gaps.argmax())
         gaps = np.minimum(gaps, nearest(points, points[members[-1:]]).distance)
-    if len(members) <= size:
-        weight, reach = weight[members], reach[members]
+    if len(members) > size:
+        yield _merge_neighbours(pool, size, spacing)
     else:
-        radii = traverse(points, size).radii
-        spacing = max(LEAST_WIDENING * spacing, reach.max(), radii[-1])
-        walk = traverse(points, 1 + (radii[:-1] >= spacing).sum())
-        moved = np.where(weight > 0, reach + walk.distance * SAFETY, 0)
-        members, weight, reach = walk.picks, walk.totals(weight), walk.totals(moved, np.maximum)
-    kept = columns_of(pool.take(members))
-    yield {**kept, "weight": weight, "reach": reach, "spacing": np.full(len(members), spacing)}
+        yield {**columns_of(pool.take(members)), "spacing": np.full(len(members), spacing)}
+
+
+def _merge_neighbours(pool: pa.Table, size: int, spacing: float) -> Columns:
+    """Widen the spacing until ``size`` rows suffice; it bounds each old reach and each move."""
+    points = as_matrix(pool["features"])
+    weight, reach = pool["weight"].to_numpy(), pool["reach"].to_numpy()
+    radii = traverse(points, size).radii
+    spacing = max(LEAST_WIDENING * spacing, reach.max(), radii[-1])
+    walk = traverse(points, 1 + (radii[:-1] >= spacing).sum())
+    reach_after_move = np.where(weight > 0, reach + walk.distance * SAFETY, 0)
+    return {
+        **columns_of(pool.take(walk.picks)),
+        "weight": walk.totals(weight),
+        "reach": walk.totals(reach_after_move, np.maximum),
+        "spacing": np.full(len(walk.picks), spacing),
+    }
 
 
 class RecentCenters(StreamingJob):

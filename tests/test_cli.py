@@ -32,7 +32,7 @@ def test_missing_or_invalid_arguments_are_rejected(command):
 def test_popularity_prints_counts_and_writes_products(spark, run, tmp_path):
     status, output = run("popularity {0}/invoices -K 2 -H 0 -S North --output {0}/out")
     assert status == 0
-    assert "lines: 3\npairs: 1" in output
+    assert "lines: 3\npairs: 1\nskipped: 1" in output
     assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [(1, "A", 1)]
 
 
@@ -41,6 +41,7 @@ def test_kcenter_prints_times_and_writes_the_report(spark, run, tmp_path, shares
     _, output = run("kcenter {0}/points.txt -k 2 -z 1 --strict --output {0}/out " + shares)
     report = spark.read.parquet(f"{tmp_path}/out").first()
     assert "k: 2\nz: 1" in output
+    assert "points: 5\nskipped: 0" in output
     assert f"{phase}: " in output
     assert (report.n_points, report.dimension) == (5, 2)
 
