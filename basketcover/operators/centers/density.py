@@ -24,8 +24,11 @@ BACKGROUND = 0
 MIN_CLUSTER_POINTS = 5
 MIN_CLUSTER_SHARE = 0.001
 
-# No cluster gets narrower than this share of the overall variance.
-MIN_VARIANCE_SHARE = 1e-10
+# No cluster gets narrower than this share of the median component's variance.
+MIN_VARIANCE_SHARE = 1e-6
+
+# Coordinates count as at most this large, so that their squares stay finite.
+HORIZON = 1e60
 
 # Fitting stops when a pass raises the mean log density by less than this.
 MIN_GAIN = 0.05
@@ -58,6 +61,8 @@ def fit_mixture(points: DataFrame, n_clusters: int, dimension: int) -> Mixture |
 
     A pass sums moments per batch and component, so only the model itself is collected.
     """
+    bounded = f"least(greatest(get(features, {{axis}}), {-HORIZON}), {HORIZON})"
+    points = points.withColumn("features", per_axis(bounded, dimension))
     model, before = _initial_mixture(points, n_clusters, dimension), -np.inf
     for _ in range(MAX_PASSES if model else 0):
         model, fit = _improve(points, model, dimension)
@@ -74,7 +79,7 @@ def score_by_density(points: DataFrame, model: Mixture | None) -> DataFrame:
     """
 
     def step(batch: pa.Table) -> Iterator[Columns]:
-        log_density, shares = model.explain(as_matrix(batch["features"]))
+        log_density, shares = model.explain(as_matrix(batch["features"]).clip(-HORIZON, HORIZON))
         scores = {"component": shares.argmax(axis=0), "outlier_score": -log_density}
         yield {**columns_of(batch), **scores}
 
@@ -87,7 +92,7 @@ def _assemble(sizes: np.ndarray, means: np.ndarray, variances: np.ndarray) -> Mi
     kept = sizes >= max(MIN_CLUSTER_POINTS, MIN_CLUSTER_SHARE * sizes.sum())
     kept[BACKGROUND] = True
     weights = np.maximum(sizes[kept], 1)
-    floor = MIN_VARIANCE_SHARE * (variances[BACKGROUND].max() or 1)
+    floor = MIN_VARIANCE_SHARE * max(np.median(variances[kept].max(axis=1)), 1 / HORIZON)
     return Mixture(weights / weights.sum(), means[kept], np.maximum(variances[kept], floor))
 
 

@@ -220,9 +220,11 @@ def test_means_revive_idle_centroids(spark, monkeypatch):
     assert len(rows) == 3
 
 
-def test_density_model_ranks_planted_outliers_first(spark):
+@pytest.mark.parametrize("farthest", [500.0, 1e300])
+def test_density_model_ranks_planted_outliers_first(spark, farthest):
     chance = random.Random(4)
     planted = {9000 + n: [chance.uniform(100, 400) for _ in range(3)] for n in range(6)}
+    planted[9000][0] = farthest
     points = point_frame(spark, {**clustered(900, 3, n_far=0), **planted})
     with session_settings(spark, {limits.BATCH_ROWS.setting: 100}):
         model = fit_mixture(points, 12, 3)
