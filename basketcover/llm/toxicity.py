@@ -83,9 +83,9 @@ def fit_toxicity(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    labelled = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id")
-    one_per_id = labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-    examples = materialize(spread(one_per_id, ["doc_id"]))
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text").dropna()
+    labelled = spread(texts.join(F.broadcast(chosen), "doc_id"), ["doc_id"])
+    examples = materialize(labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")))
     if examples.select("toxic").distinct().count() < 2:
         return ToxicityModel({})
     lexicon = _learn_lexicon(examples)
@@ -139,8 +139,9 @@ def _entries(word: str) -> list[str]:
 def _learn_lexicon(examples: DataFrame) -> dict[str, float]:
     """Weigh the entries that are typical of toxic texts.
 
-    Counting documents finds the candidates. Their weight then counts distinct neighbouring words,
-    so that the vocabulary of one toxic text does not become insulting by being copied.
+    Counting words finds the candidates. Their weight then counts distinct contexts, which must come
+    from more than one text, so that the vocabulary of one toxic text does not become insulting
+    through its length or its copies.
     """
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,25 +164,26 @@ def _learn_lexicon(examples: DataFrame) -> dict[str, float]:
         reader = _Reader(candidates)
         for batch in batches:
             found = {
-                (entry, toxic, context)
-                for text, toxic in zip(batch["text"], batch["toxic"].to_pylist())
-                for word, context in reader.triggers_in_context(text.as_py())
-                for entry in _entries(word)
-                if entry in candidates
+                (entry, toxic, context, doc_id)
+                for doc_id, toxic, text in zip(*batch.to_pydict().values())
+                for entry, context in reader.contexts(text)
             }
             if found:
-                columns = list(map(list, zip(*found)))
-                yield pa.record_batch(columns, names=["entry", "toxic", "context"])
+                yield pa.record_batch(list(map(list, zip(*found))), names=[*use, "doc_id"])
 
-    contexts = examples.mapInArrow(list_contexts, "entry string, toxic boolean, context string")
-    return _typical_entries(contexts.distinct().withColumn("uses", F.lit(1)))
+    use = ["entry", "toxic", "context"]
+    columns = "entry string, toxic boolean, context string, doc_id bigint"
+    contexts = examples.mapInArrow(list_contexts, columns).groupBy(*use)
+    distinct = contexts.agg(F.expr("1 AS uses"), F.expr("min(if(toxic, doc_id, NULL)) AS witness"))
+    return _typical_entries(distinct, "min(witness) < max(witness)")
 
 
-def _typical_entries(uses: DataFrame) -> dict[str, float]:
+def _typical_entries(uses: DataFrame, condition: str = "true") -> dict[str, float]:
+    sums = ["sum(if(toxic, uses, 0)) AS hits", "sum(uses) AS total", f"{condition} AS sound"]
     typical = (
         uses.groupBy("entry")
-        .agg(F.expr("sum(if(toxic, uses, 0)) AS hits"), F.sum("uses").alias("total"))
-        .where(f"hits >= {MIN_USES} AND hits >= {MIN_PRECISION} * total")
+        .agg(*map(F.expr, sums))
+        .where(f"sound AND hits >= {MIN_USES} AND hits >= {MIN_PRECISION} * total")
         .selectExpr("entry", f"pow(hits / (total + {DOUBT}), 4) AS weight")
     )
     return dict(typical.orderBy(F.desc("weight"), "entry").limit(MAX_LEXICON).collect())
@@ -236,9 +238,10 @@ class _Reader:
                     top_weight, top_clause = weight, clause.strip()
         return total, top_weight, top_clause, len(all_words)
 
-    def triggers_in_context(self, text: str) -> Iterator[tuple[str, str]]:
-        """Each trigger, and the same with the word before it."""
+    def contexts(self, text: str) -> Iterator[tuple[str, str]]:
+        """Each use of an entry of the lexicon, as the entry and the word with the one before it."""
         if self._has_trigger(words := _words(text)):
             for before, word in zip(["", *words], words):
                 if word in self._triggers:
-                    yield word, f"{before} {word}"
+                    for entry in self._lexicon.keys() & _entries(word):
+                        yield entry, f"{before} {word}"
