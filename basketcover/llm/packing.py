@@ -14,13 +14,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketcover.errors import InvalidArgumentError, require_at_least
-from basketcover.llm.documents import private_name
 from basketcover.llm.tokens import token_pieces
-from basketcover.operators.batches import Columns, columns_of, declare, map_groups
+from basketcover.operators.batches import Columns, map_groups
 from basketcover.runtime import materialize
 
 SHARD_PIECES = 20_000
@@ -57,23 +57,24 @@ def pack_pieces(
     with their piece unless a result column replaces them. An empty table gives an empty result.
     """
     require_at_least(1, shard_pieces=shard_pieces, capacity=min(capacity[:3]))
-    row, shard = private_name(), private_name()
     pieces = pieces.drop("sequence_id", "offset")
-    numbered = materialize(pieces.withColumn(row, F.monotonically_increasing_id()))
+    row = F.monotonically_increasing_id().alias("row")
+    numbered = materialize(pieces.select(row, "length", F.struct("*").alias("piece")))
     count, longest = numbered.agg(F.count("*"), F.max("length")).first()
     if (longest or 0) > capacity.longest_piece:
         raise InvalidArgumentError(f"a piece of {longest} tokens does not fit {capacity}")
 
-    def pack(table: pa.Table) -> Iterator[Columns]:
-        table = table.sort_by([("length", "descending"), (row, "ascending")])
-        sequences, offsets = vector_best_fit(table["length"].fill_null(0).to_numpy(), capacity)
-        first_id = table[shard][0].as_py() << 32
-        yield {**columns_of(table), "sequence_id": first_id + sequences, "offset": offsets}
+    def pack(shard: pa.Table) -> Iterator[Columns]:
+        order = pc.sort_indices(shard, [("length", "descending"), ("row", "ascending")]).to_numpy()
+        lengths, places = shard["length"].fill_null(0).to_numpy(), np.empty((2, len(order)), int)
+        places[:, order] = vector_best_fit(lengths[order], capacity)
+        first_id = shard["shard"][0].as_py() << 32
+        yield {"piece": shard["piece"], "sequence_id": first_id + places[0], "offset": places[1]}
 
     shards = max(1, math.ceil(count / shard_pieces))
-    dealt = numbered.withColumn(shard, F.pmod(F.xxhash64(row), F.lit(shards)))
-    columns = [*declare(pieces, pieces.columns), "sequence_id bigint", "offset bigint"]
-    return map_groups(dealt, pack, columns, [shard]).drop(shard)
+    dealt = numbered.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)))
+    columns = [numbered.select("piece").schema.toNullable().toDDL(), "sequence_id long, offset long"]
+    return map_groups(dealt, pack, columns, ["shard"]).select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
