@@ -103,9 +103,9 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
 
 
 def link_fingerprints(rows: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Pairs ``a``, ``b`` of ``fingerprint`` values within ``max_distance`` bits of each other.
+    """Edges ``a``, ``b`` between the ``fingerprint`` values, as one spanning forest per cell.
 
-    They are not all such pairs, but connect the same fingerprints as all of them would.
+    They connect the same fingerprints as all pairs within ``max_distance`` bits would.
     """
     require_at_least(0, max_distance=max_distance)
     distinct = materialize(rows.select("fingerprint").distinct())
