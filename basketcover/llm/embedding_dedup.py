@@ -10,7 +10,6 @@ table where it meets, and tasks hand on link counts and a spanning forest instea
 
 import math
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,11 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketcover.errors import InvalidArgumentError, require_at_least
+from basketcover.errors import InvalidArgumentError
+from basketcover.functions.matrices import as_lists
 from basketcover.limits import PAIRING_ROWS
 from basketcover.llm.buffers import bounded_slices, enumerate_counts
 from basketcover.llm.documents import attach
-from basketcover.operators.batches import Columns, map_batches, split_groups
+from basketcover.operators.batches import Columns, columns_of, map_batches, split_groups
 from basketcover.operators.graph import connected_components, lowest_connected
 from basketcover.operators.skew import join_lookup, salted_join
 from basketcover.runtime import materialize, spread
@@ -32,6 +32,11 @@ MIN_COSINE = 0.93
 
 # Numbers that a step multiplies, or pairs that it lists, at a time.
 CHUNK = 1 << 20
+
+# Projections multiply whole numbers of about this size. Their sums are then exact, so every task
+# that hashes a vector gets the same cells.
+GRID = 2.0**20
+
 TILE_KEYS = ["tile_key", "table", "bucket", "low", "high"]
 
 
@@ -39,20 +44,42 @@ class Hashing(NamedTuple):
     """``projections`` per table, each cut into steps of ``width`` times the linking distance.
 
     There are as many tables as it takes to miss a pair at the very threshold with at most
-    ``miss_chance``; closer pairs are missed far less. Each further projection makes unrelated
-    vectors meet about 2.5 times less often and needs a quarter more tables.
+    ``miss_chance``; closer pairs are missed far less. By default the projections grow with the
+    logarithm of the largest label, so that a vector meets about one stranger per table.
     """
 
-    projections: int = 10
+    projections: int | None = None
     width: float = 4.0
     miss_chance: float = 1e-3
     seed: int = 0
 
+    def meeting_chance(self, distance: float) -> float:
+        """That one projection puts two vectors in one step, by multiples of the linking distance."""
+        ratio = self.width / distance
+        spill = math.sqrt(2 / math.pi) / ratio * -math.expm1(-(ratio**2) / 2)
+        return math.erf(ratio / math.sqrt(2)) - spill
+
+    def sized_for(self, n_vectors: int, distance: float) -> "Hashing":
+        strangers_meet = self.meeting_chance(max(2, math.sqrt(2) / distance))
+        enough = math.ceil(math.log(n_vectors + 1) / -math.log(strangers_meet))
+        return self._replace(projections=self.projections or enough)
+
     @property
     def tables(self) -> int:
-        spill = 2 / (math.sqrt(2 * math.pi) * self.width) * (1 - math.exp(-self.width**2 / 2))
-        meet = (math.erf(self.width / math.sqrt(2)) - spill) ** self.projections
-        return math.ceil(math.log(self.miss_chance) / math.log1p(-meet))
+        partners_meet = self.meeting_chance(1) ** self.projections
+        return math.ceil(math.log(self.miss_chance) / math.log1p(-partners_meet))
+
+    def cells(self, units: np.ndarray, distance: float) -> np.ndarray:
+        """Per unit vector and table, one number for the quantised projections."""
+        random, shape = np.random.default_rng(self.seed), (self.tables, self.projections)
+        shifts, factors = random.random(shape), random.integers(1 << 62, size=shape) | 1
+        directions = np.rint(random.standard_normal((units.shape[1], shifts.size)) * GRID)
+        cells = np.empty((len(units), self.tables), np.int64)
+        for some in bounded_slices(np.full(len(units), shifts.size), CHUNK):
+            projected = (np.rint(units[some] * GRID) @ directions).reshape(-1, *shape) / GRID**2
+            steps = np.floor(projected / (self.width * distance) + shifts)
+            cells[some] = (steps.astype(np.int64) * factors).sum(axis=2)
+        return cells
 
 
 def mark_similar_vectors(
@@ -70,7 +97,6 @@ def mark_similar_vectors(
     """
     if not -1 < min_cosine < 1 or not 0 < hashing.miss_chance < 1:
         raise InvalidArgumentError("min_cosine must lie within ±1 and miss_chance within 0 and 1")
-    require_at_least(1, projections=hashing.projections)
     usable = F.expr(
         "label IS NOT NULL AND exists(embedding, x -> x != 0) "
         "AND forall(embedding, x -> abs(x) < double('inf'))"
@@ -105,58 +131,55 @@ def _content() -> Column:
 
 
 def _link_nodes(nodes: DataFrame, min_cosine: float, hashing: Hashing) -> DataFrame:
-    """Edges ``a``, ``b`` that connect what links connect, with a part of the ``n_links`` of ``a``."""
+    """Edges ``a``, ``b`` that connect what links do, each with some of the ``n_links`` of ``a``."""
     plain = nodes.selectExpr(
         "node", "copies", "string(content.label) AS label", "content.embedding AS embedding"
     ).withColumn("dimension", F.size("embedding"))
-    sign = partial(_sign, hashing, math.sqrt(2 - 2 * min_cosine))
-    columns = [f"{name} {kind}" for name, kind in plain.dtypes if name != "dimension"]
-    signed = materialize(
-        map_batches(spread(plain, ["node"]), sign, [*columns, "buckets array<bigint>"], ["dimension"])
-    )
-    entries = signed.select("node", "label", "dimension", F.posexplode("buckets").alias("table", "cell"))
-    entries = entries.select("node", "table", F.xxhash64("label", "dimension", "cell").alias("bucket"))
-    keys, side = ["table", "bucket"], PAIRING_ROWS.of(nodes)
+    largest = plain.groupBy("label").count().agg(F.max("count")).first()[0]
+    hashing = hashing.sized_for(largest or 1, _distance(min_cosine))
+    entries, keys = _bucket_entries(plain, min_cosine, hashing), ["table", "bucket"]
     sizes = materialize(entries.groupBy(*keys).agg(F.count("*").alias("size")).where("size > 1"))
     tiled = (
         salted_join(entries, sizes, keys, sizes)
-        .withColumn("blocks", F.ceil(F.col("size") / side))
+        .withColumn("blocks", F.ceil(F.col("size") / PAIRING_ROWS.of(nodes)))
         .withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
         .withColumn("other", F.expr("explode(sequence(0L, blocks - 1))"))
-        .selectExpr("node", *keys, "least(own, other) AS low", "greatest(own, other) AS high", "own")
-        .withColumn("tile_key", F.xxhash64(*TILE_KEYS[1:]))
+        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+        .select("node", "own", F.xxhash64(*TILE_KEYS[1:]).alias("tile_key"), *TILE_KEYS[1:])
     )
-    tiles = spread(tiled.join(signed, "node"), ["tile_key"]).sortWithinPartitions(*TILE_KEYS, "own")
+    tiles = spread(tiled.join(plain, "node"), ["tile_key"]).sortWithinPartitions(*TILE_KEYS, "own")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in _whole_tiles(batches):
             for alike in split_groups(whole, ["dimension"]):
-                yield pa.record_batch(_check_tiles(alike, min_cosine))
+                yield pa.record_batch(_check_tiles(alike, min_cosine, hashing))
 
     return tiles.mapInArrow(check, "a bigint, b bigint, n_links bigint")
 
 
-def _matrix(table: pa.Table, name: str) -> np.ndarray:
-    return pc.list_flatten(table[name]).to_numpy().reshape(table.num_rows, -1)
+def _distance(cosine: float) -> float:
+    return math.sqrt(2 - 2 * cosine)
 
 
 def _unit_vectors(table: pa.Table) -> np.ndarray:
-    vectors = _matrix(table, "embedding").astype(float)
-    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    vectors = pc.list_flatten(table["embedding"]).to_numpy().reshape(table.num_rows, -1)
+    vectors = vectors.astype(float) / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _sign(hashing: Hashing, distance: float, table: pa.Table) -> Iterator[Columns]:
-    """Add ``buckets``: per table, one number for the vector's quantised projections."""
-    random, shape = np.random.default_rng(hashing.seed), (hashing.tables, hashing.projections)
-    shifts, factors = random.random(shape), random.integers(1 << 62, size=shape) | 1
-    directions = random.standard_normal((table["dimension"][0].as_py(), shifts.size))
-    for rows in bounded_slices(np.full(table.num_rows, shifts.size), CHUNK):
-        some = table[rows]
-        steps = (_unit_vectors(some) @ directions).reshape(-1, *shape) / (hashing.width * distance)
-        cells = (np.floor(steps + shifts).astype(np.int64) * factors).sum(axis=2)
-        buckets = pa.FixedSizeListArray.from_arrays(cells.ravel(), hashing.tables)
-        yield {**dict(zip(some.column_names, some.columns)), "buckets": buckets.cast(pa.list_(pa.int64()))}
+def _bucket_entries(plain: DataFrame, min_cosine: float, hashing: Hashing) -> DataFrame:
+    """Each ``node`` with its ``bucket`` in each ``table``."""
+
+    def sign(alike: pa.Table) -> Iterator[Columns]:
+        cells = hashing.cells(_unit_vectors(alike), _distance(min_cosine))
+        yield {**columns_of(alike), "cells": as_lists(cells)}
+
+    columns = ["node bigint", "label string", "cells array<bigint>"]
+    return (
+        materialize(map_batches(plain, sign, columns, ["dimension"]))
+        .select("node", "label", "dimension", F.posexplode("cells").alias("table", "cell"))
+        .select("node", "table", F.xxhash64("label", "dimension", "cell").alias("bucket"))
+    )
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -185,32 +208,32 @@ def _tile_pairs(tiles: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield some.start + rows, starts[some][rows] + partners
 
 
-def _check_tiles(tiles: pa.Table, min_cosine: float) -> Columns:
-    units, buckets = _unit_vectors(tiles), np.ascontiguousarray(_matrix(tiles, "buckets").T)
+def _check_tiles(tiles: pa.Table, min_cosine: float, hashing: Hashing) -> Columns:
     nodes, copies, tables = (tiles[name].to_numpy() for name in ("node", "copies", "table"))
     labels = tiles["label"].combine_chunks().dictionary_encode().indices.to_numpy()
-    count = len(nodes)
+    units, count = _unit_vectors(tiles), len(nodes)
     n_links, roots = np.zeros(count, np.int64), np.arange(count)
     for a, b in _tile_pairs(tiles):
-        a, b = _first_meetings(a, b, buckets, tables)
+        linked = labels[a] == labels[b]
         for some in bounded_slices(np.full(len(a), units.shape[1]), CHUNK):
-            cosines = np.einsum("ij,ij->i", units[a[some]], units[b[some]])
-            linked = (cosines >= min_cosine) & (labels[a[some]] == labels[b[some]])
-            left, right = a[some][linked], b[some][linked]
-            np.add.at(n_links, np.append(left, right), copies[np.append(right, left)])
-            apart = roots[left] != roots[right]
-            roots = lowest_connected(count, roots[left[apart]], roots[right[apart]])[roots]
+            linked[some] &= np.einsum("ij,ij->i", units[a[some]], units[b[some]]) >= min_cosine
+        rows, (a, b) = np.unique([a[linked], b[linked]], return_inverse=True)
+        cells = hashing.cells(units[rows], _distance(min_cosine))
+        a, b = rows[_first_meetings(a, b, np.ascontiguousarray(cells.T), tables[rows])]
+        np.add.at(n_links, np.append(a, b), copies[np.append(b, a)])
+        apart = roots[a] != roots[b]
+        roots = lowest_connected(count, roots[a[apart]], roots[b[apart]])[roots]
     found = n_links > 0
     return {"a": nodes[found], "b": nodes[roots[found]], "n_links": n_links[found]}
 
 
 def _first_meetings(
     a: np.ndarray, b: np.ndarray, buckets: np.ndarray, tables: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+) -> np.ndarray:
     """The pairs whose first common bucket is in the table that brought them together."""
     first = [np.empty((2, 0), np.int64)]
     for table, cells in enumerate(buckets):
         meet, arrived = cells[a] == cells[b], tables[a] == table
         first.append(np.stack([a[meet & arrived], b[meet & arrived]]))
         a, b = a[~meet & ~arrived], b[~meet & ~arrived]
-    return tuple(np.hstack(first))
+    return np.hstack(first)
