@@ -17,8 +17,9 @@ class Limit(NamedTuple):
         return int(rows.sparkSession.conf.get(self.setting, str(self.default)))
 
 
-# Most rows of a table that is broadcast.
+# Most rows, and most bytes of values, of a table that is broadcast.
 BROADCAST_ROWS = Limit("spark.basketcover.broadcastRows", 100_000)
+BROADCAST_BYTES = Limit("spark.basketcover.broadcastBytes", 32 << 20)
 
 # Rows that a numpy step receives at a time while a partition streams through it.
 BATCH_ROWS = Limit("spark.basketcover.batchRows", 50_000)
@@ -32,5 +33,11 @@ MERGE_ROWS = Limit("spark.basketcover.mergeRows", 1_000_000)
 # Most points whose distance matrix is held in one task; the default needs 160 MB.
 MATRIX_ROWS = Limit("spark.basketcover.matrixRows", 4_500)
 
+# Most points whose radius search runs in one task, on blocks instead of a matrix.
+SEARCH_ROWS = Limit("spark.basketcover.searchRows", 50_000)
+
+# Most bytes of points that one task traverses farthest-first.
+SHARE_BYTES = Limit("spark.basketcover.shareBytes", 64 << 20)
+
 # Most members of a basket, a customer or a point set that one task combines with each other.
 PAIRING_ROWS = Limit("spark.basketcover.pairingRows", 512)

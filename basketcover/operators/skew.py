@@ -3,33 +3,46 @@
 Keys must not be null.
 """
 
-import math
+import uuid
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketcover.limits import BROADCAST_ROWS, TASK_ROWS
+from basketcover.functions.sizes import row_bytes
+from basketcover.limits import BROADCAST_BYTES, BROADCAST_ROWS, TASK_ROWS
 from basketcover.runtime import materialize, shuffle_width
 
 HOT_KEYS = 1_000
 
+# What scatters the rows of a hot key. The second also separates rows that are equal.
+BY_CONTENT, BY_PARTITION = "xxhash64(*)", "spark_partition_id()"
+
 
 def _is_small(rows: DataFrame) -> bool:
-    return rows.count() <= BROADCAST_ROWS.of(rows)
+    count, size = rows.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes(rows)))).collect()[0]
+    return count <= BROADCAST_ROWS.of(rows) and size <= BROADCAST_BYTES.of(rows)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Hint a broadcast of materialized ``rows`` if a count allows it; else the join shuffles."""
+    """Hint a broadcast of materialized ``rows`` if their size allows; else the join shuffles."""
     return F.broadcast(rows) if _is_small(rows) else rows
 
 
 def collect_if_small(rows: DataFrame) -> pa.Table | None:
-    """All rows as an Arrow table, or None if they are too many to broadcast."""
+    """All rows as an Arrow table, or None if they are too many or too large to broadcast.
+
+    Rows within their even share of the bytes are fetched at once. Only if some are wider does the
+    table have to be measured first.
+    """
     limit = BROADCAST_ROWS.of(rows)
-    table = rows.limit(limit + 1).toArrow()
-    return table.combine_chunks() if table.num_rows <= limit else None
+    narrow = row_bytes(rows) * limit <= BROADCAST_BYTES.of(rows)
+    guarded = rows.select(F.when(narrow, F.struct(F.lit(True), "*")).alias("row")).select("row.*")
+    fetched = guarded.limit(limit + 1).toArrow()
+    if fetched.num_rows > limit or (fetched[0].null_count and not _is_small(rows)):
+        return None
+    return (rows.toArrow() if fetched[0].null_count else fetched.remove_column(0)).combine_chunks()
 
 
 def as_lookup(rows: DataFrame) -> DataFrame | None:
@@ -46,52 +59,66 @@ def group_sizes(rows: DataFrame, by: Sequence[str], name: str = "size") -> DataF
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+    scatter: str = BY_CONTENT,
 ) -> DataFrame:
-    """Join skewed ``rows`` to a materialized ``lookup``: broadcast if it is small, else salted."""
+    """Join skewed ``rows`` to a materialized ``lookup``: broadcast if it is small, else salted.
+
+    Known or estimated ``sizes`` of the keys spare counting them.
+    """
     if _is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, group_sizes(rows, keys), how)
+    sizes = group_sizes(rows, keys) if sizes is None else sizes
+    return salted_join(rows, lookup, keys, sizes, how, scatter)
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], sizes: DataFrame, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    sizes: DataFrame,
+    how: str = "inner",
+    scatter: str = BY_CONTENT,
 ) -> DataFrame:
-    """Join distinct ``rows`` to ``lookup``, spreading those of each frequent key over many tasks.
+    """Join ``rows`` to ``lookup``, spreading those of each frequent key over many tasks.
 
     ``sizes`` holds the keys and ``size``, their number of rows. Only the ``HOT_KEYS`` largest
     are broadcast and salted; every other key holds less than that fraction of the rows.
     """
     limit = TASK_ROWS.of(rows)
+    salt, n_salts = (f"_{name}_{uuid.uuid4().hex}" for name in ("salt", "salts"))
     salts = F.least(F.ceil(F.col("size") / limit), F.lit(shuffle_width(rows.sparkSession)))
     hot = F.broadcast(
         sizes.where(F.col("size") > limit)
         .orderBy(F.desc("size"), *keys)
         .limit(HOT_KEYS)
-        .select(*keys, salts.alias("_salts"))
+        .select(*keys, salts.alias(n_salts))
     )
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        return side.join(hot, list(keys), "left").withColumn("_salt", F.expr(salt)).drop("_salts")
+    def salted(side: DataFrame, value: str) -> DataFrame:
+        return side.join(hot, list(keys), "left").withColumn(salt, F.expr(value)).drop(n_salts)
 
-    scattered = salted(rows, "pmod(xxhash64(*), coalesce(_salts, 1))")
-    copies = salted(lookup, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
-    return scattered.join(copies, [*keys, "_salt"], how).drop("_salt")
+    scattered = salted(rows, f"pmod({scatter}, coalesce({n_salts}, 1))")
+    copies = salted(lookup, f"explode(sequence(0L, coalesce({n_salts}, 1) - 1))")
+    return scattered.join(copies, [*keys, salt], how).drop(salt)
 
 
 class Slices:
     """Counts the groups of a table once, and cuts those above ``limit`` rows into slices.
 
-    ``needed`` tells whether any group is that large. Without ``by`` the table is one group.
+    ``needed`` tells whether any group is that large. Without ``by`` the table is one group. With a
+    ``cost`` per row, such as its bytes, the limit applies to the sum of that.
     """
 
-    def __init__(self, rows: DataFrame, by: Sequence[str], limit: int):
+    def __init__(self, rows: DataFrame, by: Sequence[str], limit: int, cost: Column | int = 1):
+        counts = rows.groupBy(*by).agg(F.ceil(F.sum(F.lit(cost)) / limit).alias("_slices"))
         self._by = list(by)
-        self._usual_count = 1 if by else max(1, math.ceil(rows.count() / limit))
-        self._oversized = None
-        if by:
-            counts = rows.groupBy(*by).agg(F.ceil(F.count("*") / limit).alias("_slices"))
-            self._oversized = as_lookup(counts.where("_slices > 1"))
+        self._usual_count = 1 if by else counts.collect()[0][0] or 1
+        self._oversized = as_lookup(counts.where("_slices > 1")) if by else None
         self.needed = self._oversized is not None or self._usual_count > 1
 
     def small_groups(self, rows: DataFrame) -> DataFrame:

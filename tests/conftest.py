@@ -13,6 +13,8 @@ TIGHT_TASKS = {
     limits.BATCH_ROWS.setting: 40,
     limits.TASK_ROWS.setting: 30,
     limits.MATRIX_ROWS.setting: 50,
+    limits.SEARCH_ROWS.setting: 50,
+    limits.SHARE_BYTES.setting: 960,
     limits.PAIRING_ROWS.setting: 6,
 }
 SIZINGS = {

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from basketcover import limits, runtime
 from basketcover.operators import ranking
 from basketcover.operators.batches import cogroup_slices, map_batches
-from basketcover.operators.skew import Slices, group_sizes, salted_join
+from basketcover.operators.skew import Slices, collect_if_small, group_sizes, salted_join
 from tests.support import assert_rows, rows_of
 
 
@@ -100,3 +100,13 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=runtime.CHECKPOINT_SETTING):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize(
+    "value", ["repeat('x', {0} * 8)", "sequence(1, {0})", "map(1, array(struct(space({0} * 8))))"]
+)
+def test_wide_rows_are_collected_only_within_the_bytes_of_a_broadcast(spark, value):
+    with runtime.session_settings(spark, {limits.BROADCAST_BYTES.setting: 10_000}):
+        fitting, oversized = (spark.range(10).selectExpr(value.format(n)) for n in (100, 150))
+        assert collect_if_small(fitting).num_rows == 10
+        assert collect_if_small(oversized) is None
