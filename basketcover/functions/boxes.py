@@ -87,3 +87,16 @@ def near_blocks(
             axis, cut = median_cut(block)
             lower = block[:, axis] <= cut
             pending += [(rows[lower], asking), (rows[~lower], asking)]
+
+
+def weight_within(
+    points: np.ndarray, weights: np.ndarray, probes: np.ndarray, radii: np.ndarray
+) -> np.ndarray:
+    """Per probe, the weight of the distinct points within its radius."""
+    found = np.zeros(len(probes), np.int64)
+    for rows, asking, table in near_blocks(points, probes, radii, skip_enclosed=True):
+        if table is None:
+            found[asking] += weights[rows].sum()
+        else:
+            found[asking] += np.einsum("pr,r->p", table <= radii[asking, None], weights[rows])
+    return found

@@ -3,25 +3,24 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketcover.errors import require_at_least
-from basketcover.jobs.kcenter import FILE, Run, parse_points, report_files, run_two_round
+from basketcover.jobs.kcenter import FILE, parse_points, report_files, run_two_round
 from basketcover.operators.centers.assignment import assign
 from basketcover.operators.centers.guesses import Search
 from basketcover.operators.centers.objective import farthest_points
-from basketcover.operators.centers.search import center_rows, solve
-from basketcover.operators.centers.two_round import cover_coresets, share_coresets, with_shares
-from basketcover.operators.skew import group_sizes
-from basketcover.runtime import (
-    SHUFFLE_SETTING,
-    materialize,
-    session_settings,
-    small_frame,
-    union_all,
+from basketcover.operators.centers.search import SEARCH, center_rows, solve
+from basketcover.operators.centers.two_round import (
+    cover_coresets,
+    cover_each,
+    share_coresets,
+    with_shares,
 )
-from basketcover.sinks.tables import write_new
+from basketcover.operators.skew import group_sizes
+from basketcover.runtime import cluster_size, materialize, small_frame
+from basketcover.sinks.tables import VersionedTable, write_new
 
 
 class Setting(NamedTuple):
@@ -44,12 +43,10 @@ def sweep_settings(points: DataFrame, settings: Sequence[Setting], path: str) ->
         require_at_least(0, z=z)
     settings = sorted(set(settings))
     coresets = materialize(_coresets_per_setting(points, settings))
-
-    def cover(setting: Setting) -> DataFrame:
-        own = coresets.where("k = {} AND z = {} AND n_shares = {}".format(*setting))
-        return cover_coresets(own, setting.k, setting.z, SETTING)
-
-    solutions = materialize(union_all(map(cover, settings)))
+    listed = F.expr(f"array({', '.join('array({}, {}, {})'.format(*s) for s in settings)})")
+    numbered = coresets.withColumn(SEARCH, F.array_position(listed, F.array(*SETTING)))
+    problems = {number: (k, z) for number, (k, z, _) in enumerate(settings, start=1)}
+    solutions = materialize(cover_each(numbered, problems, SETTING))
     deepest = max(setting.z for setting in settings) + 1
     objectives = (
         farthest_points(points, center_rows(solutions), deepest, per=SETTING)
@@ -106,32 +103,36 @@ def compare_solvers(lines: DataFrame, k: int, z: int, n_shares: int) -> DataFram
     )
 
 
+PHASES = ("reading", "coresets", "covering", "objective")
+TIMINGS = (
+    "executors int, cores int, k int, z int, n_shares int, n_points long, worst_objective double, "
+    + ", ".join(f"{phase}_seconds double" for phase in (*PHASES, "total"))
+)
+
+
 def study_scaling(
-    lines: DataFrame, k: int, z: int, widths: Sequence[int], shares_per_task: int = 4
+    lines: DataFrame, k: int, z: int, share_counts: Sequence[int], folder: str
 ) -> DataFrame:
-    """Time the phases of the two-round job at each width, the number of tasks per stage.
+    """Time the two-round job for each number of shares, and add that to the table in ``folder``.
 
-    A stage of w tasks keeps at most w cores busy, so one session stands in for clusters of
-    several sizes. An untimed run goes first, so that warming up does not count against a width.
+    A row records the executors and cores that the session really had, so sessions of different
+    sizes fill the table between them. The result is the whole table, in which ``speedup`` compares
+    a row with the run on the fewest cores for the same points, k, z and shares. An untimed run goes
+    first, so that warming up counts against no row.
     """
-    require_at_least(1, widths=min(widths, default=0))
-    spark = lines.sparkSession
-
-    def run_at(width: int) -> Run:
-        fixed = {SHUFFLE_SETTING: width, "spark.sql.adaptive.coalescePartitions.enabled": False}
-        with session_settings(spark, fixed):
-            return run_two_round(lines.repartition(width, "line_id"), k, z, width * shares_per_task)
-
-    phases = [*run_at(max(widths)).seconds, "total"]
-    runs = {width: run_at(width) for width in sorted(set(widths))}
-    narrowest, rows = sum(runs[min(widths)].seconds.values()), []
-    for width, (files, settings, seconds) in runs.items():
+    require_at_least(1, share_counts=min(share_counts, default=0))
+    spark, rows = lines.sparkSession, []
+    run_two_round(lines, k, z, min(share_counts))
+    for n_shares in sorted(set(share_counts)):
+        files, _, seconds = run_two_round(lines, k, z, n_shares)
         outcome = files.agg(F.zeroifnull(F.sum("n_points")), F.max("objective")).first()
-        times = [*seconds.values(), sum(seconds.values())]
-        rows.append((width, settings["n_shares"], *outcome, *times, narrowest / times[-1]))
-    columns = [
-        "n_tasks int, n_shares int, n_points bigint, worst_objective double",
-        *(f"{phase}_seconds double" for phase in phases),
-        "speedup double",
-    ]
-    return small_frame(spark, rows, ", ".join(columns))
+        times = [seconds[phase] for phase in PHASES]
+        rows.append((*cluster_size(spark), k, z, n_shares, *outcome, *times, sum(times)))
+    table = VersionedTable(spark, folder, TIMINGS)
+    table.write(table.next_version(), small_frame(spark, rows, TIMINGS))
+    same_work = Window.partitionBy("n_points", "k", "z", "n_shares").orderBy("cores", "study_no")
+    return (
+        table.read_versions(table.versions())
+        .withColumnRenamed("version", "study_no")
+        .withColumn("speedup", F.first("total_seconds").over(same_work) / F.col("total_seconds"))
+    )

@@ -1,19 +1,29 @@
 """From the lines of point files to each file's k centers and their objective with z outliers."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from basketcover.errors import require_at_least
 from basketcover.jobs.timing import Stopwatch
 from basketcover.operators.centers.guesses import Search
 from basketcover.operators.centers.objective import score
 from basketcover.operators.centers.search import center_rows, solve
-from basketcover.operators.centers.two_round import cover_coresets, share_coresets
+from basketcover.operators.centers.two_round import (
+    cover_coresets,
+    merged_coresets,
+    share_coresets,
+    unproven_groups,
+)
+from basketcover.operators.skew import as_lookup
 from basketcover.runtime import materialize
 from basketcover.sources.point_text import decode_points, valid_points
 from basketcover.sources.text import require_valid
 
+logger = logging.getLogger(__name__)
+
 FILE = ["file_name"]
 
 
@@ -44,18 +54,54 @@ def run_two_round(lines: DataFrame, k: int, z: int, n_shares: int, strict: bool
     watch = Stopwatch("two-round k-center")
     with watch.phase("reading"):
         points = parse_points(lines, strict)
+    files = solve_in_two_rounds(points, k, z, n_shares, watch)
+    return Run(files, {"k": k, "z": z, "n_shares": n_shares}, watch.seconds)
+
+
+def solve_in_two_rounds(
+    points: DataFrame, k: int, z: int, n_shares: int, watch: Stopwatch
+) -> DataFrame:
+    """A report row for each file of ``points``, with an objective within 24 times the optimum.
+
+    Should that not follow from the one-pass coresets of very large shares, the file is solved again
+    from exact ones.
+    """
     with watch.phase("coresets"):
-        coresets = materialize(share_coresets(points, k + z + 1, n_shares, FILE))
+        coresets = materialize(merged_coresets(points, k + z + 1, n_shares, FILE))
     with watch.phase("covering"):
         solutions = materialize(cover_coresets(coresets, k, z, FILE))
     with watch.phase("objective"):
         files = report_files(points, solutions, z)
-    return Run(files, {"k": k, "z": z, "n_shares": n_shares}, watch.seconds)
+        if (doubtful := as_lookup(unproven_groups(coresets, files, FILE))) is not None:
+            points = points.join(doubtful, FILE, "left_semi")
+            exact = materialize(share_coresets(points, k + z + 1, n_shares, FILE))
+            again = report_files(points, materialize(cover_coresets(exact, k, z, FILE)), z)
+            files = files.join(doubtful, FILE, "left_anti").unionByName(again)
+    return files
+
+
+def solve_point_set(points: DataFrame, k: int, z: int) -> DataFrame:
+    """The exact radius search on one table of points: a row per center, each with the outcome."""
+    watch = Stopwatch("k-center on one set")
+    with watch.phase("solving"):
+        centers = materialize(center_rows(solve(points, Search(k, z))))
+    n_points, objective = score(points, centers, z).select("n_points", "objective").first()
+    radii = ["initial_radius", "final_radius", "guesses"]
+    outcome = centers.select(*radii).first()
+    logger.info("n=%s k=%d z=%d %s objective=%s", n_points or 0, k, z, outcome, objective)
+    return centers.select(
+        "center_order",
+        F.col("center_id").alias("point_id"),
+        "covered_weight",
+        F.lit(n_points).cast("bigint").alias("n_points"),
+        *radii,
+        F.lit(objective).cast("double").alias("objective"),
+    )
 
 
 def parse_points(lines: DataFrame, strict: bool = False) -> DataFrame:
     """The points of numbered lines, parsed once. Other lines are skipped unless ``strict``."""
-    decoded = decode_points(lines)
+    decoded = decode_points(lines, keep_lines=strict)
     if strict:
         require_valid(decoded)
     return materialize(valid_points(decoded))

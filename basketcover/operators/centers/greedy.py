@@ -133,7 +133,9 @@ def _discount_covered(
         *by, "point_id", "ball_weight AS lost"
     )
     return (
-        marked.join(losses, [*by, "point_id"], "left")
+        marked.where("affected")
+        .join(losses, [*by, "point_id"], "left")
+        .unionByName(marked.where("NOT affected"), allowMissingColumns=True)
         .withColumn("weight", F.expr("IF(center_order IS NULL, weight, 0)"))
         .withColumn("ball_weight", F.expr("ball_weight - zeroifnull(lost)"))
         .where("ball_weight > 0")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketcover.errors import require_at_least
@@ -24,16 +24,22 @@ def farthest_points(
     return top_rows(assigned, [F.desc("distance"), "point_id"], count, [*by, *per])
 
 
-def score(points: DataFrame, centers: DataFrame, z: int, by: Sequence[str] = ()) -> DataFrame:
+def score(
+    points: DataFrame,
+    centers: DataFrame,
+    z: int,
+    by: Sequence[str] = (),
+    sizes: DataFrame | None = None,
+) -> DataFrame:
     """Per group: ``n_points``, sorted ``center_ids`` with ``center_features``, and ``objective``.
 
-    The objective is null for a group of at most z points.
+    The objective is null for a group of at most z points. Known ``sizes`` spare counting them.
     """
     require_at_least(0, z=z)
     beyond_outliers = farthest_points(points, centers, z + 1, by).where(F.col("rank") > z)
     chosen = centers.select(*by, F.struct("center_id", "features").alias("center"))
     return (
-        group_sizes(points, by)
+        (group_sizes(points, by) if sizes is None else sizes)
         .unionByName(beyond_outliers.select(*by, "distance"), allowMissingColumns=True)
         .unionByName(chosen, allowMissingColumns=True)
         .groupBy(*by)
@@ -46,6 +52,32 @@ def score(points: DataFrame, centers: DataFrame, z: int, by: Sequence[str] = ())
     )
 
 
+def score_by_weight(points: DataFrame, centers: DataFrame, z: int, by: Sequence[str]) -> DataFrame:
+    """Per group with weight: ``total_weight``, ``n_centers``, ``objective`` and ``outlier_weight``.
+
+    The objective is the least distance beyond which the points weigh at most z, and null for a
+    group that weighs no more. Weights are whole, so the z + 1 farthest weighted points decide it.
+    """
+    require_at_least(0, z=z)
+    weighted, order = points.where("weight > 0"), [F.desc("distance"), "point_id"]
+    assigned = assign(weighted, centers, by, keep=["weight"], farthest=z + 1)
+    farthest = top_rows(assigned, order, z + 1, by)
+    farther = Window.partitionBy(*by).orderBy(order[0]).rowsBetween(Window.unboundedPreceding, -1)
+    objectives = (
+        farthest.groupBy(*by, "distance")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("outlier_weight", F.zeroifnull(F.sum("weight").over(farther)))
+        .where(f"outlier_weight <= {z} AND weight > {z} - outlier_weight")
+        .selectExpr(*by, "distance AS objective", "outlier_weight")
+    )
+    return (
+        weighted.groupBy(*by)
+        .agg(F.sum("weight").alias("total_weight"))
+        .join(centers.groupBy(*by).agg(F.expr("int(count(*)) AS n_centers")), list(by))
+        .join(objectives, list(by), "left")
+    )
+
+
 def label_points(
     points: DataFrame, centers: DataFrame, z: int, keep: Sequence[str] = ()
 ) -> DataFrame:

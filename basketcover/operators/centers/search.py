@@ -1,33 +1,35 @@
 """Weighted k-center with outliers: greedy coverings at doubling radii until one succeeds.
 
-A guess succeeds when it leaves at most z weight uncovered. Groups whose distance matrix fits a
-task are solved side by side, each in one task. Larger groups get the same result from
-``tiled_search``, which spreads each covering over the cluster.
+A guess succeeds when it leaves at most z weight uncovered. Groups that fit a task are solved
+side by side, each in one task. Larger groups get the same result from ``tiled_search``, which
+spreads each covering over the cluster.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketcover.functions.matrices import as_matrix, distances
-from basketcover.limits import MATRIX_ROWS
+from basketcover.functions.coverings import coverable
+from basketcover.functions.matrices import as_matrix
+from basketcover.limits import SEARCH_ROWS
 from basketcover.operators.batches import Columns, map_groups
 from basketcover.operators.centers.guesses import GUESS_COLUMNS, Search, ball_factors
 from basketcover.operators.centers.tiled_search import search_in_tiles
 from basketcover.operators.skew import Slices
 from basketcover.operators.spatial.locations import with_unit_weights
 
+SEARCH = "search_no"
+
 
 def radius_guesses(points: DataFrame, search: Search, by: Sequence[str] = ()) -> DataFrame:
     """Every guess of each group with its ``radius``, ``uncovered_weight`` and ``centers``.
 
     Only a group's last guess succeeds. Groups may differ in dimension.
     """
-    return _search(points, search, by, "point_id", every_guess=True)
+    return _search(points.withColumn(SEARCH, F.lit(0)), {0: search}, by, "point_id", True)
 
 
 def solve(
@@ -37,8 +39,14 @@ def solve(
 
     The unique column ``order`` decides which points are the first and who wins a tie.
     """
-    guesses = _search(points, search, by, order, every_guess=False)
-    last = guesses.where(F.col("uncovered_weight") <= search.z)
+    return solve_each(points.withColumn(SEARCH, F.lit(0)), {0: search}, by, order)
+
+
+def solve_each(
+    points: DataFrame, searches: Mapping[int, Search], by: Sequence[str], order: str = "point_id"
+) -> DataFrame:
+    """``solve`` for groups that each name one of the ``searches`` in their column ``search_no``."""
+    last = _search(points, searches, by, order, every_guess=False)
     return last.withColumnsRenamed({"radius": "final_radius", "guess_no": "guesses"})
 
 
@@ -54,59 +62,48 @@ def center_rows(solutions: DataFrame) -> DataFrame:
     )
 
 
-def cover_matrix(
-    table: np.ndarray, weights: np.ndarray, k: int, small: float, large: float
-) -> tuple[list[int], list[int]]:
-    """Inside a task: the centers' rows in one greedy covering, and the weight each covers."""
-    in_ball, left = table <= small, weights.copy()
-    ball_weights = np.einsum("pr,r->p", in_ball, left)
-    centers, covered = [], []
-    while len(centers) < k and left.any():
-        centers.append(int(ball_weights.argmax()))
-        rows = np.flatnonzero((table[centers[-1]] <= large) & (left > 0))
-        covered.append(int(left[rows].sum()))
-        ball_weights -= np.einsum("rp,r->p", in_ball[rows], left[rows])
-        left[rows] = 0
-    return centers, covered
-
-
 def _search(
-    points: DataFrame, search: Search, by: Sequence[str], order: str, every_guess: bool
+    points: DataFrame,
+    searches: Mapping[int, Search],
+    by: Sequence[str],
+    order: str,
+    every_guess: bool,
 ) -> DataFrame:
     ranked = with_unit_weights(points).selectExpr(
-        *by, f"bigint({order}) AS position", "point_id", "features", "weight"
+        *by, SEARCH, f"bigint({order}) AS position", "point_id", "features", "weight"
     )
-    slices, step = Slices(ranked, by, MATRIX_ROWS.of(ranked)), partial(_search_matrix, search)
+    slices = Slices(ranked, by, SEARCH_ROWS.of(ranked))
+    step = partial(_guess, searches, every_guess)
     guesses = map_groups(slices.small_groups(ranked), step, GUESS_COLUMNS, by)
-    if slices.needed:
-        large = search_in_tiles(slices.large_groups(ranked), search, by, every_guess)
-        guesses = guesses.unionByName(large)
+    for number, search in searches.items() if slices.needed else ():
+        large = slices.large_groups(ranked).where(F.col(SEARCH) == number)
+        if len(searches) == 1 or not large.isEmpty():
+            found = search_in_tiles(large, search, by, every_guess)
+            wanted = F.lit(every_guess) | (F.col("uncovered_weight") <= search.z)
+            guesses = guesses.unionByName(found.where(wanted))
     return guesses
 
 
-def _half_smallest_gap(table: np.ndarray) -> float:
-    return float(table[table > 0].min() / 2) if table.any() else 0.0
-
-
-def _search_matrix(search: Search, group: pa.Table) -> Iterator[Columns]:
-    group = group.sort_by("position")
+def _guess(searches: Mapping[int, Search], every_guess: bool, group: pa.Table) -> Iterator[Columns]:
+    group, search = group.sort_by("position"), searches[group[SEARCH][0].as_py()]
     points, weights = as_matrix(group["features"]), group["weight"].to_numpy()
-    ids, table = group["point_id"].to_numpy(), distances(points, points)
-    head = table[: search.prefix, : search.prefix]
-    from_zero = search.first_guess.is_zero((head == 0).sum() > len(head), len(head) < search.prefix)
-    radii, uncovered, centers = [0.0 if from_zero else _half_smallest_gap(head)], [], []
+    ids, whole = group["point_id"].to_numpy(), coverable(points, weights)
+    gap, repeated = coverable(points[: search.prefix], weights[: search.prefix]).closest_pair()
+    from_zero = search.first_guess.is_zero(repeated, len(points) < search.prefix)
+    radii, uncovered, centers = [0.0 if from_zero else gap / 2], [], []
     small, large = ball_factors(search.alpha)
     while True:
-        rows, covered = cover_matrix(table, weights, search.k, small * radii[-1], large * radii[-1])
+        rows, covered = whole.cover(search.k, small * radii[-1], large * radii[-1])
         uncovered.append(int(weights.sum()) - sum(covered))
         centers.append(list(zip(ids[rows].tolist(), points[rows].tolist(), covered, strict=True)))
         if uncovered[-1] <= search.z:
             break
-        radii.append(2 * radii[-1] or _half_smallest_gap(table))
-    yield {
+        radii.append(2 * radii[-1] or whole.closest_pair()[0] / 2)
+    trace = {
         "guess_no": range(1, len(radii) + 1),
         "initial_radius": radii[:1] * len(radii),
         "radius": radii,
         "uncovered_weight": uncovered,
         "centers": centers,
     }
+    yield trace if every_guess else {name: values[-1:] for name, values in trace.items()}

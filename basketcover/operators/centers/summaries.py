@@ -2,7 +2,8 @@
 
 A summary row has ``point_id``, ``features``, the ``weight`` of the points it stands for and
 ``reach``, a bound on how far they are from it. Summaries of summaries are summaries again, so
-batches are reduced where they lie and only their representatives are shuffled.
+batches are reduced where they lie and only their representatives are shuffled. Which points become
+representatives therefore depends on how the input is split; the bounds drawn from them do not.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -38,9 +39,13 @@ def condense(summary: pa.Table, size: int, rule: PickRule | None = None) -> pa.T
 def summarize(
     points: DataFrame, size: int, by: Sequence[str] = (), rule: PickRule | None = None
 ) -> DataFrame:
-    """Condense batches and then slices to ``size`` rows each, until every group fits one task."""
+    """Condense batches and then slices to ``size`` rows each, until every group fits one task.
+
+    ``points`` may be summary rows themselves.
+    """
     limit = max(TASK_ROWS.of(points), 4 * size)
-    level = with_unit_weights(points).withColumn("reach", F.lit(0.0)).select(*by, *SUMMARY)
+    reach = F.col("reach") if "reach" in points.columns else F.lit(0.0)
+    level = with_unit_weights(points).withColumn("reach", reach).select(*by, *SUMMARY)
     columns = declare(level, SUMMARY)
 
     def step(part: pa.Table) -> Iterator[Columns]:
@@ -51,3 +56,15 @@ def summarize(
         dealt = slices.deal(level, "point_id", "_slice")
         level = materialize(map_groups(dealt, step, columns, [*by, "_slice"]).drop("_slice"))
     return level
+
+
+def representatives(
+    points: DataFrame, size: int, by: Sequence[str] = (), rule: PickRule | None = None
+) -> DataFrame:
+    """A summary of at most ``size`` rows per group."""
+    level = summarize(points, size, by, rule)
+
+    def step(group: pa.Table) -> Iterator[Columns]:
+        yield columns_of(condense(group, size, rule))
+
+    return materialize(map_groups(level, step, declare(level, SUMMARY), by))

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from basketcover.errors import require_at_least
 from basketcover.functions.matrices import as_matrix, distances, largest, traverse
-from basketcover.limits import TASK_ROWS
+from basketcover.functions.sizes import row_bytes
+from basketcover.limits import SHARE_BYTES
 from basketcover.operators.batches import (
     Columns,
     columns_of,
@@ -39,6 +40,13 @@ CHALLENGERS = 16
 NEAR_MISS = 0.9
 
 
+def traversal_slices(points: DataFrame, by: Sequence[str], least_rows: int = 1) -> Slices:
+    """The slices that one task can traverse, sized in bytes but good for ``least_rows`` each."""
+    limit = SHARE_BYTES.of(points)
+    cost = F.least(row_bytes(points.select(*POINT)), F.lit(limit / least_rows))
+    return Slices(points, by, limit, cost)
+
+
 def traverse_in_tasks(
     points: DataFrame, size: int, by: Sequence[str] = (), tolerance: float = 0.0
 ) -> DataFrame:
@@ -69,7 +77,7 @@ def farthest_first(
     """
     require_at_least(1, size=size)
     points = with_unit_weights(points)
-    slices = Slices(points, by, TASK_ROWS.of(points))
+    slices = traversal_slices(points, by)
     picks = traverse_in_tasks(slices.small_groups(points), size, by, tolerance)
     if not slices.needed:
         return picks

@@ -4,18 +4,27 @@ First every share of the points is reduced to a weighted coreset of k + z + 1 po
 radius search runs on the union of the coresets, with balls widened for what they stand for.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketcover.operators.centers.guesses import FirstGuess, Search
-from basketcover.operators.centers.search import solve
-from basketcover.operators.centers.traversal import farthest_first
+from basketcover.functions.matrices import as_matrix, traverse
+from basketcover.operators.batches import Columns, columns_of, declare, map_groups
+from basketcover.operators.centers.guesses import FirstGuess, Search, ball_factors
+from basketcover.operators.centers.search import SEARCH, solve_each
+from basketcover.operators.centers.traversal import farthest_first, traversal_slices
+from basketcover.operators.spatial.locations import with_unit_weights
+from basketcover.runtime import materialize
 
 # A point is at most this many optimal radii from the coreset point that stands for it.
 CORESET_ALPHA = 2
 
+# The objective is at most this many times the optimum.
+GUARANTEE = 24
+
 
 def with_shares(points: DataFrame, n_shares: int | Column) -> DataFrame:
     """Add ``share_no``. It comes from the id, so it is the same on any cluster and in any run."""
@@ -32,6 +41,58 @@ def share_coresets(
     return farthest_first(with_shares(points, n_shares), size, [*by, "share_no"]).drop("radius")
 
 
+def merged_coresets(
+    points: DataFrame, size: int, n_shares: int, by: Sequence[str] = ()
+) -> DataFrame:
+    """Coresets like ``share_coresets``, from one pass over the points however large the shares.
+
+    Each share is cut by id into slices that fit a task, and the slices' coresets are reduced in
+    the same way until one is left. A share of one slice so gets its exact coreset. Rows also have
+    ``reach``, a bound on the distance to their points, and ``spacing``, a distance that some
+    ``size + 1`` points of the share keep from each other.
+    """
+    keys, values = [*by, "share_no"], ["point_id", "features", "weight", "reach", "spacing"]
+    level = with_unit_weights(with_shares(points, n_shares))
+    level = level.withColumns({"reach": F.lit(0.0), "spacing": F.lit(0.0)}).select(*keys, *values)
+    columns = ["pick_order int", *declare(level, values)]
+
+    def step(part: pa.Table) -> Iterator[Columns]:
+        part = part.sort_by("point_id")
+        walk = traverse(as_matrix(part["features"]), size)
+        spacing = max(walk.radii[-1], part["spacing"].to_numpy().max())
+        yield {
+            **columns_of(part.take(walk.picks)),
+            "pick_order": range(1, len(walk.picks) + 1),
+            "weight": walk.totals(part["weight"].to_numpy()),
+            "reach": walk.totals(part["reach"].to_numpy() + walk.distance, np.maximum),
+            "spacing": np.full(len(walk.picks), spacing),
+        }
+
+    while (slices := traversal_slices(level, keys, least_rows=4 * size)).needed:
+        dealt = slices.deal(level, "point_id", "_slice")
+        level = materialize(map_groups(dealt, step, columns, [*keys, "_slice"]).drop("_slice"))
+    return map_groups(level, step, columns, keys)
+
+
+def unproven_groups(coresets: DataFrame, outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The groups of ``merged_coresets`` whose ``objective`` may be beyond the guarantee.
+
+    Two well-spaced points share an optimal cluster. And the guess before the ``final_radius`` would
+    have succeeded, had its balls held an optimal cluster together with its representatives.
+    """
+    small, large = ball_factors(CORESET_ALPHA)
+    failed, reach = F.when(F.col("guesses") > 1, F.col("final_radius") / 2), F.col("reach")
+    by_failure = F.least(small * failed - 2 * reach, (large - small) / 2 * failed - reach)
+    lower_bound = F.greatest(F.col("spacing") / 2, F.col("initial_radius"), by_failure)
+    stretched = (
+        coresets.groupBy(*by)
+        .agg(F.max("reach").alias("reach"), F.max("spacing").alias("spacing"))
+        .where("reach > spacing")
+    )
+    doubtful = F.col("objective") > GUARANTEE * lower_bound
+    return stretched.join(outcomes, list(by)).where(doubtful).select(*by)
+
+
 def cover_coresets(
     coresets: DataFrame,
     k: int,
@@ -43,6 +104,16 @@ def cover_coresets(
 
     From the default first guess, the objective over all points is at most 24 times the optimum.
     """
-    search = Search(k, z, CORESET_ALPHA, first_guess)
-    place = F.expr(f"bigint(share_no) * {search.prefix} + pick_order")
-    return solve(coresets.withColumn("place", place), search, by, order="place")
+    return cover_each(coresets.withColumn(SEARCH, F.lit(0)), {0: (k, z)}, by, first_guess)
+
+
+def cover_each(
+    coresets: DataFrame,
+    problems: Mapping[int, tuple[int, int]],
+    by: Sequence[str],
+    first_guess: FirstGuess = FirstGuess.LOWER_BOUND,
+) -> DataFrame:
+    """``cover_coresets`` for groups whose ``search_no`` names their k and z in ``problems``."""
+    searches = {n: Search(k, z, CORESET_ALPHA, first_guess) for n, (k, z) in problems.items()}
+    place = F.expr("shiftleft(bigint(share_no), 32) + pick_order")
+    return solve_each(coresets.withColumn("place", place), searches, by, order="place")

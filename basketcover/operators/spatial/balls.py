@@ -2,13 +2,12 @@
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcover.errors import require_at_least, require_positive
-from basketcover.functions.boxes import near_blocks
+from basketcover.functions.boxes import weight_within
 from basketcover.functions.matrices import as_matrix
 from basketcover.functions.vectors import snapped
 from basketcover.operators.batches import Columns, cogroup_slices, columns_of, declare
@@ -20,14 +19,8 @@ LOCATION = ["point_id", "features", "weight"]
 
 def _weigh_tile(probes: pa.Table, tile: pa.Table) -> Iterator[Columns]:
     radii, weights = probes["radius"].to_numpy(), tile["weight"].to_numpy()
-    found = np.zeros(probes.num_rows, np.int64)
     points, spots = as_matrix(tile["features"]), as_matrix(probes["features"])
-    for rows, asking, table in near_blocks(points, spots, radii, skip_enclosed=True):
-        if table is None:
-            found[asking] += weights[rows].sum()
-        else:
-            found[asking] += np.einsum("pr,r->p", table <= radii[asking, None], weights[rows])
-    yield {**columns_of(probes), "found": found}
+    yield {**columns_of(probes), "found": weight_within(points, weights, spots, radii)}
 
 
 def location_ball_weights(tiling: Tiling, radius: Column) -> DataFrame:

@@ -41,7 +41,7 @@ FROM decoded WHERE is_point
 
 def point_text_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per large point file: dimension, bad lines by kind, distinct locations and bounding box."""
-    return describe_files(decode_points(read_table(spark, data_dir, "point_text")))
+    return describe_files(decode_points(read_table(spark, data_dir, "point_text"), False))
 
 
 POINT_TEXT_VALIDATION_SQL = f"""{WITH_POINT_TEXT},
@@ -84,7 +84,6 @@ def solver_accuracy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kcenter_scaling_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two-round job's seconds per phase on a quarter, a half and all of the cores."""
-    cores = spark.sparkContext.defaultParallelism
-    widths = [max(1, cores // divisor) for divisor in (4, 2, 1)]
-    return study_scaling(read_table(spark, data_dir, "point_text"), k=10, z=50, widths=widths)
+    """The two-round job's seconds per phase with 8, 32 and 128 shares, on this session's cores."""
+    lines, folder = read_table(spark, data_dir, "point_text"), scratch_path(spark, "scaling")
+    return study_scaling(lines, k=10, z=50, share_counts=[8, 32, 128], folder=folder)

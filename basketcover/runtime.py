@@ -88,6 +88,14 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_SETTING))
 
 
+def cluster_size(spark: SparkSession) -> tuple[int, int]:
+    """The executors that the session has now, and their cores together."""
+    context = spark.sparkContext
+    # The count includes the application's own process, which in local mode is all there is.
+    processes = context._jsc.sc().getExecutorMemoryStatus().size()
+    return max(1, processes - 1), context.defaultParallelism
+
+
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by ``keys`` ahead of work that costs much per byte.
 

@@ -12,15 +12,18 @@ from basketcover.runtime import materialize
 REASONS = ("blank", "not_numeric", "wrong_dimension")
 
 
-def decode_points(lines: DataFrame) -> DataFrame:
-    """Add ``features``, the file's ``dimension`` and ``reason`` to numbered lines.
+def decode_points(lines: DataFrame, keep_lines: bool = True) -> DataFrame:
+    """Add ``features``, the file's ``dimension`` and ``reason`` to numbered lines, read only once.
 
     A file's first line of finite numbers sets its dimension. ``reason`` is one of ``REASONS``
-    for a line that is no point, and null otherwise.
+    for a line that is no point, and null otherwise. Without ``keep_lines`` the text is not stored.
     """
     finite = is_finite(F.array_min("features")) & is_finite(F.array_max("features"))
-    parsed = lines.withColumn("features", computed_once(to_decimals(F.col("line")))).withColumn(
-        "features", F.when(finite, F.col("features"))
+    parsed = materialize(
+        lines.withColumn("features", computed_once(to_decimals(F.col("line"))))
+        .withColumn("features", F.when(finite, F.col("features")))
+        .withColumn("_blank", F.trim("line") == "")
+        .drop(*([] if keep_lines else ["line"]))
     )
     dimensions = materialize(
         parsed.where(F.isnotnull("features"))
@@ -28,11 +31,12 @@ def decode_points(lines: DataFrame) -> DataFrame:
         .agg(F.min_by(F.size("features"), "line_id").alias("dimension"))
     )
     reason = (
-        F.when(F.trim("line") == "", "blank")
+        F.when(F.col("_blank"), "blank")
         .when(F.isnull("features"), "not_numeric")
         .when(F.size("features") != F.col("dimension"), "wrong_dimension")
     )
-    return join_lookup(parsed, dimensions, ["file_name"], "left").withColumn("reason", reason)
+    described = join_lookup(parsed, dimensions, ["file_name"], "left")
+    return described.withColumn("reason", reason).drop("_blank")
 
 
 def valid_points(decoded: DataFrame) -> DataFrame:

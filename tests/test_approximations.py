@@ -9,7 +9,7 @@ import pytest
 
 from basketcover import limits
 from basketcover.errors import InvalidArgumentError
-from basketcover.operators.centers import coresets, means, tuning
+from basketcover.operators.centers import coresets, means, robust, tuning
 from basketcover.operators.centers.density import fit_mixture, score_by_density
 from basketcover.operators.centers.enclosing import tighten_clusters
 from basketcover.operators.centers.robust import robust_centers, solve_with_outlier_share
@@ -86,10 +86,28 @@ def test_a_tight_factor_refines_only_the_groups_in_doubt(spark, monkeypatch):
         assert_proven(points, [center for center in centers if center.set_id == set_id], 1, 0, 2)
 
 
-def test_a_proof_out_of_reach_is_reported(spark, tight_tasks, caplog):
+def test_a_proof_out_of_reach_is_an_error(spark, tight_tasks):
     points = point_frame(spark, clustered(150, dimension=8, n_clusters=1, n_far=0))
-    assert robust_centers(points, 3, 9, factor=1).count() == 3
-    assert "not proven" in caplog.text
+    with pytest.raises(InvalidArgumentError, match="not proven"):
+        robust_centers(points, 3, 9, factor=1)
+
+
+def test_three_points_on_a_line_are_proven_from_their_first_summary(spark, monkeypatch):
+    monkeypatch.setattr(robust, "_summary_sizes", lambda points, needed: [4 * needed])
+    monkeypatch.delattr(robust, "_search_all_points")
+    points = {0: (0.0,), 1: (1.0,), 2: (2.0,)}
+    assert_proven(points, robust_centers(point_frame(spark, points), 2, 0).collect(), 2, 0, 1)
+
+
+def test_groups_that_no_summary_proves_get_the_exact_search(spark):
+    groups = {1: clustered(40, 8, n_clusters=1, n_far=0), 2: lattice(40, first_id=1000)}
+    frame = weighted_frame(spark, {n: (p, dict.fromkeys(p, 1)) for n, p in groups.items()})
+    with session_settings(spark, {limits.MATRIX_ROWS.setting: 4}):
+        centers = robust_centers(frame, 2, 2, ["set_id"]).collect()
+        curve = robust.centers_per_count(point_frame(spark, groups[2]), [2], 2).collect()
+    assert_proven(groups[2], curve, 2, 2, 6)
+    for set_id, points in groups.items():
+        assert_proven(points, [center for center in centers if center.set_id == set_id], 2, 2, 6)
 
 
 def test_objective_by_count_lies_above_its_bound(spark):
@@ -119,9 +137,24 @@ def test_drift_scores_the_centers_of_the_day_before(spark):
     assert_rows(tuning.daily_drift(points, "day", k=1, z=1), expected)
 
 
-def test_robust_centers_reject_a_budget_beyond_the_matrix(spark):
-    with pytest.raises(InvalidArgumentError, match=limits.MATRIX_ROWS.setting):
-        robust_centers(point_frame(spark, lattice(3)), 5, 10_000)
+def test_robust_centers_take_a_budget_beyond_any_summary(spark):
+    place = "IF(id < 10000, 1000 + id * 50, id % 2 * 100 + id % 3)"
+    points = spark.range(12_000).selectExpr("id AS point_id", f"array(double({place})) AS features")
+    centers = robust_centers(points, 2, 10_000).collect()
+    assert sorted(center.features[0] // 100 for center in centers) == [0, 1]
+    assert centers[0].lower_bound <= 1 <= centers[0].upper_bound <= 6
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_bounds_from_a_summary_without_the_outliers_hold(spark, monkeypatch, seed):
+    monkeypatch.setattr(robust, "CANDIDATES_PER_CENTER", 1)
+    points = clustered(120, 1 + seed, seed, n_clusters=2 + seed, n_far=10)
+    with session_settings(spark, {limits.MATRIX_ROWS.setting: 32}):
+        fits = list(robust._fits_to_the_bulk(point_frame(spark, points), 120, 2, 12))
+        row = solve_with_outlier_share(point_frame(spark, points), 2, 10).first()
+    optimum = naive.optimum(points, 2, 12)
+    assert all(centers.first().lower_bound <= optimum for centers in fits)
+    assert row.objective <= 6 * optimum
 
 
 @pytest.mark.parametrize("count, percent", [(5000, 10), (500, 2), (60, 1)])
