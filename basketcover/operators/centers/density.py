@@ -27,12 +27,11 @@ MIN_CLUSTER_SHARE = 0.001
 # No cluster gets narrower than this share of the median component's variance.
 MIN_VARIANCE_SHARE = 1e-6
 
-# Coordinates count as at most this large, so that their squares stay finite.
+# Beyond this, coordinates are read on a logarithmic scale, so that their squares stay finite.
 HORIZON = 1e60
 
 # Fitting stops when a pass raises the mean log density by less than this.
 MIN_GAIN = 0.05
-MAX_PASSES = 20
 
 
 class Mixture(NamedTuple):
@@ -61,10 +60,9 @@ def fit_mixture(points: DataFrame, n_clusters: int, dimension: int) -> Mixture |
 
     A pass sums moments per batch and component, so only the model itself is collected.
     """
-    bounded = f"least(greatest(get(features, {{axis}}), {-HORIZON}), {HORIZON})"
-    points = points.withColumn("features", per_axis(bounded, dimension))
+    points = _foreshortened(points, dimension)
     model, before = _initial_mixture(points, n_clusters, dimension), -np.inf
-    for _ in range(MAX_PASSES if model else 0):
+    while model is not None:
         model, fit = _improve(points, model, dimension)
         if not fit - before >= MIN_GAIN:
             break
@@ -79,15 +77,24 @@ def score_by_density(points: DataFrame, model: Mixture | None) -> DataFrame:
     """
 
     def step(batch: pa.Table) -> Iterator[Columns]:
-        log_density, shares = model.explain(as_matrix(batch["features"]).clip(-HORIZON, HORIZON))
+        log_density, shares = model.explain(as_matrix(batch["features"]))
         scores = {"component": shares.argmax(axis=0), "outlier_score": -log_density}
         yield {**columns_of(batch), **scores}
 
     kept = declare(points, points.drop("features").columns)
+    if model is not None:
+        points = _foreshortened(points, model.means.shape[1])
     scored = map_batches(points, step, [*kept, "component int", "outlier_score double"])
     return scored.withColumn("is_unusual", F.col("component") == BACKGROUND)
 
 
+def _foreshortened(points: DataFrame, dimension: int) -> DataFrame:
+    value = "get(features, {axis})"
+    far = f"sign({value}) * {HORIZON} * (1 + ln(abs({value}) / {HORIZON}))"
+    scaled = per_axis(f"IF(abs({value}) > {HORIZON}, {far}, {value})", dimension)
+    return points.withColumn("features", scaled)
+
+
 def _assemble(sizes: np.ndarray, means: np.ndarray, variances: np.ndarray) -> Mixture:
     kept = sizes >= max(MIN_CLUSTER_POINTS, MIN_CLUSTER_SHARE * sizes.sum())
     kept[BACKGROUND] = True

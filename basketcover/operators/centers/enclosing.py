@@ -27,7 +27,7 @@ EXTREMES_PER_SCAN = 256
 
 # The pool's own ball may use up this share of the allowed excess.
 POOL_SHARE = 0.1
-MAX_STEPS = 100_000
+TINIEST_SQUARE = np.finfo(float).smallest_normal
 
 
 def tighten_clusters(
@@ -81,14 +81,18 @@ def _fit_pool(excess: float, pool: pa.Table) -> Iterator[Columns]:
     weighted variance around it. Each step shifts weight to the farthest point (Frank-Wolfe).
     """
     points = np.unique(as_matrix(pool["features"]), axis=0)
-    center, variance = points[0], 0.0
-    for _ in range(MAX_STEPS):
-        squares = lengths(points - center) ** 2
+    # Offsets keep their precision where a tiny cluster lies far from the origin.
+    offsets = points - points[0]
+    center, variance = offsets[0], 0.0
+    while True:
+        squares = lengths(offsets - center) ** 2
         farthest = squares.max()
-        if not np.inf > farthest > (1 + POOL_SHARE * excess) ** 2 * variance:
+        if not np.inf > farthest > max((1 + POOL_SHARE * excess) ** 2 * variance, TINIEST_SQUARE):
             break
         shift = (1 - variance / farthest) / 2
-        center = center + shift * (points[squares.argmax()] - center)
+        center = center + shift * (offsets[squares.argmax()] - center)
         variance = (1 - shift) * (variance + shift * farthest)
+    # The second term is the larger only where doubles cannot hold a better center or its squares.
+    center = points[0] + center
     acceptable = max((1 + excess) * np.sqrt(variance), lengths(points - center).max())
     yield {"ball_center": [center], "acceptable": [acceptable]}

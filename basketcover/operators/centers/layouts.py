@@ -128,9 +128,9 @@ def closure_impact(points: DataFrame, centers: DataFrame, z: int) -> DataFrame:
         .groupBy("center_id")
         .agg(F.collect_list("second_distance").alias("moved"))
     )
-    loads = assigned.groupBy("center_id").agg(
-        F.count("*").alias("n"), F.expr("sum(second_distance - distance) AS added")
-    )
+    # Comparing first keeps two distances that both overflow from adding NaN.
+    added = F.expr("sum(IF(second_distance = distance, 0, second_distance - distance)) AS added")
+    loads = assigned.groupBy("center_id").agg(F.count("*").alias("n"), added)
     unmoved = "filter(today, far -> far.center_id != center_id).distance"
     worst_first = f"sort_array(concat(coalesce(moved, array()), {unmoved}), false)"
     return (

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketcover.errors import require_at_least
+from basketcover.errors import require_at_least, require_positive
 from basketcover.functions.matrices import as_lists, as_matrix, nearest, traverse
 from basketcover.functions.vectors import distance, per_axis
 from basketcover.operators.batches import Columns, map_groups
@@ -26,8 +26,6 @@ SUMMARY_PER_CENTROID = 20
 STARTS = 20
 STEPS_PER_START = 10
 
-MAX_PASSES = 100
-
 
 def _averages(assigned: DataFrame, centers: DataFrame, dimension: int) -> DataFrame:
     """The centers with their points' count, squared error and ``mean``; idle centers stay put."""
@@ -55,17 +53,19 @@ def refit_trimmed(
 def fit_means(points: DataFrame, k: int, dimension: int, tolerance: float = 0.002) -> DataFrame:
     """k centroids, none of them idle, with ``n_points`` and ``squared_error``.
 
-    Passes stop once another would lower the error by less than the share ``tolerance``.
+    Passes go on until another would lower the error by less than the share ``tolerance``. Each one
+    lowers it by that share or puts an idle centroid to use, so they come to an end.
     """
+    require_positive(tolerance=tolerance)
     centers = seed_means(points, k)
-    for _ in range(MAX_PASSES):
+    while True:
         fit = _averages(assign(points, centers, keep=["features"]), centers, dimension)
         error, gain, idle = fit.agg(
             F.sum("squared_error"),
             F.sum(F.col("n_points") * distance("mean", "features", dimension) ** 2),
             F.expr("min(center_id) FILTER (WHERE n_points = 0)"),
         ).first()
-        if not error or (idle is None and gain <= tolerance * error):
+        if not error or (idle is None and not gain > tolerance * error):
             break
         centers = fit.where("n_points > 0").selectExpr("center_id", "mean AS features")
         if idle is not None:
@@ -96,12 +96,12 @@ def means_baseline(points: DataFrame, k: int, z: int, dimension: int) -> DataFra
 def seed_means(points: DataFrame, k: int) -> DataFrame:
     """The best of several weighted k-means++ runs on a summary (Ailon et al. 2009)."""
     require_at_least(1, k=k)
-    summary = summarize(points, k * SUMMARY_PER_CENTROID, rule=_by_squared_distance)
+    summary = summarize(points, k * SUMMARY_PER_CENTROID, rule=by_squared_distance)
     columns = ["center_id bigint", "features array<double>"]
     return materialize(map_groups(summary, partial(_best_start, k), columns))
 
 
-def _by_squared_distance(weights: np.ndarray, seed: int = 0) -> Callable[[np.ndarray], int]:
+def by_squared_distance(weights: np.ndarray, seed: int = 0) -> Callable[[np.ndarray], int]:
     """Picks a point with a chance that follows its share of the squared error."""
     random = np.random.default_rng(seed)
 
@@ -114,11 +114,11 @@ def _by_squared_distance(weights: np.ndarray, seed: int = 0) -> Callable[[np.nda
 
 
 def _best_start(k: int, group: pa.Table) -> Iterator[Columns]:
-    summary = condense(group, 4 * k * SUMMARY_PER_CENTROID, _by_squared_distance)
+    summary = condense(group, 4 * k * SUMMARY_PER_CENTROID, by_squared_distance)
     points, weights = as_matrix(summary["features"]), summary["weight"].to_numpy()
 
     def run(seed: int) -> np.ndarray:
-        centroids = points[traverse(points, k, choose=_by_squared_distance(weights, seed)).picks]
+        centroids = points[traverse(points, k, choose=by_squared_distance(weights, seed)).picks]
         for _ in range(STEPS_PER_START):
             owner = nearest(points, centroids).center
             share = weights / np.bincount(owner, weights)[owner]

@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 
 from basketcover.operators.retail.trends import monthly_popularity
 from basketcover.operators.skew import join_lookup
-from basketcover.runtime import materialize, union_all
+from basketcover.runtime import materialize, small_frame, union_all
 
-MONTHS_KEPT = 12
 MONTHS_BACKTESTED = 3
 
 # From one band to the next, mean popularity grows by this factor.
 BAND_FACTOR = 4
 
+# Weights are whole multiples of one part in this many, so their sums are the same in any order.
+UNIT = 10**9
+
 
 class Rule(NamedTuple):
     """A mean in which each earlier month weighs ``decay`` times the next, plus some momentum."""
@@ -45,22 +47,16 @@ RULES = [Rule(decay, momentum) for momentum in (0, 0.2, 0.4) for decay in (0, 0.
 
 
 def forecast_popularity(invoices: DataFrame, month: date) -> DataFrame:
-    """``last_popularity`` and the ``forecast`` for ``month``, from the purchases before it."""
+    """``last_popularity`` and the ``forecast`` for ``month``, from all purchases before it."""
     training = invoices.where(F.col("invoice_ts") < F.lit(month).cast("timestamp_ntz"))
-    ages = range(1, MONTHS_KEPT + 1)
-    history = materialize(
-        monthly_popularity(training)
-        .withColumn("age", F.months_between(F.lit(month), "month_start").cast("int"))
-        .groupBy("product_id")
-        .agg(*[F.expr(f"sum(IF(age = {age}, popularity, 0)) AS ago_{age}") for age in ages])
-    )
-    totals = history.agg(*[F.sum(f"ago_{age}") for age in ages]).first()
-    trading = [age for age, total in zip(ages, totals, strict=True) if total] or [1]
+    age = F.months_between(F.lit(month), "month_start").cast("int").alias("age")
+    history = materialize(monthly_popularity(training).select("product_id", age, "popularity"))
+    trading = sorted(row.age for row in history.select("age").distinct().collect()) or [1]
     candidates = _apply_rules(history, month, 0, trading)
     return (
         join_lookup(candidates, _best_rules(history, month, trading), ["band"], "left")
         .withColumn("forecast", F.expr("double(forecasts[zeroifnull(rule)])"))
-        .selectExpr("product_id", "ago_1 AS last_popularity", "forecast")
+        .select("product_id", "last_popularity", "forecast")
     )
 
 
@@ -80,28 +76,36 @@ def _days(month: date, age: int) -> int:
 
 
 def _apply_rules(history: DataFrame, month: date, target: int, known: Sequence[int]) -> DataFrame:
-    """Add the ``band`` and every rule's forecast for the ``target`` age from the ``known`` ages.
+    """Per product: its ``band`` and all rules' ``forecasts`` of the ``target`` age's ``actual``.
 
-    Months are scaled to the target's length. A mean then becomes the median of a Poisson count,
-    a third higher and rounded down, because the median has the least absolute error.
+    The ``known`` months are scaled to the target's length. A mean then becomes the median of a
+    Poisson count, a third higher and rounded down, because the median has the least absolute error.
     """
-
-    def mean(rule: Rule) -> str:
-        weighted = zip(known, rule.weights(len(known)), strict=True)
-        daily = " + ".join(f"ago_{age} * {weight / _days(month, age)}D" for age, weight in weighted)
-        return f"greatest({daily or 0}, 0) * {_days(month, target)}"
-
-    return history.selectExpr(
-        "*",
-        f"floor(log({BAND_FACTOR}, 1 + {mean(Rule(1, 0))})) AS band",
-        f"array({', '.join(f'floor({mean(rule)} + 1 / 3)' for rule in RULES)}) AS forecasts",
+    rules = [Rule(1, 0), *RULES]
+    per_age = zip(known, *(rule.weights(len(known)) for rule in rules), strict=True)
+    whole_month = _days(month, target) * UNIT
+    factors = [
+        (age, [round(weight * whole_month / _days(month, age)) for weight in weights])
+        for age, *weights in per_age
+    ]
+    months = small_frame(history.sparkSession, factors, "age int, factors array<bigint>")
+    level, *means = (
+        f"greatest(sum(popularity * factors[{n}]) / {UNIT}, 0)" for n in range(len(rules))
     )
+    columns = [
+        f"floor(log({BAND_FACTOR}, 1 + {level})) AS band",
+        f"array({', '.join(f'floor({mean} + 1 / 3)' for mean in means)}) AS forecasts",
+        f"sum(IF(age = {target}, popularity, 0)) AS actual",
+        f"sum(IF(age = {target + 1}, popularity, 0)) AS last_popularity",
+    ]
+    weighed = history.join(F.broadcast(months), "age", "left")
+    return weighed.groupBy("product_id").agg(*map(F.expr, columns))
 
 
 def _best_rules(history: DataFrame, month: date, trading: list[int]) -> DataFrame:
     backtests = union_all(
         _apply_rules(history, month, age, trading[place + 1 :]).selectExpr(
-            "band", "posexplode(forecasts) AS (rule, forecast)", f"ago_{age} AS actual"
+            "band", "posexplode(forecasts) AS (rule, forecast)", "actual"
         )
         for place, age in enumerate(trading[:MONTHS_BACKTESTED])
     )

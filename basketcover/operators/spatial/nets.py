@@ -11,7 +11,6 @@ from basketcover.errors import require_positive
 from basketcover.functions.boxes import near_blocks
 from basketcover.functions.matrices import as_matrix
 from basketcover.functions.vectors import snapped
-from basketcover.limits import TASK_ROWS
 from basketcover.operators.batches import Columns, cogroup_slices, columns_of, declare, map_groups
 from basketcover.operators.spatial.locations import distinct_locations, hand_to_points
 from basketcover.operators.spatial.tiling import Tiling
@@ -29,8 +28,7 @@ def cover_with_net(points: DataFrame, radius: float, dimension: int) -> DataFram
     locations = materialize(distinct_locations(points, dimension).withColumns(start))
     remaining, n_remaining, covered = locations, locations.count(), []
     while n_remaining or not covered:
-        crowded = n_remaining > TASK_ROWS.of(points)
-        tiling = Tiling(_thinned(remaining, radius, dimension) if crowded else remaining, dimension)
+        tiling = Tiling(_thinned(remaining, radius, dimension), dimension)
         served = materialize(remaining.join(_offers(remaining, tiling), "point_id", "left"))
         covered.append(served.where(F.isnotnull("offer")).select("features", "offer.*"))
         remaining = served.where(F.isnull("offer")).drop("offer")

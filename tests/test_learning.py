@@ -44,6 +44,11 @@ def test_forecast_of_a_steady_and_a_forgotten_product(spark):
     assert result.scores["forecast_error"] == 0
 
 
+def test_purchases_thirteen_months_back_take_part_in_the_forecast(spark):
+    rows = [invoice("yearly", buyer, time="2022-09-15") for buyer in range(30)]
+    assert_rows(forecast(invoice_frame(spark, rows), OCTOBER).rows, [("yearly", 0, 31.0)])
+
+
 def test_forecast_follows_a_best_seller_and_smooths_rare_products(spark):
     def buyers(product, month, count):
         return [invoice(product, buyer, time=f"2023-{month:02}-01") for buyer in range(count)]
