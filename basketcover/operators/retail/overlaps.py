@@ -1,20 +1,21 @@
 """How many groups two products share, where a group is a basket or a customer.
 
-The counts are the sparse product of the membership matrix with its transpose. Narrow groups add
-to it directly, at a bounded cost per member. Wide groups are never combined member by member:
-they become bitmaps, which complete the counts of candidate pairs, and they propose candidates
-only after exact pruning. One group that holds every product therefore proposes none at all.
+The counts are the sparse product of the membership matrix with its transpose. A pair is counted
+where its rarer product lies: a narrow group sends each member one row with its commoner companions,
+so the shuffled rows grow with the memberships and not with the pairs. Wide groups are never
+combined member by member: they become bitmaps, which complete the counts of candidate pairs, and
+they propose candidates only after exact pruning. One group that holds every product proposes none.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcover.errors import require_at_least
-from basketcover.limits import PAIRING_ROWS
+from basketcover.limits import PAIRING_ROWS, TASK_ROWS
 from basketcover.operators.ranking import number_rows, top_rows
-from basketcover.operators.skew import Slices, broadcast_if_small, group_sizes, join_lookup
+from basketcover.operators.skew import Slices, group_sizes, join_lookup
 from basketcover.runtime import materialize, spread
 
 # Picks the rows that may matter from ``code``, ``product_id``, ``size`` (the product's groups),
@@ -22,6 +23,11 @@ from basketcover.runtime import materialize, spread
 Pruning = Callable[[DataFrame], DataFrame]
 
 
+def _first_code(size: Column) -> Column:
+    """Codes rise from the commonest products to the rarest, in classes of half the size each."""
+    return F.shiftleft(63 - F.floor(F.log2(size)), 56)
+
+
 def _keep_all(products: DataFrame) -> DataFrame:
     return products
 
@@ -43,7 +49,7 @@ def shared_groups(
     products = materialize(
         group_sizes(memberships, ["product_id"])
         .where(F.col("size") >= min_shared)
-        .withColumn("code", F.monotonically_increasing_id())
+        .withColumn("code", _first_code(F.col("size")) + F.monotonically_increasing_id())
     )
     members = join_lookup(memberships, products, ["product_id"]).select("group_id", "code")
     widths = Slices(members, ["group_id"], PAIRING_ROWS.of(members))
@@ -54,31 +60,45 @@ def shared_groups(
         proposed = _wide_candidates(
             wide, widths, min_shared, prune_products(described), prune_partners(described)
         )
-        counts = _add_wide_counts(counts.unionByName(proposed), wide)
-    lookup = broadcast_if_small(products)
-    partners = lookup.selectExpr(
-        "code AS partner", "product_id AS partner_id", "size AS partner_size"
+        counts = _add_wide_counts(counts.unionByName(proposed), wide, products)
+    pairs = counts.where(F.col("shared") >= min_shared).selectExpr(
+        "stack(2, low, high, high, low) AS (code, partner)", "shared"
     )
-    return (
-        counts.where(F.col("shared") >= min_shared)
-        .selectExpr("stack(2, low, high, high, low) AS (code, partner)", "shared")
-        .join(lookup, "code")
-        .join(partners, "partner")
-        .select("product_id", "size", "partner_id", "partner_size", "shared")
+    named = join_lookup(pairs, products, ["code"], sizes=products)
+    partners = products.toDF("partner_id", "partner_size", "partner")
+    return join_lookup(named, partners, ["partner"], sizes=_sizes(products, "partner")).select(
+        "product_id", "size", "partner_id", "partner_size", "shared"
     )
 
 
+def _sizes(products: DataFrame, key: str) -> DataFrame:
+    """A product's number of groups, as the measure of how hot it is as a join ``key``."""
+    return products.select(F.col("code").alias(key), "size")
+
+
 def _narrow_counts(members: DataFrame) -> DataFrame:
-    return (
+    """Each pair as ``low`` and ``high`` code with its ``shared`` narrow groups.
+
+    The rows of a very common product are not brought together. Its few commoner companions are
+    counted where the groups lie.
+    """
+    companions = (
         spread(members, ["group_id"])
         .groupBy("group_id")
         .agg(F.sort_array(F.collect_list("code")).alias("codes"))
         .selectExpr("codes", "posexplode(codes) AS (n_lower, high)")
-        .selectExpr("explode(slice(codes, 1, n_lower)) AS low", "high")
-        .groupBy("low", "high")
-        .agg(F.count("*").alias("shared"))
+        .where("n_lower > 0")
+        .selectExpr("slice(codes, 1, n_lower) AS lows", "high")
     )
 
+    def count(rows: DataFrame) -> DataFrame:
+        pairs = rows.selectExpr("explode(lows) AS low", "high")
+        return group_sizes(pairs, ["low", "high"], "shared")
+
+    is_common = F.col("high") < _first_code(F.lit(TASK_ROWS.of(members)))
+    gathered = spread(companions.where(~is_common), ["high"])
+    return count(gathered).union(count(companions.where(is_common)))
+
 
 def _number_widest_first(members: DataFrame) -> DataFrame:
     groups = group_sizes(members, ["group_id"]).selectExpr("group_id", "-size AS narrowness")
@@ -117,16 +137,18 @@ def _wide_candidates(
     )
 
 
-def _add_wide_counts(counts: DataFrame, wide: DataFrame) -> DataFrame:
-    words = wide.groupBy("code", F.expr("group_no div 64 AS word")).agg(
-        F.expr("bit_or(shiftleft(1L, int(group_no % 64))) AS bits")
+def _add_wide_counts(counts: DataFrame, wide: DataFrame, products: DataFrame) -> DataFrame:
+    """Each word of the rarer product's bitmap looks up the same word of the commoner one."""
+    bitmaps = materialize(
+        wide.groupBy("code", F.expr("group_no div 64 AS word")).agg(
+            F.expr("bit_or(shiftleft(1L, int(group_no % 64))) AS bits")
+        )
     )
-    bitmaps = broadcast_if_small(materialize(words))
+    pairs = counts.groupBy("low", "high").agg(F.sum("shared").alias("narrow"))
+    highs, lows = bitmaps.toDF("high", "word", "high_bits"), bitmaps.toDF("low", "word", "low_bits")
+    words = join_lookup(pairs, highs, ["high"], "left", _sizes(products, "high"))
     return (
-        counts.groupBy("low", "high")
-        .agg(F.sum("shared").alias("narrow"))
-        .join(bitmaps.toDF("low", "word", "low_bits"), "low", "left")
-        .join(bitmaps.toDF("high", "word", "high_bits"), ["high", "word"], "left")
+        join_lookup(words.fillna({"word": -1}), lows, ["low", "word"], "left")
         .groupBy("low", "high")
         .agg(F.expr("max(narrow) + coalesce(sum(bit_count(low_bits & high_bits)), 0) AS shared"))
     )
