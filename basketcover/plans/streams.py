@@ -1,5 +1,7 @@
 """The streaming jobs, backfilled from the stored tables. Each stops and resumes per delivery."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketcover.plans.invoice_files import WITH_INVOICE_TEXT
@@ -19,7 +21,7 @@ INVOICE_COLUMNS = ["product_id", "customer_id", "quantity", "invoice_ts", "expor
 def stream_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's popularity and latest purchase, updated as the invoice rows arrive."""
     rows = read_invoices(spark, data_dir).select(*INVOICE_COLUMNS)
-    job = LivePopularity(spark, scratch_path(spark, "live-popularity"))
+    job = partial(LivePopularity, spark, scratch_path(spark, "live-popularity"))
     return replay_rows(shuffled(rows, "export_date", DELIVERIES), job)
 
 
@@ -32,7 +34,7 @@ FROM purchases GROUP BY ALL
 def stream_new_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair of Upper_Velmora, emitted once as the raw invoice files arrive."""
     lines = read_table(spark, data_dir, "invoice_text")
-    job = NewPairs(spark, scratch_path(spark, "new-pairs"), country="Upper_Velmora")
+    job = partial(NewPairs, spark, scratch_path(spark, "new-pairs"), country="Upper_Velmora")
     return replay_lines(shuffled(lines, "line_id", DELIVERIES), job)
 
 
@@ -44,7 +46,7 @@ SELECT DISTINCT product_id, customer_id FROM delivered WHERE country = 'Upper_Ve
 def stream_weekly_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's five most popular products, corrected when late exports arrive."""
     rows = read_invoices(spark, data_dir).select(*INVOICE_COLUMNS)
-    job = WeeklyCharts(spark, scratch_path(spark, "weekly-charts"), count=5)
+    job = partial(WeeklyCharts, spark, scratch_path(spark, "weekly-charts"), count=5)
     return replay_rows(in_order(rows, "export_date", DELIVERIES), job)
 
 
@@ -62,7 +64,7 @@ def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each arriving measurement that is more than 300 from every prototype."""
     prototypes = FEATURE_POINTS.layout(spark, data_dir, "prototypes")
     folder = scratch_path(spark, "alerts")
-    job = OutlierAlerts(prototypes, FEATURE_POINTS.dimension, folder, threshold=300)
+    job = partial(OutlierAlerts, prototypes, FEATURE_POINTS.dimension, folder, threshold=300)
     return replay_rows(shuffled(FEATURE_POINTS.rows(spark, data_dir), "point_id", DELIVERIES), job)
 
 
@@ -75,7 +77,7 @@ WHERE layout_name = 'prototypes' AND distance > 300
 def stream_center_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly load of each current center, by the time at which the pickups happened."""
     current = PICKUPS.layout(spark, data_dir, "current")
-    job = HourlyLoads(current, PICKUPS.dimension, scratch_path(spark, "hourly-loads"))
+    job = partial(HourlyLoads, current, PICKUPS.dimension, scratch_path(spark, "hourly-loads"))
     return replay_rows(in_order(PICKUPS.rows(spark, data_dir), "point_id", DELIVERIES), job)
 
 
@@ -89,7 +91,8 @@ FROM assigned WHERE layout_name = 'current' AND recorded_at IS NOT NULL GROUP BY
 def stream_daily_objective(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the current centers still fit: each day's objective and its five outliers."""
     current = PICKUPS.layout(spark, data_dir, "current")
-    job = DailyObjective(current, PICKUPS.dimension, scratch_path(spark, "daily-objective"), z=5)
+    folder = scratch_path(spark, "daily-objective")
+    job = partial(DailyObjective, current, PICKUPS.dimension, folder, z=5)
     return replay_rows(shuffled(PICKUPS.rows(spark, data_dir), "point_id", DELIVERIES), job)
 
 
@@ -103,7 +106,7 @@ FROM assigned WHERE layout_name = 'current' AND recorded_at IS NOT NULL GROUP BY
 def stream_coreset(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most 200 weighted representatives of all measurements that have arrived."""
     folder = scratch_path(spark, "running-coreset")
-    job = RunningCoreset(spark, FEATURE_POINTS.dimension, folder, size=200)
+    job = partial(RunningCoreset, spark, FEATURE_POINTS.dimension, folder, size=200)
     deliveries = shuffled(FEATURE_POINTS.rows(spark, data_dir), "point_id", DELIVERIES)
     return replay_rows(deliveries, job).select("point_id", "weight", "reach")
 
@@ -111,6 +114,6 @@ def stream_coreset(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_recent_kcenter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six centers with ten outliers for the pickups of the latest seven days."""
     folder = scratch_path(spark, "recent-centers")
-    job = RecentCenters(spark, PICKUPS.dimension, folder, k=6, z=10, days=7)
+    job = partial(RecentCenters, spark, PICKUPS.dimension, folder, k=6, z=10, days=7)
     deliveries = in_order(PICKUPS.rows(spark, data_dir), "point_id", DELIVERIES)
     return replay_rows(deliveries, job).drop("center_features")

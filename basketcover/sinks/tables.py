@@ -4,20 +4,25 @@ A version is written under a hidden name and then renamed, so it is either compl
 Writing a version that exists does nothing, which makes a repeated job or a replayed micro-batch
 harmless. Like a streaming checkpoint, a table needs one writer and an atomic folder rename.
 
-Nothing is ever overwritten. A table object removes only outdated folders that it wrote itself;
-outdated folders from earlier runs are no longer read and are left to the storage's retention.
+Nothing is ever overwritten. A table removes only outdated folders that the running application
+published itself, through whichever table object. Those of earlier applications are no longer read;
+``outdated_folders`` lists them for the storage's retention.
 """
 
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from basketcover.operators.skew import join_lookup
+from basketcover.operators.skew import group_sizes, join_lookup
 from basketcover.runtime import materialize, small_frame
 
+# By table path, the versions that this application has published and not yet removed.
+_PUBLISHED: dict[str, set[int]] = defaultdict(set)
+
 
 def write_new(rows: DataFrame, path: str) -> DataFrame:
     """Write plain Parquet to a ``path`` that does not exist yet, and read it back."""
@@ -37,7 +42,8 @@ class VersionedTable:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._schema = StructType.fromDDL(columns) if columns else None
-        self._written: set[int] = set()
+        self._published = _PUBLISHED[self.path]
+        self._newest: int | None = None
 
     def versions(self) -> list[int]:
         """The complete versions, oldest first."""
@@ -45,7 +51,7 @@ class VersionedTable:
 
     def next_version(self) -> int:
         """The version to write next. The writer knows it without listing a long table again."""
-        return max(self._written or self.versions(), default=-1) + 1
+        return (max(self.versions(), default=-1) if self._newest is None else self._newest) + 1
 
     def write(self, version: int, rows: DataFrame) -> None:
         """Store ``rows`` as ``version``, unless the table has got that far already."""
@@ -54,7 +60,11 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.read_versions(self.versions()).drop("version")
+        return self.read_versions(self._live_versions()).drop("version")
+
+    def outdated_folders(self) -> list[str]:
+        """The folders that no new reader needs."""
+        return [self._folder(v) for v in sorted({*self.versions()} - {*self._live_versions()})]
 
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
         """The rows stored by the given versions, with a ``version`` column."""
@@ -67,6 +77,9 @@ class VersionedTable:
             reader = reader.schema(self._schema)
         return reader.parquet(*[self._folder(version) for version in versions])
 
+    def _live_versions(self) -> list[int]:
+        return self.versions()
+
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
@@ -86,12 +99,13 @@ class VersionedTable:
         target = self._hadoop_path(self._folder(version))
         if self._files.exists(target) or not self._files.rename(self._hadoop_path(staged), target):
             raise OSError(f"could not publish {self._folder(version)}; is another job writing?")
-        self._written.add(version)
+        self._published.add(version)
+        self._newest = version
 
-    def _retire_before(self, version: int) -> None:
-        for outdated in [own for own in self._written if own < version]:
-            self._files.delete(self._hadoop_path(self._folder(outdated)), True)
-            self._written.remove(outdated)
+    def _retire(self, is_outdated: Callable[[int], bool]) -> None:
+        for version in list(filter(is_outdated, self._published)):
+            self._files.delete(self._hadoop_path(self._folder(version)), True)
+            self._published.remove(version)
 
 
 class AppendTable(VersionedTable):
@@ -108,10 +122,11 @@ class AppendTable(VersionedTable):
 
         Stored rows are filtered by the first key, so a small insert does not shuffle the table.
         """
-        version = self.next_version()
+        version, self._schema = self.next_version(), self._schema or rows.schema
         if version:
             touched = materialize(rows.select(self.keys[0]).distinct())
-            known = join_lookup(self.read().select(*self.keys), touched, self.keys[:1], "left_semi")
+            stored = self.read_versions(self._versions_with(touched)).select(*self.keys)
+            known = join_lookup(stored, touched, self.keys[:1], "left_semi")
             rows = rows.join(known, self.keys, "left_anti").select(*rows.columns)
         written = Observation()
         staged = self._stage(rows.observe(written, F.count("*").alias("n")))
@@ -122,50 +137,114 @@ class AppendTable(VersionedTable):
             self._files.delete(self._hadoop_path(staged), True)
         return added
 
+    def _versions_with(self, touched: DataFrame) -> list[int]:
+        return self.versions()
+
+
+class IndexedTable(AppendTable):
+    """An append table whose versions each count their rows by the first key, such as a file name.
+
+    An insert reads only the versions that have one of its first keys, and so usually none.
+    """
+
+    # Readers of the table skip names that start with an underscore.
+    INDEX = "_index/sizes"
+
+    def sizes(self) -> DataFrame:
+        """The first key, a ``version`` and its number of rows there as ``size``."""
+        folders = [f"{self._folder(version)}/{self.INDEX}" for version in self.versions()]
+        version = F.regexp_extract("_metadata.file_path", rf"version=(\d+)/{self.INDEX}/", 1)
+        return self.spark.read.parquet(*folders).withColumn("version", version.cast("int"))
+
+    def _versions_with(self, touched: DataFrame) -> list[int]:
+        found = self.sizes().join(touched, self.keys[0], "left_semi").select("version").distinct()
+        return sorted(row.version for row in found.collect())
+
+    def _publish(self, staged: str, version: int) -> None:
+        rows = self.spark.read.schema(self._schema).parquet(f"{staged}/part-*")
+        group_sizes(rows, self.keys[:1]).write.parquet(f"{staged}/{self.INDEX}")
+        super()._publish(staged, version)
+
 
 class SnapshotTable(VersionedTable):
     """A small table that each version replaces. The one before stays, for readers under way."""
 
     def write(self, version: int, rows: DataFrame) -> None:
         super().write(version, rows)
-        self._retire_before(version - 1)
+        self._retire(lambda older: older < version - 1)
 
-    def read(self) -> DataFrame:
-        return self.read_versions(self.versions()[-1:]).drop("version")
+    def _live_versions(self) -> list[int]:
+        return self.versions()[-1:]
+
+
+class LogTable(VersionedTable):
+    """A table that gains rows with each of its consecutive versions, and merges them as it grows.
+
+    Every ``fan_in``-th version also holds the rows of those since the last such one, and so on for
+    each power of ``fan_in``. A read so lists a number of folders that grows with the logarithm.
+    """
+
+    fan_in = 16
+
+    def write(self, version: int, rows: DataFrame) -> None:
+        if version < self.next_version():
+            return
+        live = self._live_versions()
+        if merged := [older for older in live if older >= self._first_held_by(version)]:
+            rows = rows.unionByName(self.read_versions(merged).drop("version"))
+        super().write(version, rows)
+        self._retire(lambda older: older not in (*live, version))
+
+    def _first_held_by(self, version: int) -> int:
+        span = 1
+        while (version + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        return version + 1 - span
+
+    def _live_versions(self) -> list[int]:
+        live = []
+        for version in reversed(self.versions()):
+            if not live or version < self._first_held_by(live[-1]):
+                live.append(version)
+        return live[::-1]
 
 
 class UpsertTable(VersionedTable):
     """A table in which the newest row of each key counts.
 
     A version holds only the changed rows. Every ``full_every``-th one holds all rows, so a read
-    never merges more versions than that.
+    never merges more versions than that. A row that fails the condition ``alive`` deletes its key.
     """
 
     full_every = 16
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], columns: str):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], columns: str, alive: str = "true"
+    ):
         super().__init__(spark, path, columns)
-        self.keys = list(keys)
+        self.keys, self.alive = list(keys), alive
 
     def write(self, version: int, rows: DataFrame) -> None:
         live = self._live_versions()
         if live and version % self.full_every == 0:
             changes = rows.withColumn("version", F.lit(version))
-            rows = self._newest(self.read_versions(live).unionByName(changes))
+            everything = self.read_versions(live).unionByName(changes)
+            rows = self._latest_rows(everything).where(self.alive)
         super().write(version, rows)
-        self._retire_before(min(live, default=0))
+        self._retire(lambda older: older < min(live, default=0))
 
     def read(self) -> DataFrame:
         live = self._live_versions()
         stored = self.read_versions(live)
-        return stored.drop("version") if len(live) <= 1 else self._newest(stored)
+        rows = stored.drop("version") if len(live) <= 1 else self._latest_rows(stored)
+        return rows.where(self.alive)
 
     def _live_versions(self) -> list[int]:
         versions = self.versions()
         last_full = max((v for v in versions if v % self.full_every == 0), default=0)
         return [version for version in versions if version >= last_full]
 
-    def _newest(self, stored: DataFrame) -> DataFrame:
+    def _latest_rows(self, stored: DataFrame) -> DataFrame:
         columns = [name for name in stored.columns if name != "version"]
         values = [name for name in columns if name not in self.keys]
         newest = [F.max_by(name, "version").alias(name) for name in values]
@@ -183,16 +262,17 @@ class PartitionedTable(VersionedTable):
         if version >= self.next_version():
             self._publish(self._stage(rows, [self.column]), version)
 
-    def expire(self, is_outdated: Callable[[str], bool]) -> None:
-        """Remove the folders written by this object whose value, as text, is outdated."""
-        newest = self.next_version() - 1
-        for version in sorted(self._written):
-            folder = self._folder(version)
-            values = self._partition_values(folder, self.column)
-            outdated = [value for value in values if is_outdated(value)]
-            if outdated == values and version != newest:
-                self._files.delete(self._hadoop_path(folder), True)
-                self._written.remove(version)
-                continue
-            for value in outdated:
-                self._files.delete(self._hadoop_path(f"{folder}/{self.column}={value}"), True)
+    def expire(self, is_outdated: Callable[[str], bool]) -> list[str]:
+        """Remove this application's folders whose value, as text, is outdated; list the others."""
+        versions, left = self.versions(), []
+        for version in versions:
+            values = self._partition_values(parent := self._folder(version), self.column)
+            outdated = [f"{parent}/{self.column}={value}" for value in filter(is_outdated, values)]
+            if version not in self._published:
+                left += outdated
+            elif len(outdated) == len(values) and version != versions[-1]:
+                self._retire(version.__eq__)
+            else:
+                for folder in outdated:
+                    self._files.delete(self._hadoop_path(folder), True)
+        return left

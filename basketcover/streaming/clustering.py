@@ -1,5 +1,6 @@
 """Summaries and centers that follow a stream of points."""
 
+import logging
 from collections.abc import Iterator
 from datetime import date
 from functools import partial
@@ -16,13 +17,15 @@ from basketcover.functions.vectors import is_point
 from basketcover.operators.batches import Columns, columns_of, map_groups
 from basketcover.operators.centers.assignment import assign
 from basketcover.operators.centers.objective import score
-from basketcover.operators.centers.robust import robust_centers
+from basketcover.operators.centers.robust import GROWTH, robust_centers
 from basketcover.operators.centers.summaries import summarize
 from basketcover.runtime import materialize
 from basketcover.sinks.tables import PartitionedTable, SnapshotTable
 from basketcover.streaming.base import StreamingJob
 from basketcover.streaming.monitoring import timed_points
 
+logger = logging.getLogger(__name__)
+
 CORESET = "point_id bigint, features array<double>, weight bigint, reach double, spacing double"
 
 # Every overflow widens the spacing at least this much, so that overflows soon come to an end.
@@ -109,7 +112,8 @@ class RecentCenters(StreamingJob):
     """k centers with z outliers for the last ``days`` dates, published after every batch.
 
     An exact objective for changing centers needs the points themselves, so ``window`` stores
-    them by date for as long as they are recent.
+    them by date for as long as they are recent. The centers come from ``summaries`` of each
+    batch's dates, so that usually only the objective has to scan the window.
     """
 
     def __init__(self, spark: SparkSession, dimension: int, folder: str, k: int, z: int, days: int):
@@ -122,6 +126,8 @@ class RecentCenters(StreamingJob):
         super().__init__(folder, SnapshotTable(spark, f"{folder}/centers", report))
         points = "point_id bigint, features array<double>, day date"
         self.window = PartitionedTable(spark, f"{folder}/window", "day", points)
+        summary = f"{points}, weight bigint, reach double"
+        self.summaries = PartitionedTable(spark, f"{folder}/summaries", "day", summary)
         self.dimension, self.k, self.z, self.days = dimension, k, z, days
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -136,7 +142,12 @@ class RecentCenters(StreamingJob):
         start = date.fromordinal(max(1, end.toordinal() - self.days + 1))
         is_recent = F.col("day") >= start
         self.window.write(batch_id, batch.where(is_recent))
-        self.window.expire(lambda day: date.fromisoformat(day) < start)
-        points = self.window.read().where(is_recent)
-        report = score(points, robust_centers(points, self.k, self.z), self.z)
+        arrived = self.window.read_versions([batch_id])
+        self.summaries.write(batch_id, summarize(arrived, GROWTH * (self.k + self.z + 1), ["day"]))
+        for table in (self.window, self.summaries):
+            if left := table.expire(lambda day: date.fromisoformat(day) < start):
+                logger.info("no longer needed, but written by an earlier application: %s", left)
+        points, summary = (table.read().where(is_recent) for table in (self.window, self.summaries))
+        centers = robust_centers(points, self.k, self.z, summary=summary)
+        report = score(points, centers, self.z, sizes=summary.agg(F.sum("weight").alias("size")))
         return report.select(F.lit(end).alias("window_end"), "*")

@@ -9,7 +9,7 @@ from basketcover.functions.vectors import is_point
 from basketcover.operators.centers.assignment import assign
 from basketcover.operators.ranking import top_rows
 from basketcover.operators.skew import group_sizes
-from basketcover.sinks.tables import UpsertTable, VersionedTable
+from basketcover.sinks.tables import LogTable, UpsertTable
 from basketcover.streaming.base import StreamingJob
 
 
@@ -23,7 +23,7 @@ class OutlierAlerts(StreamingJob):
 
     def __init__(self, centers: DataFrame, dimension: int, folder: str, threshold: float):
         columns = "point_id bigint, center_id bigint, distance double"
-        super().__init__(folder, VersionedTable(centers.sparkSession, f"{folder}/alerts", columns))
+        super().__init__(folder, LogTable(centers.sparkSession, f"{folder}/alerts", columns))
         self.centers, self.dimension, self.threshold = centers, dimension, threshold
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Backfills: a stored table handed to a streaming job as a series of deliveries."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -26,19 +26,20 @@ def shuffled(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
     return [rows.where(f"pmod(xxhash64({column}), {count}) = {part}") for part in range(count)]
 
 
-def replay_rows(deliveries: Sequence[DataFrame], job: StreamingJob) -> DataFrame:
-    """Put each delivery into the job's inbox as Parquet files and let the job catch up."""
-    inbox = f"{job.folder}/inbox"
+def replay_rows(deliveries: Sequence[DataFrame], new_job: Callable[[], StreamingJob]) -> DataFrame:
+    """Put each delivery into the job's inbox as Parquet files; a new job object catches up."""
     for delivery in deliveries:
-        delivery.write.mode("append").parquet(inbox)
+        job = new_job()
+        delivery.write.mode("append").parquet(inbox := f"{job.folder}/inbox")
         job.catch_up(delivery.sparkSession.readStream.schema(delivery.schema).parquet(inbox))
-    return job.result()
+    return new_job().result()
 
 
-def replay_lines(deliveries: Sequence[DataFrame], job: StreamingJob) -> DataFrame:
+def replay_lines(deliveries: Sequence[DataFrame], new_job: Callable[[], StreamingJob]) -> DataFrame:
     """The same for a ``line`` column, as text files. CRLF ends preserve a line's own last CR."""
-    inbox = f"{job.folder}/inbox"
     for delivery in deliveries:
+        job = new_job()
+        inbox = f"{job.folder}/inbox"
         delivery.select("line").write.mode("append").text(inbox, lineSep="\r\n")
         job.catch_up(stream_lines(delivery.sparkSession, inbox))
-    return job.result()
+    return new_job().result()

@@ -16,7 +16,7 @@ from basketcover.operators.batches import Columns, columns_of, declare, map_batc
 from basketcover.operators.retail.popularity import product_popularity, top_products
 from basketcover.operators.retail.purchases import ALL_COUNTRIES, PAIR, purchases
 from basketcover.runtime import materialize
-from basketcover.sinks.tables import UpsertTable, VersionedTable
+from basketcover.sinks.tables import LogTable, UpsertTable
 from basketcover.sources.invoice_text import rejected_invoices, valid_invoices
 from basketcover.streaming.base import StreamingJob
 
@@ -63,10 +63,10 @@ class NewPairs(StreamingJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, country: str = ALL_COUNTRIES):
-        pairs = VersionedTable(spark, f"{folder}/pairs", "product_id string, customer_id bigint")
+        pairs = LogTable(spark, f"{folder}/pairs", "product_id string, customer_id bigint")
         super().__init__(folder, pairs)
         self.country = country
-        self.quarantine = VersionedTable(
+        self.quarantine = LogTable(
             spark, f"{folder}/quarantined", "file_name string, line string, reason string"
         )
 

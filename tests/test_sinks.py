@@ -3,7 +3,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from basketcover.runtime import small_frame
-from basketcover.sinks.tables import AppendTable, SnapshotTable, UpsertTable, write_new
+from basketcover.sinks.tables import AppendTable, LogTable, SnapshotTable, UpsertTable, write_new
 from tests.support import rows_of
 
 COLUMNS = "key string, value int"
@@ -54,9 +54,21 @@ def test_upserts_are_compacted(spark, tmp_path, rows):
     assert table.versions() == [6, 7]
 
 
-def test_a_table_removes_only_what_it_wrote_itself(spark, tmp_path, rows):
-    SnapshotTable(spark, str(tmp_path), COLUMNS).write(0, rows(a=0))
-    table = SnapshotTable(spark, str(tmp_path), COLUMNS)
+def test_a_table_removes_only_what_this_application_published(spark, tmp_path, rows):
+    rows(a=0).write.parquet(f"{tmp_path}/version=0")
+    (tmp_path / "notes.txt").write_text("not the table's")
     for version in range(1, 5):
+        table = SnapshotTable(spark, str(tmp_path), COLUMNS)
         table.write(version, rows(a=version))
     assert (table.versions(), rows_of(table.read())) == ([0, 3, 4], [("a", 4)])
+    assert table.outdated_folders() == [f"{tmp_path}/version={version}" for version in (0, 3)]
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_a_log_keeps_every_row_once_in_few_folders(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(LogTable, "fan_in", 3)
+    for version in [*range(9), 8, 9]:
+        table = LogTable(spark, str(tmp_path), COLUMNS)
+        table.write(version, rows(a=version))
+        assert rows_of(table.read()) == [("a", n) for n in range(version + 1)]
+    assert table.versions() == [8, 9]

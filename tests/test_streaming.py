@@ -1,6 +1,7 @@
 """Streaming jobs under late rows, replayed batches and long streams."""
 
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -34,12 +35,12 @@ def lose_last_commit(job):
 
 
 def assert_batches_do_not_matter(rows, column, new_job, tmp_path):
-    at_once = rows_of(replay_rows([rows], new_job(f"{tmp_path}/once")))
+    at_once = rows_of(replay_rows([rows], partial(new_job, f"{tmp_path}/once")))
     first, *others = shuffled(rows, column, 2)
-    stopped = new_job(f"{tmp_path}/parts")
-    replay_rows([first], stopped)
-    lose_last_commit(stopped)
-    resumed = replay_rows([*others, rows.limit(0)], new_job(stopped.folder))
+    job = partial(new_job, f"{tmp_path}/parts")
+    replay_rows([first], job)
+    lose_last_commit(job())
+    resumed = replay_rows([*others, rows.limit(0)], job)
     assert rows_of(resumed) == at_once != []
 
 
@@ -67,12 +68,11 @@ def test_pairs_are_emitted_once_and_bad_lines_are_set_aside(spark, tmp_path):
     # These lines are made up, the broken one too.
     first = line_frame(spark, {"a": ["T,A,,1,,,7,North", "broken", "T,B,,1,,,7,North\r"]})
     second = line_frame(spark, {"b": ["T,A,,1,,,007,North", "T,A,,1,,,8,North"]})
-    stopped = NewPairs(spark, str(tmp_path), "North")
-    replay_lines([first], stopped)
-    lose_last_commit(stopped)
-    job = NewPairs(spark, str(tmp_path), "North")
+    job = partial(NewPairs, spark, str(tmp_path), "North")
+    replay_lines([first], job)
+    lose_last_commit(job())
     assert_rows(replay_lines([second], job), [("A", 7), ("A", 8)])
-    assert rows_of(job.quarantine.read(), "line", "reason") == [("broken", "field_count")]
+    assert rows_of(job().quarantine.read(), "line", "reason") == [("broken", "field_count")]
 
 
 def can_be_allotted(points, coreset):
@@ -103,19 +103,19 @@ def can_be_allotted(points, coreset):
     "points", [{n: (1.1**n, 0.0) for n in range(60)}, clustered(60)], ids=["drifting", "clusters"]
 )
 def test_running_coreset_stays_small_and_within_eight_optima(spark, tmp_path, points):
-    job = clustering.RunningCoreset(spark, 2, str(tmp_path), size=3)
+    job = partial(clustering.RunningCoreset, spark, 2, str(tmp_path), size=3)
     coreset = replay_rows(in_order(point_frame(spark, points), "point_id", 6), job).collect()
     assert len(coreset) <= 3
     assert min(row.weight for row in coreset) >= 1
     assert can_be_allotted(points, coreset)
     assert max(row.reach for row in coreset) <= 8 * naive.optimum(points, 3, 0)
-    assert len(job.table.versions()) == 2
+    assert len(job().table.versions()) == 2
 
 
 def test_running_coreset_goes_back_for_points_that_its_summary_missed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(clustering, "summarize", lambda rows, _: rows.orderBy("point_id").limit(2))
     points = {0: (0.0,), 1: (1.0,), 2: (1.0,), 3: (50.0,), 4: (51.0,)}
-    job = clustering.RunningCoreset(spark, 1, str(tmp_path), size=2)
+    job = partial(clustering.RunningCoreset, spark, 1, str(tmp_path), size=2)
     coreset = replay_rows([point_frame(spark, points)], job).collect()
     assert can_be_allotted(points, coreset)
     assert max(row.reach for row in coreset) <= 8
@@ -126,11 +126,16 @@ def test_recent_centers_take_late_points_and_drop_old_dates(spark, tmp_path):
         rows = [(n, [n * 1.0, 0.0], day and datetime(2023, 5, day)) for n, day in days.items()]
         return small_frame(spark, rows, SCHEMAS["pickups"])
 
-    job = clustering.RecentCenters(spark, 2, str(tmp_path), k=1, z=1, days=2)
+    job = partial(clustering.RecentCenters, spark, 2, str(tmp_path), k=1, z=1, days=2)
     assert replay_rows([delivery({0: None})], job).isEmpty()
     arrivals = [{500: 1, 10: 2}, {11: 3, 90: 3}, {12: 2, 600: 1}]
-    row = replay_rows([delivery(days) for days in arrivals], job).first()
+    for days in arrivals:
+        lose_last_commit(job())
+        row = replay_rows([delivery(days)], job).first()
     window = {n: (n, 0) for n in (10, 11, 12, 90)}
     assert (row.window_end, row.n_points) == (date(2023, 5, 3), 4)
     assert row.objective == naive.objective(window, naive.subset(window, row.center_ids), 1) <= 6
-    assert rows_of(job.window.read(), "point_id") == [(10,), (11,), (12,), (90,)]
+    assert rows_of(job().window.read(), "point_id") == [(10,), (11,), (12,), (90,)]
+    stored_days = {path.name for path in tmp_path.glob("*/*/day=*")}
+    assert stored_days == {"day=2023-05-02", "day=2023-05-03"}
+    assert len(job().table.versions()) == 2
