@@ -1,17 +1,19 @@
 """Raw lines loaded into a typed table, with the invalid ones set aside.
 
-Lines are known by ``file_name`` and ``line_id``, so loading a file again adds nothing.
+Lines are known by ``file_name`` and ``line_id``, so loading a file again adds nothing. The input
+is scanned and parsed once, and of the stored rows only those of the same files are read.
 """
 
 import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from basketcover.errors import ReconciliationError
-from basketcover.operators.skew import group_sizes
-from basketcover.sinks.tables import AppendTable
-from basketcover.sources.invoice_text import rejected_invoices, valid_invoices
+from basketcover.runtime import materialize
+from basketcover.sinks.tables import IndexedTable
+from basketcover.sources.invoice_text import decode_invoices
 from basketcover.sources.point_text import decode_points, numbered_points
 
 logger = logging.getLogger(__name__)
@@ -30,32 +32,34 @@ class Load(NamedTuple):
 
 def load_invoices(lines: DataFrame, folder: str) -> Load:
     """Store numbered invoice lines under ``folder`` as eight typed fields."""
-    return _load(lines, valid_invoices(lines), rejected_invoices(lines), folder)
+    rejected_text = F.when(F.isnotnull("reason"), F.col("line"))
+    decoded = materialize(decode_invoices(lines).withColumn("line", rejected_text).drop("n_fields"))
+    return _load(decoded, decoded.where(F.isnull("reason")).drop("line", "reason"), folder)
 
 
 def load_points(lines: DataFrame, folder: str) -> Load:
     """Store numbered point lines under ``folder`` as numbered vectors of weight 1."""
     decoded = decode_points(lines)
-    return _load(lines, numbered_points(decoded), decoded.where("reason IS NOT NULL"), folder)
+    return _load(decoded, numbered_points(decoded), folder)
 
 
-def _load(lines: DataFrame, valid: DataFrame, invalid: DataFrame, folder: str) -> Load:
-    loaded = AppendTable(lines.sparkSession, f"{folder}/loaded", LINE_KEY)
-    quarantined = AppendTable(lines.sparkSession, f"{folder}/quarantined", LINE_KEY)
-    n_loaded = loaded.insert_missing(valid)
-    n_quarantined = quarantined.insert_missing(invalid.select(*LINE_KEY, "line", "reason"))
-    load = Load(loaded.read(), quarantined.read(), n_loaded, n_quarantined)
-    _require_every_line(lines, load)
+def _load(decoded: DataFrame, valid: DataFrame, folder: str) -> Load:
+    loaded = IndexedTable(decoded.sparkSession, f"{folder}/loaded", LINE_KEY)
+    quarantined = IndexedTable(decoded.sparkSession, f"{folder}/quarantined", LINE_KEY)
+    invalid = decoded.where(F.isnotnull("reason")).select(*LINE_KEY, "line", "reason")
+    n_loaded, n_quarantined = loaded.insert_missing(valid), quarantined.insert_missing(invalid)
+    _require_every_line(decoded, loaded.sizes().union(quarantined.sizes()))
     logger.info("%s: loaded %d lines and quarantined %d", folder, n_loaded, n_quarantined)
-    return load
+    return Load(loaded.read(), quarantined.read(), n_loaded, n_quarantined)
 
 
-def _require_every_line(lines: DataFrame, load: Load) -> None:
-    stored = load.loaded.select("file_name").union(load.quarantined.select("file_name"))
+def _require_every_line(lines: DataFrame, stored: DataFrame) -> None:
     mismatch = (
-        group_sizes(lines, ["file_name"], "n_lines")
-        .join(group_sizes(stored, ["file_name"], "n_stored"), "file_name", "left")
-        .where("n_lines IS DISTINCT FROM n_stored")
+        lines.selectExpr("file_name", "1L AS given", "0L AS size")
+        .union(stored.selectExpr("file_name", "0L", "size"))
+        .groupBy("file_name")
+        .agg(F.sum("given").alias("n_lines"), F.sum("size").alias("n_stored"))
+        .where("n_lines NOT IN (0, n_stored)")
         .first()
     )
     if mismatch is not None:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcover.errors import InvalidLineError
+from basketcover.errors import InvalidLineError, require_at_least
 from basketcover.limits import TASK_ROWS
 from basketcover.operators.ranking import number_runs
 from basketcover.runtime import materialize, spread
@@ -15,9 +15,17 @@ def _line_columns() -> list[Column]:
     return [F.col("_metadata.file_path").alias("file_name"), line.alias("line")]
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, a folder or a glob, in no particular order."""
-    return spark.read.text(path, lineSep="\n").select(*_line_columns())
+def _dealt(lines: DataFrame, partitions: int | None) -> DataFrame:
+    """A compressed file is read by one task, but need not be parsed by one."""
+    if partitions is None:
+        return lines
+    require_at_least(1, partitions=partitions)
+    return lines.repartition(partitions)
+
+
+def read_lines(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
+    """The lines of a file, a folder or a glob: as Spark splits them, or in even ``partitions``."""
+    return _dealt(spark.read.text(path, lineSep="\n").select(*_line_columns()), partitions)
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,10 +33,13 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.readStream.text(folder, lineSep="\n").select(*_line_columns())
 
 
-def read_numbered_lines(spark: SparkSession, path: str, as_one_file: bool = False) -> DataFrame:
+def read_numbered_lines(
+    spark: SparkSession, path: str, as_one_file: bool = False, partitions: int | None = None
+) -> DataFrame:
     """The lines with ``line_id``, their position from 0 in the file however Spark splits it.
 
     With ``as_one_file`` the files count as the parts, in name order, of one file named ``path``.
+    With ``partitions`` the numbered lines are dealt out evenly.
     """
     lines = materialize(
         spark.read.text(path, lineSep="\n").select(
@@ -39,9 +50,10 @@ def read_numbered_lines(spark: SparkSession, path: str, as_one_file: bool = Fals
     )
     if as_one_file:
         numbered = number_runs(lines, [], ["file_name", "_offset"], "line_id")
-        return numbered.select("line_id", F.lit(path).alias("file_name"), "line")
-    numbered = number_runs(lines, ["file_name"], ["_offset"], "line_id")
-    return numbered.select("line_id", "file_name", "line")
+        numbered = numbered.withColumn("file_name", F.lit(path))
+    else:
+        numbered = number_runs(lines, ["file_name"], ["_offset"], "line_id")
+    return _dealt(numbered.select("line_id", "file_name", "line"), partitions)
 
 
 def split_bodies(files: DataFrame) -> DataFrame:
