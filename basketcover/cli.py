@@ -4,16 +4,20 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from basketcover.errors import BasketcoverError
+from basketcover.jobs.cleaning import clean_point_files
 from basketcover.jobs.deliveries import PopularityStore
 from basketcover.jobs.experiments import Setting, compare_solvers, study_scaling, sweep_settings
+from basketcover.jobs.exports import ExportLedger
 from basketcover.jobs.kcenter import parse_points, run_plain, run_two_round
 from basketcover.jobs.loading import load_invoices, load_points
 from basketcover.jobs.popularity import report_popularity
+from basketcover.jobs.transactions import store_transactions
 from basketcover.operators.retail.purchases import ALL_COUNTRIES
 from basketcover.plans.catalog import PLANS
 from basketcover.runtime import build_session
@@ -28,7 +32,7 @@ Command = Callable[[SparkSession, Arguments], None]
 
 def popularity(spark: SparkSession, args: Arguments) -> None:
     """Count lines and pairs in invoice text, and list the most popular products."""
-    lines = read_lines(spark, args.path)
+    lines = read_lines(spark, args.path, args.partitions)
     report = report_popularity(lines, args.top, args.country, args.partitions, args.strict)
     print(f"lines: {report.n_lines}\npairs: {report.n_pairs}\nskipped: {report.n_invalid}")
     _deliver(report.products, args)
@@ -36,7 +40,7 @@ def popularity(spark: SparkSession, args: Arguments) -> None:
 
 def kcenter(spark: SparkSession, args: Arguments) -> None:
     """Find k centers with z outliers for each point file; --shares takes two rounds."""
-    lines = read_numbered_lines(spark, args.path, args.as_one_file)
+    lines = read_numbered_lines(spark, args.path, args.as_one_file, args.shares)
     if args.shares is None:
         run = run_plain(lines, args.k, args.z, args.strict)
     else:
@@ -62,9 +66,31 @@ def compare(spark: SparkSession, args: Arguments) -> None:
 
 
 def scaling(spark: SparkSession, args: Arguments) -> None:
-    """Time the phases of the two-round job with several numbers of tasks."""
+    """Time the phases of the two-round job for several numbers of shares, into a growing table."""
     lines = read_numbered_lines(spark, args.path, args.as_one_file)
-    _deliver(study_scaling(lines, args.k, args.z, args.tasks), args)
+    _deliver(study_scaling(lines, args.k, args.z, args.shares, args.folder), args)
+
+
+def clean(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite point files without their invalid lines and their z outliers."""
+    _deliver(clean_point_files(spark, args.path, args.folder, args.k, args.z, args.shares), args)
+
+
+def transactions(spark: SparkSession, args: Arguments) -> None:
+    """Turn an archive of invoice text into a table of transactions and their baskets."""
+    report = store_transactions(spark, args.path, args.folder, args.partitions)
+    print(f"lines: {report.n_lines}\nused: {report.n_used}\nquarantined: {report.n_quarantined}")
+    _deliver(report.transactions, args)
+
+
+def record(spark: SparkSession, args: Arguments) -> None:
+    """Add Parquet invoice rows to pair and popularity tables that remember each export."""
+    ExportLedger(spark, args.folder).record(spark.read.parquet(args.path))
+
+
+def withdraw(spark: SparkSession, args: Arguments) -> None:
+    """Take a range of exports back out of the tables that "record" keeps at the path."""
+    _deliver(ExportLedger(spark, args.path).withdraw(*args.exports), args)
 
 
 def load(spark: SparkSession, args: Arguments) -> None:
@@ -107,7 +133,7 @@ def _at_least(minimum: int) -> Callable[[str], int]:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser; it rejects missing and invalid arguments before Spark starts."""
-    result, stored, strict, country, problem = (
+    result, stored, strict, country, sizes = (
         argparse.ArgumentParser(add_help=False) for _ in range(5)
     )
     result.add_argument("--output", help="new folder that receives all result rows as Parquet")
@@ -115,8 +141,9 @@ def build_parser() -> argparse.ArgumentParser:
     stored.add_argument("--folder", required=True, help="where the job keeps its tables")
     strict.add_argument("--strict", action="store_true", help="stop at an invalid line")
     country.add_argument("--country", "-S", default=ALL_COUNTRIES, help="a name, or 'all'")
-    problem.add_argument("-k", type=_at_least(1), required=True, help="number of centers")
-    problem.add_argument("-z", type=_at_least(0), required=True, help="number of outliers")
+    sizes.add_argument("-k", type=_at_least(1), required=True, help="number of centers")
+    sizes.add_argument("-z", type=_at_least(0), required=True, help="number of outliers")
+    problem = argparse.ArgumentParser(add_help=False, parents=[sizes])
     problem.add_argument("--as-one-file", action="store_true", help="all files form one point set")
 
     parser = argparse.ArgumentParser(prog="basketcover")
@@ -130,14 +157,22 @@ def build_parser() -> argparse.ArgumentParser:
 
     counting = add(popularity, country, strict, result)
     counting.add_argument("--top", "-H", type=_at_least(0), required=True, help="0 lists all")
-    counting.add_argument("--partitions", "-K", type=_at_least(1), help="tasks per shuffle")
+    counting.add_argument("--partitions", "-K", type=_at_least(1), help="tasks that parse")
     add(kcenter, problem, strict, result).add_argument("--shares", "-L", type=_at_least(1))
     add(sweep, stored).add_argument(
         "--setting", nargs=3, type=int, action="append", required=True, metavar=("K", "Z", "L")
     )
     add(compare, problem, result).add_argument("--shares", "-L", type=_at_least(1), required=True)
-    add(scaling, problem, result).add_argument(
-        "--tasks", nargs="+", type=_at_least(1), required=True
+    add(scaling, problem, stored, result).add_argument(
+        "--shares", "-L", nargs="+", type=_at_least(1), required=True
+    )
+    cleaning = add(clean, sizes, stored, result)
+    cleaning.add_argument("--shares", "-L", type=_at_least(1), required=True)
+    archive = add(transactions, stored, result)
+    archive.add_argument("--partitions", "-K", type=_at_least(1), required=True)
+    add(record, stored)
+    add(withdraw, result).add_argument(
+        "--exports", nargs=2, type=date.fromisoformat, required=True, metavar=("FIRST", "LAST")
     )
     add(load, stored).add_argument("--format", choices=["invoices", "points"], required=True)
     add(merge, stored, result)

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from basketcover.operators.centers import layouts
 from basketcover.operators.centers.assignment import assign
+from basketcover.operators.centers.capacities import assign_within_capacity
 from basketcover.operators.centers.enclosing import tighten_clusters
 from basketcover.operators.centers.means import refit_trimmed
 from basketcover.operators.centers.objective import farthest_points
+from basketcover.operators.centers.silhouettes import estimate_silhouettes
 from basketcover.sources.tables import FEATURE_POINTS, PICKUPS, PointTable
 
 
@@ -198,3 +200,18 @@ def cluster_enclosing_balls(spark: SparkSession, data_dir: str) -> DataFrame:
     points = FEATURE_POINTS.points(spark, data_dir)
     prototypes = FEATURE_POINTS.layout(spark, data_dir, "prototypes")
     return tighten_clusters(points, prototypes, 50, FEATURE_POINTS.dimension, excess=0.04)
+
+
+def capacitated_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pickup at a current center, none of which takes over 1.5 times its even share.
+
+    The distance that this adds is at most 1.2 times the least possible.
+    """
+    points, current = PICKUPS.points(spark, data_dir), PICKUPS.layout(spark, data_dir, "current")
+    return assign_within_capacity(points, current, headroom=1.5, excess=0.2)
+
+
+def cluster_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current center's mean silhouette within 0.01, without the hundred farthest pickups."""
+    points, current = PICKUPS.points(spark, data_dir), PICKUPS.layout(spark, data_dir, "current")
+    return estimate_silhouettes(points, current, z=100, dimension=PICKUPS.dimension, error=0.01)

@@ -1,7 +1,10 @@
 """Who bought what in the invoice history: pairs, popularity, charts and returns."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from basketcover.jobs.exports import ExportLedger
 from basketcover.operators.retail import popularity, purchases, returns, sketches
 from basketcover.runtime import scratch_path
 from basketcover.sinks.tables import write_new
@@ -172,3 +175,20 @@ def popularity_summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products with at least 0.5% of the invoice rows, and none with less than 0.4%."""
     return sketches.heavy_hitters(read_invoices(spark, data_dir), share=0.005, error=0.001)
+
+
+def popularity_export_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all pairs, withdraw the exports of one week, and show the buyers that this loses."""
+    ledger = ExportLedger(spark, scratch_path(spark, "export-ledger"))
+    ledger.record(read_invoices(spark, data_dir))
+    return ledger.withdraw(date(2023, 11, 27), date(2023, 12, 3))
+
+
+POPULARITY_EXPORT_ROLLBACK_SQL = f"""{WITH_PURCHASES}
+SELECT product_id, count(*) AS popularity_before, count(*) FILTER (lost) AS lost_customers,
+    count(*) FILTER (NOT lost) AS popularity_after
+FROM (
+    SELECT product_id, bool_and(export_date BETWEEN '2023-11-27' AND '2023-12-03') AS lost
+    FROM purchases GROUP BY product_id, customer_id)
+GROUP BY product_id
+"""

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from basketcover.functions.periods import day_of
 from basketcover.jobs.clustering import cluster_and_store, traverse_and_store
 from basketcover.jobs.experiments import Setting, sweep_settings
+from basketcover.jobs.kcenter import solve_point_set
 from basketcover.operators.centers import tuning
 from basketcover.operators.centers.coresets import certify_lower_bound, compact
 from basketcover.operators.centers.density import fit_mixture, score_by_density
 from basketcover.operators.centers.greedy import cover_greedily
 from basketcover.operators.centers.guesses import FirstGuess, Search
 from basketcover.operators.centers.means import means_baseline
-from basketcover.operators.centers.objective import label_points, score
+from basketcover.operators.centers.objective import label_points, score, score_by_weight
 from basketcover.operators.centers.robust import robust_centers, solve_with_outlier_share
 from basketcover.operators.centers.search import center_rows, radius_guesses, solve
 from basketcover.operators.centers.two_round import cover_coresets, share_coresets
@@ -64,6 +65,18 @@ def weighted_kcenter_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weighted_set_objectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per weighted set, the objective of those centers when outliers may weigh 10 together."""
+    points = WEIGHTED_POINTS.points(spark, data_dir).where("weight >= 0")
+    centers = materialize(center_rows(solve(points, Search(k=3, z=10, alpha=2), by=["set_id"])))
+    return score_by_weight(points, centers, z=10, by=["set_id"])
+
+
+def large_set_kcenter_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact radius search on all pickups as one set, for ten centers and a hundred outliers."""
+    return solve_point_set(PICKUPS.points(spark, data_dir), k=10, z=100)
+
+
 def radius_search_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per weighted set, every radius that the search tries and the weight it leaves (alpha 0)."""
     points = WEIGHTED_POINTS.points(spark, data_dir).where("weight >= 0")

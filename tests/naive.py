@@ -106,3 +106,36 @@ def components(nodes, linked):
             merged = groups[a] | groups[b]
             groups.update(dict.fromkeys(merged, merged))
     return groups
+
+
+def silhouettes(points, centers, z):
+    """Per center with inliers: their number and their mean silhouette."""
+    clusters = {}
+    for name, center, _ in by_distance(points, centers)[z:]:
+        clusters.setdefault(center, []).append(points[name])
+
+    def silhouette(place, center):
+        sums = {c: sum(distance(place, other) for other in own) for c, own in clusters.items()}
+        if len(clusters) == 1 or len(clusters[center]) == 1:
+            return 0
+        a = sums.pop(center) / (len(clusters[center]) - 1)
+        b = min(total / len(clusters[c]) for c, total in sums.items())
+        return (b - a) / max(a, b)
+
+    return {
+        center: (len(own), sum(silhouette(place, center) for place in own) / len(own))
+        for center, own in clusters.items()
+    }
+
+
+def least_total_distance(points, centers, capacity):
+    """The least summed distance at which no center gets more than ``capacity`` points."""
+    best = {(0,) * len(centers): 0.0}
+    for place in points.values():
+        reached, best = best, {}
+        for loads, total in reached.items():
+            for n, center in enumerate(centers.values()):
+                if loads[n] < capacity:
+                    after = (*loads[:n], loads[n] + 1, *loads[n + 1 :])
+                    best[after] = min(best.get(after, math.inf), total + distance(place, center))
+    return min(best.values())

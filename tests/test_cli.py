@@ -54,7 +54,9 @@ def test_kcenter_prints_times_and_writes_the_report(spark, run, tmp_path, shares
         ("sweep {0}/points.txt --folder {0}/out --setting 0 1 1", 1, "k must be at least 1"),
         ("sweep {0}/points.txt --folder {0}/out --setting 2 1 2", 0, "coreset_size"),
         ("compare {0}/points.txt -k 2 -z 1 -L 2", 0, "objective_ratio"),
-        ("scaling {0}/points.txt -k 2 -z 1 --tasks 1", 0, "speedup"),
+        ("scaling {0}/points.txt -k 2 -z 1 -L 1 --folder {0}/out", 0, "speedup"),
+        ("clean {0}/points.txt -k 2 -z 1 -L 2 --folder {0}/out", 0, "outlier"),
+        ("transactions {0}/invoices -K 2 --folder {0}/out", 0, "lines: 3\nused: 2\nquarantined: 1"),
         ("load {0}/invoices --format invoices --folder {0}/out", 0, "loaded: 2\nquarantined: 1"),
         ("load {0}/points.txt --format points --folder {0}/out", 0, "loaded: 5\nquarantined: 0"),
         ("merge {0}/invoices --folder {0}/out", 0, "new_customers"),
@@ -74,3 +76,8 @@ def test_watch_catches_up_with_a_folder(spark, run, tmp_path):
 
 def test_plans_run_by_name(run, data_root):
     assert "popularity_rank" in run(f"plan {data_root}/sf0.001 top_products_job")[1]
+
+
+def test_recorded_exports_can_be_withdrawn(run, data_root):
+    assert run(f"record {data_root}/sf0.001/invoice_lines.parquet --folder {{0}}/out")[0] == 0
+    assert "lost_customers" in run("withdraw {0}/out --exports 2023-05-01 2023-05-07")[1]

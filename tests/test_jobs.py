@@ -1,15 +1,23 @@
 """Whole jobs: reports, stored output, reruns and stops. All invoice lines are made up."""
 
+import gzip
+from datetime import date
 from itertools import islice
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketcover.errors import InvalidArgumentError, InvalidLineError, ReconciliationError
 from basketcover.jobs import clustering, experiments, kcenter, loading, popularity
+from basketcover.jobs.cleaning import clean_point_files
 from basketcover.jobs.deliveries import PopularityStore
+from basketcover.jobs.exports import ExportLedger
+from basketcover.jobs.transactions import store_transactions
+from basketcover.operators.centers import two_round
 from basketcover.operators.centers.search import center_rows
 from basketcover.operators.centers.two_round import cover_coresets, share_coresets
-from basketcover.sinks.tables import SnapshotTable
+from basketcover.sinks.tables import SnapshotTable, UpsertTable
+from basketcover.sources.text import read_lines, read_numbered_lines
 from tests import naive
 from tests.support import (
     assert_rows,
@@ -152,12 +160,136 @@ def test_solver_comparison_relates_the_two_objectives(spark):
     assert (spread.coreset_size, flat.coreset_size, flat.objective_ratio) == (16, 2, 1)
 
 
-def test_scaling_study_times_every_width(spark):
+def test_scaling_study_compares_runs_of_the_same_work(spark, tmp_path):
     lines = line_frame(spark, {"a": as_lines(clustered(80))})
-    narrow, wide = experiments.study_scaling(lines, 4, 3, [2, 1]).collect()
-    assert (narrow[:3], wide[:3]) == ((1, 4, 80), (2, 8, 80))
-    assert wide.speedup == narrow.total_seconds / wide.total_seconds
-    assert 0 < wide.coresets_seconds < wide.total_seconds
+    experiments.study_scaling(lines, 4, 3, [2], str(tmp_path))
+    table = experiments.study_scaling(lines, 4, 3, [5, 2], str(tmp_path))
+    first, again, other = table.orderBy("n_shares", "study_no").collect()
+    assert (first[:6], other[:6]) == ((1, 4, 4, 3, 2, 80), (1, 4, 4, 3, 5, 80))
+    assert (again.speedup, other.speedup) == (first.total_seconds / again.total_seconds, 1)
+    assert 0 < other.coresets_seconds < other.total_seconds
+
+
+# Two groups with gaps of 1 and 2, and a far point. The first guess is half the smallest gap.
+LINE = ["0", "1", "2", "20", "22", "24", "100"]
+
+
+@pytest.mark.parametrize(
+    "k, z, outcome",
+    [
+        (2, 1, (0.5, 2.0, 3, [0, 4], 2.0)),
+        (2, 2, (0.5, 1.0, 2, [1, 3], 2.0)),
+        (1, 1, (0.5, 8.0, 5, [0], 24.0)),
+        (1, 0, (0.5, 64.0, 8, [0], 100.0)),
+    ],
+)
+def test_plain_job_reports_values_worked_out_by_hand(spark, k, z, outcome):
+    files = kcenter.run_plain(line_frame(spark, {"line": LINE}), k, z).files
+    columns = ["initial_radius", "final_radius", "guesses", "center_ids", "objective"]
+    assert rows_of(files, *columns) == [outcome]
+
+
+def test_two_round_job_reports_values_worked_out_by_hand(spark):
+    """The coreset is 0, 100, 24 and 20, with the weights 3, 1, 2 and 1."""
+    files = kcenter.run_two_round(line_frame(spark, {"line": LINE}), 2, 1, n_shares=1).files
+    columns = ["initial_radius", "final_radius", "guesses", "center_ids", "objective"]
+    assert rows_of(files, *columns) == [(2.0, 2.0, 1, [0, 5], 4.0)]
+
+
+@pytest.mark.parametrize("provable", [True, False])
+def test_shares_beyond_a_task_keep_the_guarantee(spark, tight_tasks, monkeypatch, provable):
+    points, exact_runs = dict(enumerate(clustered(150, n_clusters=3).values())), []
+
+    def exact(*args):
+        exact_runs.append(args)
+        return share_coresets(*args)
+
+    monkeypatch.setattr(kcenter, "share_coresets", exact)
+    monkeypatch.setattr(two_round, "GUARANTEE", 24 * provable)
+    lines = line_frame(spark, {"a": as_lines(points)})
+    (row,) = kcenter.run_two_round(lines, 2, 3, n_shares=2).files.collect()
+    assert row.objective == naive.objective(points, naive.subset(points, row.center_ids), 3)
+    assert row.objective <= 24 * naive.optimum(points, 2, 3)
+    assert len(exact_runs) == (not provable)
+
+
+def test_one_gzip_file_is_parsed_in_as_many_tasks_as_asked(spark, tmp_path):
+    (tmp_path / "lines.gz").write_bytes(gzip.compress(b"1,2\n" * 100))
+    for read in (read_lines, read_numbered_lines):
+        tasks = read(spark, str(tmp_path), partitions=4).groupBy(F.spark_partition_id()).count()
+        assert rows_of(tasks, "count") == [(25,)] * 4
+
+
+@pytest.mark.parametrize("load", [loading.load_invoices, loading.load_points])
+def test_a_load_reads_its_input_once_and_no_other_stored_file(spark, lines, tmp_path, load):
+    load(line_frame(spark, {"earlier": [*INVOICE_LINES, "1,2"]}), str(tmp_path))
+    for stored in tmp_path.glob("*/version=0/part-*"):
+        stored.write_text("corrupted on purpose for the test")
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    outcome = load(lines.mapInArrow(counted, lines.schema), str(tmp_path))
+    assert seen.value == outcome.n_loaded + outcome.n_quarantined == len(INVOICE_LINES)
+
+
+def test_an_archive_becomes_transactions(spark, tmp_path):
+    more = [",7001,CUP,1,,,2,South", "T4,8000,PAN,-2147483648,,,2,North", "T4,10,MUG,3,,,2,North"]
+    (tmp_path / "archive.gz").write_bytes(gzip.compress("\n".join(INVOICE_LINES + more).encode()))
+    report = store_transactions(spark, f"{tmp_path}/archive.gz", f"{tmp_path}/out", 4)
+    assert report[1:] == (12, 10, 2)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/transactions")) == [
+        ("R5", 2, 1, [], 0, 1),
+        ("T1", 1, 2, ["7001"], 4, 0),
+        ("T2", 1, 1, ["7001"], 1, 0),
+        ("T3", 2, 1, ["7001"], 1, 0),
+        ("T4", 2, 3, ["10", "300001"], 4, 2**31),
+        ("T6", 3, 1, ["8000"], 1, 0),
+        ("T7", 3, 1, [], 0, 0),
+    ]
+    quarantined = spark.read.parquet(f"{tmp_path}/out/quarantined")
+    assert rows_of(quarantined, "reason") == [("field_count",), ("transaction",)]
+
+
+def test_point_files_are_rewritten_in_order_without_bad_lines_and_outliers(spark, tmp_path):
+    good = [f" {n % 7}.0,+{n}e-2" for n in range(60)]
+    text = "\n".join(["x,y", *good[:30], "", "900,900", "1,2,3", *good[30:]])
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a b+.txt").write_text(text)
+    (tmp_path / "in/a.gz").write_bytes(gzip.compress(text.encode()))
+    (tmp_path / "in/words").write_text("none")
+    verdicts = clean_point_files(spark, f"{tmp_path}/in", f"{tmp_path}/out", 1, 1, n_shares=4)
+    set_aside = [(1, "invalid"), (32, "invalid"), (33, "outlier"), (34, "invalid")]
+    expected = [(name, *line) for name in ("in/a b+.txt", "in/a.gz") for line in set_aside]
+    quarantined = spark.read.parquet(f"{tmp_path}/out/quarantined")
+    for table in (verdicts.where("status != 'kept'"), quarantined):
+        listed = rows_of(table, "file_name", "line_no", "status")
+        assert listed == [*expected, ("in/words", 1, "invalid")]
+    folders = list(tmp_path.glob("out/kept/file_name=*"))
+    kept = ["".join(part.read_text() for part in sorted(own.glob("part-*"))) for own in folders]
+    assert [text.splitlines() for text in kept] == [good, good]
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_withdrawing_exports_keeps_confirmed_buyers(spark, tmp_path, monkeypatch, stopped):
+    monkeypatch.setattr(UpsertTable, "full_every", 2)
+    bought = [("A", 1, 1), ("A", 1, 2), ("A", 2, 2), ("A", 2, 3), ("B", 1, 3), ("C", 1, 4)]
+    rows = [(*invoice(product, buyer)[:-1], date(2023, 5, day)) for product, buyer, day in bought]
+    ledger, faulty = ExportLedger(spark, str(tmp_path)), (date(2023, 5, 2), date(2023, 5, 3))
+    for delivery in (rows[:3], rows):
+        ledger.record(invoice_frame(spark, delivery))
+    if stopped:
+        ledger.popularity.write = lambda *_: pytest.fail("stopped")
+        with pytest.raises(pytest.fail.Exception):
+            ledger.withdraw(*faulty)
+    ledger = ExportLedger(spark, str(tmp_path))
+    assert_rows(ledger.withdraw(*faulty), [("A", 2, 1, 1), ("B", 1, 1, 0), ("C", 1, 0, 1)])
+    assert_rows(ledger.withdraw(*faulty), [("A", 1, 0, 1), ("C", 1, 0, 1)])
+    assert rows_of(ledger.pairs()) == [("A", 1), ("C", 1)]
+    assert ledger.evidence.next_version() == ledger.popularity.next_version() == 3
 
 
 def test_clustering_stores_centers_and_labels(spark, tmp_path):
