@@ -1,7 +1,8 @@
 """A data folder of small, deliberately dirty tables. All rows and lines are made up."""
 
 import math
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from itertools import cycle
 
 from basketcover.runtime import small_frame
 from basketcover.sources.tables import SCHEMAS
@@ -26,7 +27,8 @@ def _invoices():
         invoice("", 0, -1, "2023-01-02", country="Nowhere"),
     ]
     rows = random_invoices(400)
-    return [*rows, *rows[:20], *extremes]
+    exports = cycle(date(2023, 11, 25) + timedelta(days) for days in range(11))
+    return [(*row[:-1], day) for row, day in zip([*rows, *rows[:20], *extremes], exports)]
 
 
 def _invoice_lines():
@@ -65,6 +67,8 @@ def odd_rows():
     start, files = datetime(2023, 3, 11, 2, 30), _point_files()
     named_lines = [(name, line) for name, lines in files.items() for line in lines]
     kerb = {1000 + n: (x / 10_000, y / 10_000) for n, (x, y) in lattice(60, side=9).items()}
+    street = {2000 + n: (x / 1_000, y / 1_000) for n, (x, y) in lattice(60, seed=1).items()}
+    one_share = {64 * n: place for n, place in clustered(90, 8, seed=1, first_id=100).items()}
     weights = [1, 0, None, -1, 2**40, 3]
     return {
         "invoice_lines": _invoices(),
@@ -73,9 +77,9 @@ def odd_rows():
         "point_files": [("empty", ""), *((n, "\r\n".join(text)) for n, text in files.items())],
         "pickups": [
             (n, place, start + timedelta(hours=6 * (n % 40)) if n % 11 else None)
-            for n, place in _with_broken({**lattice(200, first_id=-50), **kerb}).items()
+            for n, place in _with_broken(lattice(200, first_id=-50) | kerb | street).items()
         ],
-        "feature_points": list(_with_broken(clustered(150, 8)).items()),
+        "feature_points": list(_with_broken({**clustered(150, 8), **one_share}).items()),
         "weighted_points": [
             (n, min(n % 9, 3), place, weights[n % 6])
             for n, place in _with_broken(lattice(120, 3)).items()

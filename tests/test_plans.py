@@ -11,7 +11,10 @@ import pytest
 
 from basketcover.plans.catalog import PLANS
 from basketcover.sources.tables import SCHEMAS
+from tests.guarantees import GUARANTEES
 from tests.odd_tables import odd_rows, write_tables
+from tests.plain_results import RESULTS
+from tests.shapes import SHAPES
 from tests.support import assert_rows
 
 SQL = {
@@ -79,12 +82,15 @@ def assert_matches_sql(spark, name, folder):
         expected = database.sql(SQL[name])
         assert result.columns == expected.columns
         assert_rows(result, expected.fetchall())
+    return result
 
 
 @pytest.mark.parametrize("folder", ["sample", "odd", "only_centers"])
 @pytest.mark.parametrize("name", SQL)
 def test_plan_matches_its_sql(spark, folders, name, folder):
-    assert_matches_sql(spark, name, folders[folder])
+    result = assert_matches_sql(spark, name, folders[folder])
+    if folder == "odd" and name in RESULTS:
+        assert_rows(result, RESULTS[name]())
 
 
 @pytest.mark.parametrize("name", [n for n in PLANS if ".layout" in inspect.getsource(PLANS[n])])
@@ -96,8 +102,16 @@ def test_plan_without_centers(spark, folders, name):
 
 
 @pytest.mark.parametrize("name", [name for name in PLANS if name not in SQL])
-def test_plan_without_sql_copes_with_dirty_and_empty_tables(spark, folders, name):
+def test_plan_without_sql_on_dirty_and_empty_tables(spark, folders, name):
     dirty, empty = (PLANS[name](spark, folders[folder]) for folder in ("odd", "only_centers"))
-    assert dirty.collect()
+    assert (rows := dirty.collect())
     assert dirty.dtypes == empty.dtypes
     assert all(row.n_points == 0 for row in empty.collect())
+    if name in SHAPES:
+        key, others = (re.findall(r"(\w+) ([^,]+)", part) for part in SHAPES[name].split(";"))
+        assert dirty.dtypes == key + others
+        assert len({str(row[: len(key)]) for row in rows}) == len(rows)
+    if name in RESULTS:
+        assert_rows(dirty, RESULTS[name]())
+    else:
+        GUARANTEES[name](rows)
