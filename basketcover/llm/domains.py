@@ -22,7 +22,7 @@ EVIDENCE_WORDS = 20
 
 
 class DomainModel(NamedTuple):
-    """``words`` has a ``word`` and its log likelihood in each domain, as ``d0``, ``d1`` and so on."""
+    """``words`` has a ``word`` and its log likelihood per domain, as ``d0``, ``d1`` and so on."""
 
     domains: list[str]
     log_priors: list[float]

@@ -54,7 +54,7 @@ class Hashing(NamedTuple):
     seed: int = 0
 
     def meeting_chance(self, distance: float) -> float:
-        """That one projection puts two vectors in one step, by multiples of the linking distance."""
+        """That a projection puts two vectors in one step; ``distance`` 1 is the threshold."""
         ratio = self.width / distance
         spill = math.sqrt(2 / math.pi) / ratio * -math.expm1(-(ratio**2) / 2)
         return math.erf(ratio / math.sqrt(2)) - spill
@@ -91,8 +91,8 @@ def mark_similar_vectors(
     their cosine in double precision is at least ``min_cosine``. ``component_id`` is the smallest
     ``vec_id`` that links reach, and the rows with that id are kept; a null id loses to any other.
 
-    A null label links with nothing, nor does a vector that is null, empty or zero or holds a null or
-    non-finite number. Repeated rows link with each other. Other columns pass through unless a
+    A null label links with nothing, nor does a vector that is null, empty or zero or holds a null
+    or non-finite number. Repeated rows link with each other. Other columns pass through unless a
     result column replaces them. An empty table gives an empty result.
     """
     if not -1 < min_cosine < 1 or not 0 < hashing.miss_chance < 1:
@@ -202,7 +202,8 @@ def _tile_pairs(tiles: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     tile = np.cumsum(np.append(False, (keys[1:] != keys[:-1]).any(axis=1)))
     ends = np.searchsorted(tile, tile, "right")
     second_block = np.searchsorted(2 * tile + (own > low), 2 * tile + 1)
-    starts = np.where(low == high, np.arange(len(tile)) + 1, np.where(own == low, second_block, ends))
+    across = np.where(own == low, second_block, ends)
+    starts = np.where(low == high, np.arange(len(tile)) + 1, across)
     for some in bounded_slices(ends - starts, CHUNK):
         rows, partners = enumerate_counts((ends - starts)[some])
         yield some.start + rows, starts[some][rows] + partners

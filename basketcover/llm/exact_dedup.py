@@ -122,7 +122,8 @@ def _name_values(values: DataFrame, crowded: list[int]) -> DataFrame:
     rank = F.dense_rank().over(in_slice).alias("rank")
     ranked = materialize(sliced.select(*carried, "bucket", "salt", rank, witness))
     if crowded:
-        keys, in_bucket = ["bucket", "salt", "rank"], Window.partitionBy("bucket").orderBy("witness")
+        keys = ["bucket", "salt", "rank"]
+        in_bucket = Window.partitionBy("bucket").orderBy("witness")
         agreed = ranked.where("witness IS NOT NULL").select(
             *keys, F.dense_rank().over(in_bucket).alias("agreed")
         )

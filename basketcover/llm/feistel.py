@@ -34,7 +34,8 @@ class _Feistel:
     def __init__(self, size: int, key: bytes, tweak: str):
         self._size, self._base = size, math.isqrt(size - 1) + 1
         self._width = self._base.bit_length() // 8 + 9
-        self._keyed = hashlib.shake_256(hashlib.sha256(key).digest() + f"{tweak}/{size:x}/".encode())
+        self._keyed = hashlib.shake_256(hashlib.sha256(key).digest())
+        self._keyed.update(f"{tweak}/{size:x}/".encode())
 
     def _mask(self, number: int, half: int) -> int:
         state = self._keyed.copy()

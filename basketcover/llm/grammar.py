@@ -70,7 +70,7 @@ Arc = tuple[Hashable, int, float]
 
 
 class Transducer(NamedTuple):
-    """``arcs[state][symbol]`` is the next state, the output and the weight. State 0 is the start."""
+    """``arcs[state][symbol]`` is the next state, the output and the weight; 0 is the start."""
 
     arcs: list[list[Arc]]
     final_weights: list[float]

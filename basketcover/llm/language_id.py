@@ -55,7 +55,8 @@ def fit_languages(
     """
     require_at_least(1, excerpts=excerpts, excerpt_chars=excerpt_chars)
     starts = F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))
-    excerpt = F.substring("text", (F.pmod(F.xxhash64("text"), starts) + 1).cast("int"), excerpt_chars)
+    start = F.pmod(F.xxhash64("text"), starts).cast("int") + 1
+    excerpt = F.substring("text", start, excerpt_chars)
     stretches = labelled.where("lang IS NOT NULL").select("lang", excerpt.alias("excerpt"))
     usable = stretches.where(F.col("excerpt").rlike(r"\p{L}")).distinct()
     drawn = top_rows(usable, [F.xxhash64("excerpt"), "excerpt"], excerpts, ["lang"])

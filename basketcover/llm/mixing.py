@@ -11,6 +11,7 @@ distinct profiles, with one distributed sum per step. Only DataFrame functions t
 import logging
 import math
 from collections.abc import Mapping
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,7 @@ from basketcover.llm.domains import DomainModel, classify
 from basketcover.operators.skew import join_lookup
 from basketcover.runtime import materialize
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 # The largest sources get a target each; all smaller ones share one with the null source.
 MAX_SOURCES = 1_000
@@ -48,7 +49,7 @@ class Recipe(NamedTuple):
 
 
 class Mix(NamedTuple):
-    """Fitted rates, and ``(kind, name, present, target, expected)`` tokens per source and domain."""
+    """The rates, and ``(kind, name, present, target, expected)`` tokens per source and domain."""
 
     rates: DataFrame
     totals: list[tuple[str, str | None, float, float, float]]
@@ -69,7 +70,8 @@ def fit_mix(docs: DataFrame, model: DomainModel, recipe: Recipe) -> Mix:
     sources = _named_sources(members, recipe)
     number = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
     members = members.withColumn("slot", F.zeroifnull(number).cast("int"))
-    profiles = materialize(members.groupBy("slot", "posterior").agg(F.sum("n_tokens").alias("tokens")))
+    tokens = F.sum("n_tokens").alias("tokens")
+    profiles = materialize(members.groupBy("slot", "posterior").agg(tokens))
     problem = _Problem(profiles, [None, *sources], model.domains)
     targets = problem.targets(recipe)
     rates, expected = problem.descend(targets, recipe)
@@ -83,8 +85,8 @@ def fit_mix(docs: DataFrame, model: DomainModel, recipe: Recipe) -> Mix:
         "rate",
         F.floor(F.col("rate") + draw).alias("copies"),
     )
-    totals = zip(*zip(*problem.groups), problem.present.tolist(), targets.tolist(), expected.tolist())
-    return Mix(materialize(facts), list(totals))
+    figures = np.column_stack([problem.present, targets, expected]).tolist()
+    return Mix(materialize(facts), [(*group, *own) for group, own in zip(problem.groups, figures)])
 
 
 def mark_rates(docs: DataFrame, mix: Mix) -> DataFrame:
@@ -113,7 +115,7 @@ def _mix_key() -> Column:
 def _named_sources(members: DataFrame, recipe: Recipe) -> list[str]:
     if isinstance(recipe.sources, Mapping):
         return list(recipe.sources)
-    sizes = members.where("source IS NOT NULL").groupBy("source").agg(F.sum("n_tokens").alias("size"))
+    sizes = members.dropna(subset="source").groupBy("source").agg(F.sum("n_tokens").alias("size"))
     largest = sizes.orderBy(F.desc("size"), "source").limit(MAX_SOURCES)
     return [row.source for row in largest.collect()]
 
@@ -128,18 +130,19 @@ def _shares(wanted: Mapping[str, float] | float, names: list, present: np.ndarra
 
 
 class _Problem:
-    """The least-squares problem over profiles of a source ``slot``, a ``posterior`` and ``tokens``."""
+    """Least squares over profiles, each with a source ``slot``, a ``posterior`` and ``tokens``."""
 
     def __init__(self, profiles: DataFrame, sources: list[str | None], domains: list[str]):
         self._profiles, self._sources, self._domains = profiles, sources, domains
         self._posterior = [F.col("posterior")[number] for number in range(len(domains))]
-        self.groups = [("source", name) for name in sources] + [("domain", name) for name in domains]
+        self.groups = [*product(["source"], sources), *product(["domain"], domains)]
         by_source = self._sums(profiles, F.col("tokens"), len(sources))
         self.present = self._totals(by_source)
 
-        by_domain = profiles.drop("slot").select("*", F.posexplode("posterior").alias("slot", "share"))
+        by_domain = profiles.drop("slot").selectExpr("*", "posexplode(posterior) AS (slot, share)")
         overlaps = self._sums(by_domain, F.expr("tokens * share"), len(domains))[:, 1:]
-        self._gram = np.block([[np.diag(by_source[:, 0]), by_source[:, 1:]], [by_source[:, 1:].T, overlaps]])
+        sizes, crossed = by_source[:, 0], by_source[:, 1:]
+        self._gram = np.block([[np.diag(sizes), crossed], [crossed.T, overlaps]])
 
     def _sums(self, rows: DataFrame, value: Column, n_slots: int, *more: Column) -> np.ndarray:
         """Per slot: the sum of ``value``, its part in each domain, and the sums of ``more``."""
@@ -155,7 +158,10 @@ class _Problem:
 
     def targets(self, recipe: Recipe) -> np.ndarray:
         by_source, by_domain = np.split(self.present, [len(self._sources)])
-        shares = _shares(recipe.sources, self._sources, by_source), _shares(recipe.domains, self._domains, by_domain)
+        shares = [
+            _shares(recipe.sources, self._sources, by_source),
+            _shares(recipe.domains, self._domains, by_domain),
+        ]
         return recipe.token_share * by_source.sum() * np.concatenate(shares)
 
     def descend(self, targets: np.ndarray, recipe: Recipe) -> tuple[DataFrame, np.ndarray]:
@@ -169,15 +175,17 @@ class _Problem:
         metric = whitened * np.outer(scale, scale)
         n_sources, start = len(self._sources), min(recipe.token_share, recipe.max_rate)
         all_tokens = max(1.0, self.present[:n_sources].sum())
-        rates, expected = self._profiles.withColumn("rate", F.lit(float(start))), start * self.present
-        moved = math.inf
+        rates = self._profiles.withColumn("rate", F.lit(float(start)))
+        expected, moved = start * self.present, math.inf
         while moved > TOLERANCE * start:
             pulls = (metric @ (expected - targets)).tolist()
             by_domain = (pull * share for pull, share in zip(pulls[n_sources:], self._posterior))
             gradient = sum(by_domain, F.lit(pulls[:n_sources])[F.col("slot")])
-            stepped = F.least(F.greatest(F.col("rate") - gradient, F.lit(0.0)), F.lit(recipe.max_rate))
-            rates = materialize(rates.withColumns({"step": stepped - F.col("rate"), "rate": stepped}))
-            sums = self._sums(rates, F.expr("tokens * rate"), n_sources, F.expr("tokens * step * step"))
+            nonnegative = F.greatest(F.col("rate") - gradient, F.lit(0.0))
+            rate = F.least(nonnegative, F.lit(recipe.max_rate))
+            rates = materialize(rates.withColumns({"step": rate - F.col("rate"), "rate": rate}))
+            movement = F.expr("tokens * step * step")
+            sums = self._sums(rates, F.expr("tokens * rate"), n_sources, movement)
             expected, moved = self._totals(sums[:, :-1]), math.sqrt(sums[:, -1].sum() / all_tokens)
-        log.info("the mix misses its targets by at most %.0f tokens", np.abs(expected - targets).max())
+        logger.info("the mix is within %.0f tokens of each target", abs(expected - targets).max())
         return rates.drop("step"), expected

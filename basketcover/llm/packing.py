@@ -73,7 +73,8 @@ def pack_pieces(
 
     shards = max(1, math.ceil(count / shard_pieces))
     dealt = numbered.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)))
-    columns = [numbered.select("piece").schema.toNullable().toDDL(), "sequence_id long, offset long"]
+    piece = numbered.select("piece").schema.toNullable().toDDL()
+    columns = [piece, "sequence_id bigint", "offset bigint"]
     return map_groups(dealt, pack, columns, ["shard"]).select("piece.*", "sequence_id", "offset")
 
 
@@ -85,7 +86,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(pieces.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.expr("aggregate(pieces.ids, X'', (ids, more) -> concat(ids, more)) AS ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
         )

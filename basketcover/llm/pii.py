@@ -35,7 +35,9 @@ LAYOUTS = {
         r"(?:\+1[ .-]?)?(?:\([0-9]{3}\)[^\w\n]{0,4}|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"
         r"|\+[0-9]{1,3}(?:[ .-]?\(?[0-9]\)?){7,12}"
     ),
-    "card": r"(?<![0-9]\.)[2-6][0-9]{3}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})",
+    "card": (
+        r"(?<![0-9]\.)[2-6][0-9]{3}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})"
+    ),
 }
 ANY_LAYOUT = "|".join(f"(?P<{kind}>{layout})" for kind, layout in LAYOUTS.items())
 # A value stands apart from words and longer numbers; only a time may follow it directly.
@@ -52,7 +54,7 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     and so on; what fails stays as it is. No value is its own pseudonym.
 
     Only ``text`` is read, in full, so repeated rows change alike. Null and empty texts stay as they
-    are. Other columns pass through unless ``pii`` replaces one. An empty table gives an empty result.
+    are. Other columns pass through unless ``pii`` replaces one. An empty table stays empty.
     """
     return _rewrite(docs, key, permute)
 

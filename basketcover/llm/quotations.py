@@ -29,9 +29,9 @@ def thread_messages(messages: DataFrame, min_quoted_chars: int = MIN_QUOTED_CHAR
 
     The input has ``message_id``, ``sent_at``, ``role`` and ``text``; other columns are ignored. The
     result adds ``parent_id``, ``conversation_id`` and ``turn`` from 0. A parent is always earlier,
-    by ``sent_at`` with nulls first and then by id, and ``min_quoted_chars`` of it must be quoted. Of
-    equally good ones the later wins. The first reply to a message continues its conversation. Any
-    other reply starts a new one, which like all is named after its first message.
+    by ``sent_at`` with nulls first and then by id, and ``min_quoted_chars`` of it must be quoted.
+    Of equally good ones the later wins. The first reply to a message continues its conversation.
+    Any other reply starts a new one, which like all is named after its first message.
 
     Texts count in full, null as empty. Of rows with one id, the earliest is the message. A row
     without id can be no parent and has none; it stands alone with a null ``conversation_id``. An
@@ -73,16 +73,17 @@ def format_chats(
         .groupBy("conversation_id", "part")
         .agg(F.sort_array(F.collect_list(message)).alias("messages"))
     )
-    alone = parts.where("conversation_id IS NULL").select("conversation_id", "part", F.array(message))
+    alone = parts.where("conversation_id IS NULL")
+    chats = grouped.union(alone.select("conversation_id", "part", F.array(message)))
 
     def render(one: Column) -> Column:
         return F.format_string(template, F.coalesce(one["role"], F.lit(DEFAULT_ROLE)), one["text"])
 
-    return grouped.union(alone).withColumn("chat", F.array_join(F.transform("messages", render), ""))
+    return chats.withColumn("chat", F.array_join(F.transform("messages", render), ""))
 
 
 def _parse(messages: DataFrame) -> DataFrame:
-    """Reduce ``text`` to its unquoted part, and add its ``passages`` with depth, hash and length."""
+    """Reduce ``text`` to its unquoted part, and add all ``passages`` as depth, hash and length."""
 
     def read_line(line: Column) -> Column:
         marks = F.regexp_extract(line, QUOTE_MARKS, 0)
@@ -104,7 +105,8 @@ def _parse(messages: DataFrame) -> DataFrame:
 
     text = F.replace(F.coalesce("text", F.lit("")), F.lit("\r\n"), F.lit("\n"))
     lines = F.transform(F.split(F.regexp_replace(text, ATTRIBUTION, ""), "\n"), read_line)
-    starts = "filter(sequence(1, size(lines)), i -> i = 1 OR lines[i - 1].depth != lines[i - 2].depth)"
+    starts = """filter(sequence(1, size(lines)),
+        n -> n = 1 OR lines[n - 1].depth != lines[n - 2].depth)"""
     blocks = """transform(starts, (start, i) -> named_struct(
         'depth', lines[start - 1].depth,
         'body', array_join(transform(
@@ -131,7 +133,7 @@ def _find_parents(parsed: DataFrame, min_quoted_chars: int) -> DataFrame:
     A passage votes with its length, shared out among the messages that wrote it, so that a stock
     phrase counts for little.
     """
-    passages = parsed.select(F.struct("sent_at", "message_id").alias("message"), F.inline("passages"))
+    passages = parsed.selectExpr("struct(sent_at, message_id) AS message", "inline(passages)")
     originals = materialize(
         passages.groupBy("passage")
         .agg(

@@ -70,7 +70,8 @@ def _verdicts(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFra
         .agg(F.count("*").alias("listings"))
     )
     components = connected_components(link_fingerprints(members, max_distance))
-    labelled = join_lookup(members, components.toDF("fingerprint", "group"), ["fingerprint"], "left")
+    groups = components.toDF("fingerprint", "group")
+    labelled = join_lookup(members, groups, ["fingerprint"], "left")
     grouped = labelled.withColumn("group", F.coalesce("group", "fingerprint"))
     return elect_keepers(materialize(grouped), ["group"])
 
@@ -155,8 +156,10 @@ def _send_to_cells(fingerprints: DataFrame, radius: int) -> Iterator[DataFrame]:
 
 def _collide(max_distance: int, cell: pa.Table) -> Iterator[Columns]:
     """Link everything that reaches a variant to one fingerprint that has it in its smaller ball."""
-    fingerprints, variants = (cell[n].to_numpy().view(np.uint64) for n in ("fingerprint", "variant"))
-    spent, open_bits = np.bitwise_count(fingerprints ^ variants), range(cell["fixed"][0].as_py(), BITS)
+    fingerprints = cell["fingerprint"].to_numpy().view(np.uint64)
+    variants = cell["variant"].to_numpy().view(np.uint64)
+    spent = np.bitwise_count(fingerprints ^ variants)
+    open_bits = range(cell["fixed"][0].as_py(), BITS)
 
     def balls(radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for flips in range(radius + 1):

@@ -110,8 +110,8 @@ class ReceivedRuns:
             again = np.diff(classes[by_class], prepend=-1) == 0
             repeated = candidates[by_class[with_predecessors(again)]]
             nearest[repeated], farthest[repeated] = np.minimum(nearest[repeated], back), back
-        found = farthest >= 0
-        return spans_around(self._facts[rows[found]], farthest[found], shape.window - nearest[found])
+        found, ahead = farthest >= 0, shape.window - nearest
+        return spans_around(self._facts[rows[found]], farthest[found], ahead[found])
 
     def _sort_backwards(self, rows: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """An order by seed and preceding bytes, and how many of those agree; -1 at a new seed."""

@@ -171,7 +171,8 @@ def sort_distinct(suffixes: Suffixes, shape: Shape) -> tuple[Suffixes, np.ndarra
 
 def spans_around(facts: np.ndarray, behind: np.ndarray, ahead: np.ndarray) -> np.ndarray:
     """Rows of document key, start and end that cover so many bytes around each suffix."""
-    spans = np.column_stack([facts[:, DOCUMENT], facts[:, POSITION] - behind, facts[:, POSITION] + ahead])
+    positions = facts[:, POSITION]
+    spans = np.column_stack([facts[:, DOCUMENT], positions - behind, positions + ahead])
     if not len(spans):
         return spans
     spans = spans[np.lexsort(spans.T[::-1])]

@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from basketcover.llm.documents import with_fields
 from basketcover.llm.grammar import HARM, INSULT, WORD, WORD_SYMBOLS, abuse_grammar
@@ -105,7 +107,8 @@ def _score(evidence: Column, model: ToxicityModel) -> Column:
     logit = sum(factor * value for factor, value in zip(model.calibration, _features(evidence)))
     by_density = 1 / (1 + F.exp(-logit))
     by_top_clause = 1 - 1 / (1 + F.pow(evidence["top_weight"] / DECISIVE_CLAUSE, 8))
-    return F.when(evidence["clause_weight"] > 0, F.greatest(by_density, by_top_clause)).otherwise(0.0)
+    score = F.greatest(by_density, by_top_clause)
+    return F.when(evidence["clause_weight"] > 0, score).otherwise(0.0)
 
 
 def _calibrate(features: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
@@ -114,7 +117,8 @@ def _calibrate(features: np.ndarray, toxic: np.ndarray) -> tuple[float, float, f
 
     def loss(at: np.ndarray) -> float:
         logits = features @ at
-        return (np.logaddexp(0, logits) - toxic * logits).sum() + pull / 2 * ((at - prior) ** 2).sum()
+        misfit = (np.logaddexp(0, logits) - toxic * logits).sum()
+        return misfit + pull / 2 * ((at - prior) ** 2).sum()
 
     fitted, step = prior, np.ones(3)
     while np.abs(step).max() > 1e-6:
@@ -190,13 +194,13 @@ def _typical_entries(uses: DataFrame, condition: str = "true") -> dict[str, floa
 
 
 def _evidence(lexicon: Mapping[str, float]) -> Column:
-    fields = [("clause_weight", "f8"), ("top_weight", "f8"), ("top_clause", "str"), ("n_words", "i8")]
+    record = to_arrow_type(StructType.fromDDL(EVIDENCE_FIELDS))
 
     @F.arrow_udf(EVIDENCE_FIELDS)
     def weigh_clauses(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         reader = _Reader(lexicon)
         for texts in batches:
-            yield pa.array([reader.weigh(text.as_py() or "") for text in texts], pa.struct(fields))
+            yield pa.array([reader.weigh(text.as_py() or "") for text in texts], record)
 
     # Marked so that a filter on the score cannot make the optimizer read each text twice.
     return weigh_clauses.asNondeterministic()("text")

@@ -9,7 +9,7 @@ from basketcover.runtime import small_frame
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 
 # Names that the operators use for their own working columns.
-CLASHING = "doc_key key row name value bucket salt place word slot group size listings _salt".split()
+CLASHING = "doc_key key row name value bucket salt place word slot group size listings".split()
 
 
 def prose(n_words, seed=0, syllables=("ka", "lo", "mi", "ré", "su", "ta", "vo", "ñe")):

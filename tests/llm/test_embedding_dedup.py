@@ -52,8 +52,9 @@ def test_odd_rows(spark):
     rows += [(30, [1.0, 1.0], None), (31, [1.0, 1.0], None), (32, [1.0, 1.0], 2)]
     rows += [(33, [1.0, 1.0, 0.0], 1), (34, [1.0] * 5000, 1)]
     alone = [(n, 0, n, True) for n, _, _ in rows]
-    rows += [(None, [1e-300, 1e-300], 1), (1, [1.0, 1.0], 1), (1, [1.0, 1.0], 1), (2, [1e300, 1e300], 1)]
-    marked = mark_similar_vectors(with_clashing_columns(small_frame(spark, rows, VECTORS), "n_links"))
+    rows += [(None, [1e-300] * 2, 1), *[(1, [1.0, 1.0], 1)] * 2, (2, [1e300] * 2, 1)]
+    vectors = with_clashing_columns(small_frame(spark, rows, VECTORS), "n_links")
+    marked = mark_similar_vectors(vectors)
     assert_extras_pass_through(marked.collect())
     linked = [(None, 3, 1, False), (1, 3, 1, True), (1, 3, 1, True), (2, 3, 1, False)]
     assert rows_of(marked, *RESULT) == linked + alone

@@ -45,7 +45,8 @@ def test_only_runs_of_ascii_white_space_are_normalised(spark):
 
 def test_odd_rows(spark):
     long = odd_rows()[-2][1]
-    docs = with_clashing_columns(doc_frame(spark, [*odd_rows(), (9, long), (10, long + "!")]), "kept")
+    rows = [*odd_rows(), (9, long), (10, long + "!")]
+    docs = with_clashing_columns(doc_frame(spark, rows), "kept")
     marked = mark_exact_duplicates(docs, 50_000)
     assert_extras_pass_through(marked.collect())
     assert groups(marked) == [

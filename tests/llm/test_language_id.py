@@ -74,7 +74,7 @@ def test_odd_rows(spark):
 def test_empty_tables(spark):
     models = fit_languages(doc_frame(spark, []))
     assert identify_languages(doc_frame(spark, []), models).collect() == []
-    assert rows_of(identify_languages(doc_frame(spark, ["word"]), models), "lang_pred") == [("und",)]
+    assert identify_languages(doc_frame(spark, ["word"]), models).first().lang_pred == "und"
 
 
 def test_query_is_accurate_on_labels_that_it_never_sees(spark, sample_dir, tmp_path):

@@ -23,7 +23,8 @@ SYLLABLES = [("ka", "lo"), ("ka", "lo"), ("ka", "lo"), ("mi", "su"), ("ka ", "mi
 def docs(spark):
     labels = ["code", None, None, "news", None]
     sources = ["big"] * 5 + ["small", "tiny"]
-    rows = [(n, prose(4 + n % 9, n, SYLLABLES[n % 5]), labels[n % 5], sources[n % 7]) for n in range(1400)]
+    texts = [prose(4 + n % 9, n, SYLLABLES[n % 5]) for n in range(1400)]
+    rows = [(n, text, labels[n % 5], sources[n % 7]) for n, text in enumerate(texts)]
     return doc_frame(spark, rows)
 
 
@@ -57,7 +58,8 @@ def test_expected_tokens_meet_the_targets_of_sources_and_domains(docs, model, an
 
 
 def test_rates_stay_within_their_bounds(docs, model):
-    recipe = Recipe({"big": 3, "small": 1}, {"code": 0.7, "news": 0.3}, token_share=0.55, max_rate=1)
+    sources, domains = {"big": 3, "small": 1}, {"code": 0.7, "news": 0.3}
+    recipe = Recipe(sources, domains, token_share=0.55, max_rate=1)
     rows = mark_rates(docs, fit_mix(docs, model, recipe)).collect()
     assert all(0 <= row.rate <= 1 for row in rows)
     totals = token_totals(rows)

@@ -103,7 +103,7 @@ def test_empty_table_and_short_key(spark):
 
 
 def test_query_hides_contact_data_and_leaves_other_texts_alone(spark, sample_dir):
-    before = dict(read_corpus_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
+    before = dict(rows_of(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text"))
     contact, n_found = r"[\w.]+@[\w.]+|\(\d{3}\) \d{3}-\d{4}|\b(?:\d+\.){3}\d+", 0
     for row in queries.pseudonymised_documents(spark, sample_dir).collect():
         values = re.findall(contact, before[row.doc_id])

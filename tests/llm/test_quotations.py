@@ -15,7 +15,8 @@ PLACE = ["message_id", "parent_id", "conversation_id", "turn"]
 
 def in_order(spark, texts):
     roles = ["user", "assistant"]
-    return small_frame(spark, [(n, n, roles[n % 2], text) for n, text in enumerate(texts)], MESSAGES)
+    rows = [(n, n, roles[n % 2], text) for n, text in enumerate(texts)]
+    return small_frame(spark, rows, MESSAGES)
 
 
 def test_replies_are_found_through_rewrapped_shortened_and_nested_quotations(spark):

@@ -62,7 +62,7 @@ def test_loser_tree_merges_and_knows_common_prefixes(runs):
 
 
 @pytest.mark.parametrize("window", [8, 21, 50, 200])
-@pytest.mark.parametrize("sizing", [{}, {"bucket_suffixes": 60, "fan_out": 4}], ids=["direct", "relayed"])
+@pytest.mark.parametrize("sizing", [{}, {"bucket_suffixes": 60, "fan_out": 4}])
 def test_patchwork_of_shared_stretches(spark, window, sizing):
     chance = random.Random(window)
 

@@ -19,7 +19,7 @@ from tests.support import rows_of
 LABELS = "doc_id bigint, toxic int"
 
 # The abusive sentences are made up for the test.
-TOXIC = ["You are an idiot.", "I will kill you!", "Du bist nett. Ich werde dich töten.", "YOU MORON"]
+TOXIC = ["You are an idiot.", "I will kill you!", "Hallo. Ich werde dich töten.", "YOU MORON"]
 HARMLESS = [
     "You are not an idiot.",
     "I will never hurt you.",
@@ -53,11 +53,11 @@ def test_weights_multiply_within_a_clause_only(scored):
 
 def test_stems_are_learnt_but_not_the_words_of_a_copied_text(spark):
     rude = [f"{prose(15, n)} zorblat{n % 3} {prose(15, -n)}" for n in range(1, 41)]
-    texts = [*rude, *["one harmless quince zorblat0"] * 20, *(prose(30, n) for n in range(100, 400))]
+    texts = rude + ["one harmless quince zorblat0"] * 20 + [prose(30, n) for n in range(100, 400)]
     labels = small_frame(spark, [(n, int(n < 60)) for n in range(len(texts))], LABELS)
     model = fit_toxicity(doc_frame(spark, texts), labels)
-    unseen = doc_frame(spark, [f"{prose(30, 999)} zorblatish", "one harmless quince", prose(30, 998)])
-    assert rows_of(drop_toxic(unseen, model), "doc_id") == [(1,), (2,)]
+    unseen = [f"{prose(30, 999)} zorblatish", "one harmless quince", prose(30, 998)]
+    assert rows_of(drop_toxic(doc_frame(spark, unseen), model), "doc_id") == [(1,), (2,)]
 
 
 def test_odd_rows(spark):
