@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketcover.operators.skew import broadcast_if_small, salted_join
+from basketcover.operators.skew import BY_PARTITION, join_lookup, salted_join
 from basketcover.runtime import materialize
 
 
@@ -46,11 +46,15 @@ def attach(
 ) -> DataFrame:
     """Join materialized ``facts``, whose first column is ``key`` or else ``doc_key``, to ``rows``.
 
-    The other columns of ``facts`` replace input columns of the same name.
+    The other columns of ``facts`` replace input columns of the same name. One named ``listings`` is
+    not added: it tells how many rows have each key, which spares counting them to salt the join.
     """
-    name, (_, *added) = private_name(), facts.columns
-    keyed = rows.withColumn(name, doc_key() if key is None else key).drop(*added)
-    return keyed.join(broadcast_if_small(facts.toDF(name, *added)), name, how).drop(name)
+    name = private_name()
+    facts = facts.withColumnRenamed(facts.columns[0], name)
+    sizes = facts.selectExpr(name, "listings AS size") if "listings" in facts.columns else None
+    facts = facts.drop("listings")
+    keyed = rows.withColumn(name, doc_key() if key is None else key).drop(*facts.columns[1:])
+    return join_lookup(keyed, facts, [name], how, sizes, BY_PARTITION).drop(name)
 
 
 def elect_keepers(members: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -74,9 +78,9 @@ def elect_keepers(members: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def keep_elected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One row of ``docs`` for each document that ``elect_keepers`` let stay."""
-    exceptions = materialize(verdicts.where("NOT kept OR listings > 1").select("doc_key", "kept"))
-    single = attach(docs, exceptions.select("doc_key"), "left_anti")
-    relisted = exceptions.where("kept").select("doc_key")
+    exceptions = materialize(verdicts.where("NOT kept OR listings > 1"))
+    single = attach(docs, exceptions.select("doc_key", "listings"), "left_anti")
+    relisted = exceptions.where("kept").select("doc_key", "listings")
     if relisted.isEmpty():
         return single
     listings = attach(docs, relisted, "left_semi").select(doc_key(), F.struct("*").alias("row"))

@@ -116,7 +116,10 @@ def mark_similar_vectors(
     )
     lowest = labelled.groupBy("component").agg(F.min("lowest_id").alias("component_id"))
     facts = join_lookup(labelled, materialize(lowest), ["component"]).selectExpr(
-        "content", "zeroifnull(n_links) + copies - 1 AS n_links", "component_id"
+        "content",
+        "copies AS listings",
+        "zeroifnull(n_links) + copies - 1 AS n_links",
+        "component_id",
     )
     return (
         attach(vectors, materialize(facts), key=_content())

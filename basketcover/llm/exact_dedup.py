@@ -38,8 +38,7 @@ def mark_exact_duplicates(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> Da
     with the same id and text all count in ``group_size`` and share one verdict. Other columns pass
     through unless a result column replaces them. An empty table gives an empty result.
     """
-    verdicts = _verdicts(docs, block_chars).select("doc_key", "keep_id", "group_size", "kept")
-    return attach(docs, materialize(verdicts))
+    return attach(docs, materialize(_verdicts(docs, block_chars).drop("level", "name")))
 
 
 def drop_exact_duplicates(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:

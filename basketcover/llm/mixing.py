@@ -80,6 +80,7 @@ def fit_mix(docs: DataFrame, model: DomainModel, recipe: Recipe) -> Mix:
     draw = F.pmod(F.xxhash64(*fields), F.lit(1 << 52)) / (1 << 52)
     facts = rated.select(
         F.struct(*fields).alias("key"),
+        "listings",
         F.expr("n_tokens div listings AS n_tokens"),
         F.map_from_arrays(F.lit(model.domains).cast("array<string>"), "posterior").alias("domains"),
         "rate",
@@ -103,7 +104,7 @@ def mark_rates(docs: DataFrame, mix: Mix) -> DataFrame:
 def draw_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """Each unchanged row of the fitted ``docs`` as often as ``mark_rates`` says."""
     copies = private_name()
-    drawn = mix.rates.where("copies > 0").select("key", F.col("copies").alias(copies))
+    drawn = mix.rates.where("copies > 0").selectExpr("key", "listings", f"copies AS {copies}")
     repeats = F.explode(F.sequence(F.lit(1), copies))
     return attach(docs, drawn, "inner", _mix_key()).withColumn(copies, repeats).drop(copies)
 

@@ -52,8 +52,8 @@ def mark_near_duplicates(
     through unless a result column replaces them. An empty table gives an empty result.
     """
     verdicts = _verdicts(docs, shingle_words, max_distance)
-    facts = verdicts.selectExpr("doc_key", "fingerprint", "keep_id AS component_id", "kept")
-    return attach(docs, materialize(facts))
+    found = ["fingerprint", "keep_id AS component_id", "kept"]
+    return attach(docs, materialize(verdicts.selectExpr("doc_key", "listings", *found)))
 
 
 def drop_near_duplicates(

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from basketcover.llm.documents import with_fields
 from basketcover.llm.grammar import HARM, INSULT, WORD, WORD_SYMBOLS, abuse_grammar
-from basketcover.runtime import materialize, spread
+from basketcover.runtime import materialize
 
 MAX_EXAMPLES = 50_000
 MAX_LEXICON = 20_000
@@ -86,7 +86,7 @@ def fit_toxicity(
         .limit(max_examples)
     )
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").dropna()
-    labelled = spread(texts.join(F.broadcast(chosen), "doc_id"), ["doc_id"])
+    labelled = texts.join(F.broadcast(chosen), "doc_id")
     examples = materialize(labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")))
     if examples.select("toxic").distinct().count() < 2:
         return ToxicityModel({})
