@@ -53,14 +53,25 @@ def shared_groups(
     )
     members = join_lookup(memberships, products, ["product_id"]).select("group_id", "code")
     widths = Slices(members, ["group_id"], PAIRING_ROWS.of(members))
-    counts = _narrow_counts(widths.small_groups(members))
-    if widths.needed:
-        wide = _number_widest_first(widths.large_groups(members))
-        described = materialize(products.join(_signatures(wide), "code"))
-        proposed = _wide_candidates(
-            wide, widths, min_shared, prune_products(described), prune_partners(described)
-        )
-        counts = _add_wide_counts(counts.unionByName(proposed), wide, products)
+    companions = _narrow_companions(widths.small_groups(members))
+    wide = widths.needed and _WideGroups(
+        widths.large_groups(members), widths, products, min_shared, prune_products, prune_partners
+    )
+
+    def count(place: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        rows = place(companions)
+        if wide:
+            rows = rows.unionByName(wide.propose(place(wide.proposers)))
+        listed = rows.selectExpr("explode(lows) AS low", "high", "shared")
+        counted = listed.groupBy("low", "high").agg(F.sum("shared").alias("shared"))
+        return wide.complete(counted) if wide else counted
+
+    # The rows of a very common product are not brought together. Its few commoner companions are
+    # counted where the groups lie.
+    is_common = F.col("high") < _first_code(F.lit(TASK_ROWS.of(members)))
+    counts = count(lambda rows: spread(rows.where(~is_common), ["high"])).union(
+        count(lambda rows: rows.where(is_common))
+    )
     pairs = counts.where(F.col("shared") >= min_shared).selectExpr(
         "stack(2, low, high, high, low) AS (code, partner)", "shared"
     )
@@ -76,29 +87,17 @@ def _sizes(products: DataFrame, key: str) -> DataFrame:
     return products.select(F.col("code").alias(key), "size")
 
 
-def _narrow_counts(members: DataFrame) -> DataFrame:
-    """Each pair as ``low`` and ``high`` code with its ``shared`` narrow groups.
-
-    The rows of a very common product are not brought together. Its few commoner companions are
-    counted where the groups lie.
-    """
-    companions = (
+def _narrow_companions(members: DataFrame) -> DataFrame:
+    """Each member as ``high``, with the lower codes in its group as ``lows``."""
+    return (
         spread(members, ["group_id"])
         .groupBy("group_id")
         .agg(F.sort_array(F.collect_list("code")).alias("codes"))
         .selectExpr("codes", "posexplode(codes) AS (n_lower, high)")
         .where("n_lower > 0")
-        .selectExpr("slice(codes, 1, n_lower) AS lows", "high")
+        .selectExpr("high", "slice(codes, 1, n_lower) AS lows", "1 AS shared")
     )
 
-    def count(rows: DataFrame) -> DataFrame:
-        pairs = rows.selectExpr("explode(lows) AS low", "high")
-        return group_sizes(pairs, ["low", "high"], "shared")
-
-    is_common = F.col("high") < _first_code(F.lit(TASK_ROWS.of(members)))
-    gathered = spread(companions.where(~is_common), ["high"])
-    return count(gathered).union(count(companions.where(is_common)))
-
 
 def _number_widest_first(members: DataFrame) -> DataFrame:
     groups = group_sizes(members, ["group_id"]).selectExpr("group_id", "-size AS narrowness")
@@ -114,41 +113,61 @@ def _signatures(wide: DataFrame) -> DataFrame:
     )
 
 
-def _wide_candidates(
-    wide: DataFrame, widths: Slices, min_shared: int, products: DataFrame, partners: DataFrame
-) -> DataFrame:
-    """The pairs that could reach ``min_shared`` through wide groups alone.
+class _WideGroups:
+    """The pairs that could reach ``min_shared`` through wide groups alone, and their bitmaps.
 
     The narrowest group that such a pair shares has ``min_shared - 1`` wider ones before it, so
     every product can skip that many of its widest groups (prefix filtering).
     """
-    if min_shared > 1:
-        widest = top_rows(wide, ["group_no"], min_shared - 1, ["code"])
-        wide = wide.join(widest, ["code", "group_no"], "left_anti")
-    left = wide.join(products, "code", "left_semi").select("group_id", "code")
-    right = wide.join(partners, "code", "left_semi").selectExpr("group_id", "code AS partner")
-    keys = ["group_id", "slice"]
-    return (
-        spread(widths.deal(left, "code", "slice"), keys)
-        .join(widths.copy(right, "slice"), keys)
-        .where("code != partner")
-        .selectExpr("least(code, partner) AS low", "greatest(code, partner) AS high")
-        .withColumn("shared", F.lit(0))
-    )
 
+    def __init__(
+        self,
+        members: DataFrame,
+        widths: Slices,
+        products: DataFrame,
+        min_shared: int,
+        prune_products: Pruning,
+        prune_partners: Pruning,
+    ):
+        members, self._products = _number_widest_first(members), products
+        self._bitmaps = materialize(
+            members.groupBy("code", F.expr("group_no div 64 AS word")).agg(
+                F.expr("bit_or(shiftleft(1L, int(group_no % 64))) AS bits")
+            )
+        )
+        described = materialize(products.join(_signatures(members), "code"))
+        roles = (
+            prune_products(described)
+            .selectExpr("code", "true AS asks")
+            .join(prune_partners(described).selectExpr("code", "true AS answers"), "code", "full")
+        )
+        if min_shared > 1:
+            widest = top_rows(members, ["group_no"], min_shared - 1, ["code"])
+            members = members.join(widest, ["code", "group_no"], "left_anti")
+        self.proposers = materialize(members.join(roles, "code").withColumnRenamed("code", "high"))
+        self._slices = materialize(
+            widths.deal(self.proposers, "high", "slice")
+            .groupBy("group_id", "slice")
+            .agg(
+                F.expr("collect_list(IF(asks, high, NULL)) AS asking"),
+                F.expr("collect_list(IF(answers, high, NULL)) AS answering"),
+            )
+        )
 
-def _add_wide_counts(counts: DataFrame, wide: DataFrame, products: DataFrame) -> DataFrame:
-    """Each word of the rarer product's bitmap looks up the same word of the commoner one."""
-    bitmaps = materialize(
-        wide.groupBy("code", F.expr("group_no div 64 AS word")).agg(
-            F.expr("bit_or(shiftleft(1L, int(group_no % 64))) AS bits")
+    def propose(self, proposers: DataFrame) -> DataFrame:
+        """The candidates of some ``proposers``, in the form of companions that count for 0."""
+        wanted = "array_union(IF(asks, answering, array()), IF(answers, asking, array()))"
+        return join_lookup(proposers, self._slices, ["group_id"]).selectExpr(
+            "high", f"filter({wanted}, low -> low < high) AS lows", "0 AS shared"
+        )
+
+    def complete(self, counts: DataFrame) -> DataFrame:
+        """Add the shared wide groups: each word of the rarer bitmap looks up the commoner one's."""
+        highs = self._bitmaps.toDF("high", "word", "high_bits")
+        lows = self._bitmaps.toDF("low", "word", "low_bits")
+        words = join_lookup(counts, highs, ["high"], "left", _sizes(self._products, "high"))
+        return (
+            join_lookup(words.fillna({"word": -1}), lows, ["low", "word"], "left")
+            .groupBy("low", "high")
+            .agg(F.expr("max(shared) + zeroifnull(sum(bit_count(low_bits & high_bits))) AS shared"))
         )
-    )
-    pairs = counts.groupBy("low", "high").agg(F.sum("shared").alias("narrow"))
-    highs, lows = bitmaps.toDF("high", "word", "high_bits"), bitmaps.toDF("low", "word", "low_bits")
-    words = join_lookup(pairs, highs, ["high"], "left", _sizes(products, "high"))
-    return (
-        join_lookup(words.fillna({"word": -1}), lows, ["low", "word"], "left")
-        .groupBy("low", "high")
-        .agg(F.expr("max(narrow) + coalesce(sum(bit_count(low_bits & high_bits)), 0) AS shared"))
-    )
