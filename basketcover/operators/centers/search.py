@@ -8,16 +8,17 @@ spreads each covering over the cluster.
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketcover.functions.coverings import coverable
-from basketcover.functions.matrices import as_matrix
+from basketcover.functions.coverings import TABULATED_POINTS, coverable
+from basketcover.functions.matrices import SAFETY, as_matrix, take, traverse
 from basketcover.limits import SEARCH_ROWS
 from basketcover.operators.batches import Columns, map_groups
 from basketcover.operators.centers.guesses import GUESS_COLUMNS, Search, ball_factors
-from basketcover.operators.centers.tiled_search import search_in_tiles
+from basketcover.operators.centers.tiled_search import LONGEST, search_in_tiles
 from basketcover.operators.skew import Slices
 from basketcover.operators.spatial.locations import with_unit_weights
 
@@ -92,8 +93,14 @@ def _guess(searches: Mapping[int, Search], every_guess: bool, group: pa.Table) -
     from_zero = search.first_guess.is_zero(repeated, len(points) < search.prefix)
     radii, uncovered, centers = [0.0 if from_zero else gap / 2], [], []
     small, large = ball_factors(search.alpha)
+    spacing = 0.0
+    if not every_guess and np.count_nonzero(weights) > max(TABULATED_POINTS, search.prefix):
+        spacing = traverse(take(points, np.flatnonzero(weights)), search.prefix - 1).radii[-1]
     while True:
-        rows, covered = whole.cover(search.k, small * radii[-1], large * radii[-1])
+        # Large balls that hold no two of k + z + 1 well-spaced points are bound to fail.
+        balls = small * radii[-1], large * radii[-1]
+        hopeless = 2 * balls[1] * SAFETY < min(spacing, LONGEST)
+        rows, covered = ([], []) if hopeless else whole.cover(search.k, *balls)
         uncovered.append(int(weights.sum()) - sum(covered))
         centers.append(list(zip(ids[rows].tolist(), points[rows].tolist(), covered, strict=True)))
         if uncovered[-1] <= search.z:

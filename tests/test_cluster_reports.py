@@ -12,7 +12,9 @@ from basketcover.functions.coverings import BlockedPoints, TabulatedPoints
 from basketcover.functions.transport import cheapest_flows
 from basketcover.operators.centers import silhouettes
 from basketcover.operators.centers.capacities import assign_within_capacity
+from basketcover.operators.centers.guesses import Search
 from basketcover.operators.centers.layouts import closure_impact
+from basketcover.operators.centers.search import radius_guesses, solve
 from tests import naive
 from tests.support import clustered, lattice, point_frame, rows_of
 
@@ -27,6 +29,12 @@ def test_blocks_cover_like_the_distance_table(points):
         assert blocked.cover(6, radius, 3 * radius) == tabulated.cover(6, radius, 3 * radius)
 
 
+def test_skipping_hopeless_guesses_leaves_the_solution_of_a_large_set_alone(spark):
+    points, search = point_frame(spark, clustered(1500, 3)), Search(4, 5)
+    last = radius_guesses(points, search).orderBy("guess_no").tail(1)
+    assert solve(points, search).collect() == last
+
+
 @settings(deadline=None)
 @given(st.integers(0, 10**6), st.integers(1, 30), st.integers(1, 6))
 def test_prices_prove_the_flows_cheapest(seed, n_classes, n_centers):
