@@ -42,12 +42,12 @@ def store_transactions(
     )
     baskets = summarize_transactions(decoded.where(F.isnull("rejected")))
     transactions = write_new(baskets, f"{folder}/transactions")
-    rejected = decoded.where(F.isnotnull("rejected")).select("rejected.*")
+    set_aside = decoded.where(F.isnotnull("rejected")).select("rejected.*")
     report = ArchiveReport(
         transactions,
         n_lines=decoded.count(),
         n_used=transactions.agg(F.zeroifnull(F.sum("n_lines"))).first()[0],
-        n_quarantined=write_new(rejected, f"{folder}/quarantined").count(),
+        n_quarantined=write_new(set_aside, f"{folder}/quarantined").count(),
     )
     if report.n_lines != report.n_used + report.n_quarantined:
         raise ReconciliationError(f"used and quarantined lines do not add up: {report[1:]}")

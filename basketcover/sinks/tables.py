@@ -182,6 +182,7 @@ class LogTable(VersionedTable):
 
     Every ``fan_in``-th version also holds the rows of those since the last such one, and so on for
     each power of ``fan_in``. A read so lists a number of folders that grows with the logarithm.
+    Merged folders linger for readers under way, so read through ``read`` and not by the path.
     """
 
     fan_in = 16
