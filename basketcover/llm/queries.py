@@ -91,7 +91,8 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language posterior, its rate, and how often it is drawn into the mix."""
     docs = read_corpus_table(spark, data_dir, "documents")
     rated = mark_rates(docs, source_and_language_mix(docs))
-    return rated.select("doc_id", "source", "n_tokens", "domains", "rate", "copies")
+    domains = F.map_entries("domains").alias("domains")
+    return rated.select("doc_id", "source", "n_tokens", domains, "rate", "copies")
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

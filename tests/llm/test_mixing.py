@@ -36,7 +36,7 @@ def model(docs):
 def token_totals(rows, factor=lambda row: row.rate):
     totals = Counter()
     for row in rows:
-        for name, share in [(row.source, 1), *row.domains.items(), ("all", 1)]:
+        for name, share in [(row.source, 1), *dict(row.domains).items(), ("all", 1)]:
             totals[name] += share * row.n_tokens * factor(row)
     return totals
 
@@ -93,6 +93,6 @@ def test_tables_without_rows_tokens_or_labels(spark, rows):
 def test_query_flattens_the_shares(spark, sample_dir):
     rows = queries.mixing_rates(spark, sample_dir).collect()
     before, after = token_totals(rows, lambda row: 1), token_totals(rows)
-    for names in ({row.source for row in rows}, set(rows[0].domains)):
+    for names in ({row.source for row in rows}, dict(rows[0].domains)):
         unit = queries.RECIPE.token_share * before["all"] / sum(before[n] ** 0.5 for n in names)
         assert all(after[n] == pytest.approx(unit * before[n] ** 0.5, rel=0.02) for n in names)
