@@ -39,12 +39,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens:
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     by_word = _keeps_words_apart(json.loads(definition))
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    # A worker keeps a broadcast value between its tasks, and so the words that its encoder knows.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or _Encoder(shared.value, by_word)
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = _Encoder(shared.value["definition"], by_word)
+            encoder = shared.value["encoder"]
             sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
             for some in bounded_slices(sizes, SLICE_BYTES):
                 ids, offsets = encoder.encode(batch["text"][some])
