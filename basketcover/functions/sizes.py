@@ -1,16 +1,19 @@
-"""The bytes that values take up, as expressions."""
+"""The bytes that values take up, as SQL expressions."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 SLOT_BYTES = 8
 
 
-def row_bytes(rows: DataFrame) -> Column:
+def quoted(name: str) -> str:
+    """A column name as SQL."""
+    return f"`{name.replace('`', '``')}`"
+
+
+def row_bytes(rows: DataFrame) -> str:
     """A slot for every value in a row, plus the contents of its strings, arrays and maps."""
-    quoted = {f"`{field.name.replace('`', '``')}`": field.dataType for field in rows.schema}
-    return F.expr(" + ".join(_bytes(*column, depth=0) for column in quoted.items()))
+    return " + ".join(_bytes(quoted(field.name), field.dataType, depth=0) for field in rows.schema)
 
 
 def _bytes(value: str, kind: DataType, depth: int) -> str:
@@ -19,7 +22,8 @@ def _bytes(value: str, kind: DataType, depth: int) -> str:
         case StringType() | BinaryType():
             return f"{slot} + zeroifnull(octet_length({value}))"
         case StructType():
-            return " + ".join(_bytes(f"{value}.`{f.name}`", f.dataType, depth) for f in kind)
+            fields = {f"{value}.{quoted(field.name)}": field.dataType for field in kind}
+            return " + ".join(_bytes(*field, depth) for field in fields.items())
         case MapType():
             entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
             return _bytes(f"map_entries({value})", ArrayType(entry), depth)

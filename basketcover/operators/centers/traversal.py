@@ -43,7 +43,7 @@ NEAR_MISS = 0.9
 def traversal_slices(points: DataFrame, by: Sequence[str], least_rows: int = 1) -> Slices:
     """The slices that one task can traverse, sized in bytes but good for ``least_rows`` each."""
     limit = SHARE_BYTES.of(points)
-    cost = F.least(row_bytes(points.select(*POINT)), F.lit(limit / least_rows))
+    cost = F.least(F.expr(row_bytes(points.select(*POINT))), F.lit(limit / least_rows))
     return Slices(points, by, limit, cost)
 
 

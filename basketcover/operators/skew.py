@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketcover.functions.sizes import row_bytes
+from basketcover.functions.sizes import quoted, row_bytes
 from basketcover.limits import BROADCAST_BYTES, BROADCAST_ROWS, TASK_ROWS
 from basketcover.runtime import materialize, shuffle_width
 
@@ -21,7 +21,7 @@ BY_CONTENT, BY_PARTITION = "xxhash64(*)", "spark_partition_id()"
 
 
 def _is_small(rows: DataFrame) -> bool:
-    count, size = rows.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes(rows)))).collect()[0]
+    count, size = rows.selectExpr("count(*)", f"zeroifnull(sum({row_bytes(rows)}))").collect()[0]
     return count <= BROADCAST_ROWS.of(rows) and size <= BROADCAST_BYTES.of(rows)
 
 
@@ -37,9 +37,9 @@ def collect_if_small(rows: DataFrame) -> pa.Table | None:
     table have to be measured first.
     """
     limit = BROADCAST_ROWS.of(rows)
-    narrow = row_bytes(rows) * limit <= BROADCAST_BYTES.of(rows)
-    guarded = rows.select(F.when(narrow, F.struct(F.lit(True), "*")).alias("row")).select("row.*")
-    fetched = guarded.limit(limit + 1).toArrow()
+    narrow = f"{row_bytes(rows)} <= {BROADCAST_BYTES.of(rows) // limit}"
+    guarded = [f"IF({narrow}, {name}, NULL) AS {name}" for name in map(quoted, rows.columns)]
+    fetched = rows.selectExpr(f"IF({narrow}, true, NULL)", *guarded).limit(limit + 1).toArrow()
     if fetched.num_rows > limit or (fetched[0].null_count and not _is_small(rows)):
         return None
     return (rows.toArrow() if fetched[0].null_count else fetched.remove_column(0)).combine_chunks()
