@@ -39,8 +39,9 @@ def fit_domains(
 ) -> DomainModel:
     """Learn the column ``label`` from ``text``, on a sample of about ``max_examples`` rows.
 
-    Every domain has an equal claim to the sample, and priors count all rows. Rows with a null label
-    are ignored; without any others the model has no domains.
+    Every domain has an equal claim to the sample, which is the same for the same input splits.
+    Priors count all rows. Rows with a null label are ignored; without any others the model has no
+    domains.
     """
     examples = labelled.select(F.col(label).cast("string").alias("domain"), "text")
     sizes = examples.where("domain IS NOT NULL").groupBy("domain").count()
