@@ -4,8 +4,8 @@ A sequence has three capacities: tokens, documents, and attention cost, which is
 pieces' squared lengths. Pieces are placed longest first. Among the sequences in which a piece fits
 under all three, it takes the one whose weighted residual norm ends up smallest.
 
-Pieces are dealt at random into shards that are packed side by side. Every shard sees the same mix
-of lengths, so it packs about as tightly as the whole corpus would.
+The pieces' lengths are dealt at random into shards that are packed side by side. Every shard sees
+the same mix of them, so it packs about as tightly as the whole corpus would.
 """
 
 import math
@@ -14,13 +14,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketcover.errors import InvalidArgumentError, require_at_least
+from basketcover.llm.documents import private_name
 from basketcover.llm.tokens import token_pieces
 from basketcover.operators.batches import Columns, map_groups
+from basketcover.operators.skew import broadcast_if_small
 from basketcover.runtime import materialize
 
 SHARD_PIECES = 20_000
@@ -53,29 +54,27 @@ def pack_pieces(
 
     Only ``length`` is read, where null counts as 0; a piece that fits no sequence is an error.
     Repeated rows are packed like any others. Ties go to the earlier row and the older sequence, so
-    the packing follows the order and splits of the input. Other columns, such as ``ids``, travel
-    with their piece unless a result column replaces them. An empty table gives an empty result.
+    the packing follows the order and splits of the input. Other columns, such as ``ids``, pass
+    through unless a result column replaces them. An empty table gives an empty result.
     """
     require_at_least(1, shard_pieces=shard_pieces, capacity=min(capacity[:3]))
-    pieces = pieces.drop("sequence_id", "offset")
-    row = F.monotonically_increasing_id().alias("row")
-    numbered = materialize(pieces.select(row, "length", F.struct("*").alias("piece")))
+    row, pieces = private_name(), pieces.drop("sequence_id", "offset")
+    numbered = materialize(pieces.withColumn(row, F.monotonically_increasing_id()))
     count, longest = numbered.agg(F.count("*"), F.max("length")).first()
     if (longest or 0) > capacity.longest_piece:
         raise InvalidArgumentError(f"a piece of {longest} tokens does not fit {capacity}")
 
     def pack(shard: pa.Table) -> Iterator[Columns]:
-        order = pc.sort_indices(shard, [("length", "descending"), ("row", "ascending")]).to_numpy()
-        lengths, places = shard["length"].fill_null(0).to_numpy(), np.empty((2, len(order)), int)
-        places[:, order] = vector_best_fit(lengths[order], capacity)
+        shard = shard.sort_by([("length", "descending"), (row, "ascending")])
+        sequences, offsets = vector_best_fit(shard["length"].fill_null(0).to_numpy(), capacity)
         first_id = shard["shard"][0].as_py() << 32
-        yield {"piece": shard["piece"], "sequence_id": first_id + places[0], "offset": places[1]}
+        yield {row: shard[row], "sequence_id": first_id + sequences, "offset": offsets}
 
     shards = max(1, math.ceil(count / shard_pieces))
-    dealt = numbered.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)))
-    piece = numbered.select("piece").schema.toNullable().toDDL()
-    columns = [piece, "sequence_id bigint", "offset bigint"]
-    return map_groups(dealt, pack, columns, ["shard"]).select("piece.*", "sequence_id", "offset")
+    lengths = numbered.select(row, "length", F.pmod(F.xxhash64(row), F.lit(shards)).alias("shard"))
+    columns = [f"{row} bigint", "sequence_id bigint", "offset bigint"]
+    places = materialize(map_groups(lengths, pack, columns, ["shard"]).drop("shard"))
+    return numbered.join(broadcast_if_small(places), row).drop(row)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
