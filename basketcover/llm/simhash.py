@@ -34,7 +34,7 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 
 # A cell may spell out this many variants for each row that a task is meant to hold.
-VARIANTS_PER_TASK_ROW = 160
+VARIANTS_PER_TASK_ROW = 640
 DIVIDING_BITS = 8
 # Hashes or variants that are held at a time.
 CHUNK = 1 << 16
