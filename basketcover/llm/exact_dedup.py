@@ -21,6 +21,8 @@ BLOCK_CHARS = 2048
 
 # How often a value that alone would fill a task is expected to show in the probe for such values.
 PROBE_HITS = 100
+# So few hits may be chance.
+FEWEST_HITS = 3
 
 
 def normalised_text(text: str = "text") -> Column:
@@ -97,10 +99,15 @@ def _bucket() -> Column:
 
 
 def _crowded_buckets(probe: DataFrame, share: float) -> list[int]:
-    """The buckets too large for one task. They change where values are sorted, not their names."""
-    sizes = probe.groupBy(_bucket().alias("bucket")).count()
-    crowded = sizes.where(F.col("count") > share * TASK_ROWS.of(probe))
-    return [row.bucket for row in crowded.orderBy(F.desc("count")).limit(HOT_KEYS).collect()]
+    """The buckets that would overfill a task or give it twice its share of all values.
+
+    They change where values are sorted, not their names.
+    """
+    sizes = probe.select(_bucket().alias("bucket")).rollup("bucket").count()
+    largest = dict(sizes.orderBy(F.desc("count")).limit(HOT_KEYS + 1).collect())
+    even_share = largest.pop(None, 0) / shuffle_width(probe.sparkSession)
+    limit = min(share * TASK_ROWS.of(probe), max(FEWEST_HITS, 2 * even_share))
+    return [bucket for bucket, hits in largest.items() if hits > limit]
 
 
 def _name_values(values: DataFrame, crowded: list[int]) -> DataFrame:
