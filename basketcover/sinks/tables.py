@@ -228,9 +228,9 @@ class UpsertTable(VersionedTable):
     def write(self, version: int, rows: DataFrame) -> None:
         live = self._live_versions()
         if live and version % self.full_every == 0:
-            changes = rows.withColumn("version", F.lit(version))
-            everything = self.read_versions(live).unionByName(changes)
-            rows = self._latest_rows(everything).where(self.alive)
+            # Earlier deletions are dropped here, while a version always shows its own.
+            before = self.read().withColumn("version", F.lit(version - 1))
+            rows = self._latest_rows(before.unionByName(rows.withColumn("version", F.lit(version))))
         super().write(version, rows)
         self._retire(lambda older: older < min(live, default=0))
 
