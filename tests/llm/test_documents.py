@@ -1,8 +1,16 @@
+import re
+
+from pyspark.sql import functions as F
+
+from basketcover.limits import BROADCAST_ROWS
 from basketcover.llm.documents import attach, doc_key
 from basketcover.llm.exact_dedup import drop_exact_duplicates
+from basketcover.runtime import materialize, session_settings
+from basketcover.sinks.tables import write_new
 from tests.llm.corpus import assert_extras_pass_through, doc_frame, with_clashing_columns
 from tests.support import rows_of
 
+AUTO_BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
 RELISTED = [(1, "again")] * 100 + [(2, "again"), (None, "other")]
 
 
@@ -18,3 +26,12 @@ def test_facts_reach_every_listing_of_a_hot_document(spark, any_sizing):
 def test_one_listing_of_a_hot_document_stays(spark, any_sizing):
     remaining = drop_exact_duplicates(doc_frame(spark, RELISTED))
     assert rows_of(remaining, "doc_id", "text") == [(None, "other"), (1, "again")]
+
+
+def test_texts_that_are_not_wanted_stay_out_of_a_salted_join(spark, tmp_path, capsys):
+    docs = write_new(doc_frame(spark, RELISTED), f"{tmp_path}/docs")
+    facts = materialize(docs.groupBy(doc_key()).agg(F.count("*").alias("listings"), F.max("lang")))
+    with session_settings(spark, {BROADCAST_ROWS.setting: 1, AUTO_BROADCAST: -1}):
+        attach(docs, facts).drop("text").explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
