@@ -40,7 +40,7 @@ from basketcover.llm.suffixes import (
     pad,
     sort_distinct,
 )
-from basketcover.runtime import materialize, spread
+from basketcover.runtime import materialize, shuffle_width, spread
 
 WINDOW_BYTES = 200
 WINDOW_RANGE = range(8, 8193)
@@ -55,8 +55,8 @@ SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
 SPAN_COLUMNS = ["anonymous", "id", "digest", "start", "end"]
 
 # A parcel is a front-coded run or, without a header, spans that its sender has already settled.
-PARCEL_COLUMNS = "bucket bigint, header binary, body binary"
-PARCEL_SCHEMA = pa.schema({"bucket": pa.int64(), "header": pa.binary(), "body": pa.binary()})
+PARCEL_COLUMNS = "bucket int, header binary, body binary"
+PARCEL_SCHEMA = pa.schema({"bucket": pa.int32(), "header": pa.binary(), "body": pa.binary()})
 Parcel = tuple[int, bytes | None, bytes]
 
 
@@ -120,7 +120,9 @@ def repeated_spans(
         parcels = grouped.applyInArrow(_relay_step(shape, stride), PARCEL_COLUMNS)
 
     columns = ", ".join(f"{name} bigint" for name in SPAN_COLUMNS)
-    spans = spread(parcels, ["bucket"]).groupBy("bucket").applyInArrow(_merge_step(shape), columns)
+    # Buckets are of one size, so dealing them out in turn is more even than hashing them.
+    dealt = parcels.repartitionById(shuffle_width(docs.sparkSession), "bucket")
+    spans = dealt.groupBy("bucket").applyInArrow(_merge_step(shape), columns)
     in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
     maximal = F.arrow_udf(_maximal_spans, SPANS_TYPE)(in_order).alias("removed_spans")
     return spans.groupBy(F.struct(*SPAN_COLUMNS[:3]).alias("doc_key")).agg(maximal)
