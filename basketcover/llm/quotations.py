@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcover.errors import require_at_least
-from basketcover.operators.skew import salted_join
+from basketcover.operators.skew import BY_PARTITION, group_sizes, join_lookup, salted_join
 from basketcover.runtime import materialize, union_all
 
 MIN_QUOTED_CHARS = 8
@@ -21,7 +21,8 @@ DEFAULT_ROLE = "user"
 QUOTE_MARKS = r"^[ \t>]*"
 # A line such as "On Monday, Ann wrote:" that introduces a quotation.
 ATTRIBUTION = r"(?md)^[^\n]{0,200}\b(?:wrote|writes|schrieb|a écrit ?|escribió):[ \t]*\n(?=\s*>)"
-SENTENCE_END = r"(?<=[.!?])\s+|\n\n"
+# White space other than a lone space, and the stretches between the ends of sentences.
+IRREGULAR_SPACE, SENTENCE = r"[\t-\r]\s*| \s+", "[^.!? ][^.!?]*"
 
 
 def thread_messages(messages: DataFrame, min_quoted_chars: int = MIN_QUOTED_CHARS) -> DataFrame:
@@ -38,14 +39,12 @@ def thread_messages(messages: DataFrame, min_quoted_chars: int = MIN_QUOTED_CHAR
     empty table gives an empty result.
     """
     rows = messages.select("message_id", "sent_at", "role", "text")
-    earliest = F.min(F.struct("sent_at", "role", "text")).alias("message")
-    named = rows.where("message_id IS NOT NULL").groupBy("message_id").agg(earliest)
-    parsed = materialize(_parse(named.select("message_id", "message.*")))
+    everything = materialize(_parse(rows))
+    parsed = _one_row_per_id(everything.where("message_id IS NOT NULL"))
     parents = materialize(_find_parents(parsed, min_quoted_chars))
-    placed = parsed.join(parents.drop("sent_at"), "message_id", "left").join(
-        _order_replies(parents), "message_id", "left"
-    )
-    return placed.unionByName(_parse(rows.where("message_id IS NULL")), True).selectExpr(
+    places = parents.drop("sent_at").join(_order_replies(parents), "message_id", "left")
+    placed = parsed.join(places, "message_id", "left")
+    return placed.unionByName(everything.where("message_id IS NULL"), True).selectExpr(
         "message_id",
         "parent_id",
         "coalesce(head_id, message_id) AS conversation_id",
@@ -85,11 +84,8 @@ def format_chats(
 def _parse(messages: DataFrame) -> DataFrame:
     """Reduce ``text`` to its unquoted part, and add all ``passages`` as depth, hash and length."""
 
-    def read_line(line: Column) -> Column:
-        marks = F.regexp_extract(line, QUOTE_MARKS, 0)
-        depth = F.length(marks) - F.length(F.replace(marks, F.lit(">")))
-        body = F.when(depth > 0, F.substr(line, F.length(marks) + 1)).otherwise(line)
-        return F.struct(depth.alias("depth"), F.rtrim(body).alias("body"))
+    def depth(line: Column) -> Column:
+        return F.length(F.translate(F.regexp_extract(line, QUOTE_MARKS, 0), " \t", ""))
 
     def read_passages(block: Column) -> Column:
         def describe(passage: Column) -> Column:
@@ -99,22 +95,25 @@ def _parse(messages: DataFrame) -> DataFrame:
                 F.length(passage).alias("chars"),
             )
 
-        sentences = F.split(F.lower(block["body"]), SENTENCE_END)
-        normalised = F.transform(sentences, lambda one: F.trim(F.regexp_replace(one, r"\s+", " ")))
-        return F.transform(F.array_distinct(F.array_remove(normalised, "")), describe)
+        paragraphs = F.replace(F.lower(block["body"]), F.lit("\n\n"), F.lit("."))
+        normalised = F.regexp_replace(paragraphs, IRREGULAR_SPACE, " ")
+        sentences = F.regexp_extract_all(normalised, F.lit(SENTENCE), 0)
+        return F.array_distinct(F.transform(sentences, lambda one: describe(F.rtrim(one))))
 
     text = F.replace(F.coalesce("text", F.lit("")), F.lit("\r\n"), F.lit("\n"))
-    lines = F.transform(F.split(F.regexp_replace(text, ATTRIBUTION, ""), "\n"), read_line)
-    starts = """filter(sequence(1, size(lines)),
-        n -> n = 1 OR lines[n - 1].depth != lines[n - 2].depth)"""
-    blocks = """transform(starts, (start, i) -> named_struct(
-        'depth', lines[start - 1].depth,
+    unattributed = F.regexp_replace(text, ATTRIBUTION, "")
+    text = F.when(F.col("text").contains(":"), unattributed).otherwise(text)
+    starts = "filter(sequence(0, size(lines) - 1), n -> n = 0 OR depths[n] != depths[n - 1])"
+    blocks = r"""transform(starts, (start, i) -> named_struct(
+        'depth', depths[start],
         'body', array_join(transform(
-            sequence(start, coalesce(get(starts, i + 1) - 1, size(lines))), n -> lines[n - 1].body
+            sequence(start, coalesce(get(starts, i + 1), size(lines)) - 1),
+            n -> rtrim(if(depths[n] > 0, trim(LEADING ' \t>' FROM lines[n]), lines[n]))
         ), '\n')))"""
     own = F.array_join(F.expr("filter(blocks, block -> block.depth = 0).body"), "\n")
     return (
-        messages.withColumn("lines", lines)
+        messages.withColumn("lines", F.split(text, "\n"))
+        .withColumn("depths", F.transform("lines", depth))
         .withColumn("starts", F.expr(starts))
         .withColumn("blocks", F.expr(blocks))
         .select(
@@ -127,6 +126,19 @@ def _parse(messages: DataFrame) -> DataFrame:
     )
 
 
+def _one_row_per_id(parsed: DataFrame) -> DataFrame:
+    """The earliest row of each message. Only the rows of ids that repeat are shuffled for that."""
+    sizes = materialize(group_sizes(parsed, ["message_id"]).where("size > 1"))
+    if sizes.isEmpty():
+        return parsed
+    single, repeated = (
+        join_lookup(parsed, sizes, ["message_id"], how, sizes, BY_PARTITION)
+        for how in ("left_anti", "left_semi")
+    )
+    earliest = repeated.groupBy("message_id").agg(F.min(F.struct("*")).alias("row"))
+    return materialize(single.union(earliest.select("row.*")))
+
+
 def _find_parents(parsed: DataFrame, min_quoted_chars: int) -> DataFrame:
     """``message_id``, ``sent_at`` and ``parent_id`` of the replies.
 
