@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,8 +45,9 @@ from basketcover.runtime import materialize, shuffle_width, spread
 
 WINDOW_BYTES = 200
 WINDOW_RANGE = range(8, 8193)
-BUCKET_SUFFIXES = 1 << 17
-FAN_OUT = 1024
+BUCKET_SUFFIXES = 1 << 16
+FAN_OUT = 2048
+SLICE_BYTES = 2 << 20
 
 # How often a seed that alone would fill a bucket is expected to show in the census of seeds.
 CENSUS_HITS = 256
@@ -133,8 +135,7 @@ def _plan_layout(texts: DataFrame, shape: Shape, bucket_suffixes: int) -> _Layou
     chance = min(1.0, CENSUS_HITS / bucket_suffixes)
 
     def census(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets, keys = _unpack(batch)
+        for data, offsets, keys in _unpack(batches):
             random = np.random.default_rng(zlib.crc32(keys))
             routes = (facts[:, ROUTE] for _, facts in choose_seeds(data, offsets, keys, shape))
             if drawn := [some[random.random(len(some)) < chance] for some in routes]:
@@ -149,9 +150,13 @@ def _plan_layout(texts: DataFrame, shape: Shape, bucket_suffixes: int) -> _Layou
     return _Layout(shape, bucket_suffixes // 2, buckets, shared)
 
 
-def _unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    keys = np.column_stack([batch[name].to_numpy() for name in SPAN_COLUMNS[:3]])
-    return *text_bytes(batch["text"]), keys
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """A few texts at a time: their bytes, the offsets between them and their keys."""
+    for batch in batches:
+        keys = np.column_stack([batch[name].to_numpy() for name in SPAN_COLUMNS[:3]])
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        for some in bounded_slices(sizes, SLICE_BYTES):
+            yield *text_bytes(batch["text"][some]), keys[some]
 
 
 def _send_runs(
@@ -160,8 +165,7 @@ def _send_runs(
     shape = layout.shape
 
     def at_seeds() -> Iterator[Suffixes]:
-        for batch in batches:
-            data, offsets, keys = _unpack(batch)
+        for data, offsets, keys in _unpack(batches):
             padded = pad(data, shape)
             for starts, facts in choose_seeds(data, offsets, keys, shape):
                 yield cut_out(padded, starts, facts, shape)
