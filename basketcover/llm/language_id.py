@@ -1,8 +1,8 @@
 """Language identification by cross-parsing entropy (Ziv and Merhav 1993).
 
-Each language is a suffix automaton of some of its labelled text. A text is cut greedily into the
-longest phrases that the automaton knows. The phrases per byte, times the logarithm of the reference
-length, estimate the cross entropy, and the language with the lowest one wins.
+Each language is a suffix automaton of a sample of its labelled text. A text is cut greedily into
+the longest phrases that the automaton knows. The phrases per byte, times the logarithm of the
+sample length, estimate the cross entropy, and the language with the lowest one wins.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,6 +20,7 @@ from basketcover.llm.buffers import bounded_slices, enumerate_counts, text_bytes
 from basketcover.llm.documents import with_fields
 from basketcover.operators.batches import Columns, map_groups
 from basketcover.operators.ranking import top_rows
+from basketcover.operators.skew import group_sizes, join_lookup
 from basketcover.runtime import materialize
 
 UNDETERMINED = "und"
@@ -41,7 +42,7 @@ class LanguageModel(NamedTuple):
     """A language's suffix automaton as rows of state, byte and next state; 0 is the start."""
 
     lang: str
-    reference_bytes: int
+    sample_bytes: int
     edges: np.ndarray
 
 
@@ -58,9 +59,9 @@ def fit_languages(
     start = F.pmod(F.xxhash64("text"), starts).cast("int") + 1
     excerpt = F.substring("text", start, excerpt_chars)
     stretches = labelled.where("lang IS NOT NULL").select("lang", excerpt.alias("excerpt"))
-    usable = stretches.where(F.col("excerpt").rlike(r"\p{L}")).distinct()
-    drawn = top_rows(usable, [F.xxhash64("excerpt"), "excerpt"], excerpts, ["lang"])
-    columns = ["reference_bytes bigint", "edges binary"]
+    sizes = materialize(group_sizes(stretches, ["lang"]))
+    drawn = _draw(stretches.where(F.col("excerpt").rlike(r"\p{L}")), sizes, excerpts)
+    columns = ["sample_bytes bigint", "edges binary"]
     automata = materialize(map_groups(drawn, _build_automaton, columns, ["lang"]))
     if (automata.agg(F.sum(F.length("edges"))).first()[0] or 0) > MAX_MODEL_BYTES:
         raise InvalidArgumentError("the automata are too large to broadcast; use fewer excerpts")
@@ -70,6 +71,23 @@ def fit_languages(
     ]
 
 
+def _draw(stretches: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
+    """Each language's ``count`` distinct excerpts with the lowest hash.
+
+    Only those under a bar are shuffled. It is raised if that leaves a language with too few.
+    """
+    lot = F.pmod(F.xxhash64("excerpt"), F.lit(1 << 52)) / (1 << 52)
+    lots = join_lookup(stretches.withColumn("lot", lot), sizes, ["lang"], sizes=sizes)
+    expected = 2 * count
+    while True:
+        under_bar = lots.where(F.col("lot") * F.col("size") < expected).distinct()
+        drawn = materialize(top_rows(under_bar, ["lot", "excerpt"], count, ["lang"]))
+        complete = drawn.where(F.col("rank") == count)
+        if sizes.where(F.col("size") > expected).join(complete, "lang", "left_anti").isEmpty():
+            return drawn
+        expected *= 16
+
+
 def identify_languages(docs: DataFrame, models: Sequence[LanguageModel]) -> DataFrame:
     """Every row of ``docs`` with ``lang_pred``, its ``score`` and ``cross_entropy`` per byte.
 
@@ -100,11 +118,11 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _build_automaton(excerpts: pa.Table) -> Iterator[Columns]:
     joined = " ".join(excerpts.sort_by("rank")["excerpt"].to_pylist())
-    reference = _letters(pa.array([f" {joined} "]))[0].tobytes()
-    yield {"reference_bytes": [len(reference)], "edges": [suffix_automaton(reference).tobytes()]}
+    sample = _letters(pa.array([f" {joined} "]))[0].tobytes()
+    yield {"sample_bytes": [len(sample)], "edges": [suffix_automaton(sample).tobytes()]}
 
 
-def suffix_automaton(reference: bytes) -> np.ndarray:
+def suffix_automaton(sample: bytes) -> np.ndarray:
     """The edges of the automaton whose paths spell the substrings (Blumer et al. 1985)."""
     moves, links, depths, last = [{}], [-1], [0], 0
 
@@ -114,7 +132,7 @@ def suffix_automaton(reference: bytes) -> np.ndarray:
         depths.append(depth)
         return len(moves) - 1
 
-    for byte in reference:
+    for byte in sample:
         state, last = last, add_state({}, 0, depths[last] + 1)
         while state >= 0 and byte not in moves[state]:
             moves[state][byte] = last
@@ -184,7 +202,7 @@ def _identify(texts: pa.Array, models: Sequence[LanguageModel]) -> pa.Array:
         for owners, _, lanes in blocks:
             own += np.bincount(owners, parser.count_phrases(lanes), count)
 
-    phrase_bits = np.log2([model.reference_bytes for model in models] or [2])
+    phrase_bits = np.log2([model.sample_bytes for model in models] or [2])
     bits = phrases * phrase_bits[:, None]
     score = 1 / np.exp((bits.min(axis=0) - bits) / phrase_bits.mean()).sum(axis=0)
     has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)

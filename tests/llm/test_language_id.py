@@ -28,19 +28,19 @@ from tests.support import rows_of
 SYLLABLES = {"aa": ("ab", "cd", "ef"), "bb": ("ba", "dc", "fe"), "cc": ("да", "ни", "語")}
 
 
-def greedy_phrases(text, reference):
+def greedy_phrases(text, sample):
     phrases = 0
     while text:
-        longest = max(length for length in range(len(text) + 1) if text[:length] in reference)
+        longest = max(length for length in range(len(text) + 1) if text[:length] in sample)
         text, phrases = text[max(longest, 1) :], phrases + 1
     return phrases
 
 
 @given(st.text("abc", min_size=1, max_size=300), st.text("abcd", max_size=60))
-def test_phrases_are_the_longest_matches(reference, text):
+def test_phrases_are_the_longest_matches(sample, text):
     lane = np.array([*text.encode(), FILLER, FILLER], np.uint8)[:, None]
-    parser = CrossParser(suffix_automaton(reference.encode()))
-    assert parser.count_phrases(lane).tolist() == [greedy_phrases(text, reference)]
+    parser = CrossParser(suffix_automaton(sample.encode()))
+    assert parser.count_phrases(lane).tolist() == [greedy_phrases(text, sample)]
 
 
 def test_whole_texts_decide_even_against_a_larger_sample(spark):
@@ -53,6 +53,14 @@ def test_whole_texts_decide_even_against_a_larger_sample(spark):
     assert found == list(enumerate(["aa", "bb", "cc", "bb"]))
 
 
+def test_the_sample_is_bounded_and_not_used_up_by_copies(spark):
+    texts = [prose(50, n) for n in range(40)]
+    plain, crowded = (doc_frame(spark, texts + texts[:1] * n) for n in (0, 3_000))
+    (model,), (same,) = (fit_languages(docs, 10, excerpt_chars=30) for docs in (plain, crowded))
+    assert 10 * 25 < model.sample_bytes < 10 * 45
+    assert np.array_equal(model.edges, same.edges)
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = doc_frame(spark, [(1, "same words", "zz"), (2, "same words", "yy")])
     found = identify_languages(docs, fit_languages(docs))
