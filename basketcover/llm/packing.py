@@ -21,7 +21,6 @@ from basketcover.errors import InvalidArgumentError, require_at_least
 from basketcover.llm.documents import private_name
 from basketcover.llm.tokens import token_pieces
 from basketcover.operators.batches import Columns, map_groups
-from basketcover.operators.skew import broadcast_if_small
 from basketcover.runtime import materialize
 
 SHARD_PIECES = 20_000
@@ -74,7 +73,7 @@ def pack_pieces(
     lengths = numbered.select(row, "length", F.pmod(F.xxhash64(row), F.lit(shards)).alias("shard"))
     columns = [f"{row} bigint", "sequence_id bigint", "offset bigint"]
     places = materialize(map_groups(lengths, pack, columns, ["shard"]).drop("shard"))
-    return numbered.join(broadcast_if_small(places), row).drop(row)
+    return numbered.join(places, row).drop(row)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
