@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
+# A size estimate of more bits than this says nothing any more about the table.
+ESTIMATE_BITS = 512
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -78,7 +81,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return _without_runaway_estimate(rows.checkpoint())
+
+
+def _without_runaway_estimate(stored: DataFrame) -> DataFrame:
+    """A checkpoint inherits its plan's size estimate, and a join multiplies those of its sides.
+
+    So a loop that joins a table to something derived from it doubles the estimate's digits with
+    every pass, until planning takes longer than running. Such a table is declared anew.
+    """
+    spark, execution = stored.sparkSession, stored._jdf.queryExecution()
+    if execution.analyzed().stats().sizeInBytes().bit_length() <= ESTIMATE_BITS:
+        return stored
+    scan, schema = execution.toRdd(), stored._jdf.schema()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(scan, schema, False), spark)
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -110,3 +110,12 @@ def test_wide_rows_are_collected_only_within_the_bytes_of_a_broadcast(spark, val
         fitting, oversized = (spark.range(10).selectExpr(value.format(n)) for n in (100, 150))
         assert collect_if_small(fitting).num_rows == 10
         assert collect_if_small(oversized) is None
+
+
+def test_size_estimates_stay_bounded_in_a_long_loop_of_joins(spark):
+    rows = runtime.materialize(spark.range(5))
+    for _ in range(30):
+        rows = runtime.materialize(rows.join(rows.toDF("id"), "id"))
+        estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        assert estimate.bit_length() <= runtime.ESTIMATE_BITS
+    assert rows_of(rows) == [(number,) for number in range(5)]
