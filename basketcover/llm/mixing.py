@@ -5,13 +5,14 @@ is how often it is expected in the mix. The rates are fitted by projected gradie
 the expected tokens of every source and domain meet their targets in the least-squares sense.
 
 Documents with the same memberships have the same gradient, so the descent runs on a table of their
-distinct profiles, with one distributed sum per step. Only DataFrame functions touch the data.
+distinct profiles. The sources are a table too, so there may be any number of them; a step collects
+just one number per domain. Only DataFrame functions touch the data.
 """
 
 import logging
 import math
 from collections.abc import Mapping
-from itertools import product
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -22,15 +23,15 @@ from basketcover.errors import require_at_least, require_positive
 from basketcover.llm.documents import attach, doc_key, private_name
 from basketcover.llm.domains import DomainModel, classify
 from basketcover.operators.skew import join_lookup
-from basketcover.runtime import materialize
+from basketcover.runtime import materialize, small_frame
 
 logger = logging.getLogger(__name__)
 
-# The largest sources get a target each; all smaller ones share one with the null source.
-MAX_SOURCES = 1_000
 POSTERIOR_DECIMALS = 3
 # The descent ends when a step moves the rates by less than this, on average over the tokens.
 TOLERANCE = 5e-4
+# A blend of domains whose relative variance within the sources is below this cannot be steered.
+LEAST_VARIANCE = 1e-4
 
 
 class Recipe(NamedTuple):
@@ -49,10 +50,10 @@ class Recipe(NamedTuple):
 
 
 class Mix(NamedTuple):
-    """The rates, and ``(kind, name, present, target, expected)`` tokens per source and domain."""
+    """``totals`` has ``kind``, ``name`` and the ``present``, ``target`` and ``expected`` tokens."""
 
     rates: DataFrame
-    totals: list[tuple[str, str | None, float, float, float]]
+    totals: DataFrame
 
 
 def fit_mix(docs: DataFrame, model: DomainModel, recipe: Recipe) -> Mix:
@@ -67,16 +68,14 @@ def fit_mix(docs: DataFrame, model: DomainModel, recipe: Recipe) -> Mix:
     rounded = F.transform("posterior", lambda share: F.round(share, POSTERIOR_DECIMALS))
     members = materialize(classify(keyed, model, fields).withColumn("posterior", rounded))
 
-    sources = _named_sources(members, recipe)
-    number = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
-    members = members.withColumn("slot", F.zeroifnull(number).cast("int"))
+    # Wrapped, the null source is a join key like any other.
+    members = members.withColumn("origin", F.struct("source"))
     tokens = F.sum("n_tokens").alias("tokens")
-    profiles = materialize(members.groupBy("slot", "posterior").agg(tokens))
-    problem = _Problem(profiles, [None, *sources], model.domains)
-    targets = problem.targets(recipe)
-    rates, expected = problem.descend(targets, recipe)
+    profiles = materialize(members.groupBy("origin", "posterior").agg(tokens))
+    problem = _Problem(profiles, model.domains, recipe)
+    rates = problem.descend()
 
-    rated = join_lookup(members, rates.drop("tokens"), ["slot", "posterior"])
+    rated = join_lookup(members, rates.drop("tokens"), ["origin", "posterior"])
     draw = F.pmod(F.xxhash64(*fields), F.lit(1 << 52)) / (1 << 52)
     facts = rated.select(
         F.struct(*fields).alias("key"),
@@ -86,8 +85,7 @@ def fit_mix(docs: DataFrame, model: DomainModel, recipe: Recipe) -> Mix:
         "rate",
         F.floor(F.col("rate") + draw).alias("copies"),
     )
-    figures = np.column_stack([problem.present, targets, expected]).tolist()
-    return Mix(materialize(facts), [(*group, *own) for group, own in zip(problem.groups, figures)])
+    return Mix(materialize(facts), problem.totals(rates))
 
 
 def mark_rates(docs: DataFrame, mix: Mix) -> DataFrame:
@@ -113,80 +111,125 @@ def _mix_key() -> Column:
     return doc_key().withField("source", F.col("source").cast("string"))
 
 
-def _named_sources(members: DataFrame, recipe: Recipe) -> list[str]:
-    if isinstance(recipe.sources, Mapping):
-        return list(recipe.sources)
-    sizes = members.dropna(subset="source").groupBy("source").agg(F.sum("n_tokens").alias("size"))
-    largest = sizes.orderBy(F.desc("size"), "source").limit(MAX_SOURCES)
-    return [row.source for row in largest.collect()]
-
-
-def _shares(wanted: Mapping[str, float] | float, names: list, present: np.ndarray) -> np.ndarray:
-    if isinstance(wanted, Mapping):
-        weights = np.array([wanted.get(name, 0.0) for name in names], float)
+def _domain_shares(recipe: Recipe, domains: list[str], present: np.ndarray) -> np.ndarray:
+    if isinstance(recipe.domains, Mapping):
+        weights = np.array([recipe.domains.get(name, 0.0) for name in domains], float)
         require_at_least(0, weights=weights.min(initial=0))
     else:
-        weights = np.where(present > 0, present.clip(1e-9) ** wanted, 0.0)
+        weights = np.where(present > 0, present.clip(1e-9) ** recipe.domains, 0.0)
     return weights / (weights.sum() or 1.0)
 
 
+def _weigh_sources(sources: DataFrame, recipe: Recipe) -> DataFrame:
+    """Add each source's ``weight``, and a row for any that only the recipe names."""
+    if not isinstance(recipe.sources, Mapping):
+        weight = F.when(F.col("present") > 0, F.pow("present", float(recipe.sources)))
+        return sources.withColumn("weight", weight.otherwise(0.0))
+    require_at_least(0, weights=min(recipe.sources.values(), default=0))
+    weights = [({"source": name}, float(weight)) for name, weight in recipe.sources.items()]
+    columns = "origin struct<source: string>, weight double"
+    named = small_frame(sources.sparkSession, weights, columns)
+    return sources.join(named, "origin", "full").fillna(0, ["present", "weight"])
+
+
 class _Problem:
-    """Least squares over profiles, each with a source ``slot``, a ``posterior`` and ``tokens``."""
-
-    def __init__(self, profiles: DataFrame, sources: list[str | None], domains: list[str]):
-        self._profiles, self._sources, self._domains = profiles, sources, domains
-        self._posterior = [F.col("posterior")[number] for number in range(len(domains))]
-        self.groups = [*product(["source"], sources), *product(["domain"], domains)]
-        by_source = self._sums(profiles, F.col("tokens"), len(sources))
-        self.present = self._totals(by_source)
-
-        by_domain = profiles.drop("slot").selectExpr("*", "posexplode(posterior) AS (slot, share)")
-        overlaps = self._sums(by_domain, F.expr("tokens * share"), len(domains))[:, 1:]
-        sizes, crossed = by_source[:, 0], by_source[:, 1:]
-        self._gram = np.block([[np.diag(sizes), crossed], [crossed.T, overlaps]])
-
-    def _sums(self, rows: DataFrame, value: Column, n_slots: int, *more: Column) -> np.ndarray:
-        """Per slot: the sum of ``value``, its part in each domain, and the sums of ``more``."""
-        terms = [value, *(value * share for share in self._posterior), *more]
-        sums = np.zeros((n_slots, len(terms)))
-        for slot, *totals in rows.groupBy("slot").agg(*map(F.sum, terms)).collect():
-            sums[slot] = totals
-        return sums
-
-    @staticmethod
-    def _totals(by_source: np.ndarray) -> np.ndarray:
-        return np.concatenate([by_source[:, 0], by_source[:, 1:].sum(axis=0)])
-
-    def targets(self, recipe: Recipe) -> np.ndarray:
-        by_source, by_domain = np.split(self.present, [len(self._sources)])
-        shares = [
-            _shares(recipe.sources, self._sources, by_source),
-            _shares(recipe.domains, self._domains, by_domain),
-        ]
-        return recipe.token_share * by_source.sum() * np.concatenate(shares)
-
-    def descend(self, targets: np.ndarray, recipe: Recipe) -> tuple[DataFrame, np.ndarray]:
-        """The profiles with their ``rate``, and the expected totals.
-
-        Residuals are weighed by the inverse of the memberships' Gram matrix. That makes the step
-        length 1 safe, and one step exact as long as no rate meets a bound.
+    """Least squares over profiles, each with an ``origin``, a ``posterior`` and ``tokens``.
+
+    Residuals are weighed by the inverse of the memberships' Gram matrix. That makes the step length
+    1 safe, and one step exact as long as no rate meets a bound. Sources do not overlap, so they can
+    be eliminated from that matrix, which leaves two kinds of residual. A source's *excess* is how
+    far its mean rate lies above its goal. The *tilt* is what the domains gain from unequal rates
+    within the sources, through each profile's ``offset`` from the usual posterior of its source.
+    """
+
+    def __init__(self, profiles: DataFrame, domains: list[str], recipe: Recipe):
+        self._domains, self._recipe = domains, recipe
+        usual = self._per_domain("sum(tokens * posterior[{n}]) / greatest(sum(tokens), 1)")
+        sources = profiles.groupBy("origin").agg(
+            F.count("*").alias("size"), F.sum("tokens").alias("present"), usual.alias("usual")
+        )
+        sources = materialize(_weigh_sources(sources, recipe))
+        self._tokens, all_weight, usable_weight, self._present, implied = sources.agg(
+            F.expr("zeroifnull(sum(present))"),
+            F.expr("zeroifnull(sum(weight))"),
+            F.expr("zeroifnull(sum(weight) FILTER (WHERE present > 0))"),
+            self._per_domain("sum(present * usual[{n}])"),
+            self._per_domain("sum(weight * usual[{n}])"),
+        ).first()
+
+        budget = recipe.token_share * self._tokens
+        shares = _domain_shares(recipe, domains, np.array(self._present))
+        per_weight = budget / (all_weight or 1.0)
+        self._sources = sources.withColumn("target", F.col("weight") * per_weight)
+        self._targets = budget * shares
+        self._wanted_tilt = per_weight * (usable_weight * shares - np.array(implied))
+
+        placed = self._with_source(profiles, self._sources).selectExpr(
+            *profiles.columns,
+            "zip_with(posterior, usual, (own, mean) -> own - mean) AS offset",
+            "target / greatest(present, 1) AS goal",
+        )
+        self._profiles = materialize(placed)
+
+    def _per_domain(self, aggregate: str) -> Column:
+        values = (F.expr(aggregate.format(n=number)) for number in range(len(self._domains)))
+        return F.array(*map(F.zeroifnull, values)).cast("array<double>")
+
+    def _with_source(self, profiles: DataFrame, facts: DataFrame) -> DataFrame:
+        return join_lookup(profiles, facts, ["origin"], sizes=self._sources)
+
+    def _tilt_metric(self) -> np.ndarray:
+        """The pseudo-inverse of the posteriors' scatter within the sources."""
+        scatter = np.zeros((len(self._domains),) * 2)
+        entries = self._profiles.selectExpr("*", "posexplode(offset) AS (domain, own)")
+        products = self._per_domain("sum(tokens * own * offset[{n}])")
+        for domain, row in entries.groupBy("domain").agg(products).collect():
+            scatter[domain] = row
+        scale = 1 / np.sqrt(np.maximum(self._present, 1))
+        variances, blends = np.linalg.eigh(scatter * np.outer(scale, scale))
+        steerable = variances > LEAST_VARIANCE
+        blends = blends[:, steerable] * scale[:, None]
+        return blends / variances[steerable] @ blends.T
+
+    def descend(self) -> DataFrame:
+        """The profiles with their ``rate``.
+
+        Each gradient is taken ``ahead`` of the rates, by their momentum (Beck and Teboulle 2009).
         """
-        scale = 1 / np.sqrt(self._gram.diagonal().clip(1))
-        whitened = np.linalg.pinv(self._gram * np.outer(scale, scale), rcond=1e-4, hermitian=True)
-        metric = whitened * np.outer(scale, scale)
-        n_sources, start = len(self._sources), min(recipe.token_share, recipe.max_rate)
-        all_tokens = max(1.0, self.present[:n_sources].sum())
-        rates = self._profiles.withColumn("rate", F.lit(float(start)))
-        expected, moved = start * self.present, math.inf
-        while moved > TOLERANCE * start:
-            pulls = (metric @ (expected - targets)).tolist()
-            by_domain = (pull * share for pull, share in zip(pulls[n_sources:], self._posterior))
-            gradient = sum(by_domain, F.lit(pulls[:n_sources])[F.col("slot")])
-            nonnegative = F.greatest(F.col("rate") - gradient, F.lit(0.0))
-            rate = F.least(nonnegative, F.lit(recipe.max_rate))
-            rates = materialize(rates.withColumns({"step": rate - F.col("rate"), "rate": rate}))
-            movement = F.expr("tokens * step * step")
-            sums = self._sums(rates, F.expr("tokens * rate"), n_sources, movement)
-            expected, moved = self._totals(sums[:, :-1]), math.sqrt(sums[:, -1].sum() / all_tokens)
-        logger.info("the mix is within %.0f tokens of each target", abs(expected - targets).max())
-        return rates.drop("step"), expected
+        metric, max_rate = self._tilt_metric(), float(self._recipe.max_rate)
+        start = min(float(self._recipe.token_share), max_rate)
+        initial = {"rate": F.lit(start), "ahead": F.lit(start), "step": F.lit(start)}
+        state = self._profiles.withColumns(initial)
+        for steps in count():
+            residuals = materialize(
+                state.groupBy("origin").agg(
+                    F.expr("sum(tokens * (ahead - goal)) / greatest(sum(tokens), 1) AS excess"),
+                    F.expr("sum(tokens * step * step) AS movement"),
+                    self._per_domain("sum(tokens * ahead * offset[{n}])").alias("tilt"),
+                )
+            )
+            overall = F.expr("zeroifnull(sum(movement))"), self._per_domain("sum(tilt[{n}])")
+            movement, tilt = residuals.agg(*overall).first()
+            if movement <= self._tokens * (TOLERANCE * start) ** 2:
+                logger.info("the rates settled after %d steps", steps)
+                return state.select("origin", "posterior", "tokens", "rate")
+            pulls = (metric @ (np.array(tilt) - self._wanted_tilt)).tolist()
+            by_domain = (pull * F.col("offset")[number] for number, pull in enumerate(pulls))
+            unbounded = F.col("ahead") - sum(by_domain, F.col("excess"))
+            rate = F.least(F.greatest(unbounded, F.lit(0.0)), F.lit(max_rate))
+            ahead = rate + steps / (steps + 3) * (rate - F.col("rate"))
+            moved = {"rate": rate, "ahead": ahead, "step": rate - F.col("ahead")}
+            state = self._with_source(state, residuals.select("origin", "excess"))
+            state = materialize(state.withColumns(moved).drop("excess"))
+
+    def totals(self, rates: DataFrame) -> DataFrame:
+        """The present, target and expected tokens of each source and domain under ``rates``."""
+        drawn = rates.groupBy("origin").agg(F.expr("sum(tokens * rate) AS expected"))
+        sources = self._sources.join(drawn, "origin", "left").selectExpr(
+            "'source'", "origin.source", "double(present)", "target", "zeroifnull(expected)"
+        )
+        expected = rates.agg(self._per_domain("sum(tokens * rate * posterior[{n}])")).first()[0]
+        figures = zip(self._domains, self._present, self._targets.tolist(), expected)
+        columns = "kind string, name string, present double, target double, expected double"
+        domains = small_frame(rates.sparkSession, [("domain", *row) for row in figures], columns)
+        return domains.union(sources)

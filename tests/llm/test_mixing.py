@@ -69,10 +69,30 @@ def test_rates_stay_within_their_bounds(docs, model):
 
 def test_a_target_out_of_reach_is_approached_and_reported(docs, model):
     mix = fit_mix(docs, model, Recipe({"big": 1, "tiny": 1}, token_share=0.8, max_rate=1))
-    present, target, expected = next(total[2:] for total in mix.totals if total[1] == "tiny")
+    present, target, expected = mix.totals.where("name = 'tiny'").first()[2:]
     assert expected == pytest.approx(present) and expected < target / 2
 
 
+def test_each_of_thousands_of_sources_gets_its_own_target(spark, any_sizing):
+    sources = [None] * 1200 + [f"host{n}" for n in range(2400)]
+    hosts = doc_frame(spark, [(n, prose(1 + n % 7, n), None, s) for n, s in enumerate(sources)])
+    rows = mark_rates(hosts, fit_mix(hosts, fit_domains(hosts, "lang"), Recipe(0))).collect()
+    totals = token_totals(rows)
+    assert totals.pop("all") == pytest.approx(sum(row.n_tokens for row in rows))
+    assert totals == pytest.approx(dict.fromkeys(sources, totals[None]))
+
+
+def test_totals_add_up_the_rates_and_show_an_absent_source(docs, model):
+    mix = fit_mix(docs, model, Recipe({"big": 1, "gone": 1}, {"code": 1, "news": 1}))
+    totals = {row.name: row for row in mix.totals.collect()}
+    counted = token_totals(mark_rates(docs, mix).collect())
+    assert set(totals) == {"big", "small", "tiny", "gone", "code", "news"}
+    assert all(row.expected == pytest.approx(counted[name]) for name, row in totals.items())
+    assert totals["gone"][2:] == (0, totals["big"].target, 0)
+    assert totals["big"].expected == pytest.approx(totals["big"].target, rel=0.005)
+    assert totals["code"].expected == pytest.approx(totals["news"].expected, rel=0.005)
+
+
 def test_odd_rows(spark):
     odd = with_clashing_columns(doc_frame(spark, odd_rows()), "rate", "copies")
     mix = fit_mix(odd, fit_domains(odd, "lang"), Recipe(token_share=2))
