@@ -12,6 +12,8 @@ from collections import Counter
 from collections.abc import Callable
 from datetime import date
 from functools import partial
+from ipaddress import IPv6Address
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,14 +24,27 @@ from basketcover.llm.documents import private_name
 from basketcover.llm.feistel import permute, unpermute
 
 MIN_KEY_BYTES = 16
+HEX = "0123456789abcdef"
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
+# The English month names, which are also recognised by their first three letters.
+MONTHS = """
+    January February March April May June July August September October November December
+""".split()
+MONTH_NUMBERS = {form: n for n, name in enumerate(MONTHS, 1) for form in (name, name[:3])}
+MONTH = f"(?:{'|'.join(MONTH_NUMBERS)})"
+
 # The layouts of each kind of value. An earlier kind takes precedence.
 LAYOUTS = {
     "email": r"(?<![.%+-])[\w.%+-]{1,64}+@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24}",
     "iban": r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)",
     "ipv4": r"(?<![0-9]\.)(?:[0-9]{1,3}\.){3}[0-9]{1,3}",
-    "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}|(?:[0-9]{1,2}/){2}[0-9]{4}|(?:[0-9]{1,2}\.){2}[0-9]{4}",
+    "ipv6": r"[23Ff][0-9A-Fa-f]{3}(?:::?[0-9A-Fa-f]{1,4}){2,7}",
+    "date": (
+        r"[0-9]{4}(?:-[0-9]{2}-|/[0-9]{2}/)[0-9]{2}"
+        r"|(?:[0-9]{1,2}/){2}[0-9]{4}|(?:[0-9]{1,2}\.){2}[0-9]{4}"
+        rf"|[0-9]{{1,2}} {MONTH} [0-9]{{4}}|{MONTH} [0-9]{{1,2}},? [0-9]{{4}}"
+    ),
     "ssn": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
     "phone": (
         r"(?:\+1[ .-]?)?(?:\([0-9]{3}\)[^\w\n]{0,4}|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"
@@ -51,7 +66,8 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """Every row of ``docs`` with pseudonyms in its ``text``, and their number by kind in ``pii``.
 
     The kinds are those of ``LAYOUTS``. Cards and IBANs need right check digits, dates must exist,
-    and so on; what fails stays as it is. No value is its own pseudonym.
+    and so on; what fails stays as it is, but is searched for a valid value that it overlaps. No
+    value is its own pseudonym.
 
     Only ``text`` is read, in full, so repeated rows change alike. Null and empty texts stay as they
     are. Other columns pass through unless ``pii`` replaces one. An empty table stays empty.
@@ -60,7 +76,11 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def restore(docs: DataFrame, key: bytes) -> DataFrame:
-    """Undo ``pseudonymise``. A date that had no leading zeros may come back with them."""
+    """Undo ``pseudonymise``.
+
+    A date may come back with other leading zeros or with its month spelled out. A pseudonym is
+    misread if, by chance, it forms a valid value together with a number right beside it.
+    """
     return _rewrite(docs, key, unpermute)
 
 
@@ -81,18 +101,25 @@ def _rewrite(docs: DataFrame, key: bytes, cipher: Callable[..., int]) -> DataFra
 
 def _rewrite_text(text: str, shuffles: dict[str, Shuffle]) -> tuple[str | None, list]:
     """The new text, or None if nothing changed, and the counts by kind."""
-    counts = Counter()
-
-    def replace(match: re.Match) -> str:
-        kind = match.lastgroup
-        pseudonym = REWRITERS[kind](match[0], shuffles[kind])
-        if pseudonym is None:
-            return match[0]
-        counts[kind] += 1
-        return pseudonym
-
-    rewritten = CANDIDATE.sub(replace, text)
-    return rewritten if counts else None, sorted(counts.items())
+    counts, pieces, copied, position = Counter(), [], 0, 0
+    while match := CANDIDATE.search(text, position):
+        position = match.start() + 1
+        if valid := _longest_valid(match, shuffles):
+            match, pseudonym = valid
+            counts[match.lastgroup] += 1
+            pieces += [text[copied : match.start()], pseudonym]
+            copied = position = match.end()
+    return "".join([*pieces, text[copied:]]) if counts else None, sorted(counts.items())
+
+
+def _longest_valid(match: re.Match, shuffles: dict[str, Shuffle]) -> tuple[re.Match, str] | None:
+    """The match and its pseudonym, less any last groups that were only the words after a value."""
+    while match:
+        if pseudonym := REWRITERS[match.lastgroup](match[0], shuffles[match.lastgroup]):
+            return match, pseudonym
+        shorter = match[0].rpartition(" ")[0]
+        match = CANDIDATE.match(match.string, match.start(), match.start() + len(shorter))
+    return None
 
 
 def _symbols(value: str) -> str:
@@ -112,8 +139,12 @@ def _alphabet(symbol: str) -> str:
 
 
 def _shuffle_symbols(symbols: str, shuffle: Shuffle) -> str:
+    return _shuffle_digits(symbols, [_alphabet(symbol) for symbol in symbols], shuffle)
+
+
+def _shuffle_digits(symbols: str, alphabets: list[str], shuffle: Shuffle) -> str:
     """Read the symbols as one number whose digits each have their own alphabet, and shuffle it."""
-    alphabets, number, size = [_alphabet(symbol) for symbol in symbols], 0, 1
+    number, size = 0, 1
     for symbol, alphabet in zip(symbols, alphabets):
         number, size = number + size * alphabet.index(symbol), size * len(alphabet)
     number, shuffled = shuffle(number, size), ""
@@ -148,19 +179,48 @@ def _ipv4(value: str, shuffle: Shuffle) -> str | None:
     return ".".join(map(str, shuffle(int.from_bytes(octets), 1 << 32).to_bytes(4)))
 
 
+def _ipv6(value: str, shuffle: Shuffle) -> str | None:
+    """Each group keeps its number of significant digits, so all spellings of an address link."""
+    try:
+        IPv6Address(value)
+    except ValueError:
+        return None
+    significant = re.compile(f"[{HEX[1:]}][{HEX}]*")
+    rest = value[4:].lower()
+    if not (groups := significant.findall(rest)):
+        return None
+    alphabets = [HEX if place else HEX[1:] for group in groups for place in range(len(group))]
+    supply = iter(_shuffle_digits("".join(groups), alphabets, shuffle))
+    rest = significant.sub(lambda group: "".join(islice(supply, len(group[0]))), rest)
+    return value[:4] + (rest.upper() if value.isupper() else rest)
+
+
 def _date(value: str, shuffle: Shuffle) -> str | None:
-    """The separator tells the order: year-month-day, month/day/year or day.month.year."""
-    separator = next(character for character in value if not character.isdigit())
-    order = {"-": "year month day", "/": "month day year", ".": "day month year"}[separator].split()
-    fields = value.split(separator)
+    """Year-month-day if the year is first; month-day-year with slashes or a leading month name."""
+    written = re.findall(r"\w+", value)
+    if value[:4].isdigit():
+        order = "year", "month", "day"
+    elif value[0].isalpha() or "/" in value:
+        order = "month", "day", "year"
+    else:
+        order = "day", "month", "year"
+    fields = dict(zip(order, written))
+    numbers = {name: MONTH_NUMBERS.get(field) or int(field) for name, field in fields.items()}
     try:
-        ordinal = date(**dict(zip(order, map(int, fields)))).toordinal()
+        ordinal = date(**numbers).toordinal()
     except ValueError:
         return None
     if not FIRST_DAY <= ordinal <= LAST_DAY:
         return None
     day = date.fromordinal(FIRST_DAY + shuffle(ordinal - FIRST_DAY, LAST_DAY - FIRST_DAY + 1))
-    return separator.join(str(getattr(day, name)).zfill(min(map(len, fields))) for name in order)
+    if fields["month"].isalpha():
+        month = MONTHS[day.month - 1][: None if fields["month"] in MONTHS else 3]
+        width = 2 if fields["day"].startswith("0") else 1
+    else:
+        month, width = day.month, min(map(len, written))
+    parts = {"year": day.year, "month": month, "day": day.day}
+    supply = (str(parts[name]).zfill(width) for name in order)
+    return re.sub(r"\w+", lambda _: next(supply), value)
 
 
 def _ssn(value: str, shuffle: Shuffle) -> str | None:
@@ -198,6 +258,7 @@ REWRITERS = {
     "email": _email,
     "iban": _iban,
     "ipv4": _ipv4,
+    "ipv6": _ipv6,
     "date": _date,
     "ssn": _ssn,
     "phone": _phone,

@@ -1,7 +1,8 @@
 """All personal data in these tests is made up, as are the keys."""
 
 import re
-from datetime import date
+from datetime import date, datetime
+from ipaddress import IPv6Address
 
 import pytest
 from hypothesis import given
@@ -28,7 +29,10 @@ VALID = {
     "415-555-0132": "phone",
     "+49 30 5550123": "phone",
     "203.0.113.7": "ipv4",
+    "2001:db8::8a2e:370:7334": "ipv6",
+    "2001:0DB8:0000:0000:0000:8A2E:0370:7334": "ipv6",
     "2000-02-29": "date",
+    "2000/02/29": "date",
     "29.02.2000": "date",
     "02/29/2000": "date",
     "Zoë.doe7@mail.example.com": "email",
@@ -41,7 +45,10 @@ INVALID = [
     "666-05-1120",
     "203.0.113.256",
     "1.2.3.4.5",
+    "2001::db8::1",
+    "2001:12:30",
     "2001-02-29",
+    "February 30, 2001",
     "Version 2.0 of 1999",
 ]
 
@@ -83,6 +90,36 @@ def test_equal_values_stay_linked_across_layouts_under_one_key(spark):
     assert all(other[value][0] != found[value] for value in VALID)
 
 
+def test_spellings_of_an_address_stay_linked(spark):
+    found = rewritten(spark, [value for value, kind in VALID.items() if kind == "ipv6"])
+    assert len({IPv6Address(pseudonym) for pseudonym, _ in found.values()}) == 1
+
+
+def test_dates_with_month_names_link_with_numeric_ones(spark):
+    days = [date.fromordinal(700_000 + 97 * n) for n in range(60)]
+    layouts = ["%Y-%m-%d", "%d %B %Y", "%B %d, %Y"]
+    found = rewritten(spark, [day.strftime(layout) for day in days for layout in layouts])
+    for day in days:
+        read = {datetime.strptime(found[day.strftime(form)][0], form).date() for form in layouts}
+        assert len(read) == 1 and day not in read
+    short = rewritten(spark, ["Feb 9, 2000"])["Feb 9, 2000"][0]
+    assert re.fullmatch(r"[A-Z][a-z]{2} [1-9]\d?, \d{4}", short) and short != "Feb 9, 2000"
+
+
+@pytest.mark.parametrize(
+    "value, context",
+    [
+        ("4111 1111 1111 1111", "2024 {}"),
+        ("BE68 5390 0754 7034", "{} 2024"),
+        ("BE68 5390 0754 7034", "{} BANK 12"),
+    ],
+)
+def test_neighbouring_groups_do_not_hide_a_value(spark, value, context):
+    found = rewritten(spark, [value, context.format(value)])
+    pseudonym, counts = found[value]
+    assert counts and found[context.format(value)] == (context.format(pseudonym), counts)
+
+
 def test_values_that_fail_validation_stay(spark):
     assert rewritten(spark, INVALID) == {value: (value, {}) for value in INVALID}
 
