@@ -126,6 +126,21 @@ def cogroup_slices(
     return dealt.groupBy(*keys).cogroup(copied.groupBy(*keys)).applyInArrow(run, output.schema)
 
 
+def map_batches_with_table(
+    points: DataFrame, side: pa.Table, step: PairStep, columns: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    """Broadcast a size-checked ``side``, and run ``step`` on its groups where their points lie."""
+    shared = points.sparkSession.sparkContext.broadcast(
+        {_key(group, by): group for group in split_groups(side, by)}
+    )
+
+    def with_side(group: pa.Table) -> Iterable[Columns]:
+        own = shared.value.get(_key(group, by))
+        return () if own is None else step(group, own)
+
+    return map_batches(points, with_side, columns, by)
+
+
 class InParts(NamedTuple):
     """A step that may see only part of a group's side, and the merge of its partial results."""
 
@@ -146,17 +161,8 @@ def map_batches_with(
     ``side`` is broadcast if it is small, and shuffled to slices of the points otherwise. Its
     groups must be bounded unless ``in_parts`` tells how to work on slices of them.
     """
-    table = collect_if_small(side)
-    if table is not None:
-        shared = points.sparkSession.sparkContext.broadcast(
-            {_key(group, by): group for group in split_groups(table, by)}
-        )
-
-        def with_side(group: pa.Table) -> Iterable[Columns]:
-            own = shared.value.get(_key(group, by))
-            return () if own is None else step(group, own)
-
-        return map_batches(points, with_side, columns, by)
+    if (table := collect_if_small(side)) is not None:
+        return map_batches_with_table(points, table, step, columns, by)
     if in_parts is None or not (parts := Slices(side, by, TASK_ROWS.of(side))).needed:
         return cogroup_slices(points, side, step, columns, by)
     copied = parts.copy(points, "_part")

@@ -1,4 +1,7 @@
-"""Points matched with given centers, where the points lie and without a shuffle.
+"""Points matched with given centers.
+
+Centers that can be broadcast meet the points where those lie, without a shuffle. More are cut into
+spatial tiles, and a point travels only to the tiles that could hold its nearest center.
 
 ``centers`` has ``center_id`` and ``features``. Two kinds of keys may come with it: ``by`` columns
 are on both sides and give each group of points its own centers, while ``per`` columns are on the
@@ -14,14 +17,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketcover.functions.matrices import as_matrix, chunks, distances, largest, nearest
+from basketcover.limits import TASK_ROWS
 from basketcover.operators.batches import (
     Columns,
     InParts,
+    cogroup_slices,
     columns_of,
     declare,
     map_batches_with,
+    map_batches_with_table,
     split_groups,
 )
+from basketcover.operators.skew import Slices, collect_if_small
+from basketcover.operators.spatial.locations import distinct_locations
+from basketcover.operators.spatial.tiling import Tiling
+from basketcover.runtime import materialize, union_all
 
 
 def assign(
@@ -49,14 +59,6 @@ def assign(
             result = pa.table({**columns_of(batch), **columns_of(matched), **found._asdict()})
             yield columns_of(result.take(largest(found.distance, farthest)) if prune else result)
 
-    def merge(offers: DataFrame) -> DataFrame:
-        best_first = Window.partitionBy(*by, *per, "point_id").orderBy("distance", "center_id")
-        if second:
-            runner_up = F.least("second_distance", F.lead("distance").over(best_first))
-            offers = offers.withColumn("second_distance", runner_up)
-        ranked = offers.withColumn("_rank", F.row_number().over(best_first))
-        return ranked.where("_rank = 1").drop("_rank")
-
     columns = [
         *declare(points, ["point_id", *keep]),
         *declare(centers, [*per, "center_id"]),
@@ -66,7 +68,91 @@ def assign(
     needed = points.select(*dict.fromkeys([*by, "point_id", "features", *keep]))
     side = centers.select(*by, *per, "center_id", "features")
     pruning = partial(step, prune=farthest is not None)
-    return map_batches_with(needed, side, pruning, columns, by, InParts(step, merge))
+    if (table := collect_if_small(side)) is not None:
+        return map_batches_with_table(needed, table, pruning, columns, by)
+    if not Slices(side, by, TASK_ROWS.of(side)).needed:
+        return cogroup_slices(needed, side, pruning, columns, by)
+
+    # Columns travel under names of their own, which cannot clash with those of the tiles.
+    keys = [f"_key_{number}" for number in range(len(by) + len(per))]
+    probes = needed.select(*by, "point_id", "features", F.struct("point_id", *keep).alias("kept"))
+    probes = _once_per_layout(probes, side, by, per).toDF(*keys, "point_id", "features", "kept")
+    sites = side.toDF(*keys, "point_id", "features")
+    dimensions = [row[0] for row in sites.select(F.size("features")).distinct().collect()]
+    offers = union_all(_offers(probes, sites, size, keys, second, tolerance) for size in dimensions)
+    named = [F.col(key).alias(name) for key, name in zip(keys, [*by, *per], strict=True)]
+    found = ["center_id", "distance", *(["second_distance"] if second else [])]
+    best = _best_offers(offers, keys, tolerance)
+    return best.select(*named[: len(by)], "kept.*", *named[len(by) :], *found)
+
+
+def _once_per_layout(
+    probes: DataFrame, centers: DataFrame, by: Sequence[str], per: Sequence[str]
+) -> DataFrame:
+    """``by``, ``per`` and the probe's other columns, for each layout of its group."""
+    if not per:
+        return probes
+
+    def copy(batch: pa.Table, layouts: pa.Table) -> Iterator[Columns]:
+        for layout in range(layouts.num_rows):
+            yield {**columns_of(batch), **columns_of(layouts.take([layout] * batch.num_rows))}
+
+    columns = [*declare(centers, per), *declare(probes, probes.drop(*by).columns)]
+    return map_batches_with(probes, centers.select(*by, *per).distinct(), copy, columns, by)
+
+
+def _offers(
+    probes: DataFrame,
+    sites: DataFrame,
+    dimension: int,
+    keys: Sequence[str],
+    second: bool,
+    tolerance: float,
+) -> DataFrame:
+    """Each probe's best site in its home tile, and in every other tile that could do as well."""
+
+    def search(batch: pa.Table, tile: pa.Table) -> Iterator[Columns]:
+        tile = tile.sort_by("point_id")
+        spots, places = as_matrix(batch["features"]), as_matrix(tile["features"])
+        best, distance, next_distance = nearest(spots, places, tolerance, second)
+        has_twin = tile["weight"].to_numpy()[best] > 1
+        next_distance = np.where(has_twin, distance, next_distance)
+        yield {
+            **columns_of(batch),
+            "center_id": tile["point_id"].take(best),
+            "distance": distance,
+            "second_distance": next_distance,
+            "radius": (next_distance if second else distance) + tolerance,
+        }
+
+    probes, sites = (rows.where(F.size("features") == dimension) for rows in (probes, sites))
+    tiling = Tiling(distinct_locations(sites, dimension, keys), dimension, keys)
+    columns = [
+        *declare(probes, ["point_id", "features", "kept"]),
+        *declare(sites.withColumnRenamed("point_id", "center_id"), ["center_id"]),
+        "distance double, second_distance double, radius double",
+    ]
+
+    def search_tiles(visits: DataFrame) -> DataFrame:
+        return cogroup_slices(visits, tiling.locations, search, columns, tiling.keys)
+
+    at_home = materialize(search_tiles(tiling.homes(probes)))
+    visits = tiling.visits(at_home.select(*probes.columns, "tile", "radius"))
+    return at_home.union(search_tiles(visits.where("tile != own_tile")))
+
+
+def _best_offers(offers: DataFrame, keys: Sequence[str], tolerance: float) -> DataFrame:
+    """Per probe, the lowest center within ``tolerance`` of the nearest one."""
+    own = Window.partitionBy(*keys, "point_id")
+    ties = F.col("distance") <= F.min("distance").over(own) + tolerance
+    won = F.col("center_id") == F.min(F.when(F.col("ties"), F.col("center_id"))).over(own)
+    runner_up = F.min(F.expr("if(won, second_distance, distance)")).over(own)
+    return (
+        offers.withColumn("ties", ties)
+        .withColumn("won", won)
+        .withColumn("second_distance", runner_up)
+        .where("won")
+    )
 
 
 def centers_within(points: DataFrame, centers: DataFrame, radius: float) -> DataFrame:

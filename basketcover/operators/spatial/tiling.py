@@ -60,6 +60,16 @@ class Tiling:
         """Whether any group has more than one tile."""
         return bool(self._levels)
 
+    def homes(self, probes: DataFrame) -> DataFrame:
+        """Each probe of a tiled group with one ``tile`` near it, where its search can start."""
+        placed = probes.withColumn("tile", F.expr("0L"))
+        columns = declare(placed, placed.drop(*self.by).columns)
+        for tiles in self._levels:
+            moving = placed.withColumnRenamed("tile", "parent")
+            placed = map_batches_with(moving, tiles, _settle, columns, [*self.by, "parent"])
+            placed = materialize(placed.drop("parent"))
+        return placed
+
     def visits(self, probes: DataFrame, stop_at_enclosed: bool = False) -> DataFrame:
         """A copy of each probe for every tile that its ``radius`` reaches.
 
@@ -119,6 +129,14 @@ def _cut(per_child: int, sample: pa.Table) -> Iterator[Columns]:
     yield {"child": range(len(lower)), "lower": as_lists(lower), "upper": as_lists(upper)}
 
 
+def _settle(probes: pa.Table, children: pa.Table) -> Iterator[Columns]:
+    """Move each probe to the child whose bounding box is nearest."""
+    spots, children = as_matrix(probes["features"]), children.sort_by("tile")
+    boxes = zip(as_matrix(children["lower"]), as_matrix(children["upper"]), strict=True)
+    nearest = np.argmin([to_box(spots, *box) for box in boxes], axis=0)
+    yield {**columns_of(probes), "tile": children["tile"].take(nearest)}
+
+
 def _descend(stop_at_enclosed: bool, probes: pa.Table, children: pa.Table) -> Iterator[Columns]:
     """Copy each probe to the children whose bounding box its ball reaches."""
     spots, radii = as_matrix(probes["features"]), probes["radius"].to_numpy()

@@ -5,10 +5,12 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from basketcover.operators.centers import layouts
+from basketcover import limits
+from basketcover.operators.centers import assignment, layouts
 from basketcover.operators.centers.assignment import assign
 from basketcover.operators.centers.means import refit_trimmed
 from basketcover.operators.centers.objective import label_points, score
+from basketcover.runtime import session_settings, union_all
 from tests import naive
 from tests.support import assert_rows, clustered, lattice, point_frame
 
@@ -34,6 +36,43 @@ def test_nearest_and_second_nearest_center(points, centers, any_sizing):
     assert_rows(assign(points, centers, second=True), expected)
 
 
+@pytest.fixture
+def tiled_centers(spark, tight_tasks):
+    with session_settings(spark, {limits.BROADCAST_ROWS.setting: 100}):
+        yield
+
+
+def test_tiled_centers_of_several_layouts_and_dimensions(spark, tiled_centers):
+    points, centers, expected = [], [], []
+    for size in (2, 3):
+        places = lattice(60, size, seed=size)
+        labels = {"size": F.lit(size), "radius": F.lit("kept")}
+        points.append(point_frame(spark, places).withColumns(labels))
+        for tile, count in enumerate([1, 90]):
+            sites = lattice(count, size, seed=tile, first_id=500)
+            labels = {"size": F.lit(size), "tile": F.lit(tile)}
+            centers.append(point_frame(spark, sites, "center_id").withColumns(labels))
+            for name, center, gap in naive.by_distance(places, sites):
+                expected.append((size, name, "kept", tile, center, gap))
+    assigned = assign(union_all(points), union_all(centers), ["size"], ["tile"], ["radius"])
+    assert assigned.columns == ["size", "point_id", "radius", "tile", "center_id", "distance"]
+    assert_rows(assigned, expected)
+
+
+def test_a_point_visits_few_of_many_tiles(spark, tiled_centers, monkeypatch):
+    places, sites = lattice(300, side=1000), lattice(1200, side=1000, seed=1)
+    choose, counted = assignment._best_offers, []
+
+    def count_and_choose(offers, *settings):
+        counted.append(offers.count())
+        return choose(offers, *settings)
+
+    monkeypatch.setattr(assignment, "_best_offers", count_and_choose)
+    assigned = assign(point_frame(spark, places), point_frame(spark, sites, "center_id"))
+    assert_rows(assigned, naive.by_distance(places, sites))
+    assert counted[0] < 2 * len(places)
+
+
 @pytest.mark.parametrize("z", [0, 17, 500])
 def test_exactly_the_z_farthest_are_outliers(points, centers, any_sizing, z):
     ranking = enumerate(naive.by_distance(POINTS, CENTERS))
