@@ -2,11 +2,13 @@
 
 Lines are grouped by their depth of ``>`` marks and cut into sentences, so that a quotation still
 matches when it was wrapped anew or shortened. Normalised sentences are hashed and joined to the
-message that first wrote them. A message replies to the best match at its shallowest matched depth,
-and pointer doubling puts the replies in order. Only DataFrame functions are used.
+text that they come from. Where several messages wrote it, the nested quotations tell them apart,
+and copies that are still alike are paired with their replies one to one. A message replies to the
+best match at its shallowest matched depth, and pointer doubling puts the replies in order. Only
+DataFrame functions are used.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketcover.errors import require_at_least
@@ -31,8 +33,10 @@ def thread_messages(messages: DataFrame, min_quoted_chars: int = MIN_QUOTED_CHAR
     The input has ``message_id``, ``sent_at``, ``role`` and ``text``; other columns are ignored. The
     result adds ``parent_id``, ``conversation_id`` and ``turn`` from 0. A parent is always earlier,
     by ``sent_at`` with nulls first and then by id, and ``min_quoted_chars`` of it must be quoted.
-    Of equally good ones the later wins. The first reply to a message continues its conversation.
-    Any other reply starts a new one, which like all is named after its first message.
+    Of equally good texts the later wins. Of a text's copies, those count whose own quotations agree
+    furthest with the nested ones: the earliest without a reply, or else the first. The first reply
+    to a message continues its conversation. Any other reply starts a new one, which like all is
+    named after its first message.
 
     Texts count in full, null as empty. Of rows with one id, the earliest is the message. A row
     without id can be no parent and has none; it stands alone with a null ``conversation_id``. An
@@ -140,31 +144,192 @@ def _one_row_per_id(parsed: DataFrame) -> DataFrame:
 
 
 def _find_parents(parsed: DataFrame, min_quoted_chars: int) -> DataFrame:
-    """``message_id``, ``sent_at`` and ``parent_id`` of the replies.
+    """``message_id``, ``sent_at`` and ``parent_id`` of the replies."""
+    passages = _passages(parsed)
+    nearest = F.expr("get(filter(levels, level -> level.original IS NOT NULL), 0)")
+    quoting = materialize(_trace_levels(passages, min_quoted_chars)).withColumn("nearest", nearest)
+    is_clear = F.expr("nearest.enough AND nearest.sole_writer")
+    links = quoting.where(is_clear).select("message", "nearest.original")
+    if not (unclear := quoting.where(~is_clear)).isEmpty():
+        claims, offers = _match_contexts(unclear, quoting, passages)
+        unanswered = offers.join(links.select("original").distinct(), "original", "left_anti")
+        paired = claims.join(_pair_off(claims, unanswered), "message", "left")
+        links = links.union(paired.selectExpr("message", "coalesce(original, first_writer)"))
+    return links.selectExpr("message.*", "original.message_id AS parent_id")
 
-    A passage votes with its length, shared out among the messages that wrote it, so that a stock
-    phrase counts for little.
+
+def _passages(parsed: DataFrame) -> DataFrame:
+    """A row per sentence, and a ``whole`` one per depth. ``wording`` hashes the unquoted text."""
+    wholes = """transform(
+        transform(array_distinct(passages.depth),
+            depth -> array_distinct(filter(passages, one -> one.depth = depth))),
+        level -> named_struct(
+            'depth', level[0].depth,
+            'passage', xxhash64(level.passage),
+            'chars', aggregate(level.chars, 0, (total, chars) -> total + chars)))"""
+    return (
+        parsed.withColumn("wholes", F.expr(wholes))
+        .selectExpr(
+            "struct(sent_at, message_id) AS message",
+            "get(filter(wholes, one -> one.depth = 0), 0).passage AS wording",
+            "size(wholes) AS n_wholes",
+            "concat(wholes, passages) AS passages",
+        )
+        .selectExpr("message", "wording", "n_wholes", "posexplode_outer(passages) AS (place, one)")
+        .where("place IS NOT NULL")
+        .selectExpr("message", "wording", "one.*", "place < n_wholes AS whole")
+    )
+
+
+def _trace_levels(passages: DataFrame, min_quoted_chars: int) -> DataFrame:
+    """Each quoting ``message`` with its ``levels``: per depth, the ``wording`` that it quotes.
+
+    A shortened quotation takes the wording of its likeliest ``original``. A passage votes for that
+    with its length, shared out among its writers, so that a stock phrase counts for little.
     """
-    passages = parsed.selectExpr("struct(sent_at, message_id) AS message", "inline(passages)")
     originals = materialize(
         passages.groupBy("passage")
         .agg(
-            F.expr("min(if(depth = 0, message, NULL)) AS original"),
+            F.expr("min(if(depth = 0, struct(message, wording), NULL)) AS earliest"),
             F.expr("count_if(depth = 0) AS writers"),
             F.expr("count_if(depth > 0) AS size"),
         )
         .where("writers > 0 AND size > 0")
     )
-    best = "max_by(original.message_id, struct(-depth, votes, original)) AS parent_id"
+    quoted = passages.where("depth > 0").drop("wording")
+    chars = "coalesce(max(if(whole, chars, NULL)), sum(chars))"
+    best = """max_by(struct(wording, original, enough, sole_writer),
+        struct(original IS NOT NULL, whole, enough, votes, original)) AS best"""
+    level = "struct(depth, rarest.passage AS rarest, best.*)"
     return (
-        salted_join(passages.where("depth > 0"), originals, ["passage"], originals)
-        .where("original < message")
-        .groupBy("message", "original", "depth")
-        .agg(F.sum("chars").alias("chars"), F.expr("sum(chars * 1000L div writers) AS votes"))
-        .where(F.col("chars") >= min_quoted_chars)
+        salted_join(quoted, originals, ["passage"], originals, "left")
+        .withColumn("original", F.expr("if(earliest.message < message, earliest.message, NULL)"))
+        .where("whole OR original IS NOT NULL")
+        .repartition("message")
+        .groupBy("message", "depth", "original")
+        .agg(
+            F.expr("min(if(original IS NULL, passage, earliest.wording)) AS wording"),
+            F.expr("any(whole) AS whole"),
+            F.expr(f"original IS NOT NULL AND {chars} >= {min_quoted_chars} AS enough"),
+            F.expr("sum(chars * 1000L div writers) AS votes"),
+            F.expr("min(if(whole, NULL, struct(writers, -chars, passage))) AS rarest"),
+        )
+        .withColumn("sole_writer", F.expr("rarest.writers <=> 1"))
+        .groupBy("message", "depth")
+        .agg(F.expr(best), F.min("rarest").alias("rarest"))
+        .selectExpr("message", f"{level} AS level")
         .groupBy("message")
-        .agg(F.expr(best))
-        .select("message.*", "parent_id")
+        .agg(F.sort_array(F.collect_list("level")).alias("levels"))
+    )
+
+
+def _match_contexts(
+    replies: DataFrame, quoting: DataFrame, passages: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Each reply's claim to a ``key``, and every ``original`` under each key that it offers.
+
+    A key hashes a wording, or the rarest quoted sentence, with the wordings nested below it. A
+    reply claims the strongest key that an earlier message offers, at the shallowest depth with one.
+    """
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("nested", F.expr("explode(sequence(0, size(context)))"))
+            .where("whole OR nested > 0")
+            .withColumn("key", F.expr("xxhash64(passage, slice(context, 1, nested))"))
+            .withColumn("strength", F.struct("nested", "whole"))
+        )
+
+    reach = "int(coalesce(nullif(array_position(levels.enough, true), 0), size(levels)))"
+    wanted = materialize(
+        replies.selectExpr("*", f"posexplode(slice(levels, 1, {reach})) AS (place, level)")
+        .where("level.enough")
+        .selectExpr(
+            "message",
+            "place",
+            "slice(levels.wording, place + 2, size(levels)) AS context",
+            "stack(2, level.wording, true, level.rarest, false) AS (passage, whole)",
+        )
+    )
+    sought = materialize(wanted.select("passage").distinct())
+    written = (
+        join_lookup(passages.where("depth = 0"), sought, ["passage"], "left_semi")
+        .join(quoting.selectExpr("message", "levels.wording AS context"), "message", "left")
+        .withColumn("context", F.expr("coalesce(context, array())"))
+    )
+    offers = materialize(keyed(written).selectExpr("key", "strength", "message AS original"))
+    firsts = materialize(offers.groupBy("key").agg(F.min("original").alias("first_writer")))
+    claims = (
+        join_lookup(keyed(wanted), firsts, ["key"])
+        .where("first_writer < message")
+        .groupBy("message")
+        .agg(F.expr("max_by(struct(key, first_writer), struct(-place, strength)) AS best"))
+    )
+    return materialize(claims.select("message", "best.*")), offers
+
+
+def _pair_off(claims: DataFrame, offers: DataFrame) -> DataFrame:
+    """``message`` and ``original``, one to one.
+
+    An original that is drawn under several keys goes to the strongest, and the others draw again.
+    """
+    pairs = []
+    while True:
+        drawn = materialize(
+            _pair_by_rank(claims, offers)
+            .groupBy("original")
+            .agg(
+                F.expr("max_by(message, struct(strength, key)) AS message"),
+                F.count("*").alias("draws"),
+            )
+        )
+        pairs.append(drawn.drop("draws"))
+        if drawn.where("draws > 1").isEmpty():
+            return union_all(pairs)
+        claims = materialize(claims.join(drawn, "message", "left_anti"))
+        offers = materialize(offers.join(drawn, "original", "left_anti"))
+
+
+def _pair_by_rank(claims: DataFrame, offers: DataFrame) -> DataFrame:
+    """Per ``key``, each ``message`` in turn with the first ``original`` before it that is free.
+
+    The n-th reply gets the n-th copy, not counting the replies that found none free. Their number
+    is the largest lead that replies have had over copies so far. These running figures are taken
+    within ranges of time and carried over, so that no task has to hold a whole key.
+    """
+    order = ["message", "is_copy"]
+    events = offers.selectExpr("key", "original AS message", "true AS is_copy", "strength").union(
+        claims.selectExpr("key", "message", "false", "NULL")
+    )
+    ranges = materialize(events).repartitionByRange("key", *order)
+    so_far = Window.partitionBy("key", "part").orderBy(*order)
+    counted = materialize(
+        materialize(ranges.withColumn("part", F.spark_partition_id()))
+        .withColumn("copies", F.count_if("is_copy").over(so_far))
+        .withColumn("replies", F.count_if(~F.col("is_copy")).over(so_far))
+        .withColumn("lead", F.max(F.expr("replies - copies")).over(so_far))
+    )
+    before = Window.partitionBy("key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    lead = F.expr("lead + replies_before - copies_before")
+    carried = (
+        counted.groupBy("key", "part")
+        .agg(*[F.max(name).alias(name) for name in ("copies", "replies", "lead")])
+        .withColumn("copies_before", F.zeroifnull(F.sum("copies").over(before)))
+        .withColumn("replies_before", F.zeroifnull(F.sum("replies").over(before)))
+        .withColumn("lead_before", F.max(lead).over(before))
+        .drop("copies", "replies", "lead")
+    )
+    served = F.expr("replies_before + replies") - F.greatest(lead, "lead_before", F.lit(0))
+    rank = F.when(F.col("is_copy"), F.expr("copies_before + copies")).otherwise(served)
+    return (
+        counted.join(carried, ["key", "part"])
+        .groupBy("key", rank.alias("rank"))
+        .agg(
+            F.expr("min(if(is_copy, message, NULL)) AS original"),
+            F.expr("min(if(is_copy, NULL, message)) AS message"),
+            F.max("strength").alias("strength"),
+        )
+        .where("original IS NOT NULL AND message IS NOT NULL")
     )
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from basketcover.llm.quotations import format_chats, thread_messages
-from basketcover.runtime import small_frame
+from basketcover.runtime import session_settings, small_frame
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import rows_of
 
@@ -19,6 +19,11 @@ def in_order(spark, texts):
     return small_frame(spark, rows, MESSAGES)
 
 
+def parents_of(spark, texts):
+    threaded = thread_messages(in_order(spark, texts))
+    return [parent for _, parent in rows_of(threaded, "message_id", "parent_id")]
+
+
 def test_replies_are_found_through_rewrapped_shortened_and_nested_quotations(spark):
     texts = [
         "How do I bake bread? My oven is old.",
@@ -48,6 +53,55 @@ def test_a_stock_phrase_in_every_message_does_not_mislead(spark, any_sizing):
     assert rows_of(replies, "message_id", "parent_id") == [(50 + n, n) for n in range(50)]
 
 
+def test_nested_quotations_tell_the_writers_of_a_shared_turn_apart(spark):
+    # Made-up turns, each with its parent.
+    turns = [
+        ("How do I pick a lock? It is mine.", None),
+        ("What will the weather be? I want to hike.", None),
+        ("Why does my tap drip?", None),
+        ("> How do I pick a lock? It is mine.\nSorry, I cannot help. Ask again.", 0),
+        ("> What will the weather be? I want to hike.\nSorry, I cannot help. Ask again.", 1),
+        ("> Why does my tap drip?\nSorry, I cannot help. Call a plumber.", 2),
+        (">> Why does my tap drip?\n> Sorry, I cannot help.\nA pity.", 5),
+        (">> I want to hike.\n> Ask again.\nWill it rain?", 4),
+        (">> How do I pick a lock? It is mine.\n> Sorry, I cannot help. Ask again.\nWhy not?", 3),
+        ("Call a plumber. It is mine.", None),
+        ("> Call a plumber. It is mine.\nBoth were said before.", 9),
+    ]
+    assert parents_of(spark, [text for text, _ in turns]) == [parent for _, parent in turns]
+
+
+def test_identical_conversations_all_stay_whole(spark, any_sizing):
+    # Made-up turns.
+    turns = ["Tell me a joke.", "> Tell me a joke.\nI know none.", "> I know none.\nA pity."]
+    texts = [text for text in turns for _ in range(40)]
+    assert parents_of(spark, texts) == [None] * 40 + list(range(80))
+
+
+def test_a_reply_takes_the_first_free_copy_before_it(spark):
+    # Made-up turns: a question and a reply to it, sent in the order of the letters.
+    texts = {"q": "Is anybody there?", "r": "> Is anybody there?\nI am."}
+    sent, free, expected = "qrrrqqrqrrrrqqqrqrrrrqr", [], []
+    for n, kind in enumerate(sent):
+        free += [n] * (kind == "q")
+        expected.append(None if kind == "q" else free.pop(0) if free else 0)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        assert parents_of(spark, [texts[kind] for kind in sent]) == expected
+
+
+def test_a_copy_is_left_to_the_reply_that_names_its_thread(spark):
+    # Made-up turns.
+    texts = [
+        "The first question.",
+        "The second question.",
+        "> The first question.\nSorry, I cannot help.",
+        "> The second question.\nSorry, I cannot help.",
+        "> Sorry, I cannot help.\nThis fits either.",
+        ">> The first question.\n> Sorry, I cannot help.\nThis fits one.",
+    ]
+    assert parents_of(spark, texts) == [None, None, 0, 1, 3, 2]
+
+
 def test_a_long_conversation_is_ordered_and_continues_in_parts(spark):
     messages = in_order(spark, [f"Message {n}.\n> Message {n - 1}." for n in range(21)])
     chats = sorted(format_chats(thread_messages(messages), "%s: %s\n", max_turns=19).collect())
