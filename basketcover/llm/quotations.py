@@ -33,6 +33,9 @@ def thread_messages(messages: DataFrame, min_quoted_chars: int = MIN_QUOTED_CHAR
     The input has ``message_id``, ``sent_at``, ``role`` and ``text``; other columns are ignored. The
     result adds ``parent_id``, ``conversation_id`` and ``turn`` from 0. A parent is always earlier,
     by ``sent_at`` with nulls first and then by id, and ``min_quoted_chars`` of it must be quoted.
+    Less will do if the nested quotation confirms it. So will its whole text, unless several
+    messages wrote that and a nested quotation fits none of them.
+
     Of equally good texts the later wins. Of a text's copies, those count whose own quotations agree
     furthest with the nested ones: the earliest without a reply, or else the first. The first reply
     to a message continues its conversation. Any other reply starts a new one, which like all is
@@ -173,11 +176,12 @@ def _passages(parsed: DataFrame) -> DataFrame:
             "struct(sent_at, message_id) AS message",
             "get(filter(wholes, one -> one.depth = 0), 0).passage AS wording",
             "size(wholes) AS n_wholes",
+            "array_max(wholes.depth) AS deepest",
             "concat(wholes, passages) AS passages",
         )
-        .selectExpr("message", "wording", "n_wholes", "posexplode_outer(passages) AS (place, one)")
+        .selectExpr("*", "posexplode_outer(passages) AS (place, one)")
         .where("place IS NOT NULL")
-        .selectExpr("message", "wording", "one.*", "place < n_wholes AS whole")
+        .selectExpr("message", "wording", "deepest", "one.*", "place < n_wholes AS whole")
     )
 
 
@@ -198,6 +202,7 @@ def _trace_levels(passages: DataFrame, min_quoted_chars: int) -> DataFrame:
     )
     quoted = passages.where("depth > 0").drop("wording")
     chars = "coalesce(max(if(whole, chars, NULL)), sum(chars))"
+    enough = f"{chars} >= {min_quoted_chars} OR any(whole AND (writers = 1 OR depth = deepest))"
     best = """max_by(struct(wording, original, enough, sole_writer),
         struct(original IS NOT NULL, whole, enough, votes, original)) AS best"""
     level = "struct(depth, rarest.passage AS rarest, best.*)"
@@ -210,7 +215,7 @@ def _trace_levels(passages: DataFrame, min_quoted_chars: int) -> DataFrame:
         .agg(
             F.expr("min(if(original IS NULL, passage, earliest.wording)) AS wording"),
             F.expr("any(whole) AS whole"),
-            F.expr(f"original IS NOT NULL AND {chars} >= {min_quoted_chars} AS enough"),
+            F.expr(f"original IS NOT NULL AND ({enough}) AS enough"),
             F.expr("sum(chars * 1000L div writers) AS votes"),
             F.expr("min(if(whole, NULL, struct(writers, -chars, passage))) AS rarest"),
         )
@@ -243,10 +248,11 @@ def _match_contexts(
     reach = "int(coalesce(nullif(array_position(levels.enough, true), 0), size(levels)))"
     wanted = materialize(
         replies.selectExpr("*", f"posexplode(slice(levels, 1, {reach})) AS (place, level)")
-        .where("level.enough")
+        .where("level.original IS NOT NULL")
         .selectExpr(
             "message",
             "place",
+            "level.enough",
             "slice(levels.wording, place + 2, size(levels)) AS context",
             "stack(2, level.wording, true, level.rarest, false) AS (passage, whole)",
         )
@@ -261,7 +267,7 @@ def _match_contexts(
     firsts = materialize(offers.groupBy("key").agg(F.min("original").alias("first_writer")))
     claims = (
         join_lookup(keyed(wanted), firsts, ["key"])
-        .where("first_writer < message")
+        .where("first_writer < message AND (enough OR nested > 0)")
         .groupBy("message")
         .agg(F.expr("max_by(struct(key, first_writer), struct(-place, strength)) AS best"))
     )

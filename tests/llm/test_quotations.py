@@ -102,6 +102,24 @@ def test_a_copy_is_left_to_the_reply_that_names_its_thread(spark):
     assert parents_of(spark, texts) == [None, None, 0, 1, 3, 2]
 
 
+def test_a_short_quotation_counts_if_it_is_a_whole_text_or_is_confirmed(spark):
+    # Made-up turns, each with its parent.
+    turns = [
+        ("What is the capital of France?", None),
+        ("> What is the capital of France?\nParis.", 0),
+        (">> What is the capital of France?\n> Paris.\nIs it large?", 1),
+        ("> Is it large?\nYes. Millions live there.", 2),
+        (">> Is it large?\n> Yes.\nThanks.", 3),
+        ("> Thanks.\nBye.", 4),
+        ("> Yes.\nThis could answer anything.", None),
+        ("Bye.", None),
+        (">> This could answer anything.\n> Bye.\nMy parent was lost.", 6),
+        ("> Bye.\nSee you.", 5),
+        ("> Bye.\nFarewell.", 7),
+    ]
+    assert parents_of(spark, [text for text, _ in turns]) == [parent for _, parent in turns]
+
+
 def test_a_long_conversation_is_ordered_and_continues_in_parts(spark):
     messages = in_order(spark, [f"Message {n}.\n> Message {n - 1}." for n in range(21)])
     chats = sorted(format_chats(thread_messages(messages), "%s: %s\n", max_turns=19).collect())
