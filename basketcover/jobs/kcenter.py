@@ -10,7 +10,7 @@ from basketcover.errors import require_at_least
 from basketcover.jobs.timing import Stopwatch
 from basketcover.operators.centers.guesses import Search
 from basketcover.operators.centers.objective import score
-from basketcover.operators.centers.search import center_rows, solve
+from basketcover.operators.centers.search import center_rows, solve, solve_in_tiles
 from basketcover.operators.centers.two_round import (
     cover_coresets,
     merged_coresets,
@@ -84,7 +84,7 @@ def solve_point_set(points: DataFrame, k: int, z: int) -> DataFrame:
     """The exact radius search on one table of points: a row per center, each with the outcome."""
     watch = Stopwatch("k-center on one set")
     with watch.phase("solving"):
-        centers = materialize(center_rows(solve(points, Search(k, z))))
+        centers = materialize(center_rows(solve_in_tiles(points, Search(k, z))))
     n_points, objective = score(points, centers, z).select("n_points", "objective").first()
     radii = ["initial_radius", "final_radius", "guesses"]
     outcome = centers.select(*radii).first()

@@ -21,8 +21,10 @@ from basketcover.operators.centers.guesses import GUESS_COLUMNS, Search, ball_fa
 from basketcover.operators.centers.tiled_search import LONGEST, search_in_tiles
 from basketcover.operators.skew import Slices
 from basketcover.operators.spatial.locations import with_unit_weights
+from basketcover.runtime import small_frame
 
 SEARCH = "search_no"
+SOLUTION_NAMES = {"radius": "final_radius", "guess_no": "guesses"}
 
 
 def radius_guesses(points: DataFrame, search: Search, by: Sequence[str] = ()) -> DataFrame:
@@ -48,7 +50,17 @@ def solve_each(
 ) -> DataFrame:
     """``solve`` for groups that each name one of the ``searches`` in their column ``search_no``."""
     last = _search(points, searches, by, order, every_guess=False)
-    return last.withColumnsRenamed({"radius": "final_radius", "guess_no": "guesses"})
+    return last.withColumnsRenamed(SOLUTION_NAMES)
+
+
+def solve_in_tiles(points: DataFrame, search: Search) -> DataFrame:
+    """``solve`` for a whole table as one set, spread over the cluster at every size."""
+    ranked = _ranked(points, [], "point_id")
+    if ranked.isEmpty():
+        guesses = small_frame(points.sparkSession, [], ", ".join(GUESS_COLUMNS))
+    else:
+        guesses = search_in_tiles(ranked, search, [], every_guess=False)
+    return guesses.where(F.col("uncovered_weight") <= search.z).withColumnsRenamed(SOLUTION_NAMES)
 
 
 def center_rows(solutions: DataFrame) -> DataFrame:
@@ -63,6 +75,12 @@ def center_rows(solutions: DataFrame) -> DataFrame:
     )
 
 
+def _ranked(points: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    return with_unit_weights(points).selectExpr(
+        *keys, f"bigint({order}) AS position", "point_id", "features", "weight"
+    )
+
+
 def _search(
     points: DataFrame,
     searches: Mapping[int, Search],
@@ -70,9 +88,7 @@ def _search(
     order: str,
     every_guess: bool,
 ) -> DataFrame:
-    ranked = with_unit_weights(points).selectExpr(
-        *by, SEARCH, f"bigint({order}) AS position", "point_id", "features", "weight"
-    )
+    ranked = _ranked(points, [*by, SEARCH], order)
     slices = Slices(ranked, by, SEARCH_ROWS.of(ranked))
     step = partial(_guess, searches, every_guess)
     guesses = map_groups(slices.small_groups(ranked), step, GUESS_COLUMNS, by)

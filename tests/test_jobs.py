@@ -13,7 +13,7 @@ from basketcover.jobs.cleaning import clean_point_files
 from basketcover.jobs.deliveries import PopularityStore
 from basketcover.jobs.exports import ExportLedger
 from basketcover.jobs.transactions import store_transactions
-from basketcover.operators.centers import two_round
+from basketcover.operators.centers import search, two_round
 from basketcover.operators.centers.search import center_rows
 from basketcover.operators.centers.two_round import cover_coresets, share_coresets
 from basketcover.sinks.tables import SnapshotTable, UpsertTable
@@ -127,6 +127,17 @@ def test_plain_job_matches_brute_force_per_file(spark):
     assert list(run.seconds) == ["reading", "solving", "objective"]
 
 
+def test_a_point_set_is_searched_in_tiles_however_small(spark, monkeypatch):
+    monkeypatch.setattr(search, "map_groups", lambda *_: pytest.fail("searched in one task"))
+    points = clustered(60, 2)
+    radius, centers, *_ = naive.radius_search(points, dict.fromkeys(points, 1), 3, 4)[-1]
+    found = kcenter.solve_point_set(point_frame(spark, points), k=3, z=4)
+    assert_rows(
+        found.select("center_order", "point_id", "covered_weight", "final_radius"),
+        [(n, center[0], center[2], radius) for n, center in enumerate(centers, 1)],
+    )
+
+
 def test_two_round_job_keeps_its_guarantee_per_file(spark):
     files = {"plane": clustered(70, n_clusters=2, n_far=2), "ties": lattice(60, 3)}
     lines = line_frame(spark, {name: as_lines(points) for name, points in files.items()})
