@@ -1,14 +1,20 @@
 """The solvers whose result is fixed exactly, against their brute-force versions."""
 
+import random
+
+import numpy as np
 import pytest
 
 from basketcover.errors import InvalidArgumentError
+from basketcover.functions.coverings import BlockedPoints
+from basketcover.limits import SEARCH_ROWS, TASK_ROWS
 from basketcover.operators.centers.greedy import cover_greedily
 from basketcover.operators.centers.guesses import FirstGuess, Search
 from basketcover.operators.centers.search import center_rows, radius_guesses, solve
 from basketcover.operators.centers.traversal import farthest_first
 from basketcover.operators.centers.two_round import cover_coresets, share_coresets
-from basketcover.runtime import materialize, small_frame
+from basketcover.operators.spatial import balls
+from basketcover.runtime import SHUFFLE_SETTING, materialize, session_settings, small_frame
 from tests import naive
 from tests.support import assert_rows, clustered, lattice, point_frame, rows_of, weighted_frame
 
@@ -72,6 +78,34 @@ def test_greedy_cover_matches_brute_force(spark, any_sizing, radius, alpha):
     assert_rows(centers, [(order, *center) for order, center in expected])
 
 
+def test_greedy_cover_weighs_few_of_the_balls_of_a_dense_cloud(spark, monkeypatch):
+    cloud = np.random.default_rng(1).normal(size=(60_000, 2))
+    n_weighed, weigh_blocks = spark.sparkContext.accumulator(0), balls._weigh_blocks
+
+    def counting(blocks, probes):
+        n_weighed.add(probes.num_rows)
+        return weigh_blocks(blocks, probes)
+
+    monkeypatch.setattr(balls, "_weigh_blocks", counting)
+    points = point_frame(spark, dict(enumerate(cloud.tolist())))
+    with session_settings(spark, {SHUFFLE_SETTING: 1}):
+        centers = cover_greedily(points, 1, 0.7, 2).select("point_id", "covered_weight")
+    whole = BlockedPoints(cloud, np.ones(len(cloud), np.int64))
+    assert_rows(centers, zip(*whole.cover(1, 0.7, 3 * 0.7)))
+    assert 0 < n_weighed.value < len(cloud) / 2
+
+
+@pytest.mark.parametrize("scale", [1.0, 1e-162, 6e153], ids=["plain", "underflow", "overflow"])
+def test_ruling_out_blocks_does_not_change_the_covering(spark, scale):
+    chance = random.Random(4)
+    points = {n: (chance.gauss() * scale, chance.gauss() * scale) for n in range(500)}
+    weights, radius = dict.fromkeys(points, 1), 0.4 * scale
+    expected = enumerate(naive.greedy_cover(points, weights, 3, radius, 3 * radius), 1)
+    with session_settings(spark, {TASK_ROWS.setting: 64, SEARCH_ROWS.setting: 64}):
+        centers = cover_greedily(point_frame(spark, points), 3, radius, 2).drop("features")
+        assert_rows(centers, [(order, *center) for order, center in expected])
+
+
 SMALL_SETS = {
     1: unit({1: (5, 5, 5)}),
     2: unit(dict.fromkeys(range(10, 19), (1, 1, 1))),
