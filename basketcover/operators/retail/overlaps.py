@@ -5,15 +5,25 @@ where its rarer product lies: a narrow group sends each member one row with its
 so the shuffled rows grow with the memberships and not with the pairs. Wide groups are never
 combined member by member: they become bitmaps, which complete the counts of candidate pairs, and
 they propose candidates only after exact pruning. One group that holds every product proposes none.
+
+The number of tasks follows the number of pairs, and a task counts one sorted batch at a time. Most
+counts are final within their batch, so the pairs that do not matter never leave it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcover.errors import require_at_least
-from basketcover.limits import PAIRING_ROWS, TASK_ROWS
+from basketcover.functions.tallies import best_of_each, is_inner, numbered
+from basketcover.limits import MERGE_ROWS, PAIRING_ROWS, TALLY_ROWS, TASK_ROWS
+from basketcover.operators.batches import Columns, map_batches
 from basketcover.operators.ranking import number_rows, top_rows
 from basketcover.operators.skew import Slices, group_sizes, join_lookup
 from basketcover.runtime import materialize, spread
@@ -22,10 +32,20 @@ from basketcover.runtime import materialize, spread
 # ``n_wide`` (its wide groups) and ``signature`` (equal for products in the same wide groups).
 Pruning = Callable[[DataFrame], DataFrame]
 
+# Codes rise from the commonest products to the rarest. From the top, their bits hold the negated
+# size, the place in the order of ids, and whether the product is in a wide group.
+SIZE_SHIFT = 32
+
+
+class Best(NamedTuple):
+    """A product's ``count`` best partners by ``score(shared, size, partner_size)``, then by id."""
 
-def _first_code(size: Column) -> Column:
-    """Codes rise from the commonest products to the rarest, in classes of half the size each."""
-    return F.shiftleft(63 - F.floor(F.log2(size)), 56)
+    count: int
+    score: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+
+def _size_of(code: str) -> Column:
+    return -F.shiftright(code, SIZE_SHIFT)
 
 
 def _keep_all(products: DataFrame) -> DataFrame:
@@ -37,29 +57,40 @@ def shared_groups(
     min_shared: int,
     prune_products: Pruning = _keep_all,
     prune_partners: Pruning = _keep_all,
+    best: Best | None = None,
 ) -> DataFrame:
     """The ordered pairs of products that share at least ``min_shared`` groups.
 
     ``memberships`` holds distinct, materialized rows of ``group_id`` and ``product_id``. The
     result has ``product_id``, ``size``, ``partner_id``, ``partner_size`` and ``shared``. The two
     prunings name the products and partners for which the caller needs pairs that meet only in
-    wide groups; all other pairs are always returned.
+    wide groups; all other pairs are returned, unless they cannot be among the ``best``.
     """
     require_at_least(1, min_shared=min_shared)
-    products = materialize(
-        group_sizes(memberships, ["product_id"])
-        .where(F.col("size") >= min_shared)
-        .withColumn("code", _first_code(F.col("size")) + F.monotonically_increasing_id())
+    groups = materialize(group_sizes(memberships, ["group_id"]))
+    narrow = PAIRING_ROWS.of(groups)
+    widths = Slices(groups, ["group_id"], narrow, cost=F.col("size"))
+    products = _coded_products(memberships, widths, min_shared)
+    coded = join_lookup(memberships, products.drop("size"), ["product_id"], sizes=products)
+    members = coded.select("group_id", "code")
+    n_pairs = groups.where(F.col("size") <= narrow).selectExpr("sum(size * (size - 1) div 2)")
+    n_tasks = (n_pairs.first()[0] or 0) // TALLY_ROWS.of(members) + 1
+    tallies = materialize(
+        map_batches(
+            _narrow_companions(widths.small_groups(members), n_tasks),
+            partial(_tally_companions, min_shared, TASK_ROWS.of(members), best),
+            ["code bigint", "partner bigint", "shared bigint", "is_final boolean"],
+        )
+    )
+    unfinished = tallies.where("NOT is_final").selectExpr(
+        "code AS high", "array(partner) AS lows", "shared"
     )
-    members = join_lookup(memberships, products, ["product_id"]).select("group_id", "code")
-    widths = Slices(members, ["group_id"], PAIRING_ROWS.of(members))
-    companions = _narrow_companions(widths.small_groups(members))
     wide = widths.needed and _WideGroups(
         widths.large_groups(members), widths, products, min_shared, prune_products, prune_partners
     )
 
     def count(place: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        rows = place(companions)
+        rows = place(unfinished)
         if wide:
             rows = rows.unionByName(wide.propose(place(wide.proposers)))
         listed = rows.selectExpr("explode(lows) AS low", "high", "shared")
@@ -68,12 +99,15 @@ def shared_groups(
 
     # The rows of a very common product are not brought together. Its few commoner companions are
     # counted where the groups lie.
-    is_common = F.col("high") < _first_code(F.lit(TASK_ROWS.of(members)))
-    counts = count(lambda rows: spread(rows.where(~is_common), ["high"])).union(
+    is_common = _size_of("high") > TASK_ROWS.of(members)
+    n_merges = unfinished.count() // MERGE_ROWS.of(members) + 1
+    counts = count(lambda rows: spread(rows.where(~is_common), ["high"], n_merges)).union(
         count(lambda rows: rows.where(is_common))
     )
-    pairs = counts.where(F.col("shared") >= min_shared).selectExpr(
-        "stack(2, low, high, high, low) AS (code, partner)", "shared"
+    pairs = (
+        counts.where(F.col("shared") >= min_shared)
+        .selectExpr("stack(2, low, high, high, low) AS (code, partner)", "shared")
+        .union(tallies.where("is_final").drop("is_final"))
     )
     named = join_lookup(pairs, products, ["code"], sizes=products)
     partners = products.toDF("partner_id", "partner_size", "partner")
@@ -87,16 +121,61 @@ def _sizes(products: DataFrame, key: str) -> DataFrame:
     return products.select(F.col("code").alias(key), "size")
 
 
-def _narrow_companions(members: DataFrame) -> DataFrame:
-    """Each member as ``high``, with the lower codes in its group as ``lows``."""
-    return (
-        spread(members, ["group_id"])
+def _coded_products(memberships: DataFrame, widths: Slices, min_shared: int) -> DataFrame:
+    """``product_id``, ``size`` and ``code`` of the products that are in enough groups."""
+    sizes = materialize(group_sizes(memberships, ["product_id"]).where(F.col("size") >= min_shared))
+    in_wide = widths.large_groups(memberships).selectExpr("product_id", "1 AS in_wide").distinct()
+    code = f"shiftleft(-size, {SIZE_SHIFT}) + 2 * place + zeroifnull(in_wide) AS code"
+    return materialize(
+        number_rows(sizes, ["product_id"], "place")
+        .join(in_wide, "product_id", "left")
+        .selectExpr("product_id", "size", code)
+    )
+
+
+def _narrow_companions(members: DataFrame, n_tasks: int) -> DataFrame:
+    """Each member as ``high``, with the lower codes in its group as ``lows``.
+
+    The rows of a product lie next to each other, unless they are too many for one task.
+    """
+    n_shares = F.ceil(_size_of("high") / TASK_ROWS.of(members))
+    companions = (
+        spread(members, ["group_id"], n_tasks)
         .groupBy("group_id")
         .agg(F.sort_array(F.collect_list("code")).alias("codes"))
-        .selectExpr("codes", "posexplode(codes) AS (n_lower, high)")
+        .selectExpr("group_id", "codes", "posexplode(codes) AS (n_lower, high)")
         .where("n_lower > 0")
-        .selectExpr("high", "slice(codes, 1, n_lower) AS lows", "1 AS shared")
+        .withColumn("share", F.pmod(F.xxhash64("group_id"), n_shares))
+        .selectExpr("high", "share", "slice(codes, 1, n_lower) AS lows")
     )
+    return spread(companions, ["high", "share"], n_tasks).drop("share").sortWithinPartitions("high")
+
+
+def _tally_companions(
+    min_shared: int, task_rows: int, best: Best | None, batch: pa.Table
+) -> Iterator[Columns]:
+    """Final counts in both directions where they matter, and all the counts that may still grow."""
+    high_no, highs = numbered(batch["high"])
+    low_no, lows = numbered(pc.list_flatten(batch["lows"]))
+    low_no += np.repeat(high_no * len(lows), pc.list_value_length(batch["lows"]).to_numpy())
+    cells, shared = np.unique(low_no, return_counts=True)
+    high_no, low_no = np.divmod(cells, len(lows))
+    high, low = highs.to_numpy()[high_no], lows.to_numpy()[low_no]
+    is_whole = is_inner(high_no, len(highs)) & (-(high >> SIZE_SHIFT) <= task_rows)
+    final = is_whole & (high & low & 1 == 0)
+    yield _tallies(high[~final], low[~final], shared[~final], is_final=False)
+    kept = final & (shared >= min_shared)
+    code, partner = np.r_[high[kept], low[kept]], np.r_[low[kept], high[kept]]
+    shared, rows = np.tile(shared[kept], 2), slice(None)
+    if best is not None:
+        scores = best.score(shared, -(code >> SIZE_SHIFT), -(partner >> SIZE_SHIFT))
+        rows = best_of_each(code, scores, partner % (1 << SIZE_SHIFT), best.count)
+    yield _tallies(code[rows], partner[rows], shared[rows], is_final=True)
+
+
+def _tallies(code: np.ndarray, partner: np.ndarray, shared: np.ndarray, is_final: bool) -> Columns:
+    flags = np.full(len(code), is_final)
+    return {"code": code, "partner": partner, "shared": shared, "is_final": flags}
 
 
 def _number_widest_first(members: DataFrame) -> DataFrame:

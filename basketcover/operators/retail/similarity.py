@@ -1,11 +1,16 @@
 """Products that are bought by the same customers."""
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcover.errors import require_at_least
 from basketcover.operators.ranking import top_rows
-from basketcover.operators.retail.overlaps import shared_groups
+from basketcover.operators.retail.overlaps import Best, shared_groups
+
+
+def _jaccard[T: (Column, np.ndarray)](shared: T, size: T, partner_size: T) -> T:
+    return shared / (size + partner_size - shared)
 
 
 def most_similar(pairs: DataFrame, count: int, min_shared: int) -> DataFrame:
@@ -21,8 +26,11 @@ def most_similar(pairs: DataFrame, count: int, min_shared: int) -> DataFrame:
         return top_rows(products, ["size", "product_id"], count + 1, ["signature"])
 
     memberships = pairs.selectExpr("customer_id AS group_id", "product_id")
-    overlaps = shared_groups(memberships, min_shared, prune_partners=smallest_of_their_kind)
-    scored = overlaps.withColumn("similarity", F.expr("shared / (size + partner_size - shared)"))
+    overlaps = shared_groups(
+        memberships, min_shared, prune_partners=smallest_of_their_kind, best=Best(count, _jaccard)
+    )
+    similarity = _jaccard(F.col("shared"), F.col("size"), F.col("partner_size"))
+    scored = overlaps.withColumn("similarity", similarity)
     return top_rows(scored, [F.desc("similarity"), "partner_id"], count, ["product_id"]).selectExpr(
         "product_id",
         "rank AS similarity_rank",

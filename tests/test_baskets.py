@@ -3,17 +3,19 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
+from math import comb
 from statistics import fmean
 
 import pytest
 
-from basketcover.operators.retail import overlaps
+from basketcover.limits import BATCH_ROWS, PAIRING_ROWS, TALLY_ROWS, TASK_ROWS
+from basketcover.operators.retail import overlaps, similarity
 from basketcover.operators.retail.assortment import widest_assortment
 from basketcover.operators.retail.baskets import frequent_sets, pair_rules
 from basketcover.operators.retail.profiles import customer_points, season_points
 from basketcover.operators.retail.purchases import distinct_pairs
 from basketcover.operators.retail.similarity import most_similar
-from basketcover.runtime import materialize
+from basketcover.runtime import materialize, session_settings
 from tests import naive
 from tests.support import assert_rows, invoice, invoice_frame, random_invoices
 
@@ -89,6 +91,44 @@ def test_similar_products_match_brute_force(invoices, any_sizing):
     assert_rows(most_similar(materialize(distinct_pairs(invoices)), 3, 2), expected)
 
 
+def test_only_the_best_partners_leave_the_tasks_that_count_them(spark, monkeypatch):
+    n_pairs = []
+
+    def counting(*arguments, **options):
+        found = overlaps.shared_groups(*arguments, **options)
+        n_pairs.append(found.count())
+        return found
+
+    monkeypatch.setattr(similarity, "shared_groups", counting)
+    everything = spark.range(1_000).selectExpr("id % 2 AS customer_id", "id div 2 AS product_id")
+    similar = most_similar(materialize(everything), 2, 2)
+    assert_rows(similar.groupBy("similar_product_id").count(), [(0, 499), (1, 499), (2, 2)])
+    assert n_pairs[0] < 500 * 499 / 10
+
+
+def test_more_pairs_get_more_tasks_and_the_same_partners(spark, monkeypatch):
+    chance, n_tasks, map_batches = random.Random(5), [], overlaps.map_batches
+    bought = [{int(80 * chance.random() ** 2) for _ in range(n % 18)} for n in range(200)]
+    buyers = [{n for n, own in enumerate(bought) if product in own} for product in range(80)]
+    expected = []
+    for product, own in enumerate(buyers):
+        others = [n for n in range(80) if n != product and len(own & buyers[n]) >= 2]
+        others.sort(key=lambda n, own=own: -len(own & buyers[n]) / len(own | buyers[n]))
+        expected += [(product, r, n, len(own & buyers[n])) for r, n in enumerate(others[:3], 1)]
+
+    def watching(rows, *arguments):
+        n_tasks.append(rows.rdd.getNumPartitions())
+        return map_batches(rows, *arguments)
+
+    monkeypatch.setattr(overlaps, "map_batches", watching)
+    rows = [(customer, product) for customer, own in enumerate(bought) for product in own]
+    pairs = materialize(spark.createDataFrame(rows, "customer_id int, product_id int"))
+    sizing = {TALLY_ROWS: 1_000, BATCH_ROWS: 100, TASK_ROWS: 40, PAIRING_ROWS: 15}
+    with session_settings(spark, {limit.setting: value for limit, value in sizing.items()}):
+        assert_rows(most_similar(pairs, 3, 2).drop("similarity"), expected)
+    assert n_tasks[0] * 1_000 >= sum(comb(len(own), 2) for own in bought if len(own) <= 15) > 4_000
+
+
 def test_overlaps_with_more_wide_groups_than_one_bitmap_word(spark, tight_tasks):
     chance = random.Random(3)
     groups = [sorted(chance.sample("abcdefghijklmnop", chance.randint(3, 12))) for _ in range(220)]
