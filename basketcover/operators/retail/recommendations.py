@@ -1,19 +1,31 @@
 """Offers for each customer, from the neighbours of the products that they already buy."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketcover.errors import require_at_least
+from basketcover.functions.tallies import best_of_each, is_inner, numbered
+from basketcover.limits import TALLY_ROWS
+from basketcover.operators.batches import Columns, declare, map_batches
 from basketcover.operators.ranking import number_rows, top_rows
 from basketcover.operators.retail.popularity import product_popularity
 from basketcover.operators.retail.purchases import PAIR
 from basketcover.operators.retail.similarity import most_similar
 from basketcover.operators.skew import group_sizes, join_lookup
-from basketcover.runtime import materialize, union_all
+from basketcover.runtime import materialize, spread, union_all
 
 # Votes are whole numbers, so that their sums do not depend on the order of addition.
 VOTES_PER_SIMILARITY = 1_000_000
 
+# Nearly every customer finds their offers within this many places of the chart per offer.
+PLACES_PER_OFFER = 4
+
 
 def neighbour_offers(
     pairs: DataFrame, fallback: DataFrame, count: int, neighbours: int
@@ -24,40 +36,112 @@ def neighbour_offers(
     ``fallback`` offers fill the places that remain. ``pairs`` must be distinct and materialized.
     """
     require_at_least(1, count=count)
-    vote = f"similar_product_id AS product_id, ceil(similarity * {VOTES_PER_SIMILARITY}) AS votes"
-    model = materialize(
-        most_similar(pairs, neighbours, min_shared=2)
-        .groupBy("product_id")
-        .agg(F.expr(f"collect_list(struct({vote})) AS ballot"))
+    catalog = materialize(
+        number_rows(materialize(group_sizes(pairs, ["product_id"])), ["product_id"], "product_no")
+    )
+    numbers = catalog.select("product_id", "product_no")
+    cast = join_lookup(pairs, _ballots(pairs, catalog, neighbours), ["product_id"], sizes=catalog)
+    filling = join_lookup(fallback, numbers, ["product_id"]).selectExpr(
+        "customer_id", "array(product_no) AS choices", f"array({count} - offer_rank) AS votes"
+    )
+    ballots = cast.drop("product_id").unionByName(filling, allowMissingColumns=True)
+    n_votes = (catalog.agg(F.sum("size")).first()[0] or 0) * (neighbours + 1)
+    by_customer = spread(ballots, ["customer_id"], n_votes // TALLY_ROWS.of(pairs) + 1)
+    tallies = map_batches(
+        by_customer.sortWithinPartitions("customer_id"),
+        partial(_tally_votes, count),
+        [*declare(pairs, ["customer_id"]), "product_no bigint", "votes bigint", "owned boolean"],
     )
-    cast = join_lookup(pairs, model, ["product_id"])
-    ballots = [
-        cast.selectExpr("customer_id", "inline(ballot)", "false AS owned"),
-        fallback.selectExpr(*PAIR, f"{count} - offer_rank AS votes", "false AS owned"),
-        pairs.selectExpr(*PAIR, "0 AS votes", "true AS owned"),
-    ]
     candidates = (
-        union_all(ballots)
-        .groupBy(*PAIR)
+        spread(tallies, ["customer_id"])
+        .groupBy("customer_id", "product_no")
         .agg(F.sum("votes").alias("votes"), F.max("owned").alias("owned"))
         .where("NOT owned")
     )
-    best = top_rows(candidates, [F.desc("votes"), "product_id"], count, ["customer_id"])
-    return best.selectExpr("customer_id", "rank AS offer_rank", "product_id")
+    best = top_rows(candidates, [F.desc("votes"), "product_no"], count, ["customer_id"])
+    named = join_lookup(best, numbers, ["product_no"], sizes=catalog)
+    return named.selectExpr("customer_id", "rank AS offer_rank", "product_id")
+
+
+def _ballots(pairs: DataFrame, catalog: DataFrame, neighbours: int) -> DataFrame:
+    """Per product: its number as ``voter``, those of its ``choices``, and their ``votes``."""
+    partners = catalog.withColumnRenamed("product_id", "similar_product_id")
+    similar = most_similar(pairs, neighbours, min_shared=2)
+    vote = f"product_no, int(ceil(similarity * {VOTES_PER_SIMILARITY})) AS votes"
+    model = (
+        join_lookup(similar, partners, ["similar_product_id"], sizes=partners)
+        .groupBy("product_id")
+        .agg(F.expr(f"collect_list(struct({vote})) AS ballot"))
+    )
+    return materialize(
+        catalog.join(model, "product_id", "left").selectExpr(
+            "product_id", "product_no AS voter", "ballot.product_no AS choices", "ballot.votes"
+        )
+    )
+
+
+def _tally_votes(count: int, ballots: pa.Table) -> Iterator[Columns]:
+    """The best new products of the customers inside a sorted batch, and all sums at its ends."""
+    customer, customers = numbered(ballots["customer_id"])
+    lengths = pc.list_value_length(ballots["choices"]).fill_null(0).to_numpy()
+    choices, votes = (pc.list_flatten(ballots[name]).to_numpy() for name in ("choices", "votes"))
+    voters = ballots["voter"].drop_null().to_numpy()
+    customer = np.r_[np.repeat(customer, lengths), customer[ballots["voter"].is_valid().to_numpy()]]
+    product, votes = np.r_[choices, voters], np.r_[votes, np.zeros(len(voters), np.int64)]
+    cells = customer * (product.max() + 1) + product
+    order = cells.argsort()
+    starts = np.flatnonzero(np.diff(cells[order], prepend=-1))
+    customer, product = customer[order[starts]], product[order[starts]]
+    votes = np.add.reduceat(votes[order], starts)
+    owned = np.logical_or.reduceat(order >= len(choices), starts)
+    whole = is_inner(customer, len(customers))
+    new = np.flatnonzero(whole & ~owned)
+    best = new[best_of_each(customer[new], votes[new], product[new], count)]
+    rows = np.r_[best, np.flatnonzero(~whole)]
+    yield {
+        "customer_id": customers.take(customer[rows]),
+        "product_no": product[rows],
+        "votes": votes[rows],
+        "owned": owned[rows],
+    }
 
 
 def chart_offers(pairs: DataFrame, count: int) -> DataFrame:
     """Each customer's ``count`` most popular products among those that they have not bought.
 
-    Who has bought n products finds them in the first n + ``count`` places of the chart.
+    Only the customers who have bought nearly all the top of the chart look further down.
     """
     require_at_least(1, count=count)
-    ranked = product_popularity(pairs).selectExpr("product_id", "-popularity AS rarity")
-    chart = number_rows(ranked, ["rarity", "product_id"], "place").drop("rarity")
-    places = group_sizes(pairs, ["customer_id"]).selectExpr(
+    ranked = materialize(product_popularity(pairs).withColumn("rarity", F.expr("-popularity")))
+    chart = number_rows(ranked, ["rarity", "product_id"], "place").select("product_id", "place")
+    depth = PLACES_PER_OFFER * count
+    top = materialize(chart.where(F.col("place") < depth))
+    taken = join_lookup(pairs, top, ["product_id"]).groupBy("customer_id")
+    free = f"array_except(sequence(0L, {depth - 1}L), coalesce(taken, array()))"
+    customers = materialize(
+        group_sizes(pairs, ["customer_id"])
+        .join(taken.agg(F.collect_list("place").alias("taken")), "customer_id", "left")
+        .selectExpr("customer_id", "size", f"slice({free}, 1, {count}) AS free")
+    )
+    is_served = F.size("free") == count
+    places = customers.where(is_served).selectExpr("customer_id", "posexplode(free) AS (n, place)")
+    offers = join_lookup(places, top, ["place"]).selectExpr(
+        "customer_id", "n + 1 AS offer_rank", "product_id"
+    )
+    if (others := customers.where(~is_served)).isEmpty():
+        return offers
+    return offers.union(_deep_chart_offers(others, pairs, chart, count))
+
+
+def _deep_chart_offers(
+    customers: DataFrame, pairs: DataFrame, chart: DataFrame, count: int
+) -> DataFrame:
+    """Who has bought ``size`` products finds offers in the first ``size + count`` places."""
+    places = customers.selectExpr(
         "customer_id", f"explode(sequence(0L, size + {count - 1})) AS place"
     )
-    unseen = join_lookup(places, chart, ["place"]).join(pairs, PAIR, "left_anti")
+    bought = join_lookup(pairs, customers, ["customer_id"], "left_semi", sizes=customers)
+    unseen = join_lookup(places, chart, ["place"]).join(bought, PAIR, "left_anti")
     best = top_rows(unseen, ["place"], count, ["customer_id"])
     return best.selectExpr("customer_id", "rank AS offer_rank", "product_id")
 

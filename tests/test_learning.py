@@ -1,11 +1,16 @@
 """Recommendations and forecasts, judged on held-out purchases."""
 
+import math
+import random
+from collections import Counter
 from datetime import date
 
 import pytest
 
 from basketcover.errors import InvalidArgumentError
 from basketcover.jobs.learning import forecast, recommend
+from basketcover.operators.retail import recommendations
+from basketcover.runtime import materialize
 from basketcover.sources.tables import read_invoices
 from tests.support import assert_rows, invoice, invoice_frame, random_invoices, rows_of
 
@@ -31,6 +36,47 @@ def test_offers_are_new_products_filled_up_from_the_chart(spark, any_sizing):
     assert scores == {"offer_hits": 1, "baseline_hits": 0}
 
 
+def random_purchases(spark):
+    """Each customer's products, and the same as pairs; the last customer lacks only one."""
+    chance = random.Random(8)
+    bought = [{f"P{int(60 * chance.random() ** 2)}" for _ in range(1 + n % 12)} for n in range(150)]
+    bought.append(set().union(*bought) - {"P50"})
+    rows = [(product, customer) for customer, own in enumerate(bought) for product in own]
+    return bought, materialize(spark.createDataFrame(rows, "product_id string, customer_id bigint"))
+
+
+def test_offers_match_brute_force(spark, any_sizing):
+    (bought, pairs), ballots, from_chart, expected = random_purchases(spark), {}, [], []
+    buyers = {p: {n for n, own in enumerate(bought) if p in own} for p in set().union(*bought)}
+    for product, own in buyers.items():
+        near = [(p, other) for p, other in buyers.items() if p != product and len(own & other) > 1]
+        ranked = sorted((-len(own & other) / len(own | other), p) for p, other in near)
+        ballots[product] = Counter({p: math.ceil(-score * 1_000_000) for score, p in ranked[:4]})
+    for customer, own in enumerate(bought):
+        chart = sorted(buyers.keys() - own, key=lambda p: (-len(buyers[p]), p))[:2]
+        votes = sum((ballots[product] for product in own), Counter())
+        votes.update({product: 2 - rank for rank, product in enumerate(chart, 1)})
+        best = sorted((-total, p) for p, total in votes.items() if p not in own)[:2]
+        from_chart += [(customer, rank, product) for rank, product in enumerate(chart, 1)]
+        expected += [(customer, rank, product) for rank, (_, product) in enumerate(best, 1)]
+    fallback = materialize(recommendations.chart_offers(pairs, 2))
+    assert_rows(fallback, from_chart)
+    assert_rows(recommendations.neighbour_offers(pairs, fallback, 2, 4), expected)
+
+
+def test_few_candidates_per_customer_are_ranked(spark, monkeypatch):
+    (bought, pairs), n_ranked, top_rows = random_purchases(spark), [], recommendations.top_rows
+
+    def counting(rows, *arguments):
+        n_ranked.append(rows.count())
+        return top_rows(rows, *arguments)
+
+    monkeypatch.setattr(recommendations, "top_rows", counting)
+    fallback = materialize(recommendations.chart_offers(pairs, 2))
+    assert recommendations.neighbour_offers(pairs, fallback, 2, 10).count() == 2 * len(bought) - 1
+    assert sum(n_ranked) < 5 * len(bought)
+
+
 def test_forecast_beats_repeating_the_last_month(history):
     scores = forecast(history, date(2023, 9, 1)).scores
     assert scores["forecast_error"] <= 0.98 * scores["repeat_error"]
