@@ -17,6 +17,7 @@ from tests import naive
 from tests.support import (
     assert_rows,
     clustered,
+    invoice,
     invoice_frame,
     lattice,
     line_frame,
@@ -52,6 +53,33 @@ def test_invoice_jobs_resume_without_counting_twice(spark, tmp_path, job, option
     )
 
 
+def test_weekly_charts_catch_up_without_leaving_a_log_to_replay(spark, tmp_path):
+    rows = invoice_frame(spark, random_invoices(50))
+    replay_rows([rows], partial(WeeklyCharts, spark, str(tmp_path), 2))
+    saved = {path.suffix for path in tmp_path.glob("checkpoint/state/**/*")}
+    assert ".sst" in saved
+    assert ".changelog" not in saved
+
+
+def test_weekly_charts_keep_their_buyers_between_live_runs_and_catch_ups(spark, tmp_path):
+    monday, sunday = "2023-05-01", "2023-05-07 23:59"
+    job, inbox = partial(WeeklyCharts, spark, str(tmp_path), 2), f"{tmp_path}/inbox"
+
+    def run_live(rows):
+        invoice_frame(spark, rows).write.mode("append").parquet(inbox)
+        query = job().start(spark.readStream.schema(SCHEMAS["invoice_lines"]).parquet(inbox))
+        query.processAllAvailable()
+        query.stop()
+
+    first = [invoice(product, 1, time=monday) for product in "AABC"]
+    unusable = [invoice(None, 2, time=monday), invoice("B", None, time=monday), invoice("B", 2)]
+    late = [invoice("C", 2, time=sunday), invoice("B", 3, -1, sunday)]
+    run_live(first)
+    replay_rows([invoice_frame(spark, rows) for rows in (first + unusable + late, [])], job)
+    run_live([*first, *late, invoice("C", 3, time=sunday)])
+    assert_rows(job().result(), [(date(2023, 5, 1), 1, "C", 3), (date(2023, 5, 1), 2, "A", 1)])
+
+
 @pytest.mark.parametrize(
     "job, options", [(OutlierAlerts, (5.0,)), (HourlyLoads, ()), (DailyObjective, (3,))]
 )
