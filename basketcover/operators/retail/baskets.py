basket_rules: bring each basket together once

Symptom: Finding rules in 4.0 million invoice lines (36 MB) wrote and read 218 MB of shuffle.
Evidence: Dropping repeats scattered every basket (40 MB); counting baskets, sizing them, finding the wide ones and listing their products then each shuffled by basket again (16, 18, 6 and 40 MB).
Fix: Repeats are dropped in one shuffle by basket, and the checkpoint keeps that partitioning for the later steps. A first scan finds transactions too long for one task, which stay spread as before. frequent_itemsets shares the step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 962 -> 881 s, shuffle 3.17 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.30 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 336 -> 85 MB; at 6 GB of input CPU 4037 -> 3340 s, shuffle 22.04 -> 14.65 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 1.78 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 570 -> 404 MB; with hot keys, at 1 GB of input CPU 816 -> 713 s, shuffle 2.85 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.29 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 302 -> 84 MB.

@@ -7,18 +7,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketcover.errors import require_at_least, require_positive
+from basketcover.limits import TASK_ROWS
 from basketcover.operators.retail.overlaps import shared_groups
-from basketcover.operators.skew import group_sizes, join_lookup
-from basketcover.runtime import materialize, spread, union_all
+from basketcover.operators.skew import Slices, group_sizes, join_lookup
+from basketcover.runtime import materialize, materialize_partitioned, spread, union_all
 
 
 def basket_contents(invoices: DataFrame) -> DataFrame:
-    """The distinct products of each transaction, which is named ``group_id``. Guests count."""
-    return (
-        invoices.where("quantity > 0 AND product_id IS NOT NULL AND transaction_id IS NOT NULL")
-        .selectExpr("transaction_id AS group_id", "product_id")
-        .distinct()
+    """The distinct products of each transaction, which is named ``group_id``. Guests count.
+
+    The shuffle that drops repeats also brings each basket together, for the steps that follow.
+    Only a transaction with too many rows for one task stays spread over all of them.
+    """
+    bought = "quantity > 0 AND product_id IS NOT NULL AND transaction_id IS NOT NULL"
+    lines = invoices.where(bought).selectExpr("transaction_id AS group_id", "product_id")
+    lengths = Slices(lines, ["group_id"], TASK_ROWS.of(lines))
+    contents = (
+        spread(lengths.small_groups(lines), ["group_id"])
+        .groupBy("group_id")
+        .agg(F.collect_set("product_id").alias("products"))
+        .selectExpr("group_id", "explode(products) AS product_id")
     )
+    return contents.union(lengths.large_groups(lines).distinct()) if lengths.needed else contents
 
 
 def _count_baskets(contents: DataFrame) -> int:
@@ -27,7 +37,7 @@ def _count_baskets(contents: DataFrame) -> int:
 
 def pair_rules(invoices: DataFrame, min_baskets: int, min_confidence: float) -> DataFrame:
     """Rules "who buys the antecedent also buys the consequent", with confidence and lift."""
-    contents = materialize(basket_contents(invoices))
+    contents = materialize_partitioned(basket_contents(invoices))
 
     def could_be_confident(products: DataFrame) -> DataFrame:
         return products.where(F.expr("n_wide / size") >= min_confidence)
@@ -58,7 +68,7 @@ def frequent_sets(invoices: DataFrame, min_baskets: int, min_support: float) ->
     """
     require_at_least(1, min_baskets=min_baskets)
     require_positive(min_support=min_support)
-    contents = materialize(basket_contents(invoices))
+    contents = materialize_partitioned(basket_contents(invoices))
     total = _count_baskets(contents)
     needed = max(min_baskets, math.ceil(total * Fraction(str(min_support))))
     tails = _frequent_products_per_basket(contents, needed)

@@ -69,7 +69,7 @@ def shared_groups(
     require_at_least(1, min_shared=min_shared)
     groups = materialize(group_sizes(memberships, ["group_id"]))
     narrow = PAIRING_ROWS.of(groups)
-    widths = Slices(groups, ["group_id"], narrow, cost=F.col("size"))
+    widths = Slices(groups.where(F.col("size") > narrow), ["group_id"], narrow, cost=F.col("size"))
     products = _coded_products(memberships, widths, min_shared)
     coded = join_lookup(memberships, products.drop("size"), ["product_id"], sizes=products)
     members = coded.select("group_id", "code")

@@ -84,6 +84,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _without_runaway_estimate(rows.checkpoint())
 
 
+def materialize_partitioned(rows: DataFrame) -> DataFrame:
+    """``materialize``, so that later steps know by which keys the rows already lie together.
+
+    An adaptive plan does not pass its partitioning on to a checkpoint.
+    """
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return materialize(rows)
+
+
 def _without_runaway_estimate(stored: DataFrame) -> DataFrame:
     """A checkpoint inherits its plan's size estimate, and a join multiplies those of its sides.
 

@@ -1,6 +1,7 @@
 """Basket and customer analyses against brute force."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
 from math import comb
@@ -11,7 +12,7 @@ import pytest
 from basketcover.limits import BATCH_ROWS, PAIRING_ROWS, TALLY_ROWS, TASK_ROWS
 from basketcover.operators.retail import overlaps, similarity
 from basketcover.operators.retail.assortment import widest_assortment
-from basketcover.operators.retail.baskets import frequent_sets, pair_rules
+from basketcover.operators.retail.baskets import basket_contents, frequent_sets, pair_rules
 from basketcover.operators.retail.profiles import customer_points, season_points
 from basketcover.operators.retail.purchases import distinct_pairs
 from basketcover.operators.retail.similarity import most_similar
@@ -78,6 +79,36 @@ def test_rules_match_brute_force(invoices, any_sizing, min_baskets):
     assert_rows(pair_rules(invoices, min_baskets, 0.4), expected)
 
 
+def test_rules_bring_each_basket_together_once(invoices, monkeypatch):
+    plans, checkpoint = [], type(invoices).checkpoint
+
+    def watching(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(invoices), "checkpoint", watching)
+    pair_rules(invoices, 3, 0.4)
+    assert len(re.findall(r"Exchange hashpartitioning\(group_id", "".join(plans))) == 1
+
+
+def test_a_huge_transaction_stays_spread_over_the_tasks(spark, tight_tasks):
+    rows = [invoice(f"P{n % 150}", 1) for n in range(300)] + [invoice("P0", 1, transaction="U")]
+    contents = basket_contents(invoice_frame(spark, rows))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        tasks = Counter(contents.selectExpr("spark_partition_id()").collect())
+    assert max(tasks.values()) < 100
+    assert_rows(contents, {row[:2] for row in rows})
+
+
+def test_rules_ignore_repeats_nulls_and_returns(spark):
+    twice = [invoice(p, None, transaction=t) for t in ("", "T", "t") for p in ("", "A")] * 2
+    odd = [invoice(None, 1, transaction="U"), invoice("A", 1, transaction=None)]
+    odd += [invoice("A", 1, quantity, transaction="V") for quantity in (None, 0, -1)]
+    rules = pair_rules(invoice_frame(spark, [*twice, *odd, invoice("A", 1, transaction="W")]), 2, 0)
+    assert_rows(rules, [("", "A", 3, 1.0, 1.0), ("A", "", 3, 0.75, 1.0)])
+    assert_rows(pair_rules(invoice_frame(spark, odd), 1, 0), [])
+
+
 def test_similar_products_match_brute_force(invoices, any_sizing):
     buyers, expected = holders("customer_id"), []
     for product, own in buyers.items():
