@@ -36,6 +36,10 @@ Pruning = Callable[[DataFrame], DataFrame]
 # size, the place in the order of ids, and whether the product is in a wide group.
 SIZE_SHIFT = 32
 
+# Companions fill the largest shuffle and are mostly common products. As many of those as a
+# smallint can number travel as their rank; the others travel as their code.
+RANKED_PRODUCTS = 1 << 15
+
 
 class Best(NamedTuple):
     """A product's ``count`` best partners by ``score(shared, size, partner_size)``, then by id."""
@@ -75,10 +79,12 @@ def shared_groups(
     members = coded.select("group_id", "code")
     n_pairs = groups.where(F.col("size") <= narrow).selectExpr("sum(size * (size - 1) div 2)")
     n_tasks = (n_pairs.first()[0] or 0) // TALLY_ROWS.of(members) + 1
+    ranks = _commonest_products(products)
+    ranked_codes = np.sort(ranks.toArrow()["code"].to_numpy())
     tallies = materialize(
         map_batches(
-            _narrow_companions(widths.small_groups(members), n_tasks),
-            partial(_tally_companions, min_shared, TASK_ROWS.of(members), best),
+            _narrow_companions(widths.small_groups(members), ranks, n_tasks),
+            partial(_tally_companions, ranked_codes, min_shared, TASK_ROWS.of(members), best),
             ["code bigint", "partner bigint", "shared bigint", "is_final boolean"],
         )
     )
@@ -133,34 +139,50 @@ def _coded_products(memberships: DataFrame, widths: Slices, min_shared: int) ->
     )
 
 
-def _narrow_companions(members: DataFrame, n_tasks: int) -> DataFrame:
-    """Each member as ``high``, with the lower codes in its group as ``lows``.
+def _commonest_products(products: DataFrame) -> DataFrame:
+    """``code`` and its ``rank`` from 0, for the ``RANKED_PRODUCTS`` lowest codes."""
+    commonest = top_rows(products.select("code"), ["code"], RANKED_PRODUCTS)
+    return materialize(commonest.selectExpr("code", "smallint(rank - 1) AS rank"))
+
+
+def _narrow_companions(members: DataFrame, ranks: DataFrame, n_tasks: int) -> DataFrame:
+    """Each member as ``high``, with the lower codes in its group as ``low_ranks`` or else ``lows``.
 
     The rows of a product lie next to each other, unless they are too many for one task.
     """
     n_shares = F.ceil(_size_of("high") / TASK_ROWS.of(members))
+    lows = "IF(n_lower > size(ranks), slice(codes, size(ranks) + 1, n_lower - size(ranks)), NULL)"
     companions = (
         spread(members, ["group_id"], n_tasks)
+        .join(F.broadcast(ranks), "code", "left")
         .groupBy("group_id")
-        .agg(F.sort_array(F.collect_list("code")).alias("codes"))
-        .selectExpr("group_id", "codes", "posexplode(codes) AS (n_lower, high)")
+        .agg(
+            F.sort_array(F.collect_list("code")).alias("codes"),
+            F.sort_array(F.collect_list("rank")).alias("ranks"),
+        )
+        .selectExpr("*", "posexplode(codes) AS (n_lower, high)")
         .where("n_lower > 0")
         .withColumn("share", F.pmod(F.xxhash64("group_id"), n_shares))
-        .selectExpr("high", "share", "slice(codes, 1, n_lower) AS lows")
+        .selectExpr("high", "share", "slice(ranks, 1, n_lower) AS low_ranks", f"{lows} AS lows")
     )
-    return spread(companions, ["high", "share"], n_tasks).drop("share").sortWithinPartitions("high")
+    rows = spread(companions, ["high", "share"], n_tasks).drop("share").sortWithinPartitions("high")
+    # A null is smaller than an empty list, but Spark is slow to hand a run of them to Arrow.
+    return rows.withColumn("lows", F.coalesce("lows", F.array()))
 
 
 def _tally_companions(
-    min_shared: int, task_rows: int, best: Best | None, batch: pa.Table
+    ranked_codes: np.ndarray, min_shared: int, task_rows: int, best: Best | None, batch: pa.Table
 ) -> Iterator[Columns]:
     """Final counts in both directions where they matter, and all the counts that may still grow."""
     high_no, highs = numbered(batch["high"])
-    low_no, lows = numbered(pc.list_flatten(batch["lows"]))
-    low_no += np.repeat(high_no * len(lows), pc.list_value_length(batch["lows"]).to_numpy())
+    unranked_no, unranked_codes = numbered(pc.list_flatten(batch["lows"]))
+    lows = np.r_[ranked_codes, unranked_codes.to_numpy()]
+    low_no = np.r_[pc.list_flatten(batch["low_ranks"]).to_numpy(), len(ranked_codes) + unranked_no]
+    lengths = [pc.list_value_length(batch[name]).to_numpy() for name in ("low_ranks", "lows")]
+    low_no += np.repeat(np.tile(high_no, 2) * len(lows), np.concatenate(lengths))
     cells, shared = np.unique(low_no, return_counts=True)
     high_no, low_no = np.divmod(cells, len(lows))
-    high, low = highs.to_numpy()[high_no], lows.to_numpy()[low_no]
+    high, low = highs.to_numpy()[high_no], lows[low_no]
     is_whole = is_inner(high_no, len(highs)) & (-(high >> SIZE_SHIFT) <= task_rows)
     final = is_whole & (high & low & 1 == 0)
     yield _tallies(high[~final], low[~final], shared[~final], is_final=False)

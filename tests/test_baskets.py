@@ -160,6 +160,46 @@ def test_more_pairs_get_more_tasks_and_the_same_partners(spark, monkeypatch):
     assert n_tasks[0] * 1_000 >= sum(comb(len(own), 2) for own in bought if len(own) <= 15) > 4_000
 
 
+@pytest.mark.parametrize("n_ranked", [1, 7])
+def test_overlaps_of_ranked_and_unranked_products(spark, monkeypatch, n_ranked):
+    monkeypatch.setattr(overlaps, "RANKED_PRODUCTS", n_ranked)
+    chance = random.Random(4)
+    groups = [chance.sample(["", *"abcdefghijklmnoé"], chance.randint(1, 9)) for _ in range(60)]
+    rows = [(number, product) for number, group in enumerate(groups) for product in group]
+    rows += [(0, None), (1, None)]
+    memberships = materialize(spark.createDataFrame(rows, "group_id int, product_id string"))
+    counts = Counter(pair for group in groups for pair in permutations(group, 2))
+    assert_rows(
+        overlaps.shared_groups(memberships, 2).select("product_id", "partner_id", "shared"),
+        [(*pair, count) for pair, count in counts.items() if count >= 2],
+    )
+
+
+def test_only_companions_beyond_the_ranks_are_shuffled_as_long_codes(spark, monkeypatch):
+    n_codes, map_batches = [], overlaps.map_batches
+
+    def watching(rows, *arguments):
+        assert dict(rows.dtypes)["low_ranks"] == "array<smallint>"
+        n_codes.append(rows.selectExpr("explode(lows)").count())
+        return map_batches(rows, *arguments)
+
+    monkeypatch.setattr(overlaps, "map_batches", watching)
+    couples = spark.range(33_000).selectExpr("id div 2 AS group_id", "id AS product_id")
+    shared = overlaps.shared_groups(materialize(couples), 1).select("product_id", "partner_id")
+    assert_rows(shared, [(n, n ^ 1) for n in range(33_000)])
+    assert n_codes == [(33_000 - 2**15) // 2]
+
+
+def test_similar_products_ignore_repeats_nulls_and_returns(spark):
+    def similar(rows):
+        return most_similar(materialize(distinct_pairs(invoice_frame(spark, rows))), 2, 2)
+
+    twice = [invoice(product, customer) for product in ("", "A") for customer in (-1, 0)] * 2
+    odd = [invoice(None, 0), invoice("A", None), invoice("", 5, -1), invoice("", 6, None)]
+    assert_rows(similar(twice + odd), [("", 1, "A", 2, 1.0), ("A", 1, "", 2, 1.0)])
+    assert_rows(similar(odd), [])
+
+
 def test_overlaps_with_more_wide_groups_than_one_bitmap_word(spark, tight_tasks):
     chance = random.Random(3)
     groups = [sorted(chance.sample("abcdefghijklmnop", chance.randint(3, 12))) for _ in range(220)]
